@@ -113,18 +113,18 @@ def delete_codes_restricted(
     spark: SparkSession,
     source: Source,
     output: Output = None,
-    codes: Mapping[str, Sequence[str]] | None = None,
+    selection: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Delete `codes` from the lists that it names, or else every unused code.
+    """Delete a `selection` of codes from each list that it names, or else every unused code.
 
-    Returns the `code_usage` before the delete. If one of `codes` is in use, `Refused` is raised
+    Returns the `code_usage` before the delete. If a selected code is in use, `Refused` is raised
     with the rows that use it, and no list is written.
     """
     db = Database.open(spark, source)
     usage = materialize(code_usage(db))
-    if codes is None:
+    if selection is None:
         doomed = {name: usage.where(f"deletable AND liste = '{name}'") for name in CODE_LISTS}
     else:
-        doomed = {name: db.stored(name).where(F.col("code").isin(*codes[name])) for name in codes}
-    run_delete(db, output, "delete_codes", doomed, codes=codes)
+        doomed = {n: db.stored(n).where(F.col("code").isin(*c)) for n, c in selection.items()}
+    run_delete(db, output, "delete_codes", doomed, selection=selection)
     return usage

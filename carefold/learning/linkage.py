@@ -68,7 +68,7 @@ def link_similar_patients(spark: SparkSession, source: Source, min_score: float
             F.expr("string(date_naissance) AS naissance"),
         )
     )
-    size = max(profiles.count(), 1)
+    size = max(profiles.count(), 2)
     pairs = _candidates(profiles)
     for side in ("first", "second"):
         renamed = profiles.toDF(*(f"{side}_{column}" for column in profiles.columns))
@@ -125,7 +125,8 @@ def _comparison(field: str) -> str:
 def _likelihood_ratio(field: str, size: int) -> str:
     """SQL for how much likelier a field's comparison is for one person than for two strangers."""
     same_person = FIELDS[field]
-    by_chance = f"(coalesce(n_{field}, 1) / {size})"
+    # The share of the other records that hold this record's value; one of them, at the least.
+    by_chance = f"(coalesce(n_{field} - 1, 1) / {size - 1})"
     return (
         f"CASE {field} WHEN 'equal' THEN {same_person.equal}D / {by_chance}"
         f" WHEN 'slip' THEN {same_person.slip}D / least({SLIP_NEIGHBOURS} * {by_chance}, 1)"

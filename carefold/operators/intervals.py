@@ -52,12 +52,13 @@ def merge_spans(
     """Merge the spans of a key where one starts at most `reach` after an earlier one ends.
 
     `start` and `end` are integers, and the columns `totals` are summed. Spans that start in the
-    same cell of `reach` units must merge, so they are combined before the shuffle. The window
+    same cell of `reach + 1` units must merge, so they are combined before the shuffle. The window
     then sees one row per cell at most: the time range bounds it, not the number of spans.
     """
     combined = [F.expr(f"min({start}) AS {start}"), F.expr(f"max({end}) AS {end}")]
     combined += [F.expr(f"sum({total}) AS {total}") for total in totals]
-    cells = spans.groupBy(key, F.expr(f"{start} - pmod({start}, {reach}) AS _cell")).agg(*combined)
+    cell = F.expr(f"{start} - pmod({start}, {reach + 1}) AS _cell")
+    cells = spans.groupBy(key, cell).agg(*combined)
 
     in_order = Window.partitionBy(key).orderBy("_cell")
     covered = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
