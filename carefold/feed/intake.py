@@ -29,7 +29,7 @@ class Intake:
 
 def requests_of(feed: DataFrame, kind: RequestKind) -> DataFrame:
     """The requests of one kind in a table or stream of the feed, copies included."""
-    return feed.where(kind.test).selectExpr("id AS request_id", "emis_le", "verbe", "cible", "corps")
+    return feed.where(kind.test).withColumnRenamed("id", "request_id").drop("lot_id", "recu_le")
 
 
 def _parents(db: Database, member: str) -> DataFrame:

@@ -4,7 +4,7 @@ A member that is named after a column has that column's type and rules. The othe
 by a business value, such as a health number, because senders don't know our ids.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -61,6 +61,11 @@ class RequestKind:
         return [member for member in self.members if member.parent]
 
 
+def any_of(kinds: Iterable[RequestKind]) -> str:
+    """SQL that is true for requests of one of these kinds."""
+    return f"({' OR '.join(kind.test for kind in kinds)})"
+
+
 def alert_payload(analysis: str, surname: str) -> Column:
     """The JSON payload of a lab alert, from the columns that hold its two values."""
     return to_json_object(F.col(analysis).alias("analyse"), F.col(surname).alias("patient"))

@@ -1,14 +1,13 @@
 """Reading request bodies and telling what is wrong with them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.feed.requests import TEXT_LIST, RequestKind
+from carefold.feed.requests import TEXT_LIST, RequestKind, any_of
 from carefold.functions.dates import parse_day, parse_instant
 from carefold.functions.json_text import parse_strictly, read_members
-from carefold.model import Field
 from carefold.operators.frames import names_where
 from carefold.plans.lookups import known_codes
 from carefold.sources.database import Database
@@ -35,59 +34,43 @@ def validate(db: Database, requests: DataFrame, kinds: Sequence[RequestKind]) ->
     rows = requests.withColumn("body", read_members("corps", members)).withColumns(
         {name: _READERS[member.type](f"body.{name}") for name, member in members.items()}
     )
-    rows, faults = _look_up_codes(db, rows, kinds)
-    for member in members.values():
-        faults |= _member_faults(member, kinds)
+    verdict = F.when(F.expr(f"NOT {any_of(kinds)}"), F.lit(["unlisted_request"]))
+    verdict = verdict.when(F.isnull("body"), F.lit(["not_a_json_object"]))
     for kind in kinds:
-        faults |= {f"check:{n}": f"{kind.test} AND NOT ({sql})" for n, sql in kind.checks.items()}
+        verdict = verdict.when(F.expr(kind.test), _faults(kind))
+    judged = _look_up_codes(db, rows, kinds).withColumn("faults", verdict)
+    return judged.selectExpr(*requests.columns, *members, "faults")
 
-    verdict = (
-        F.when(F.expr(f"NOT {_any_of(kinds)}"), F.lit(["unlisted_request"]))
-        .when(F.isnull("body"), F.lit(["not_a_json_object"]))
-        .otherwise(names_where({name: F.expr(sql) for name, sql in faults.items()}))
-    )
-    return rows.withColumn("faults", verdict).selectExpr(*requests.columns, *members, "faults")
-
-
-def _any_of(kinds: Iterable[RequestKind]) -> str:
-    return f"({' OR '.join(kind.test for kind in kinds)})"
 
-
-def _member_faults(member: Field, kinds: Sequence[RequestKind]) -> dict[str, str]:
-    name, text = member.name, f"body.{member.name}"
-    uses = [(kind, m.required) for kind in kinds for m in kind.members if m.name == name]
-    listed = _any_of(kind for kind, _ in uses)
+def _faults(kind: RequestKind) -> Column:
     faults = {}
-    if member.default:
-        present = f"array_contains(json_object_keys(corps), '{name}')"
-        faults[f"explicit_null:{name}"] = f"{listed} AND {text} IS NULL AND {present}"
-    elif requiring := [kind for kind, required in uses if required]:
-        faults[f"missing:{name}"] = f"{_any_of(requiring)} AND {text} IS NULL"
-    if member.type != "string":
-        faults[f"malformed:{name}"] = f"{listed} AND {text} IS NOT NULL AND {name} IS NULL"
-    if member.allowed:
-        allowed = ", ".join(f"'{value}'" for value in member.allowed)
-        faults[f"not_allowed:{name}"] = f"{listed} AND {name} NOT IN ({allowed})"
-    return faults
+    for member in kind.members:
+        name, text = member.name, f"body.{member.name}"
+        if member.default:
+            is_named = f"array_contains(json_object_keys(corps), '{name}')"
+            faults[f"explicit_null:{name}"] = f"{text} IS NULL AND {is_named}"
+        elif member.required:
+            faults[f"missing:{name}"] = f"{text} IS NULL"
+        if member.type != "string":
+            faults[f"malformed:{name}"] = f"{text} IS NOT NULL AND {name} IS NULL"
+        if member.allowed:
+            allowed = ", ".join(f"'{value}'" for value in member.allowed)
+            faults[f"not_allowed:{name}"] = f"{name} NOT IN ({allowed})"
+    for slot, code in enumerate(kind.codes):
+        faults[f"unknown_code:{code.name}"] = f"{code.name} IS NOT NULL AND _known_{slot} IS NULL"
+    faults |= {f"check:{name}": f"NOT ({sql})" for name, sql in kind.checks.items()}
+    return names_where({name: F.expr(sql) for name, sql in faults.items()})
 
 
-def _look_up_codes(
-    db: Database, rows: DataFrame, kinds: Sequence[RequestKind]
-) -> tuple[DataFrame, dict[str, str]]:
-    """Join the known codes: once for every kind's first code member, once for the second."""
+def _look_up_codes(db: Database, rows: DataFrame, kinds: Sequence[RequestKind]) -> DataFrame:
+    """Add `_known_0` for each request's first code member, and so on: null if it is unknown."""
     code_lists = sorted({code.parent for kind in kinds for code in kind.codes})
-    faults = {}
-    known = known_codes(db, code_lists) if code_lists else None
+    if not code_lists:
+        return rows
+    known = known_codes(db, code_lists).selectExpr("liste || ' ' || code")
     for slot in range(max(len(kind.codes) for kind in kinds)):
         uses = [(kind.test, kind.codes[slot]) for kind in kinds if len(kind.codes) > slot]
-        cases = " ".join(f"WHEN {test} THEN array('{c.parent}', {c.name})" for test, c in uses)
+        cases = " ".join(f"WHEN {test} THEN '{code.parent} ' || {code.name}" for test, code in uses)
         found = f"_known_{slot}"
-        rows = rows.join(
-            known.selectExpr(f"array(liste, code) AS {found}"),
-            F.expr(f"CASE {cases} END = {found}"),
-            "left",
-        )
-        for test, code in uses:
-            unknown = f"{test} AND {code.name} IS NOT NULL AND {found} IS NULL"
-            faults[f"unknown_code:{code.name}"] = unknown
-    return rows, faults
+        rows = rows.join(known.toDF(found), F.expr(f"CASE {cases} END = {found}"), "left")
+    return rows

@@ -1,16 +1,17 @@
 """Reports of the stored rows that break each kind of rule, across the whole model."""
 
 from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.functions.json_text import to_json_object
 from carefold.integrity.faults import locate, parent_keys, row_faults
 from carefold.model import CODE_LISTS, TABLES, VALUE_SET, Table, Unique, references_to
 from carefold.operators.frames import union_all
 from carefold.operators.skew import join_group_summary
 from carefold.plans.lookups import known_codes
+from carefold.session import in_parallel
 from carefold.sources.database import Database, Source
 from carefold.sources.scratch import materialize
 
@@ -163,25 +164,25 @@ def check_value_set(spark: SparkSession, source: Source) -> DataFrame:
 def find_replayed_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Rows that repeat an earlier row in everything but their id, with that row's id.
 
-    Rows are compared by a SHA-256 digest of their content, so long texts are never shuffled.
+    Only a hash of each row is shuffled at first. The rows whose hash repeats are compared in full.
     """
     db = Database.open(spark, source)
 
-    def digests(name: str) -> DataFrame:
-        rows = db.with_lists(name)
-        content = [
-            F.coalesce(column, F.array()).alias(column) if type.startswith("array") else column
-            for column, type in rows.dtypes
+    def replays(name: str) -> DataFrame:
+        stored = db.with_lists(name)
+        values = [
+            f"coalesce({column}, array()) AS {column}" if type.startswith("array") else column
+            for column, type in stored.dtypes
             if column != "id"
         ]
-        digest = F.unhex(F.sha2(to_json_object(*content), 256)).alias("digest")
-        return db.without_copies(name, rows.select(F.lit(name).alias("table_name"), "id", digest))
-
-    twins = join_group_summary(
-        materialize(union_all(map(digests, REPLAYABLE_TABLES))),
-        ["table_name", "digest"],
-        ["min(id) AS first_id"],
-        spread_by=["id"],
-        having="count(*) > 1",
-    )
-    return twins.where("id > first_id").selectExpr("table_name", "id AS row_id", "first_id")
+        rows = stored.selectExpr("id", f"struct({', '.join(values)}) AS content")
+        hashes = rows.groupBy(F.expr("xxhash64(content) AS repeated"))
+        repeated = hashes.agg(F.expr("min(id) < max(id) AS is_shared")).where("is_shared")
+        suspects = rows.join(materialize(repeated), F.expr("xxhash64(content) = repeated"), "semi")
+        suspects = materialize(db.without_copies(name, suspects))
+        twins = join_group_summary(suspects, ["content"], ["min(id) AS first_id"], ["id"])
+        return twins.where("id > first_id").selectExpr(
+            f"'{name}' AS table_name", "id AS row_id", "first_id"
+        )
+
+    return union_all(in_parallel(spark, [partial(replays, name) for name in REPLAYABLE_TABLES]))

@@ -101,7 +101,13 @@ UNIQUE_KEYS = {
     "structure": ["type_identifiant_code", "identifiant"],
     "professionnel": ["rpps"],
     "patient": ["ins"],
-    "cercle_de_soin": ["patient_id", "professionnel_id", "pathologie_id", "role_code", "date_debut"],
+    "cercle_de_soin": [
+        "patient_id",
+        "professionnel_id",
+        "pathologie_id",
+        "role_code",
+        "date_debut",
+    ],
 }
 
 MISADDRESSED = """

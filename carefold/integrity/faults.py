@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carefold.functions.json_text import is_well_formed
 from carefold.model import CODE_LISTS, Table
 from carefold.operators.frames import first_per_key, names_where, union_all
-from carefold.plans.lookups import LABELLED
+from carefold.plans.lookups import by_id, labels
 from carefold.sources.database import Database
 
 
@@ -46,30 +46,31 @@ def faulty_rows(
         found = f"_has_{field.name}"
         parents = parent_keys(db, field.parent).selectExpr(f"key AS {field.name}", f"1 AS {found}")
         joined = joined.join(parents, field.name, "left")
-        faults[f"foreign_key:{field.name}"] = F.expr(f"{field.name} IS NOT NULL AND {found} IS NULL")
+        faults[f"foreign_key:{field.name}"] = F.isnotnull(field.name) & F.isnull(found)
     faulty = joined.where(reduce(or_, faults.values()))
     return faulty.select(*rows.columns, names_where(faults).alias("broken_rules"))
 
 
 def parent_keys(db: Database, name: str) -> DataFrame:
     """Each `key` of a table that a reference may hold, once. A code needs a label to count."""
-    rows = db.stored(name)
     if name in CODE_LISTS:
-        return rows.where(LABELLED).selectExpr("code AS key").distinct()
-    return rows.selectExpr("id AS key")
+        return labels(db, name, "key", "libelle").drop("libelle")
+    return by_id(db, name, "key")
 
 
 def skip_conflicts(
     table: Table, rows: DataFrame, order: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:
-    """Drop each row whose unique key is held by a `stored` row or by an earlier one in `order`.
+    """Drop each valid row whose unique key a `stored` row holds, or an earlier one in `order`.
 
     `order` must have no ties. No valid row has two of its table's natural keys set, so each key
     settles its own rows. Rows that no key applies to go around the shuffle altogether.
     """
     if not table.natural_keys:
         return rows
-    kept = [rows.where(" AND ".join(f"NOT ({key.applies})" for key in table.natural_keys))]
+    kept = []
+    if any(k.where or not all(table[c].required for c in k.columns) for k in table.natural_keys):
+        kept.append(rows.where(" AND ".join(f"NOT ({k.applies})" for k in table.natural_keys)))
     for key in table.natural_keys:
         first = first_per_key(rows.where(key.applies), key.columns, order)
         if stored is not None:

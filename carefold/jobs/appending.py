@@ -28,10 +28,10 @@ def append_to_table(db: Database, folder: Location, name: str, added: DataFrame)
     rows = db.stored(name).union(added.selectExpr(*table.columns))
     if table.owner:
         return write_table(folder, name, rows)
-    written, (last_id,) = in_parallel(
+    change, (last_id,) = in_parallel(
         db.spark, [lambda: write_table(folder, name, rows), added.agg(F.max(table.row_id)).first]
     )
-    return Change(written.tables, {} if last_id is None else {name: last_id})
+    return Change(change.written, {} if last_id is None else {name: last_id})
 
 
 def insert_rows(

@@ -1,15 +1,17 @@
 """The first load: from raw extracts to 26 tables that keep every rule."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carefold.integrity.faults import faulty_rows, locate, skip_conflicts
-from carefold.jobs.runner import Output, Refused, fingerprint, run_once, write_table
+from carefold.jobs.runner import Output, Refused, fingerprint, run_once, table_at, write_table
 from carefold.model import CODE_LISTS, TABLES, VALUE_SET, Table, parents_first
-from carefold.operators.frames import count_rows, union_all
+from carefold.operators.frames import union_all
 from carefold.operators.numbering import number_rows
 from carefold.plans.adhoc import register_all
 from carefold.plans.lookups import code_entries
@@ -20,6 +22,14 @@ from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
 
 
+class Outcome(NamedTuple):
+    """What loading one table came to."""
+
+    change: Change
+    n_rejected: int
+    n_loaded: int
+
+
 def bootstrap_load(
     spark: SparkSession, source: Source, output: Output = None, strict: bool = False
 ) -> DataFrame:
@@ -35,14 +45,14 @@ def bootstrap_load(
         inputs = {name: raw.stored(name) for name in TABLES}
         # Children are judged against written parents, so a strict load is rehearsed elsewhere.
         stage = Scratch(spark).folder if strict else folder
-        loaded = _load(raw, inputs, stage)
+        steps = [partial(_load, raw, inputs, stage), partial(_take_stock, inputs)]
+        (loaded, outcomes), (n_read, ids_taken) = in_parallel(spark, steps)
         if strict:
-            _refuse_any_rejection(stage)
-            copies = (partial(write_table, folder, name, loaded.stored(name)) for name in TABLES)
-            loaded = raw.after(*in_parallel(spark, copies))
-        report = partial((folder / "report").publish, _tally(inputs, loaded, stage))
-        ids, _ = in_parallel(spark, [partial(_ids_taken, inputs), report])
-        return replace(loaded.after(ids), with_copies=frozenset())
+            _refuse_any_rejection(stage, outcomes)
+            copies = [partial(write_table, folder, name, loaded.stored(name)) for name in TABLES]
+            loaded = loaded.after(*in_parallel(spark, copies))
+        (folder / "report").publish(_report(spark, n_read, outcomes))
+        return loaded.after(ids_taken)
 
     folder = run_once(raw, output, "bootstrap_load", work, strict=strict)
     register_all(Database.open(spark, folder.path))
@@ -72,7 +82,7 @@ def load_code_lists(
             if entries is not None:
                 later = number_rows(entries, ["id"], "id", scratch, max(map(raw.last_id, names)))
                 inputs = {n: rows.union(extracts.unpack(later, n)) for n, rows in inputs.items()}
-            return _load(raw, inputs, folder)
+            return _load(raw, inputs, folder)[0]
 
     added = None if entries is None else fingerprint(entries)
     folder = run_once(raw, output, "load_code_lists", work, entries=added)
@@ -86,51 +96,59 @@ def rejected_rows(folder: Location, name: str) -> DataFrame:
     return (folder / "rejected" / name).read(f"{TABLES[name].schema}, broken_rules array<string>")
 
 
-def _load(db: Database, inputs: Mapping[str, DataFrame], folder: Location) -> Database:
+def _load(
+    db: Database, inputs: Mapping[str, DataFrame], folder: Location
+) -> tuple[Database, dict[str, Outcome]]:
     """Load the tables of `inputs`, a layer at a time, each layer's tables side by side."""
+    outcomes = {}
     for layer in parents_first():
-        tables = [table for table in layer if table.name in inputs]
-        steps = [partial(_load_table, db, table, inputs[table.name], folder) for table in tables]
-        db = db.after(*in_parallel(db.spark, steps))
-    return db
-
-
-def _load_table(db: Database, table: Table, rows: DataFrame, folder: Location) -> Change:
-    (folder / "rejected" / table.name).publish(faulty_rows(db, table, rows))
-    rejected = rejected_rows(folder, table.name).selectExpr(*table.locator)
-    sound = db.without_copies(table.name, rows).join(
-        db.without_copies(table.name, rejected), table.locator, "left_anti"
-    )
-    return write_table(folder, table.name, skip_conflicts(table, sound, table.locator))
-
-
-def _refuse_any_rejection(folder: Location) -> None:
-    rejected = union_all(
-        rejected_rows(folder, name).selectExpr(*locate(table), "broken_rules")
-        for name, table in TABLES.items()
-    )
-    if count := rejected.count():
-        raise Refused(f"{count} rows break a rule, so nothing was loaded.", rejected)
-
-
-def _tally(inputs: Mapping[str, DataFrame], loaded: Database, folder: Location) -> DataFrame:
-    parts = {
-        name: {
-            "n_read": rows,
-            "n_rejected": rejected_rows(folder, name),
-            "n_loaded": loaded.stored(name),
-        }
-        for name, rows in inputs.items()
-    }
-    skipped = "n_read - n_rejected - n_loaded AS n_skipped"
-    return count_rows(parts, "table_name").selectExpr("* EXCEPT (n_loaded)", skipped, "n_loaded")
-
-
-def _ids_taken(inputs: Mapping[str, DataFrame]) -> Change:
-    """The ids of rejected rows stay taken, since those rows may be mended and loaded later."""
+        names = [table.name for table in layer if table.name in inputs]
+        steps = [partial(_load_table, db, TABLES[name], inputs[name], folder) for name in names]
+        outcomes.update(zip(names, in_parallel(db.spark, steps)))
+        db = db.after(*(outcomes[name].change for name in names))
+    return db, outcomes
+
+
+def _load_table(db: Database, table: Table, rows: DataFrame, folder: Location) -> Outcome:
+    """The rejected rows are written first. They are few, so taking them out is a cheap join."""
+    name, target = table.name, table_at(folder, table.name)
+    n_rejected = (folder / "rejected" / name).publish_and_count(faulty_rows(db, table, rows))
+    sound = db.without_copies(name, rows)
+    if n_rejected:
+        rejected = rejected_rows(folder, name).selectExpr(*table.locator)
+        sound = sound.join(db.without_copies(name, rejected), table.locator, "left_anti")
+    kept = skip_conflicts(table, sound, table.locator).selectExpr(*table.columns)
+    change = Change(written={name: target.path}, loaded=frozenset([name]))
+    return Outcome(change, n_rejected, target.publish_and_count(kept))
+
+
+def _refuse_any_rejection(folder: Location, outcomes: Mapping[str, Outcome]) -> None:
+    counts = {name: outcome.n_rejected for name, outcome in outcomes.items() if outcome.n_rejected}
+    if counts:
+        rejected = union_all(
+            rejected_rows(folder, name).selectExpr(*locate(TABLES[name]), "broken_rules")
+            for name in counts
+        )
+        raise Refused(f"{sum(counts.values())} rows break a rule, so nothing was loaded.", rejected)
+
+
+def _take_stock(inputs: Mapping[str, DataFrame]) -> tuple[Counter, Change]:
+    """Each table's number of rows, and its highest id.
+
+    The ids of rejected rows stay taken, since those rows may be mended and loaded later.
+    """
     ids = union_all(
         rows.selectExpr(f"'{name}' AS table_name", f"{TABLES[name].row_id} AS id")
         for name, rows in inputs.items()
-        if not TABLES[name].owner
     )
-    return Change(last_ids=dict(ids.groupBy("table_name").max("id").collect()))
+    stock = ids.groupBy("table_name").agg(F.count("*"), F.max("id")).collect()
+    last_ids = {name: last_id for name, _, last_id in stock if not TABLES[name].owner}
+    return Counter({name: size for name, size, _ in stock}), Change(last_ids=last_ids)
+
+
+def _report(spark: SparkSession, n_read: Counter, outcomes: Mapping[str, Outcome]) -> DataFrame:
+    rows = ", ".join(
+        f"('{name}', {n_read[name]}L, {rejected}L, {n_read[name] - rejected - loaded}L, {loaded}L)"
+        for name, (_, rejected, loaded) in outcomes.items()
+    )
+    return spark.sql(f"VALUES {rows} AS t (table_name, n_read, n_rejected, n_skipped, n_loaded)")

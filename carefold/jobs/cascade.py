@@ -98,7 +98,8 @@ def _mark(
     hits = {OnDelete.CASCADE: ["false"], OnDelete.CLEAR: ["false"]}
     for column, parent, action in links:
         hit = f"_{column}_is_gone"
-        rows = rows.join(gone[parent].selectExpr(f"key AS {column}", f"true AS {hit}"), column, "left")
+        keys = gone[parent].selectExpr(f"key AS {column}", f"true AS {hit}")
+        rows = rows.join(keys, column, "left")
         hits[action].append(hit)
         if action is OnDelete.CLEAR:
             values[column] = f"IF({hit}, NULL, {column}) AS {column}"

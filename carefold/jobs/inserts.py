@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.feed.intake import requests_of, take_in
-from carefold.feed.requests import INSERTS, RequestKind
+from carefold.feed.requests import INSERTS, RequestKind, any_of
 from carefold.integrity.faults import skip_conflicts
 from carefold.jobs.appending import append_to_table, inserted_at
 from carefold.jobs.runner import Output, run_once
@@ -82,7 +82,7 @@ def insert_practitioners(spark: SparkSession, source: Source, output: Output = N
 
 
 def insert_facilities(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Add facilities under the oldest legal entity of the name given, skipping taken identifiers."""
+    """Add facilities under the oldest entity of the name given, skipping taken identifiers."""
     added = _insert(spark, source, output, "structure")
     return added.selectExpr("request_id", *TABLES["structure"].columns)
 
@@ -136,8 +136,8 @@ def apply_insert_feed(spark: SparkSession, source: Source, output: Output = None
         db = before
         with Scratch(spark) as scratch:
             # The feed is read once and split by target, so each table reads only its own share.
-            wanted = " OR ".join(kind.test for kind in INSERTS.values())
-            feed = scratch.keep(db.feed().where(wanted).distinct(), partition_by="cible")
+            requests = db.feed().where(any_of(INSERTS.values())).drop("lot_id", "recu_le")
+            feed = scratch.keep(requests.distinct(), partition_by="cible")
             for is_parent in (True, False):
                 kinds = [k for k in INSERTS.values() if (k.table in PARENT_TABLES) == is_parent]
                 steps = [partial(_apply, db, folder, k, requests_of(feed, k)) for k in kinds]

@@ -61,11 +61,16 @@ def run_once(
     return folder
 
 
+def table_at(folder: Location, name: str) -> Location:
+    """Where a job writes a model table."""
+    return folder / "tables" / name
+
+
 def write_table(folder: Location, name: str, rows: DataFrame) -> Change:
     """Write the new content of a model table."""
-    location = folder / "tables" / name
+    location = table_at(folder, name)
     location.publish(rows.selectExpr(*TABLES[name].columns))
-    return Change(tables={name: location.path})
+    return Change(written={name: location.path})
 
 
 def fingerprint(rows: DataFrame) -> str:

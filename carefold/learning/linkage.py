@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.functions.identity import bare_letters, complete_health_number
+from carefold.operators.frames import union_all
 from carefold.operators.skew import join_group_summary
 from carefold.sources.database import Database, Source
 from carefold.sources.scratch import materialize
@@ -32,12 +33,11 @@ FIELDS = {
     "naissance": Reliability(equal=0.97, slip=0.025, different=0.005),
 }
 
-# Records are compared if they agree exactly in some fields, and up to a slip in one more.
-CLUES = (
-    (["ins"], None),
-    (["ins", "nom"], None),
+# Records are compared if they agree in all the fields of a block. Where one more field is named,
+# those that also agree in it up to a slip are compared too, however crowded the block is.
+BLOCKS = (
+    (["ins"], "nom"),
     (["ins", "prenom"], None),
-    (["naissance", "prenom"], None),
     (["naissance", "prenom"], "nom"),
     (["naissance", "nom"], "prenom"),
     (["nom", "prenom"], "naissance"),
@@ -54,7 +54,7 @@ def link_similar_patients(spark: SparkSession, source: Source, min_score: float
     """Pairs of patient records with the probability, `score`, that they are one person.
 
     Four more columns say how each field compares: equal, slip, different or missing. The records
-    that share a clue are each paired with the first of them, which joins a person's records with
+    that share a block are each paired with the first of them, which joins a person's records with
     far fewer pairs than all of them would be. `connected_components` turns pairs into people.
     """
     profiles = materialize(
@@ -89,35 +89,41 @@ def link_similar_patients(spark: SparkSession, source: Source, min_score: float
     )
 
 
-def _variants(text: str, wrap: str = "{}") -> str:
-    """SQL for a text and all that dropping one character leaves of it, each put through `wrap`.
+def _variants(text: str) -> str:
+    """SQL for the hashes of a text and of all that dropping one character leaves of it.
 
     Two texts share a variant if a character was dropped, added, replaced or moved.
     """
     dropped = f"concat(left({text}, i), substr({text}, i + 2))"
-    return f"transform(sequence(0, length({text})), i -> {wrap.format(dropped)})"
+    return f"array_distinct(transform(sequence(0, length({text})), i -> xxhash64({dropped})))"
+
+
+def _with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return join_group_summary(rows, keys, ["min(id) AS first_id"], ["id"], "count(*) > 1")
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """The pairs that share a clue: a hash of some fields, one of which may hold a slip."""
-    clues = []
-    for number, (exact, loose) in enumerate(CLUES):
-        digest = f"xxhash64({number}, {', '.join(exact)}, {{}})"
-        hashes = _variants(loose, digest) if loose else f"array({digest.format(0)})"
-        known = " AND ".join(f"{field} IS NOT NULL" for field in (*exact, loose) if field)
-        clues.append(f"IF({known}, {hashes}, array())")
-    keyed = profiles.selectExpr("id", f"explode(array_distinct(concat({', '.join(clues)}))) AS clue")
-    shared = join_group_summary(keyed, ["clue"], ["min(id) AS first_id"], ["id"], "count(*) > 1")
-    return shared.where("id > first_id").selectExpr("first_id", "id AS second_id").distinct()
+    """The pairs worth scoring. Variants are made only for the few records that share a block."""
+    blocks = [
+        f"struct(IF({' OR '.join(f'{field} IS NULL' for field in fields)}, NULL,"
+        f" xxhash64({number}, {', '.join(fields)})) AS block, string({loose or 'NULL'}) AS loose)"
+        for number, (fields, loose) in enumerate(BLOCKS)
+    ]
+    blocked = profiles.selectExpr("id", f"inline(array({', '.join(blocks)}))")
+    together = materialize(_with_first(blocked, ["block"]))
+    varied = together.selectExpr("id", "block", f"explode({_variants('loose')}) AS variant")
+    links = [together, _with_first(varied, ["block", "variant"])]
+    pairs = union_all(rows.selectExpr("first_id", "id AS second_id") for rows in links)
+    return pairs.where("first_id < second_id").distinct()
 
 
 def _comparison(field: str) -> str:
     first, second = f"first_{field}", f"second_{field}"
-    hashed = [_variants(text, "xxhash64({})") for text in (first, second)]
     return (
         f"CASE WHEN {first} IS NULL OR {second} IS NULL THEN 'missing'"
         f" WHEN {first} = {second} THEN 'equal'"
-        f" WHEN arrays_overlap({', '.join(hashed)}) THEN 'slip'"
+        f" WHEN levenshtein({first}, {second}, 2) > 0"
+        f" AND arrays_overlap({_variants(first)}, {_variants(second)}) THEN 'slip'"
         " ELSE 'different' END"
     )
 

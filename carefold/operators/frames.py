@@ -38,9 +38,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names whose condition is true for the row."""
-    names = [F.when(condition, name) for name, condition in conditions.items()]
-    return F.array_compact(F.array(*names)).cast("array<string>")
+    """An array of the names, which hold no spaces, whose condition is true for the row."""
+    # Under `array_compact`, the conditions would be interpreted instead of compiled.
+    names = F.concat_ws(" ", *(F.when(condition, name) for name, condition in conditions.items()))
+    return F.regexp_extract_all(names, F.lit(r"\S+"), 0)
 
 
 def count_rows(frames: Mapping[str, Mapping[str, DataFrame]], label: str) -> DataFrame:

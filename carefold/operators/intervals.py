@@ -37,13 +37,18 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         "id",
         "inline(array(struct(starts AS at, 1 AS opens), struct(ends AS at, 0 AS opens)))",
     )
-    swept = scan_groups(events, keys, ["at", "opens", "id"], {"started": running_sum("opens")})
-    numbered = swept.groupBy(*keys, "id").agg(
-        F.expr("min(started) AS place"),
-        F.expr("max(started) AS reach"),
-        F.expr("struct(id, min(at) AS starts, max(at) AS ends) AS item"),
+    counts = {"started": running_sum("opens"), "running": running_sum("2 * opens - 1")}
+    numbered = (
+        scan_groups(events, keys, ["at", "opens", "id"], counts)
+        .groupBy(*keys, "id")
+        .agg(
+            F.expr("min(started) AS place"),
+            F.expr("max(started) AS reach"),
+            F.expr("max(running * opens) > 1 AS starts_in_another"),
+            F.expr("struct(id, min(at) AS starts, max(at) AS ends) AS item"),
+        )
     )
-    return pair_with_followers(numbered, keys)
+    return pair_with_followers(numbered.where("reach > place OR starts_in_another"), keys)
 
 
 def merge_spans(

@@ -18,6 +18,9 @@ DEFAULT_HOT_GROUP_ROWS = 50_000
 
 _HITS_PER_HOT_GROUP = 200
 
+# As many as fit in a bit mask. Salted sides are plain shuffles, which Spark splits further at need.
+SALTS = 64
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that would overload a task, or None if there is no such key.
@@ -46,8 +49,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    salts = shuffle_partitions(rows.sparkSession)
-    return rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
+    return rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {SALTS}) AS _salt")
 
 
 def join_group_summary(
@@ -65,9 +67,11 @@ def join_group_summary(
     salted = _salted(rows, spread_by)
     groups = (
         salted.groupBy(*keys)
-        .agg(*map(F.expr, summary), F.collect_set("_salt").alias("_salt"))
+        .agg(*map(F.expr, summary), F.expr("bit_or(shiftleft(1L, _salt)) AS _in_use"))
         .where(having)
-        .withColumn("_salt", F.explode("_salt"))
+        .selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+        .where("bit_get(_in_use, _salt) = 1")
+        .drop("_in_use")
     )
     return salted.join(groups, [*keys, "_salt"]).drop("_salt")
 

@@ -19,7 +19,7 @@ def cohort_documents(
     start: datetime = utc(2024, 1, 1),
     end: datetime = utc(2025, 7, 1),
 ) -> DataFrame:
-    """The documents created in [start, end) for a cohort: a table of patients or a condition code."""
+    """The documents made in [start, end) for a cohort: a table of patients or a condition code."""
     db = Database.open(spark, source)
     patients = condition_cohort(db, cohort) if isinstance(cohort, str) else cohort
     created = F.col("created_at")

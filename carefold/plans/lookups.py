@@ -17,8 +17,11 @@ LABELLED = "code IS NOT NULL AND libelle IS NOT NULL"
 
 def labels(db: Database, code_list: str, code: str, label: str) -> DataFrame:
     """Each known code of a list with the first label entered for it, under the given names."""
-    entries = db.stored(code_list).where(LABELLED)
-    return entries.groupBy("code").agg(F.min_by("libelle", "source_id")).toDF(code, label)
+    entries = db.stored(code_list)
+    if code_list not in db.loaded:
+        first = F.expr("min_by(libelle, source_id) AS libelle")
+        entries = entries.where(LABELLED).groupBy("code").agg(first)
+    return entries.selectExpr(f"code AS {code}", f"libelle AS {label}")
 
 
 def code_entries(db: Database, code_lists: Iterable[str]) -> DataFrame:

@@ -60,8 +60,8 @@ def utc_day(instant: str) -> str:
 
 def is_json(text: str) -> str:
     """DuckDB also accepts trailing commas, NaN and Infinity, which JSON doesn't."""
-    outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
-    return rf"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf'))"
+    bare = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    return rf"(json_valid({text}) AND NOT regexp_matches({bare}, '(?i),\s*[\]}}]|nan|inf'))"
 
 
 def json_members(rows: str, text: str) -> str:

@@ -43,7 +43,8 @@ def shared_patient_pairs(spark: SparkSession, source: Source) -> DataFrame:
 def _with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add each row's `component` under `links`; a node without links is its own."""
     components = connected_components(links).withColumnRenamed("node", node)
-    return rows.join(components, node, "left").withColumn("component", F.coalesce("component", node))
+    joined = rows.join(components, node, "left")
+    return joined.withColumn("component", F.coalesce("component", node))
 
 
 def duplicate_patient_clusters(spark: SparkSession, source: Source) -> DataFrame:

@@ -46,7 +46,8 @@ WITH RECURSIVE ties AS (
     SELECT DISTINCT patient_id, professionnel_id FROM cercle_de_soin
     WHERE date_fin IS NULL AND patient_id IS NOT NULL AND professionnel_id IS NOT NULL
 ), links (a, b) AS MATERIALIZED (
-    SELECT DISTINCT x.professionnel_id, y.professionnel_id FROM ties x JOIN ties y USING (patient_id)
+    SELECT DISTINCT x.professionnel_id, y.professionnel_id
+    FROM ties x JOIN ties y USING (patient_id)
 ), {_LOWEST_REACHABLE}, sizes AS (
     SELECT label, count(DISTINCT node) AS n_practitioners, count(DISTINCT patient_id) AS n_patients
     FROM lowest JOIN ties ON professionnel_id = node GROUP BY label

@@ -32,7 +32,7 @@ def preview_patients(spark: SparkSession, source: Source, size: int = 5) -> Data
 
 
 def patient_page(spark: SparkSession, source: Source, skip: int = 100, size: int = 50) -> DataFrame:
-    """One page of patients, youngest first, then by surname. The id keeps pages from overlapping."""
+    """One page of patients, youngest first, then by surname. Ids break ties between pages."""
     patients = Database.open(spark, source).stored("patient").select(*LISTED_COLUMNS)
     order = [F.desc_nulls_last("date_naissance"), F.asc_nulls_last("nom"), "id"]
     if skip + size <= SHALLOW_PAGE_ROWS:

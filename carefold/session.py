@@ -11,13 +11,22 @@ T = TypeVar("T")
 
 CONCURRENT_STEPS = 10
 
+# The joins of this library rely on adaptive execution to split hot keys. These settings let it do
+# so wherever a join stands in a plan and well before a partition gets huge, and let it hash the
+# small side of a join instead of sorting the wide one, once it has measured that side.
+JOIN_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+}
+
 # No built-in query depends on these for its result. They set the zone that ad-hoc SQL sees, keep
-# timestamps filterable in Parquet, let Spark split a skewed join wherever it stands in a plan,
-# and spare each column expression a trip to the JVM to record its Python call site.
+# timestamps filterable in Parquet, and spare each column expression the recording of its call site.
 SETTINGS = {
+    **JOIN_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -31,6 +40,13 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of `settings` on which the session's owner has made no choice."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.model import TABLES
+from carefold.session import JOIN_SETTINGS, set_defaults
 from carefold.sources import extracts
 from carefold.sources.locations import Location
 
@@ -21,20 +22,25 @@ _LONG_TEXTS = {"fichier_uri", "resume_texte", "payload_json"}
 
 @dataclass(frozen=True)
 class Change:
-    """What a step of a job did: the paths of the tables it wrote and the highest ids it saw."""
+    """What a step of a job did, in the terms of `Database`."""
 
-    tables: Mapping[str, str] = field(default_factory=dict)
+    written: Mapping[str, str] = field(default_factory=dict)
     last_ids: Mapping[str, int] = field(default_factory=dict)
+    loaded: frozenset[str] = frozenset()
 
 
 @dataclass(frozen=True)
 class Database:
-    """One state of the model: the extracts, and the tables that jobs have written since."""
+    """One state of the model: the extracts, and the tables that jobs have written since.
+
+    `written` has the path of each such table, and `last_ids` the highest id it is known to have
+    held. The tables in `loaded` went through a load, so no key repeats in them.
+    """
 
     folder: Location
     written: Mapping[str, str] = field(default_factory=dict)
     last_ids: Mapping[str, int] = field(default_factory=dict)
-    with_copies: frozenset[str] = extracts.WITH_COPIES
+    loaded: frozenset[str] = frozenset()
     _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
@@ -42,13 +48,14 @@ class Database:
         """Open a folder of extracts or the output folder of a finished job."""
         if isinstance(source, Database):
             return source
+        set_defaults(spark, JOIN_SETTINGS)
         folder = Location(spark, os.fspath(source))
         marker = folder / COMPLETION_MARKER
         if not marker.exists():
             return cls(folder)
         note = marker.read_note()
         folder = Location(spark, note["extracts"])
-        return cls(folder, note["tables"], note["last_ids"], frozenset(note["with_copies"]))
+        return cls(folder, note["tables"], note["last_ids"], frozenset(note["loaded"]))
 
     def describe(self) -> dict:
         """What a completion marker records, so that `open` finds this state again."""
@@ -56,17 +63,18 @@ class Database:
             "extracts": self.folder.absolute().path,
             "tables": dict(self.written),
             "last_ids": dict(self.last_ids),
-            "with_copies": sorted(self.with_copies),
+            "loaded": sorted(self.loaded),
         }
 
     def after(self, *changes: Change) -> Database:
         """The state that follows from some steps of a job."""
         written, last_ids = dict(self.written), dict(self.last_ids)
         for change in changes:
-            written.update(change.tables)
+            written.update(change.written)
             for name, last_id in change.last_ids.items():
                 last_ids[name] = max(last_id, last_ids.get(name, last_id))
-        return replace(self, written=written, last_ids=last_ids)
+        loaded = self.loaded.union(*(change.loaded for change in changes))
+        return replace(self, written=written, last_ids=last_ids, loaded=loaded)
 
     @property
     def spark(self) -> SparkSession:
@@ -96,13 +104,13 @@ class Database:
         rows = self.stored(name)
         if columns:
             return self.without_copies(name, rows.selectExpr(*TABLES[name].locator, *columns))
-        if name in self.with_copies:
+        if name in extracts.WITH_COPIES - self.loaded:
             return rows.dropDuplicates([c for c in TABLES[name].columns if c not in _LONG_TEXTS])
         return rows
 
     def without_copies(self, name: str, rows: DataFrame) -> DataFrame:
         """Drop the copies among `rows`, which come from table `name` and still hold its id."""
-        return rows.distinct() if name in self.with_copies else rows
+        return rows.distinct() if name in extracts.WITH_COPIES - self.loaded else rows
 
     def is_unchanged(self, *names: str) -> bool:
         """Whether these tables are still read straight from the extracts."""

@@ -28,8 +28,8 @@ SCHEMAS = {
     ),
     "document_medical": TABLES["document"].schema,
     "msg_message": (
-        f"{TABLES['message'].schema}, sujet string,"
-        " destinataires array<struct<role: string, pro_id: bigint, patient_id: bigint, lu: boolean>>"
+        f"{TABLES['message'].schema}, sujet string, destinataires"
+        " array<struct<role: string, pro_id: bigint, patient_id: bigint, lu: boolean>>"
     ),
     "analyse_resultat": TABLES["analyse_resultat"].schema,
     "alerte": TABLES["alerte"].schema,

@@ -15,8 +15,7 @@ def write_json_lines(rows: DataFrame, folder: Location) -> int:
     """
     if folder.exists():
         raise FileExistsError(f"{folder.path} exists already, and an export never overwrites.")
-    folder.publish(rows.select(to_json_object("*").alias("json")), "text")
-    count = read_json_lines(folder).count()
+    count = folder.publish_and_count(rows.select(to_json_object("*").alias("json")), "text")
     (folder / ROW_COUNT_NOTE).publish_note({"n_rows": count})
     return count
 

@@ -6,7 +6,8 @@ import json
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -63,6 +64,14 @@ class Location:
             rows.write.save(draft.path, format, **options)
             self._adopt(draft)
 
+    def publish_and_count(self, rows: DataFrame, format: str = "parquet") -> int:
+        """`publish`, and tell how many rows are here without reading them back."""
+        if self.exists():
+            return self.spark.read.load(self.path, format, rows.schema).count()
+        written = Observation()
+        self.publish(rows.observe(written, F.expr("count(*) AS n_rows")), format)
+        return written.get["n_rows"]
+
     def read_note(self) -> dict:
         """The small JSON document stored in this file."""
         files, path = self.hadoop()

@@ -83,12 +83,13 @@ def stream_ingest_lab_results(
     """Store the feed's lab results as they arrive, and return the outcome of every request."""
     job = FeedIngestion(Database.open(spark, source), INSERTS["analyse_resultat"], output)
     job.run(pace)
-    outcomes = {"inserted": job.inserted, "invalid": job.invalid, "unmatched": job.unmatched}
-    return (
-        union_all(t.read().selectExpr("request_id", f"'{o}' AS outcome") for o, t in outcomes.items())
-        .groupBy("request_id", "outcome")
-        .agg(F.expr("count_if(outcome = 'inserted') AS n_rows"))
+    tables = {"inserted": job.inserted, "invalid": job.invalid, "unmatched": job.unmatched}
+    outcomes = union_all(
+        table.read().selectExpr("request_id", f"'{outcome}' AS outcome")
+        for outcome, table in tables.items()
     )
+    n_rows = F.expr("count_if(outcome = 'inserted') AS n_rows")
+    return outcomes.groupBy("request_id", "outcome").agg(n_rows)
 
 
 def stream_register_practitioners(

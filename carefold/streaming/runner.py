@@ -1,14 +1,12 @@
 """What all streaming jobs share: reading an extract as it grows, and handling each batch once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carefold.session import shuffle_partitions
+from carefold.session import set_defaults, shuffle_partitions
 from carefold.sources.database import Database
 from carefold.sources.extracts import stream_extract
 from carefold.sources.locations import Location
@@ -17,13 +15,13 @@ from carefold.sources.scratch import Scratch
 BYTES_PER_TASK = 128 * 2**20
 
 # A copy may come at any time, so what has been seen is never forgotten and is kept on disk.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -81,21 +79,9 @@ def consume(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _STARTING, _unless_configured(spark, _STATE_SETTINGS):
-        query = writer.start(checkpointLocation=(folder / "_checkpoint").path)
+    set_defaults(spark, STATE_SETTINGS)
+    query = writer.start(checkpointLocation=(folder / "_checkpoint").path)
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

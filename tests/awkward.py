@@ -174,6 +174,15 @@ def awkward_extracts(seed: int = 1) -> dict[str, list[tuple]]:
         entity = some(REGISTER_NUMBERS[:12]), some(PLACES), some(CODES)
         return level, *entity, some(PLACES), some(CODES), some(REGISTER_NUMBERS), reference(24)
 
+    def practitioner():
+        return some(REGISTER_NUMBERS), some(NAMES), some(NAMES), some(CODES), some(CODES)
+
+    def post():
+        return reference(30), reference(24), some(CODES), some(DAYS), some(DAYS, 0.4)
+
+    def patient():
+        return some(HEALTH_NUMBERS, 0.4), some(NAMES), some(NAMES), some(BIRTHS)
+
     def membership():
         people = reference(80), reference(30), reference(12)
         return *people, some(CODES), some(DAYS[:9]), some(DAYS, 0.25)
@@ -195,11 +204,9 @@ def awkward_extracts(seed: int = 1) -> dict[str, list[tuple]]:
     extracts = {
         "nomenclature": [(number, *entry) for number, entry in zip(draws.ids(999), entries)],
         "organisation": rows(24, organisation),
-        "professionnel": rows(30, lambda: map(some, [REGISTER_NUMBERS, NAMES, NAMES, CODES, CODES])),
-        "situation_exercice": rows(
-            150, lambda: (reference(30), reference(24), some(CODES), some(DAYS), some(DAYS, 0.4))
-        ),
-        "patient": rows(80, lambda: (some(HEALTH_NUMBERS, 0.4), *map(some, [NAMES, NAMES, BIRTHS]))),
+        "professionnel": rows(30, practitioner),
+        "situation_exercice": rows(150, post),
+        "patient": rows(80, patient),
         "cercle_de_soin": rows(200, membership),
         "rendez_vous": rows(200, draws.appointment),
         "document_medical": rows(200, document),

@@ -49,7 +49,7 @@ CLINIC = {
         (2, 1, "professionnel", 1, None, "Passez", MONDAY, None, [("patient", None, 1, False)]),
     ],
     "analyse_resultat": [
-        (1, 1, 1, 2, "FER", date(2025, 3, 3), date(2025, 3, 5), "https://files.invalid/2.pdf", "Bas")
+        (1, 1, 1, 2, "FER", date(2025, 3, 3), date(2025, 3, 5), None, "Bas")
     ],
     "alerte": [
         (1, "ANALYSE_RESULTAT", 1, None, '{"analyse":"FER","patient":"Calvière"}', MONDAY, False)

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the rows of its DuckDB twin in the `*_sql` module beside it."""
+"""Every query that SQL can state gives the rows of its twin in the `*_sql` module beside it."""
 
 import os
 from concurrent.futures import ThreadPoolExecutor

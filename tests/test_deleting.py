@@ -20,7 +20,7 @@ from tests.comparison import rows_of
         deletes.delete_expired_records,
     ],
 )
-def test_a_delete_makes_no_orphan_and_finds_nothing_the_second_time(spark, sample, tmp_path, delete):
+def test_a_delete_makes_no_orphan_and_finds_nothing_when_repeated(spark, sample, tmp_path, delete):
     delete(spark, sample, tmp_path / "once")
     delete(spark, tmp_path / "once", tmp_path / "twice")
     assert not spark.read.parquet(str(tmp_path / "once/effects")).isEmpty()
@@ -58,8 +58,9 @@ def test_a_row_that_one_parent_clears_and_another_deletes_is_deleted(spark, clin
 
 
 def test_a_code_in_use_refuses_the_whole_delete(spark, clinic, tmp_path):
+    selection = {"tre_profession": ["GEN", "OSTEO"]}
     with pytest.raises(Refused) as refusal:
-        deletes.delete_codes_restricted(spark, clinic, tmp_path, {"tre_profession": ["GEN", "OSTEO"]})
+        deletes.delete_codes_restricted(spark, clinic, tmp_path, selection)
     assert rows_of(refusal.value.rows, "table_name", "row_id", "key") == [
         ("jdv_profession_autorisee", 14, "GEN"),
         ("professionnel", 1, "GEN"),

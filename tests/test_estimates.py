@@ -38,6 +38,10 @@ def crowded(spark, tmp_path_factory):
     return source
 
 
+def by_key(rows):
+    return {row[:-1]: row[-1] for row in rows}
+
+
 def fetch(folder, sql):
     return connect(folder).sql(sql).fetchall()
 
@@ -52,8 +56,8 @@ def test_distinct_patients_are_estimated_within_five_percent(spark, request, ext
            WHERE laboratoire_id IS NOT NULL AND patient_id IS NOT NULL AND y IS NOT NULL
            GROUP BY laboratoire_id, ROLLUP (y)""",
     )
-    estimates = {row[:2]: row[2] for row in rows_of(sketches.approx_patients_per_lab(spark, folder))}
-    assert estimates == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
+    estimates = rows_of(sketches.approx_patients_per_lab(spark, folder))
+    assert by_key(estimates) == pytest.approx(by_key(exact), rel=0.05, abs=2)
 
 
 @pytest.mark.parametrize("extracts", ["sample", "awkward", "empty", "crowded"])
@@ -66,7 +70,7 @@ def test_busy_sources_are_all_found_and_quiet_ones_left_out(spark, request, extr
         if f"{kind}_id" in results.column_names
         for actor in results[f"{kind}_id"].drop_null().to_pylist()
     )
-    found = {row[:2]: row[2] for row in rows_of(sketches.approx_busiest_sources(spark, folder))}
+    found = by_key(rows_of(sketches.approx_busiest_sources(spark, folder)))
     assert found.keys() >= {actor for actor, n in exact.items() if n >= 0.002 * len(results)}
     for actor, estimate in found.items():
         assert exact[actor] >= 0.001 * len(results)
@@ -127,7 +131,8 @@ def test_document_types_follow_the_title_in_any_case(spark, tmp_path, examples,
     documents += [document(5 + n, "LETTRE", t, 2026) for n, t in enumerate(["Écho", "ÉCHO", "MOT"])]
     entries = [*CLINIC["nomenclature"], (99, "tre_type_doc", "SCAN", "Imagerie")]
     write_extracts(tmp_path, {"nomenclature": entries, "document_medical": documents})
-    assert [code for _, code in rows_of(predictions.learn_document_type(spark, tmp_path))] == expected
+    predicted = rows_of(predictions.learn_document_type(spark, tmp_path))
+    assert [code for _, code in predicted] == expected
 
 
 def test_every_recent_sample_and_alert_gets_one_usable_prediction(spark, folder):
@@ -184,7 +189,7 @@ def test_linkage_finds_planted_repeats_and_ignores_placeholders(spark, tmp_path)
         lambda p: {"nom": p["nom"].replace("é", "e"), "date_naissance": None},
     ]
     originals = [person for person in people if person["id"] % 3][:100]
-    repeats = [{**p, **alterations[n % 5](p), "id": 5000 + p["id"]} for n, p in enumerate(originals)]
+    repeats = [p | alterations[n % 5](p) | {"id": 5000 + p["id"]} for n, p in enumerate(originals)]
     write_extracts(tmp_path, {"patient": people + repeats})
 
     found = set(rows_of(link_similar_patients(spark, tmp_path), "first_id", "second_id"))

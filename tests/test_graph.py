@@ -40,10 +40,9 @@ def test_nearest_sources_against_plain_search(spark, sources):
     groups = [draws.sample(range(200), draws.choice([1, 2, 2, 3, 5])) for _ in range(110)]
     groups.append([0, *range(150, 190)])
     members = [(node, number) for number, group in enumerate(groups) for node in group]
-    found = nearest_sources(
-        frame(spark, members, "node long, group long"), frame(spark, list(zip(sources)), "node long")
-    )
-    assert rows_of(found) == sorted((node, *label) for node, label in search(groups, sources).items())
+    starts = frame(spark, list(zip(sources)), "node long")
+    found = nearest_sources(frame(spark, members, "node long, group long"), starts)
+    assert rows_of(found) == sorted((n, *label) for n, label in search(groups, sources).items())
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 7])
@@ -61,5 +60,6 @@ def test_page_rank_against_matrix_powers(spark, iterations):
     for _ in range(iterations):
         expected = 0.2 / size + 0.8 * expected @ (weights / weights.sum(axis=1, keepdims=True))
 
-    scores = page_rank(frame(spark, links, "source long, target long, weight long"), iterations, 0.8)
+    graph = frame(spark, links, "source long, target long, weight long")
+    scores = page_rank(graph, iterations, damping=0.8)
     assert [score for _, score in rows_of(scores)] == pytest.approx(expected, rel=1e-12)

@@ -45,7 +45,7 @@ def read(spark, folder, *columns):
     return rows_of(spark.read.parquet(str(folder)), *columns)
 
 
-def test_the_whole_feed_is_applied_parents_first_despite_a_stop(spark, with_feed, tmp_path, stop_at):
+def test_the_feed_is_applied_parents_first_despite_a_stop(spark, with_feed, tmp_path, stop_at):
     with stop_at("tables/rdv_patient"):
         inserts.apply_insert_feed(spark, with_feed, tmp_path)
     report = inserts.apply_insert_feed(spark, with_feed, tmp_path)
@@ -120,9 +120,8 @@ def test_literal_rows_keep_their_order_and_only_taken_keys_are_skipped(spark, cl
 
 
 def test_a_query_result_is_inserted_with_casts_and_defaults(spark, clinic):
-    letters = select(
-        spark, clinic, "SELECT id AS patient_id, 'LETTRE' AS type_document_code, 7 AS uri FROM patient"
-    )
+    text = "SELECT id AS patient_id, 'LETTRE' AS type_document_code, 7 AS uri FROM patient"
+    letters = select(spark, clinic, text)
     added = insert_rows(spark, clinic, "document", letters, now=utc(2030, 1, 1))
     stamp = int(utc(2030, 1, 1).timestamp())
     columns = ["id", "patient_id", "uri", "titre", "unix_seconds(created_at)"]

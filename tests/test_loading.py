@@ -107,7 +107,7 @@ def test_a_job_refuses_a_folder_that_is_not_its_own(spark, clinic, loaded):
         "table_row_counts",
     ],
 )
-def test_queries_answer_alike_on_sound_extracts_and_on_their_load(spark, clinic, loaded_clinic, name):
+def test_sound_extracts_and_their_load_give_the_same_answers(spark, clinic, loaded_clinic, name):
     query = runnable()[name]
     assert_same_rows(query(spark, loaded_clinic), query(spark, clinic))
 

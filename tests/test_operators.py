@@ -103,7 +103,9 @@ def test_overlapping_pairs_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(pairs, "RUN_LENGTH", 3)
     spans = random_spans(300, 400)
     expected = sorted(
-        (a[0], b[0]) for a, b in combinations(spans, 2) if a[1] == b[1] and a[2] < b[3] and b[2] < a[3]
+        (a, b)
+        for (a, a_key, a_start, a_end), (b, b_key, b_start, b_end) in combinations(spans, 2)
+        if a_key == b_key and a_start < b_end and b_start < a_end
     )
     found = overlapping_pairs(frame(spark, spans, "id int, key int, starts int, ends int"), ["key"])
     ids = "earlier.id, later.id"
@@ -111,8 +113,8 @@ def test_overlapping_pairs_against_all_pairs(spark, monkeypatch):
 
 
 def test_a_busy_key_without_overlaps_is_not_compared_with_itself(spark):
-    back_to_back = spark.range(300_000).selectExpr("id", "1 AS key", "id AS starts", "id + 1 AS ends")
-    assert overlapping_pairs(back_to_back, ["key"]).isEmpty()
+    in_a_row = spark.range(300_000).selectExpr("id", "1 AS key", "id AS starts", "id + 1 AS ends")
+    assert overlapping_pairs(in_a_row, ["key"]).isEmpty()
 
 
 def test_days_in_periods_against_all_pairs(spark):

@@ -58,7 +58,8 @@ def test_values_are_bound_and_never_read_as_sql(spark, clinic):
 
 
 @pytest.mark.parametrize(
-    "text", [None, " ", "DROP VIEW patient", "selection", "select_1", "WITH t AS (SELECT 1) TABLE t"]
+    "text",
+    [None, " ", "DROP VIEW patient", "selection", "select_1", "WITH t AS (SELECT 1) TABLE t"],
 )
 def test_other_text_is_refused_before_anything_is_opened(text):
     with pytest.raises(NotASelect):
