@@ -9,6 +9,7 @@ from carefold.feed.requests import DELETES, LOOKED_UP_IN, RequestKind
 from carefold.feed.validation import VALID, validate
 from carefold.model import TABLES
 from carefold.operators.frames import restrict, union_all
+from carefold.operators.skew import splittable
 from carefold.sources.database import Database
 from carefold.sources.scratch import Scratch
 
@@ -44,7 +45,7 @@ def take_in(db: Database, kind: RequestKind, requests: DataFrame, scratch: Scrat
     for member, column in kind.lookups.items():
         parents = _parents(db, member)
         if kind.lowest_match:
-            parents = parents.groupBy("_value").agg(F.min("_id").alias("_id"))
+            parents = splittable(parents.groupBy("_value").agg(F.min("_id").alias("_id")), "_value")
         rows = rows.join(parents, F.expr(f"IF({VALID}, {member}, NULL) = _value"), "left")
         rows = rows.drop("_value").withColumnRenamed("_id", column)
     rows = scratch.keep(rows.drop("verbe", "cible"))

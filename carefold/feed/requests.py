@@ -56,6 +56,11 @@ class RequestKind:
         """SQL that is true for requests of this kind, and never null."""
         return f"(verbe <=> '{self.verb}' AND cible <=> '{self.table}')"
 
+    @property
+    def row_order(self) -> list[str]:
+        """The order in which new rows win key conflicts and get their ids."""
+        return ["request_id", *self.lookups.values()]
+
     @property
     def codes(self) -> list[Field]:
         return [member for member in self.members if member.parent]

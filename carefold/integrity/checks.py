@@ -2,12 +2,13 @@
 
 from collections import defaultdict
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.integrity.faults import locate, parent_keys, row_faults
-from carefold.model import CODE_LISTS, TABLES, VALUE_SET, Table, Unique, references_to
+from carefold.model import CODE_LISTS, TABLES, VALUE_SET, Field, Table, Unique, references_to
 from carefold.operators.frames import union_all
 from carefold.operators.skew import join_group_summary
 from carefold.plans.lookups import known_codes
@@ -85,17 +86,19 @@ def check_partial_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 def references(db: Database, *parents: str) -> DataFrame:
     """Every non-null reference to `parents`: its row, its `column_name`, `parent` and `key`."""
-    return union_all(
-        db.stored(table.name)
-        .where(f"{field.name} IS NOT NULL")
-        .selectExpr(
+
+    def held_in(table: Table, field: Field) -> DataFrame:
+        # All of a table's references share one removal of copies, as long as the generator keeps
+        # the filter on any one of them from being pushed beneath it.
+        columns = [other.name for other in table.references if other.name != table.row_id]
+        return db.table(table.name, *columns).selectExpr(
             *locate(table),
             f"'{field.name}' AS column_name",
             f"'{field.parent}' AS parent",
-            f"{field.name} AS key",
+            f"stack(1, {field.name}) AS key",
         )
-        for table, field in references_to(*parents)
-    )
+
+    return union_all(starmap(held_in, references_to(*parents))).where("key IS NOT NULL")
 
 
 def _holds_by_construction(db: Database, parent: str) -> bool:
@@ -115,7 +118,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
         if name not in CODE_LISTS and references_to(name) and not _holds_by_construction(db, name)
     ]
     columns = ["table_name", "row_id", "pos", "column_name", "string(key) AS missing_value"]
-    return union_all(rows.selectExpr(*columns) for rows in orphans).distinct()
+    return union_all(rows.selectExpr(*columns) for rows in orphans)
 
 
 def check_periods(spark: SparkSession, source: Source) -> DataFrame:
@@ -156,7 +159,7 @@ def check_value_set(spark: SparkSession, source: Source) -> DataFrame:
     authorised = db.stored(VALUE_SET).selectExpr("code AS profession_code", "true AS listed")
     return (
         db.stored("professionnel")
-        .join(authorised.distinct(), "profession_code", "left")
+        .join(db.broadcast_if_small(authorised.distinct(), VALUE_SET), "profession_code", "left")
         .selectExpr("id", "rpps", "profession_code", "listed IS NOT NULL AS authorised")
     )
 

@@ -51,13 +51,11 @@ def raise_lab_alerts(
     db = Database.open(spark, source)
 
     def work(folder: Location) -> Database:
-        inserted = inserted_at(folder, "alerte")
-        if not inserted.exists():
-            results = db.table("analyse_resultat", *ALERT_INPUTS)
-            alerts = alerts_for(db, results.withColumn("created_at", F.lit(now)))
-            with Scratch(spark) as scratch:
-                alerts = number_rows(alerts, ["result_id"], "id", scratch, db.last_id("alerte"))
-                inserted.publish(alerts.selectExpr("result_id", *TABLES["alerte"].columns))
-        return db.after(append_to_table(db, folder, "alerte", inserted.read()))
+        results = db.table("analyse_resultat", *ALERT_INPUTS)
+        alerts = alerts_for(db, results.withColumn("created_at", F.lit(now)))
+        with Scratch(spark) as scratch:
+            alerts = number_rows(alerts, ["result_id"], "id", scratch, db.last_id("alerte"))
+            added = alerts.selectExpr("result_id", *TABLES["alerte"].columns)
+            return db.after(*append_to_table(db, folder, "alerte", added))
 
     return inserted_at(run_once(db, output, "raise_lab_alerts", work, now=now), "alerte").read()

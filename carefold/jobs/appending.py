@@ -1,17 +1,19 @@
 """Adding rows to any table under its rules: defaults, checks, skipped conflicts and new ids."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.integrity.faults import faulty_rows, skip_conflicts
-from carefold.jobs.runner import Output, Refused, fingerprint, run_once, write_table
+from carefold.jobs.runner import Output, Refused, fingerprint, run_once, started_at, write_table
 from carefold.model import TABLES, Table
 from carefold.operators.numbering import number_rows
 from carefold.operators.ordered import row_number, scan_groups
 from carefold.session import in_parallel
+from carefold.sources import extracts
 from carefold.sources.database import Change, Database, Source
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch, materialize
@@ -22,16 +24,29 @@ def inserted_at(folder: Location, name: str) -> Location:
     return folder / "inserted" / name
 
 
-def append_to_table(db: Database, folder: Location, name: str, added: DataFrame) -> Change:
-    """Write a table as its stored rows and the `added` ones, and note the highest id issued."""
-    table = TABLES[name]
-    rows = db.stored(name).union(added.selectExpr(*table.columns))
-    if table.owner:
-        return write_table(folder, name, rows)
-    change, (last_id,) = in_parallel(
-        db.spark, [lambda: write_table(folder, name, rows), added.agg(F.max(table.row_id)).first]
-    )
-    return Change(change.written, {} if last_id is None else {name: last_id})
+def append_to_table(db: Database, folder: Location, name: str, added: DataFrame) -> list[Change]:
+    """Write the `added` rows, and their table as its stored rows plus those; note the highest id.
+
+    Where `added` holds a list column, as appointments do in their extract, its table grows too.
+    """
+    table, additions = TABLES[name], {name: added}
+    for list_table, column in extracts.LIST_COLUMNS.items():
+        if column in added.columns:
+            additions[list_table] = extracts.unpack(added, list_table)
+
+    def extend(target: str) -> Change:
+        rows = additions[target].selectExpr(*TABLES[target].columns)
+        return write_table(folder, target, db.stored(target).union(rows))
+
+    def record() -> Change:
+        inserted_at(folder, name).publish(added)
+        return Change()
+
+    def note_last_id() -> Change:
+        last_id = None if table.owner else added.agg(F.max(table.row_id)).first()[0]
+        return Change(last_ids={} if last_id is None else {name: last_id})
+
+    return in_parallel(db.spark, [record, note_last_id, *(partial(extend, n) for n in additions)])
 
 
 def insert_rows(
@@ -49,6 +64,7 @@ def insert_rows(
     omitted column takes its default or null. A row whose key is taken, by a stored row or an
     earlier one in `order`, is skipped. If any row breaks another rule, `Refused` is raised and
     nothing is written. Literal rows keep their order; a table's rows default to value order.
+    Default times are `now`, or else the start of the job.
     """
     db, table = Database.open(spark, source), TABLES[name]
     if not isinstance(rows, DataFrame):
@@ -59,15 +75,14 @@ def insert_rows(
 
     def work(folder: Location) -> Database:
         with Scratch(spark) as scratch:
-            conformed = _conform(table, rows, order, now or datetime.now(timezone.utc))
+            conformed = _conform(table, rows, order, now or started_at(folder))
             batch = scratch.keep(conformed)
             faulty = faulty_rows(db, table, batch, {"type": F.col("_miscast")})
             if not faulty.isEmpty():
                 offending = materialize(faulty.drop(issued, "_order", "_miscast"))
                 raise Refused(f"Some rows break a rule of {name}, so none was added.", offending)
             fresh = skip_conflicts(table, batch, ["_order"], db.stored(name))
-            inserted_at(folder, name).publish(_issue(db, table, fresh, scratch))
-        return db.after(append_to_table(db, folder, name, inserted_at(folder, name).read()))
+            return db.after(*append_to_table(db, folder, name, _issue(db, table, fresh, scratch)))
 
     folder = run_once(db, output, "insert_rows", work, table=name, rows=fingerprint(rows))
     return inserted_at(folder, name).read()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -74,7 +75,7 @@ def load_code_lists(
     names = [*CODE_LISTS, VALUE_SET]
     if entries is not None and not isinstance(entries, DataFrame):
         numbered = [(place, *entry) for place, entry in enumerate(entries)]
-        entries = spark.createDataFrame(numbered, extracts.SCHEMAS["nomenclature"])
+        entries = spark.createDataFrame(numbered, extracts.SCHEMAS[extracts.TERMINOLOGY])
 
     def work(folder: Location) -> Database:
         inputs = {name: raw.stored(name) for name in names}
@@ -92,8 +93,9 @@ def load_code_lists(
 
 
 def rejected_rows(folder: Location, name: str) -> DataFrame:
-    """The rows of a table that the load in `folder` rejected, with their `broken_rules`."""
-    return (folder / "rejected" / name).read(f"{TABLES[name].schema}, broken_rules array<string>")
+    """The rows of a table that the load in `folder` rejected, how often each came, and why."""
+    schema = f"{TABLES[name].schema}, n_copies bigint, broken_rules array<string>"
+    return (folder / "rejected" / name).read(schema)
 
 
 def _load(
@@ -112,14 +114,20 @@ def _load(
 def _load_table(db: Database, table: Table, rows: DataFrame, folder: Location) -> Outcome:
     """The rejected rows are written first. They are few, so taking them out is a cheap join."""
     name, target = table.name, table_at(folder, table.name)
-    n_rejected = (folder / "rejected" / name).publish_and_count(faulty_rows(db, table, rows))
-    sound = db.without_copies(name, rows)
-    if n_rejected:
-        rejected = rejected_rows(folder, name).selectExpr(*table.locator)
-        sound = sound.join(db.without_copies(name, rejected), table.locator, "left_anti")
-    kept = skip_conflicts(table, sound, table.locator).selectExpr(*table.columns)
-    change = Change(written={name: target.path}, loaded=frozenset([name]))
-    return Outcome(change, n_rejected, target.publish_and_count(kept))
+    with ExitStack() as cleanup:
+        if db.has_copies(name):
+            counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_copies"))
+            rows = cleanup.enter_context(Scratch(db.spark)).keep(counted)
+        else:
+            rows = rows.selectExpr("*", "1L AS n_copies")
+
+        faulty = faulty_rows(db, table, rows)
+        n_rejected = (folder / "rejected" / name).publish_and_count(faulty, weight="n_copies")
+        if n_rejected:
+            rows = rows.join(rejected_rows(folder, name), table.locator, "left_anti")
+        kept = skip_conflicts(table, rows, table.locator).selectExpr(*table.columns)
+        change = Change(written={name: target.path}, loaded=frozenset([name]))
+        return Outcome(change, n_rejected, target.publish_and_count(kept))
 
 
 def _refuse_any_rejection(folder: Location, outcomes: Mapping[str, Outcome]) -> None:

@@ -67,7 +67,7 @@ def _refuse_if_in_use(db: Database, gone: Mapping[str, DataFrame]) -> None:
     keys = union_all(gone[name].selectExpr(f"'{name}' AS parent", "key") for name in guarded)
     blockers = references(db, *guarded).join(keys, ["parent", "key"], "left_semi")
     if not blockers.isEmpty():
-        raise Refused("A code is in use, so nothing was deleted.", materialize(blockers.distinct()))
+        raise Refused("A code is in use, so nothing was deleted.", materialize(blockers))
 
 
 def _spread(db: Database, gone: Mapping[str, DataFrame], scratch: Scratch) -> dict[str, DataFrame]:

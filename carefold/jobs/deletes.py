@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.feed.intake import requested_deletes
+from carefold.feed.requests import DELETES
 from carefold.functions.dates import utc
 from carefold.jobs.cascade import effects_in, run_delete
 from carefold.jobs.runner import Output
@@ -22,9 +23,10 @@ from carefold.sources.locations import Location
 from carefold.sources.scratch import materialize
 
 
-def _delete_requested(spark: SparkSession, source: Source, output: Output, name: str) -> Location:
+def _delete_requested(spark: SparkSession, source: Source, output: Output, *names: str) -> Location:
     db = Database.open(spark, source)
-    return run_delete(db, output, "delete", {name: requested_deletes(db, name)}, table=name)
+    doomed = {name: requested_deletes(db, name) for name in names}
+    return run_delete(db, output, "delete", doomed, tables=names)
 
 
 def _after_clearing(folder: Location, name: str) -> DataFrame:
@@ -62,6 +64,14 @@ def delete_legal_entities(spark: SparkSession, source: Source, output: Output =
     return _after_clearing(folder, "structure").drop("type_identifiant_code", "identifiant")
 
 
+def apply_delete_feed(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Apply all the feed's delete requests in one run, so that each table is rewritten only once.
+
+    A row that one request would clear and another deletes is deleted.
+    """
+    return effects_in(_delete_requested(spark, source, output, *DELETES))
+
+
 def delete_conditions(
     spark: SparkSession,
     source: Source,

@@ -71,6 +71,20 @@ SELECT f.id, nom, nullif(entite_juridique_id, gone.id) AS entite_juridique_id,
 FROM {ROWS["structure"]} f LEFT JOIN gone ON gone.id = f.entite_juridique_id
 """
 
+APPLY_DELETE_FEED = f"""
+SELECT table_name, row_id, pos, IF(bool_or(effect = 'deleted'), 'deleted', 'cleared') AS effect
+FROM (
+    ({DELETE_PATIENTS})
+    UNION ALL ({DELETE_PRACTITIONERS})
+    UNION ALL ({_requested("structure", "nom", "structure_nom")} {_FACILITY_EFFECTS})
+    UNION ALL (
+        {_requested("entite_juridique", "siret", "siret")}
+        {_effects(deleted={"entite_juridique": "id"}, cleared={"structure": "entite_juridique_id"})}
+    )
+)
+GROUP BY ALL
+"""
+
 DELETE_CONDITIONS = f"""
 SELECT c.* REPLACE (nullif(pathologie_id, gone.id) AS pathologie_id), gone.id IS NOT NULL AS cleared
 FROM cercle_de_soin c

@@ -20,7 +20,6 @@ from carefold.model import TABLES
 from carefold.operators.frames import count_rows
 from carefold.operators.numbering import number_rows
 from carefold.session import in_parallel
-from carefold.sources import extracts
 from carefold.sources.database import Change, Database, Source
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
@@ -30,33 +29,27 @@ PARENT_TABLES = ("structure", "professionnel", "patient")
 
 
 def _apply(db: Database, folder: Location, kind: RequestKind, requests: DataFrame) -> list[Change]:
-    """Apply the distinct requests of one kind."""
-    table, inserted = TABLES[kind.table], inserted_at(folder, kind.table)
-    invalid, unmatched = folder / "invalid" / table.name, folder / "unmatched" / table.name
-    if not all(part.exists() for part in (inserted, invalid, unmatched)):
-        with Scratch(db.spark) as scratch:
-            intake, last_id = in_parallel(
-                db.spark,
-                [partial(take_in, db, kind, requests, scratch), partial(db.last_id, table.name)],
-            )
-            order = ["request_id", *kind.lookups.values()]
-            fresh = skip_conflicts(table, intake.candidates, order, db.stored(table.name))
-            in_parallel(
-                db.spark,
-                [
-                    lambda: inserted.publish(number_rows(fresh, order, "id", scratch, last_id)),
-                    partial(invalid.publish, intake.invalid),
-                    partial(unmatched.publish, intake.unmatched),
-                ],
-            )
-
-    added = {table.name: inserted.read()}
-    for name, column in extracts.LIST_COLUMNS.items():
-        if column in kind.lists.values():
-            added[name] = extracts.unpack(added[table.name], name)
-    return in_parallel(
-        db.spark, [partial(append_to_table, db, folder, name, rows) for name, rows in added.items()]
-    )
+    """Apply the distinct requests of one kind, or finish doing so."""
+    with Scratch(db.spark) as scratch:
+        done = inserted_at(folder, kind.table)
+        added = done.read() if done.exists() else _new_rows(db, folder, kind, requests, scratch)
+        return append_to_table(db, folder, kind.table, added)
+
+
+def _new_rows(
+    db: Database, folder: Location, kind: RequestKind, requests: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Set aside the requests that give no row, and number the rows that the others give."""
+    name, order = kind.table, kind.row_order
+    steps = [partial(take_in, db, kind, requests, scratch), partial(db.last_id, name)]
+    intake, last_id = in_parallel(db.spark, steps)
+    fresh = skip_conflicts(TABLES[name], intake.candidates, order, db.stored(name))
+    steps = [
+        partial(number_rows, fresh, order, "id", scratch, last_id),
+        partial((folder / "invalid" / name).publish, intake.invalid),
+        partial((folder / "unmatched" / name).publish, intake.unmatched),
+    ]
+    return in_parallel(db.spark, steps)[0]
 
 
 def _insert(spark: SparkSession, source: Source, output: Output, name: str) -> DataFrame:
@@ -67,7 +60,7 @@ def _insert(spark: SparkSession, source: Source, output: Output, name: str) -> D
         return db.after(*_apply(db, folder, kind, requests_of(db.feed(), kind).distinct()))
 
     folder = run_once(db, output, "insert", work, table=name)
-    columns = ["request_id", *kind.lookups.values(), *TABLES[name].columns, *kind.lists.values()]
+    columns = [*kind.row_order, *TABLES[name].columns, *kind.lists.values()]
     return inserted_at(folder, name).read().selectExpr(*dict.fromkeys(columns))
 
 

@@ -1,6 +1,6 @@
 """What all batch jobs share: an output folder that is filled once and is safe to run again.
 
-    _STARTED.json     which job this folder belongs to
+    _STARTED.json     which job this folder belongs to, and since when
     tables/<name>/    each table that the job changed, whole
     ...               rows set aside and reports, depending on the job
     _COMPLETE.json    written last; says where every table now is
@@ -12,6 +12,7 @@ A finished folder can be the source of any query or job.
 import json
 import os
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -44,12 +45,17 @@ def claim_folder(db: Database, output: Output, job: str, **parameters) -> Locati
     claim = json.loads(json.dumps({"job": job, "source": db.describe(), **parameters}, default=str))
     marker = folder / START_MARKER
     if not marker.exists() and not folder.names():
-        marker.publish_note(claim)
-    elif not marker.exists() or marker.read_note() != claim:
+        marker.publish_note({"claim": claim, "at": datetime.now(timezone.utc).isoformat()})
+    elif not marker.exists() or marker.read_note()["claim"] != claim:
         raise FileExistsError(f"{folder.path} holds other data. Give the job a folder of its own.")
     return folder
 
 
+def started_at(folder: Location) -> datetime:
+    """When the job in `folder` first started: one instant for all its rows and all its attempts."""
+    return datetime.fromisoformat((folder / START_MARKER).read_note()["at"])
+
+
 def run_once(
     db: Database, output: Output, job: str, work: Callable[[Location], Database], **parameters
 ) -> Location:

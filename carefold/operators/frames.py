@@ -5,6 +5,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carefold.operators.skew import splittable
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name."""
@@ -26,8 +28,8 @@ def restrict(rows: DataFrame, column: str, wanted: DataFrame | None) -> DataFram
     candidates = [name for name in (column, "id") if name in wanted.columns]
     if not candidates and len(wanted.columns) > 1:
         raise ValueError(f"Expected a column {column} or id among {wanted.columns}.")
-    key = (candidates or wanted.columns)[0]
-    return rows.join(wanted.select(wanted[key].alias(column)), column, "left_semi")
+    keys = wanted.select((candidates or wanted.columns)[0]).toDF(column).distinct()
+    return rows.join(splittable(keys, column), column, "left_semi")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

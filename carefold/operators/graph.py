@@ -4,40 +4,48 @@ Each iteration ends in a written table. That cuts the lineage, survives the loss
 gives the next joins plain inputs of known size, which Spark broadcasts or splits as they need.
 """
 
-from itertools import count
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carefold.operators.frames import union_all
+from carefold.operators.skew import splittable
+from carefold.session import shuffle_partitions
 from carefold.sources.scratch import Scratch, materialize
 
+# The outgoing links of one node are dealt out to tasks in chunks of about this many.
+CHUNK_LINKS = 20_000
 
-def _keep_and_total(scratch: Scratch, rows: DataFrame, column: str = "1") -> tuple[DataFrame, float]:
-    """Write `rows` and sum a column on the way, saving a second pass."""
-    seen = Observation()
-    kept = scratch.keep(rows.observe(seen, F.expr(f"sum({column}) AS total")))
-    return kept, seen.get["total"] or 0
+
+@contextmanager
+def _partitioned_once(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Cache a table that every iteration joins on `keys`, so that only the other side moves."""
+    placed = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    placed = placed.sortWithinPartitions(*keys).persist()
+    try:
+        yield placed
+    finally:
+        placed.unpersist()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of the undirected links (`a`, `b`) a `component`, one of its own nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the one of
-    its neighbourhood with the lowest hash. The graph shrinks by a constant factor each time, so
-    even a long chain takes a logarithmic number of iterations. Links to self are ignored.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a nearby one
+    with a low hash. The graph shrinks by a constant factor each time, so even a long chain takes a
+    logarithmic number of iterations. Links to self are ignored.
     """
     with Scratch(links.sparkSession) as scratch:
         merges = []
-        links = scratch.keep(_simple(links))
-        for iteration in count():
-            merges.append(scratch.keep(_lowest_neighbours(links, iteration)))
+        links, n_links = scratch.keep_and_total(_simple(links))
+        while n_links or not merges:
+            merges.append(scratch.keep(_merge_targets(links, seed=len(merges))))
             for end in ("a", "b"):
                 renamed = merges[-1].withColumnRenamed("node", end)
                 links = links.join(renamed, end).drop(end).withColumnRenamed("component", end)
-            links = scratch.keep(_simple(links))
-            if links.isEmpty():
-                break
+            links, n_links = scratch.keep_and_total(_simple(links))
 
         labels = merges.pop()
         for merge in reversed(merges):
@@ -52,13 +60,16 @@ def _simple(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """Where each node ends up after two steps towards the lowest hash around it."""
     lower_end = f"IF(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    return (
+    steps = splittable(
         links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS choice")
         .groupBy("node")
-        .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS component"))
+        .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS via")),
+        "node",
     )
+    return steps.join(steps.toDF("via", "component"), "via").drop("via")
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
@@ -70,14 +81,19 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     """
     with Scratch(members.sparkSession) as scratch:
         members = scratch.keep(members)
-        levels = [scratch.keep(sources.selectExpr("node", "0 AS hops", "node AS source"))]
+        start = sources.selectExpr("node", "0 AS hops", "node AS source")
+        frontier, n_new = scratch.keep_and_total(start)
+        levels = [frontier]
         nearest = [F.expr("min(hops) AS hops"), F.expr("min(source) AS source")]
-        while not levels[-1].isEmpty():
-            groups = members.join(levels[-1], "node").groupBy("group").agg(*nearest)
-            reached = members.join(groups, "group").groupBy("node").agg(*nearest)
-            # A neighbour of this level that is already known lies in it or in the one before.
-            unseen = reached.join(union_all(levels[-2:]), "node", "left_anti")
-            levels.append(scratch.keep(unseen.selectExpr("node", "hops + 1 AS hops", "source")))
+        with _partitioned_once(members, "group") as by_group:
+            while n_new:
+                groups = members.join(frontier, "node").groupBy("group").agg(*nearest)
+                reached = by_group.join(groups, "group").groupBy("node").agg(*nearest)
+                # A neighbour of this level that is already known lies in it or in the one before.
+                unseen = reached.join(union_all(levels[-2:]), "node", "left_anti")
+                further = unseen.withColumn("hops", F.expr("hops + 1"))
+                frontier, n_new = scratch.keep_and_total(further)
+                levels.append(frontier)
         return materialize(union_all(levels))
 
 
@@ -89,20 +105,39 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     with Scratch(links.sparkSession) as scratch:
         links = scratch.keep(links)
         ends = links.selectExpr("stack(2, source, weight, target, 0L) AS (source, weight)")
-        nodes = scratch.keep(ends.groupBy("source").agg(F.sum("weight").alias("sent")))
+        chunks = F.expr(f"count(*) div {CHUNK_LINKS} + 1 AS chunks")
+        nodes = scratch.keep(ends.groupBy("source").agg(F.expr("sum(weight) AS sent"), chunks))
         size = max(nodes.count(), 1)
-        # An empty link to itself keeps a node in the table when nobody links to it.
-        shares = scratch.keep(
-            links.join(nodes, "source")
-            .selectExpr("source AS node", "target", "weight / sent AS share")
-            .union(nodes.selectExpr("source", "source", "0D"))
+        shares = links.join(nodes, "source").selectExpr(
+            "source AS node",
+            "pmod(hash(target), chunks) AS chunk",
+            "target",
+            "weight / sent AS share",
+            "0L AS target_chunks",
         )
-
-        scores = nodes.selectExpr("source AS node", f"1D / {size} AS score")
-        for _ in range(iterations):
-            passed = F.sum(F.expr("score * share")) * damping
-            flow = shares.join(scores, "node").groupBy("target").agg(passed.alias("received"))
-            received, total = _keep_and_total(scratch, flow, "received")
-            # Whatever didn't travel along a link is spread evenly.
-            scores = received.selectExpr("target AS node", f"received + {(1 - total) / size}D AS score")
-        return materialize(scores)
+        # An empty link to itself keeps a node, and its number of chunks, in the next table.
+        shares = shares.union(nodes.selectExpr("source", "0L", "source", "0D", "chunks"))
+
+        scores = nodes.selectExpr("source AS node", "chunks", f"1D / {size} AS score")
+        with _partitioned_once(shares, "node", "chunk") as shares:
+            for _ in range(iterations):
+                scores = _pass_on(scores, shares, damping, size, scratch)
+        return materialize(scores.select("node", "score"))
+
+
+def _pass_on(
+    scores: DataFrame, shares: DataFrame, damping: float, size: int, scratch: Scratch
+) -> DataFrame:
+    offers = scores.selectExpr("node", "explode(sequence(0, chunks - 1)) AS chunk", "score")
+    flow = (
+        shares.join(offers, ["node", "chunk"])
+        .groupBy("target")
+        .agg(
+            F.expr(f"{damping}D * sum(score * share) AS received"),
+            F.expr("max(target_chunks) AS chunks"),
+        )
+    )
+    flow, travelled = scratch.keep_and_total(flow, "received")
+    # Whatever didn't travel along a link is spread evenly.
+    rest = (1 - travelled) / size
+    return flow.selectExpr("target AS node", "chunks", f"received + {rest}D AS score")

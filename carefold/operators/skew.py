@@ -2,7 +2,7 @@
 
 Aggregations need no help, since each task pre-aggregates. Nor does a join of two shuffled inputs,
 whose oversized partitions adaptive execution splits. Spark has no such remedy for a join with a
-per-key aggregate, which this module salts, or for a window, which `ordered` cuts into slices.
+per-key aggregate, which is dealt with here, or for a window, which `ordered` cuts into slices.
 """
 
 from collections.abc import Sequence
@@ -48,6 +48,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin(hot) if hot else None
 
 
+def splittable(per_key: DataFrame, key: str) -> DataFrame:
+    """A per-key aggregate, in a form that lets Spark split a hot key of the table it is joined to.
+
+    Spark would reuse the aggregate's partitioning for the join, and with it one task per key.
+    Passing the key through a generator hides that partitioning, for one more small shuffle.
+    """
+    return per_key.withColumn(key, F.expr(f"stack(1, {key})"))
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {SALTS}) AS _salt")
 

@@ -21,7 +21,7 @@ def patient_care_team(
     db = Database.open(spark, source)
     condition = {"pathologie_code": "code", "pathologie_libelle": "libelle"}
     rows = restrict(db.stored("cercle_de_soin"), "patient_id", patients)
-    rows = restrict(rows, "patient_id", db.stored("patient"))
+    rows = with_parent(rows, db, "patient_id", "patient", "inner")
     rows = with_parent(
         rows, db, "professionnel_id", "professionnel", "inner", pro_nom="nom", pro_prenom="prenom"
     )

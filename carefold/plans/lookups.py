@@ -1,15 +1,15 @@
 """The right-hand sides of the joins that most queries make: labels, names and cohorts.
 
-None of them carries a broadcast hint. Spark broadcasts a side once it has checked its size, as it
-always will for code lists, and otherwise shuffles it and splits the partitions of hot keys.
+Code lists and conditions are broadcast once their size has been checked. People and facilities
+never carry a hint: Spark shuffles them when they are large, and splits the partitions of hot keys.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carefold.operators.frames import restrict, union_all
+from carefold.operators.frames import union_all
 from carefold.sources.database import Database
 
 LABELLED = "code IS NOT NULL AND libelle IS NOT NULL"
@@ -21,22 +21,24 @@ def labels(db: Database, code_list: str, code: str, label: str) -> DataFrame:
     if code_list not in db.loaded:
         first = F.expr("min_by(libelle, source_id) AS libelle")
         entries = entries.where(LABELLED).groupBy("code").agg(first)
-    return entries.selectExpr(f"code AS {code}", f"libelle AS {label}")
+    return db.broadcast_if_small(entries.select("code", "libelle").toDF(code, label), code_list)
 
 
-def code_entries(db: Database, code_lists: Iterable[str]) -> DataFrame:
+def code_entries(db: Database, code_lists: Sequence[str]) -> DataFrame:
     """The entries of several code lists in one table, each with its `liste`."""
     return union_all(db.stored(name).selectExpr(f"'{name}' AS liste", "*") for name in code_lists)
 
 
-def known_codes(db: Database, code_lists: Iterable[str]) -> DataFrame:
+def known_codes(db: Database, code_lists: Sequence[str]) -> DataFrame:
     """Each `liste` and `code` that has a label, once."""
-    return code_entries(db, code_lists).where(LABELLED).select("liste", "code").distinct()
+    known = code_entries(db, code_lists).where(LABELLED).select("liste", "code").distinct()
+    return db.broadcast_if_small(known, *code_lists)
 
 
 def by_id(db: Database, table: str, key: str, **columns: str) -> DataFrame:
     """A table ready to be joined on `key`, its id, with `columns` as new name and expression."""
-    return db.stored(table).selectExpr(f"id AS {key}", *(f"{v} AS {k}" for k, v in columns.items()))
+    named = [f"{expression} AS {name}" for name, expression in columns.items()]
+    return db.broadcast_if_small(db.stored(table).selectExpr(f"id AS {key}", *named), table)
 
 
 def with_label(rows: DataFrame, db: Database, code: str, code_list: str, label: str) -> DataFrame:
@@ -53,6 +55,6 @@ def with_parent(
 
 def condition_cohort(db: Database, code: str) -> DataFrame:
     """The `patient_id` of everyone who is or was followed for a condition code."""
-    conditions = db.stored("pathologie").where(F.col("code") == code)
-    memberships = restrict(db.stored("cercle_de_soin"), "pathologie_id", conditions)
+    conditions = by_id(db, "pathologie", "pathologie_id", code="code").where(F.col("code") == code)
+    memberships = db.stored("cercle_de_soin").join(conditions, "pathologie_id", "left_semi")
     return memberships.where("patient_id IS NOT NULL").select("patient_id").distinct()

@@ -7,7 +7,7 @@ from carefold.functions.identity import comparable_name, complete_health_number
 from carefold.operators.graph import connected_components, nearest_sources, page_rank
 from carefold.operators.ordered import group_size, row_number, scan_groups
 from carefold.operators.pairs import pair_with_followers
-from carefold.operators.skew import join_group_summary
+from carefold.operators.skew import join_group_summary, splittable
 from carefold.plans.lookups import condition_cohort
 from carefold.sources.database import Database, Source
 from carefold.sources.scratch import materialize
@@ -24,7 +24,7 @@ def shared_patient_pairs(spark: SparkSession, source: Source) -> DataFrame:
     links = stored.distinct()
     measures = {"place": row_number(), "reach": group_size()}
     teams = scan_groups(links, ["patient_id"], ["item"], measures, sized_by=stored)
-    caseloads = links.groupBy("item").count()
+    caseloads = splittable(links.groupBy("item").count(), "item")
     return (
         pair_with_followers(teams, ["patient_id"])
         .groupBy("earlier", "later")

@@ -12,11 +12,12 @@ from carefold.sources.database import Database, Source
 # 2^13 registers give distinct counts a standard error of about 1.2 %.
 DISTINCT_COUNT_BITS = 13
 
-# The rank of an estimated quantile is off by one part in this many at most.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size gets the rank of a quantile right to about 0.1 %.
+QUANTILE_SKETCH_SIZE = 4_096
 
 # Each task's sketch is first merged in one of this many lanes, so that no task receives them all.
 MERGE_LANES = 256
+_LANE = f"spark_partition_id() % {MERGE_LANES} AS lane"
 
 # A frequent-items sketch that tracks k items miscounts by at most this many rows in every k.
 _FREQUENT_ITEMS_ERROR = 2.625
@@ -43,15 +44,24 @@ def approx_patients_per_lab(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_appointment_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """The median and tail lengths of each type of appointment, in seconds."""
-    quantiles = F.percentile_approx("seconds", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    quantiles = "kll_sketch_get_quantile_bigint(sketch, array(0.5D, 0.9D, 0.99D))"
     length = floor_div(micros_between("date_heure_debut", "date_heure_fin"), SECOND)
     return (
         Database.open(spark, source)
         .stored("rendez_vous")
         .where(WELL_TIMED)
-        .withColumn("seconds", length)
+        .select("type_rdv_code", length.alias("seconds"), F.expr(_LANE))
+        .groupBy("type_rdv_code", "lane")
+        .agg(
+            F.expr("count(*) AS n_appointments"),
+            F.expr(f"kll_sketch_agg_bigint(seconds, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+        )
         .groupBy("type_rdv_code")
-        .agg(F.expr("count(*) AS n_appointments"), quantiles.alias("quantiles"))
+        .agg(
+            F.expr("sum(n_appointments) AS n_appointments"),
+            F.expr(f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+        )
+        .withColumn("quantiles", F.expr(quantiles))
         .selectExpr(
             "type_rdv_code",
             "n_appointments",
@@ -73,9 +83,7 @@ def approx_busiest_sources(spark: SparkSession, source: Source, share: float = 0
     actors = (
         Database.open(spark, source)
         .stored("analyse_resultat")
-        .selectExpr(
-            f"spark_partition_id() % {MERGE_LANES} AS lane", *(f"{kind}_id" for kind in ACTOR_KINDS)
-        )
+        .selectExpr(_LANE, *(f"{kind}_id" for kind in ACTOR_KINDS))
     )
     sketches = actors.groupBy("lane").agg(
         F.expr("count(*) AS n_rows"),

@@ -16,6 +16,9 @@ from carefold.sources.locations import Location
 
 COMPLETION_MARKER = "_COMPLETE.json"
 
+# Terminology whose files are no larger than this is broadcast.
+BROADCAST_BYTES = 2 * 2**20
+
 # Left out of the comparison of copies, so that a query that doesn't use them doesn't read them.
 _LONG_TEXTS = {"fichier_uri", "resume_texte", "payload_json"}
 
@@ -42,6 +45,7 @@ class Database:
     last_ids: Mapping[str, int] = field(default_factory=dict)
     loaded: frozenset[str] = frozenset()
     _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _sizes: dict[str, int] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Database:
@@ -104,13 +108,32 @@ class Database:
         rows = self.stored(name)
         if columns:
             return self.without_copies(name, rows.selectExpr(*TABLES[name].locator, *columns))
-        if name in extracts.WITH_COPIES - self.loaded:
+        if self.has_copies(name):
             return rows.dropDuplicates([c for c in TABLES[name].columns if c not in _LONG_TEXTS])
         return rows
 
+    def has_copies(self, name: str) -> bool:
+        """Whether a table may hold the same row, id included, more than once."""
+        return name in extracts.WITH_COPIES - self.loaded
+
     def without_copies(self, name: str, rows: DataFrame) -> DataFrame:
         """Drop the copies among `rows`, which come from table `name` and still hold its id."""
-        return rows.distinct() if name in extracts.WITH_COPIES - self.loaded else rows
+        return rows.distinct() if self.has_copies(name) else rows
+
+    def broadcast_if_small(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Mark `rows` for broadcast if they come from terminology tables that measure small.
+
+        A join on a code has too few keys to shuffle well. Any other table grows with the data, and
+        is left to Spark, which weighs it at run time.
+        """
+        if any(extracts.extract_of(name) != extracts.TERMINOLOGY for name in names):
+            return rows
+        extract = extracts.extract_at(self.folder, extracts.TERMINOLOGY).path
+        paths = {self.written.get(name, extract) for name in names}
+        for path in paths:
+            if path not in self._sizes:
+                self._sizes[path] = Location(self.spark, path).size()
+        return F.broadcast(rows) if sum(map(self._sizes.get, paths)) <= BROADCAST_BYTES else rows
 
     def is_unchanged(self, *names: str) -> bool:
         """Whether these tables are still read straight from the extracts."""

@@ -11,9 +11,10 @@ from carefold.model import CODE_LISTS, TABLES, VALUE_SET
 from carefold.sources.locations import Location
 
 FEED = "arrivage"
+TERMINOLOGY = "nomenclature"
 
 SCHEMAS = {
-    "nomenclature": "id bigint, liste string, code string, libelle string",
+    TERMINOLOGY: "id bigint, liste string, code string, libelle string",
     "organisation": (
         "id bigint, niveau string, siret string, raison_sociale string, type_code string,"
         " nom string, type_identifiant_code string, identifiant string, entite_juridique_id bigint"
@@ -51,13 +52,13 @@ LIST_COLUMNS = {
 
 # The model tables that lie in an extract of another name.
 _CONTENTS = {
-    "nomenclature": [*CODE_LISTS, VALUE_SET, "pathologie"],
+    TERMINOLOGY: [*CODE_LISTS, VALUE_SET, "pathologie"],
     "organisation": ["entite_juridique", "structure"],
     "rendez_vous": ["rdv_patient", "rdv_professionnel"],
     "document_medical": ["document"],
     "msg_message": ["msg_thread", "message", "message_destinataire"],
 }
-_TABLE_NAME_COLUMNS = {"nomenclature": "liste", "organisation": "niveau"}
+_TABLE_NAME_COLUMNS = {TERMINOLOGY: "liste", "organisation": "niveau"}
 
 
 def extract_of(table: str) -> str:
@@ -65,9 +66,13 @@ def extract_of(table: str) -> str:
     return next((name for name, tables in _CONTENTS.items() if table in tables), table)
 
 
+def extract_at(folder: Location, name: str) -> Location:
+    return folder / f"{name}.parquet"
+
+
 def read_extract(folder: Location, name: str) -> DataFrame:
     """An extract with its declared schema. Fails at once if it is missing."""
-    return (folder / f"{name}.parquet").read(SCHEMAS[name])
+    return extract_at(folder, name).read(SCHEMAS[name])
 
 
 def stream_extract(folder: Location, name: str, batch_bytes: int) -> DataFrame:
@@ -75,7 +80,7 @@ def stream_extract(folder: Location, name: str, batch_bytes: int) -> DataFrame:
     # Without an age limit of its own, Spark ignores a late file that is dated over a week back.
     reader = folder.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
     # Spark streams a plain path only if it is a folder. A pattern may also match a single file.
-    return reader.schema(SCHEMAS[name]).parquet((folder / f"{{{name}}}.parquet").path)
+    return reader.schema(SCHEMAS[name]).parquet(extract_at(folder, "{" + name + "}").path)
 
 
 def unpack(extract: DataFrame, name: str, *carried: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -11,6 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def observe_total(rows: DataFrame, value: str) -> tuple[DataFrame, Callable[[], float]]:
+    """The same rows, and a way to ask for the sum of `value` once they have been written.
+
+    The sum is taken in the writing stage, where Spark counts each task once even if it is retried.
+    """
+    seen = Observation()
+    return rows.observe(seen, F.expr(f"sum({value}) AS total")), lambda: seen.get["total"] or 0
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder.
@@ -40,6 +50,11 @@ class Location:
         files, path = self.hadoop()
         return files.exists(path)
 
+    def size(self) -> int:
+        """The bytes stored here."""
+        files, path = self.hadoop()
+        return files.getContentSummary(path).getLength()
+
     def create(self) -> Location:
         """Make this folder if it is missing."""
         files, path = self.hadoop()
@@ -64,13 +79,14 @@ class Location:
             rows.write.save(draft.path, format, **options)
             self._adopt(draft)
 
-    def publish_and_count(self, rows: DataFrame, format: str = "parquet") -> int:
-        """`publish`, and tell how many rows are here without reading them back."""
+    def publish_and_count(self, rows: DataFrame, format: str = "parquet", weight: str = "1") -> int:
+        """`publish`, and count the rows on the way, each for its `weight`."""
         if self.exists():
-            return self.spark.read.load(self.path, format, rows.schema).count()
-        written = Observation()
-        self.publish(rows.observe(written, F.expr("count(*) AS n_rows")), format)
-        return written.get["n_rows"]
+            written = self.spark.read.load(self.path, format, rows.schema)
+            return written.selectExpr(f"sum({weight})").first()[0] or 0
+        observed, total = observe_total(rows, weight)
+        self.publish(observed, format)
+        return total()
 
     def read_note(self) -> dict:
         """The small JSON document stored in this file."""

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carefold.sources.locations import Location
+from carefold.sources.locations import Location, observe_total
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -47,6 +47,11 @@ class Scratch:
         rows.write.parquet(table.path, partitionBy=partition_by)
         return table.read(rows.schema)
 
+    def keep_and_total(self, rows: DataFrame, value: str = "1") -> tuple[DataFrame, float]:
+        """`keep`, and sum an expression over the rows on the way, which by default counts them."""
+        observed, total = observe_total(rows, value)
+        return self.keep(observed), total()
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """`Scratch.keep` for a table that a returned DataFrame goes on reading."""

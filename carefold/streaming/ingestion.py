@@ -29,50 +29,52 @@ ALERTS_SCHEMA = (
 class FeedIngestion:
     """Applies one kind of insert request as the feed grows, by the rules of the batch inserts.
 
-    New rows go to `inserted/`, with ids above the stored ones. Every other request is either a key
-    conflict or is set aside in `invalid/` or `unmatched/`.
+    New rows are appended to `table/`, with ids above the stored ones. A table with a unique key
+    starts out with its stored rows, as batch -1, since each batch is merged against all of it.
+    Every other request is either a key conflict or is set aside in `invalid/` or `unmatched/`.
     """
 
     def __init__(self, db: Database, kind: RequestKind, output: Output):
         self.db, self.kind, self.table = db, kind, TABLES[kind.table]
         self.folder = claim_folder(db, output, "stream_insert", table=kind.table)
-        lists = "".join(f", {column} array<bigint>" for column in kind.lists.values())
-        self.inserted = self._table("inserted", self.table.schema + lists)
-        self.invalid = self._table("invalid", "corps string, faults array<string>")
-        self.unmatched = self._table("unmatched", "member string, value string, in_list boolean")
+        self.rows = self._open("table", self.table.schema)
+        self.invalid = self._open("invalid", "corps string, faults array<string>")
+        self.unmatched = self._open("unmatched", "member string, value string, in_list boolean")
         self._last_id = None
 
-    def _table(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.folder / name, f"request_id bigint, {schema}")
-
-    def run(self, pace: Pace) -> None:
+    def run(self, pace: Pace) -> DataFrame:
+        """Consume the feed, and return all the rows added so far, each with its `request_id`."""
+        if self.table.natural_keys:
+            stored = self.db.stored(self.table.name)
+            self.rows.append(-1, stored.selectExpr("bigint(NULL) AS request_id", "*"))
         requests = requests_of(read_stream(self.db, FEED, pace), self.kind)
         consume(first_arrivals(requests), self.folder, pace, self._apply)
+        return self.rows.read("batch >= 0")
+
+    def _open(self, name: str, schema: str) -> AppendTable:
+        return AppendTable(self.folder / name, f"request_id bigint, {schema}")
 
     def _apply(self, requests: DataFrame, number: int, scratch: Scratch) -> None:
-        spark = self.db.spark
         steps = [
             partial(take_in, self.db, self.kind, requests, scratch),
             partial(self._last_id_before, number),
         ]
-        intake, last_id = in_parallel(spark, steps)
-        earlier = self.inserted.read(f"batch < {number}").selectExpr(*self.table.columns)
-        stored = self.db.stored(self.table.name).union(earlier)
-        order = ["request_id", *self.kind.lookups.values()]
-        fresh = skip_conflicts(self.table, intake.candidates, order, stored)
+        intake, last_id = in_parallel(self.db.spark, steps)
+        order, earlier = self.kind.row_order, self.rows.read(f"batch < {number}")
+        fresh = skip_conflicts(self.table, intake.candidates, order, earlier)
         steps = [
-            lambda: self.inserted.append(number, number_rows(fresh, order, "id", scratch, last_id)),
+            lambda: self.rows.append(number, number_rows(fresh, order, "id", scratch, last_id)),
             partial(self.invalid.append, number, intake.invalid),
             partial(self.unmatched.append, number, intake.unmatched),
         ]
-        in_parallel(spark, steps)
+        in_parallel(self.db.spark, steps)
 
     def _last_id_before(self, number: int) -> int:
         """Everything is searched once after a start; from then on, only the previous batch."""
         batches = f"batch = {number - 1}"
         if self._last_id is None:
             self._last_id, batches = self.db.last_id(self.table.name), f"batch < {number}"
-        issued = self.inserted.read(batches).agg(F.greatest(F.max("id"), F.lit(self._last_id)))
+        issued = self.rows.read(batches).agg(F.greatest(F.max("id"), F.lit(self._last_id)))
         self._last_id = issued.first()[0]
         return self._last_id
 
@@ -82,11 +84,10 @@ def stream_ingest_lab_results(
 ) -> DataFrame:
     """Store the feed's lab results as they arrive, and return the outcome of every request."""
     job = FeedIngestion(Database.open(spark, source), INSERTS["analyse_resultat"], output)
-    job.run(pace)
-    tables = {"inserted": job.inserted, "invalid": job.invalid, "unmatched": job.unmatched}
+    added = job.run(pace)
+    fates = {"inserted": added, "invalid": job.invalid.read(), "unmatched": job.unmatched.read()}
     outcomes = union_all(
-        table.read().selectExpr("request_id", f"'{outcome}' AS outcome")
-        for outcome, table in tables.items()
+        rows.selectExpr("request_id", f"'{outcome}' AS outcome") for outcome, rows in fates.items()
     )
     n_rows = F.expr("count_if(outcome = 'inserted') AS n_rows")
     return outcomes.groupBy("request_id", "outcome").agg(n_rows)
@@ -95,13 +96,12 @@ def stream_ingest_lab_results(
 def stream_register_practitioners(
     spark: SparkSession, source: Source, output: Output = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Add practitioners as the feed brings them, and return those added so far.
+    """Keep the practitioner table current from the feed, and return those added so far.
 
     The first valid request for a register number wins, and a stored practitioner never changes.
     """
     job = FeedIngestion(Database.open(spark, source), INSERTS["professionnel"], output)
-    job.run(pace)
-    return job.inserted.read().selectExpr("rpps", "* EXCEPT (id, rpps)")
+    return job.run(pace).selectExpr("rpps", "* EXCEPT (id, rpps)")
 
 
 def stream_lab_alerts(

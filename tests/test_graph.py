@@ -46,7 +46,8 @@ def test_nearest_sources_against_plain_search(spark, sources):
 
 
 @pytest.mark.parametrize("iterations", [0, 1, 7])
-def test_page_rank_against_matrix_powers(spark, iterations):
+def test_page_rank_against_matrix_powers(spark, monkeypatch, iterations):
+    monkeypatch.setattr("carefold.operators.graph.CHUNK_LINKS", 5)
     draws = random.Random(5)
     size = 40
     weights = np.zeros((size, size))

@@ -43,7 +43,7 @@ def test_batching_stops_and_late_files_change_nothing(
 def test_streamed_results_are_those_of_the_batch_insert_with_unique_ids(spark, awkward, tmp_path):
     ingestion.stream_ingest_lab_results(spark, awkward, tmp_path, FILE_BY_FILE)
     batch = insert_lab_results(spark, awkward)
-    streamed = spark.read.parquet(str(tmp_path / "inserted")).select(*batch.columns)
+    streamed = spark.read.parquet(str(tmp_path / "table")).select(*batch.columns)
     assert_same_rows(streamed.drop("id"), batch.drop("id"))
     assert rows_of(streamed, "id") == rows_of(batch, "id")
 
@@ -60,13 +60,14 @@ def test_the_first_arrival_of_a_register_number_stays(spark, tmp_path, stop_at):
 
     early = [register(7, "x"), register(8, "y", "unknown"), register(9, "00000000001")]
     source = write_extracts(tmp_path / "in", {**CLINIC, "arrivage": early})
-    with stop_at("inserted/batch=0", after_writing=True):
+    with stop_at("table/batch=0", after_writing=True):
         ingestion.stream_register_practitioners(spark, source, tmp_path / "out")
     deliver(source, "arrivage", [*early, register(1, "x"), register(10, "y")])
     added = ingestion.stream_register_practitioners(spark, source, tmp_path / "out")
 
     assert rows_of(added, "rpps", "nom") == [("x", "Request 7"), ("y", "Request 10")]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/inserted")), "id") == [(3,), (4,)]
+    table = rows_of(spark.read.parquet(str(tmp_path / "out/table")), "id", "nom")
+    assert table == [(1, "Arnavel"), (2, "Brossec"), (3, "Request 7"), (4, "Request 10")]
     assert rows_of(spark.read.parquet(str(tmp_path / "out/invalid")), "request_id") == [(8,)]
 
 
