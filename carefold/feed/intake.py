@@ -11,8 +11,12 @@ from carefold.model import TABLES
 from carefold.operators.frames import restrict, union_all
 from carefold.operators.skew import splittable
 from carefold.sources.database import Database
+from carefold.sources.literals import literal_table
 from carefold.sources.scratch import Scratch
 
+FAULT_SCHEMA = "corps string, faults array<string>"
+MISS_SCHEMA = "member string, value string, in_list boolean"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -34,47 +38,60 @@ def requests_of(feed: DataFrame, kind: RequestKind) -> DataFrame:
 
 
 def _parents(db: Database, member: str) -> DataFrame:
-    """The stored rows that a member can name, as `_value` and `_id`."""
+    """The stored rows that a member can name, as `value` and `id`."""
     table, column = LOOKED_UP_IN[member]
-    return db.stored(table).selectExpr(f"{column} AS _value", "id AS _id")
+    named = db.stored(table).where(f"{column} IS NOT NULL")
+    return named.selectExpr(f"{column} AS value", "id")
 
 
 def take_in(db: Database, kind: RequestKind, requests: DataFrame, scratch: Scratch) -> Intake:
-    """Validate distinct insert requests and look up their parents, in one pass."""
-    rows = validate(db, requests, [kind]).withColumn("corps", F.expr(f"IF({VALID}, NULL, corps)"))
+    """Validate distinct insert requests, parsing each body once, and look up their parents."""
+    checked = validate(db, requests, [kind]).drop("verbe", "cible")
+    checked = scratch.keep(checked.withColumn("corps", F.expr(f"IF({VALID}, NULL, corps)")))
+    valid = checked.where(VALID)
+    return Intake(
+        invalid=checked.where(f"NOT {VALID}").select("request_id", "corps", "faults"),
+        unmatched=_misses(db, kind, valid),
+        candidates=_as_table_rows(_matches(db, kind, valid), kind),
+    )
+
+
+def _values(requests: DataFrame, kind: RequestKind, member: str) -> DataFrame:
+    """Each distinct non-null `value` that a request gives for a member."""
+    value = f"explode(array_distinct({member}))" if member in kind.lists else member
+    return requests.selectExpr("request_id", f"{value} AS value").where("value IS NOT NULL")
+
+
+def _matches(db: Database, kind: RequestKind, requests: DataFrame) -> DataFrame:
+    """A row for each request and each combination of the parents that it names.
+
+    A value may be hot among requests or among parents, and Spark can split both sides of an inner
+    join only. So an omitted member isn't kept by an outer join: it matches a null parent.
+    """
+    rows = requests
+    for member, column in kind.lists.items():
+        people = _values(requests, kind, member).join(_parents(db, member), "value")
+        ids = people.groupBy("request_id").agg(F.sort_array(F.collect_list("id")).alias(column))
+        rows = rows.join(ids, "request_id", "left")
+    nobody = literal_table(db.spark, [(None, None)], "value string, id bigint")
     for member, column in kind.lookups.items():
         parents = _parents(db, member)
         if kind.lowest_match:
-            parents = splittable(parents.groupBy("_value").agg(F.min("_id").alias("_id")), "_value")
-        rows = rows.join(parents, F.expr(f"IF({VALID}, {member}, NULL) = _value"), "left")
-        rows = rows.drop("_value").withColumnRenamed("_id", column)
-    rows = scratch.keep(rows.drop("verbe", "cible"))
-
-    valid = rows.where(VALID)
-    candidates = valid
-    misses = [_misses(valid.where("false"), "", "string(NULL)", in_list=False)]
-    for member, column in kind.lookups.items():
-        missed = f"{member} IS NOT NULL AND {column} IS NULL"
-        misses.append(_misses(valid.where(missed), member, member, in_list=False))
-        candidates = candidates.where(f"NOT ({missed})")
-    for member, column in kind.lists.items():
-        named = valid.selectExpr("request_id", f"explode(array_compact({member})) AS _value")
-        people = named.join(_parents(db, member), "_value", "left")
-        misses.append(_misses(people.where("_id IS NULL"), member, "_value", in_list=True))
-        ids = people.groupBy("request_id").agg(F.sort_array(F.collect_set("_id")).alias(column))
-        candidates = candidates.join(ids, "request_id", "left")
+            parents = parents.groupBy("value").min("id")
+        parents = parents.union(nobody).toDF("value", column)
+        parents = db.broadcast_if_small(parents, LOOKED_UP_IN[member][0])
+        rows = rows.join(parents, F.expr(f"{member} <=> value")).drop("value")
+    return rows
 
-    return Intake(
-        invalid=rows.where(f"NOT {VALID}").select("request_id", "corps", "faults"),
-        unmatched=union_all(misses).distinct(),
-        candidates=_as_table_rows(candidates, kind),
-    )
 
-
-def _misses(rows: DataFrame, member: str, value: str, in_list: bool) -> DataFrame:
-    return rows.selectExpr(
-        "request_id", f"'{member}' AS member", f"{value} AS value", f"{in_list} AS in_list"
-    )
+def _misses(db: Database, kind: RequestKind, requests: DataFrame) -> DataFrame:
+    misses = [literal_table(db.spark, [], f"request_id bigint, {MISS_SCHEMA}")]
+    for member in [*kind.lookups, *kind.lists]:
+        stored = splittable(_parents(db, member).select("value").distinct(), "value")
+        missed = _values(requests, kind, member).join(stored, "value", "left_anti")
+        in_list = member in kind.lists
+        misses.append(missed.selectExpr("*", f"'{member}' AS member", f"{in_list} AS in_list"))
+    return union_all(misses)
 
 
 def _as_table_rows(rows: DataFrame, kind: RequestKind) -> DataFrame:
@@ -96,4 +113,4 @@ def requested_deletes(db: Database, table: str) -> DataFrame:
     (member,) = kind.lookups
     _, column = LOOKED_UP_IN[member]
     requests = validate(db, requests_of(db.feed(), kind), [kind]).where(VALID)
-    return restrict(db.stored(table), column, requests.select(member).distinct())
+    return restrict(db.stored(table), column, requests.select(member))

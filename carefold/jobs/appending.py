@@ -15,6 +15,7 @@ from carefold.operators.ordered import row_number, scan_groups
 from carefold.session import in_parallel
 from carefold.sources import extracts
 from carefold.sources.database import Change, Database, Source
+from carefold.sources.literals import literal_table
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch, materialize
 
@@ -93,9 +94,9 @@ def _literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) ->
     columns = list(rows[0]) if rows else []
     if any(row.keys() != set(columns) for row in rows):
         raise ValueError("All literal rows must name the same columns.")
-    texts = [[None if row[c] is None else str(row[c]) for c in columns] for row in rows]
+    entries = [(place, *map(row.get, columns)) for place, row in enumerate(rows)]
     schema = ", ".join(["_entry bigint", *(f"`{column}` string" for column in columns)])
-    return spark.createDataFrame([(place, *row) for place, row in enumerate(texts)], schema)
+    return literal_table(spark, entries, schema)
 
 
 def _conform(table: Table, rows: DataFrame, order: Sequence[str], now: datetime) -> DataFrame:

@@ -19,6 +19,7 @@ from carefold.plans.lookups import code_entries
 from carefold.session import in_parallel
 from carefold.sources import extracts
 from carefold.sources.database import Change, Database, Source
+from carefold.sources.literals import literal_table
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
 
@@ -75,7 +76,7 @@ def load_code_lists(
     names = [*CODE_LISTS, VALUE_SET]
     if entries is not None and not isinstance(entries, DataFrame):
         numbered = [(place, *entry) for place, entry in enumerate(entries)]
-        entries = spark.createDataFrame(numbered, extracts.SCHEMAS[extracts.TERMINOLOGY])
+        entries = literal_table(spark, numbered, extracts.SCHEMAS[extracts.TERMINOLOGY])
 
     def work(folder: Location) -> Database:
         inputs = {name: raw.stored(name) for name in names}
@@ -155,8 +156,9 @@ def _take_stock(inputs: Mapping[str, DataFrame]) -> tuple[Counter, Change]:
 
 
 def _report(spark: SparkSession, n_read: Counter, outcomes: Mapping[str, Outcome]) -> DataFrame:
-    rows = ", ".join(
-        f"('{name}', {n_read[name]}L, {rejected}L, {n_read[name] - rejected - loaded}L, {loaded}L)"
+    rows = [
+        (name, n_read[name], rejected, n_read[name] - rejected - loaded, loaded)
         for name, (_, rejected, loaded) in outcomes.items()
-    )
-    return spark.sql(f"VALUES {rows} AS t (table_name, n_read, n_rejected, n_skipped, n_loaded)")
+    ]
+    counts = "n_read bigint, n_rejected bigint, n_skipped bigint, n_loaded bigint"
+    return literal_table(spark, rows, f"table_name string, {counts}")

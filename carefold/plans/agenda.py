@@ -11,6 +11,7 @@ from carefold.operators.intervals import overlapping_pairs
 from carefold.operators.ordered import row_number, running_sum, scan_groups
 from carefold.plans.lookups import by_id, with_label, with_parent
 from carefold.sources.database import Database, Source
+from carefold.sources.literals import literal_table
 
 WELL_TIMED = "date_heure_fin > date_heure_debut"
 ATTENDEE_KINDS = ("patient", "professionnel")
@@ -139,7 +140,7 @@ def appointment_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     )
     # A cube of no rows lacks even its grand total.
     if visits.isEmpty():
-        totals = spark.createDataFrame([(None, None, "all", 0, 0)], totals.schema)
+        totals = literal_table(spark, [(None, None, "all", 0, 0)], totals.schema.toDDL())
     return totals.select("level", "structure_id", "type_rdv_code", "n_appointments", "n_patients")
 
 

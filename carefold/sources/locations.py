@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -75,9 +76,8 @@ class Location:
     def publish(self, rows: DataFrame, format: str = "parquet", **options) -> None:
         """Write `rows` here, unless an earlier attempt already did."""
         if not self.exists():
-            draft = self._draft()
-            rows.write.save(draft.path, format, **options)
-            self._adopt(draft)
+            with self._draft() as draft:
+                rows.write.save(draft.path, format, **options)
 
     def publish_and_count(self, rows: DataFrame, format: str = "parquet", weight: str = "1") -> int:
         """`publish`, and count the rows on the way, each for its `weight`."""
@@ -91,28 +91,26 @@ class Location:
     def read_note(self) -> dict:
         """The small JSON document stored in this file."""
         files, path = self.hadoop()
-        stream = files.open(path)
-        try:
+        with closing(files.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
     def publish_note(self, note: dict) -> None:
         """Store a small JSON document in this file."""
-        draft = self._draft()
-        files, path = draft.hadoop()
-        stream = files.create(path, False)
-        try:
-            stream.write(json.dumps(note, indent=2, sort_keys=True).encode())
-        finally:
-            stream.close()
-        self._adopt(draft)
-
-    def _draft(self) -> Location:
+        with self._draft() as draft:
+            files, path = draft.hadoop()
+            with closing(files.create(path, False)) as stream:
+                stream.write(json.dumps(note, indent=2, sort_keys=True).encode())
+
+    @contextmanager
+    def _draft(self) -> Iterator[Location]:
+        """A new hidden sibling, which takes this location's name if it is completed."""
         parent, slash, _ = self.path.rstrip("/").rpartition("/")
-        return Location(self.spark, f"{parent}{slash}_draft-{uuid4().hex}")
-
-    def _adopt(self, draft: Location) -> None:
-        files, path = self.hadoop()
-        if files.exists(path) or not files.rename(draft.hadoop()[1], path):
-            raise OSError(f"Could not publish {self.path}. Is another job writing there?")
+        draft = Location(self.spark, f"{parent}{slash}_draft-{uuid4().hex}")
+        (files, target), (_, unfinished) = self.hadoop(), draft.hadoop()
+        try:
+            yield draft
+            if files.exists(target) or not files.rename(unfinished, target):
+                raise OSError(f"Could not publish {self.path}. Is another job writing there?")
+        except Exception:
+            files.delete(unfinished, True)
+            raise

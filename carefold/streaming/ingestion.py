@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.feed.intake import requests_of, take_in
+from carefold.feed.intake import FAULT_SCHEMA, MISS_SCHEMA, requests_of, take_in
 from carefold.feed.requests import INSERTS, RequestKind
 from carefold.integrity.faults import skip_conflicts
 from carefold.jobs.alerts import ALERT_INPUTS, alerts_for
@@ -38,8 +38,8 @@ class FeedIngestion:
         self.db, self.kind, self.table = db, kind, TABLES[kind.table]
         self.folder = claim_folder(db, output, "stream_insert", table=kind.table)
         self.rows = self._open("table", self.table.schema)
-        self.invalid = self._open("invalid", "corps string, faults array<string>")
-        self.unmatched = self._open("unmatched", "member string, value string, in_list boolean")
+        self.invalid = self._open("invalid", FAULT_SCHEMA)
+        self.unmatched = self._open("unmatched", MISS_SCHEMA)
         self._last_id = None
 
     def run(self, pace: Pace) -> DataFrame:
