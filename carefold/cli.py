@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from carefold.catalogue import runnable
@@ -88,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("carefold").setLevel(logging.INFO)
     try:
         result = function(SparkSession.getActiveSession() or create_session(), **options)
-    except (Refused, NotASelect, FileExistsError) as error:
+    except (Refused, NotASelect, OSError, AnalysisException) as error:
         print(error, file=sys.stderr)
         if isinstance(error, Refused):
             error.rows.show(truncate=80)

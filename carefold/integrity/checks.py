@@ -27,7 +27,7 @@ def _breaking(db: Database, table: Table, rule: str, *columns: str) -> DataFrame
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
-    """Every required value that is missing. The tests reach the scans, which skip full files."""
+    """Every required value that is missing. Row groups without nulls are skipped unread."""
     db = Database.open(spark, source)
 
     def missing(table: Table) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carefold.integrity.faults import faulty_rows, locate, skip_conflicts
 from carefold.jobs.runner import Output, Refused, fingerprint, run_once, table_at, write_table
-from carefold.model import CODE_LISTS, TABLES, VALUE_SET, Table, parents_first
+from carefold.model import CODE_LISTS, TABLES, VALUE_SET, parents_first
 from carefold.operators.frames import union_all
 from carefold.operators.numbering import number_rows
 from carefold.plans.adhoc import register_all
@@ -23,6 +23,21 @@ from carefold.sources.literals import literal_table
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
 
+# What each large table is mostly searched by. Stored in this order, a search for one person or
+# facility skips all row groups but a few, much as it would with an index.
+LOOKUP_ORDER = {
+    "structure": ["entite_juridique_id", "id"],
+    "professionnel": ["id"],
+    "situation_exercice": ["professionnel_id", "structure_id", "id"],
+    "patient": ["id"],
+    "cercle_de_soin": ["patient_id", "professionnel_id", "id"],
+    "rendez_vous": ["structure_id", "date_heure_debut", "id"],
+    "document": ["patient_id", "created_at", "id"],
+    "message": ["thread_id", "created_at", "id"],
+    "analyse_resultat": ["patient_id", "date_resultat", "id"],
+    "alerte": ["cible_pro_id", "lu", "id"],
+}
+
 
 class Outcome(NamedTuple):
     """What loading one table came to."""
@@ -33,13 +48,18 @@ class Outcome(NamedTuple):
 
 
 def bootstrap_load(
-    spark: SparkSession, source: Source, output: Output = None, strict: bool = False
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    strict: bool = False,
+    clustered: bool = False,
 ) -> DataFrame:
     """Load the whole model, make it queryable by name, and count what became of each table's rows.
 
     A row that breaks a rule, or whose parent wasn't loaded, is rejected and set aside under
     `rejected/` with the rules it breaks. Of the rows that share a key, all but the first are
-    skipped. With `strict`, a single rejection raises `Refused` and no table is written.
+    skipped. With `strict`, a single rejection raises `Refused` and no table is written. With
+    `clustered`, tables are sorted in their `LOOKUP_ORDER`, at the price of one more shuffle.
     """
     raw = Database.open(spark, source)
 
@@ -47,7 +67,7 @@ def bootstrap_load(
         inputs = {name: raw.stored(name) for name in TABLES}
         # Children are judged against written parents, so a strict load is rehearsed elsewhere.
         stage = Scratch(spark).folder if strict else folder
-        steps = [partial(_load, raw, inputs, stage), partial(_take_stock, inputs)]
+        steps = [partial(_load, raw, inputs, stage, clustered), partial(_take_stock, inputs)]
         (loaded, outcomes), (n_read, ids_taken) = in_parallel(spark, steps)
         if strict:
             _refuse_any_rejection(stage, outcomes)
@@ -56,7 +76,7 @@ def bootstrap_load(
         (folder / "report").publish(_report(spark, n_read, outcomes))
         return loaded.after(ids_taken)
 
-    folder = run_once(raw, output, "bootstrap_load", work, strict=strict)
+    folder = run_once(raw, output, "bootstrap_load", work, strict=strict, clustered=clustered)
     register_all(Database.open(spark, folder.path))
     return (folder / "report").read()
 
@@ -100,21 +120,23 @@ def rejected_rows(folder: Location, name: str) -> DataFrame:
 
 
 def _load(
-    db: Database, inputs: Mapping[str, DataFrame], folder: Location
+    db: Database, inputs: Mapping[str, DataFrame], folder: Location, clustered: bool = False
 ) -> tuple[Database, dict[str, Outcome]]:
     """Load the tables of `inputs`, a layer at a time, each layer's tables side by side."""
     outcomes = {}
     for layer in parents_first():
         names = [table.name for table in layer if table.name in inputs]
-        steps = [partial(_load_table, db, TABLES[name], inputs[name], folder) for name in names]
+        steps = [partial(_load_table, db, name, inputs[name], folder, clustered) for name in names]
         outcomes.update(zip(names, in_parallel(db.spark, steps)))
         db = db.after(*(outcomes[name].change for name in names))
     return db, outcomes
 
 
-def _load_table(db: Database, table: Table, rows: DataFrame, folder: Location) -> Outcome:
+def _load_table(
+    db: Database, name: str, rows: DataFrame, folder: Location, clustered: bool
+) -> Outcome:
     """The rejected rows are written first. They are few, so taking them out is a cheap join."""
-    name, target = table.name, table_at(folder, table.name)
+    table, target = TABLES[name], table_at(folder, name)
     with ExitStack() as cleanup:
         if db.has_copies(name):
             counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_copies"))
@@ -127,6 +149,8 @@ def _load_table(db: Database, table: Table, rows: DataFrame, folder: Location) -
         if n_rejected:
             rows = rows.join(rejected_rows(folder, name), table.locator, "left_anti")
         kept = skip_conflicts(table, rows, table.locator).selectExpr(*table.columns)
+        if clustered and name in LOOKUP_ORDER:
+            kept = kept.orderBy(*LOOKUP_ORDER[name])
         change = Change(written={name: target.path}, loaded=frozenset([name]))
         return Outcome(change, n_rejected, target.publish_and_count(kept))
 

@@ -17,14 +17,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from carefold.model import TABLES
-from carefold.sources.database import COMPLETION_MARKER, Change, Database
+from carefold.sources.database import COMPLETION_MARKER, START_MARKER, Change, Database
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
 
 Output = str | os.PathLike | None
 
-START_MARKER = "_STARTED.json"
-
 
 class Refused(Exception):
     """A job changed no table, because of the offending `rows`."""

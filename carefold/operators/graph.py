@@ -18,12 +18,15 @@ from carefold.sources.scratch import Scratch, materialize
 # The outgoing links of one node are dealt out to tasks in chunks of about this many.
 CHUNK_LINKS = 20_000
 
+# A small graph is cached in fewer partitions, so that each task has about this many rows.
+ROWS_PER_TASK = 50_000
+
 
 @contextmanager
-def _partitioned_once(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+def _partitioned_once(rows: DataFrame, n_rows: int, *keys: str) -> Iterator[DataFrame]:
     """Cache a table that every iteration joins on `keys`, so that only the other side moves."""
-    placed = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-    placed = placed.sortWithinPartitions(*keys).persist()
+    tasks = min(shuffle_partitions(rows.sparkSession), n_rows // ROWS_PER_TASK + 1)
+    placed = rows.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
     try:
         yield placed
     finally:
@@ -80,12 +83,12 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
     through the groups, so the members of a group are never paired up.
     """
     with Scratch(members.sparkSession) as scratch:
-        members = scratch.keep(members)
+        members, n_members = scratch.keep_and_total(members)
         start = sources.selectExpr("node", "0 AS hops", "node AS source")
         frontier, n_new = scratch.keep_and_total(start)
         levels = [frontier]
         nearest = [F.expr("min(hops) AS hops"), F.expr("min(source) AS source")]
-        with _partitioned_once(members, "group") as by_group:
+        with _partitioned_once(members, n_members, "group") as by_group:
             while n_new:
                 groups = members.join(frontier, "node").groupBy("group").agg(*nearest)
                 reached = by_group.join(groups, "group").groupBy("node").agg(*nearest)
@@ -103,7 +106,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     Scores start equal and always sum to 1. A node without outgoing links shares its score evenly.
     """
     with Scratch(links.sparkSession) as scratch:
-        links = scratch.keep(links)
+        links, n_links = scratch.keep_and_total(links)
         ends = links.selectExpr("stack(2, source, weight, target, 0L) AS (source, weight)")
         chunks = F.expr(f"count(*) div {CHUNK_LINKS} + 1 AS chunks")
         nodes = scratch.keep(ends.groupBy("source").agg(F.expr("sum(weight) AS sent"), chunks))
@@ -119,7 +122,7 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         shares = shares.union(nodes.selectExpr("source", "0L", "source", "0D", "chunks"))
 
         scores = nodes.selectExpr("source AS node", "chunks", f"1D / {size} AS score")
-        with _partitioned_once(shares, "node", "chunk") as shares:
+        with _partitioned_once(shares, n_links + size, "node", "chunk") as shares:
             for _ in range(iterations):
                 scores = _pass_on(scores, shares, damping, size, scratch)
         return materialize(scores.select("node", "score"))

@@ -14,6 +14,7 @@ from carefold.session import JOIN_SETTINGS, set_defaults
 from carefold.sources import extracts
 from carefold.sources.locations import Location
 
+START_MARKER = "_STARTED.json"
 COMPLETION_MARKER = "_COMPLETE.json"
 
 # Terminology whose files are no larger than this is broadcast.
@@ -56,6 +57,8 @@ class Database:
         folder = Location(spark, os.fspath(source))
         marker = folder / COMPLETION_MARKER
         if not marker.exists():
+            if (folder / START_MARKER).exists():
+                raise FileNotFoundError(f"The job that writes {folder.path} hasn't finished.")
             return cls(folder)
         note = marker.read_note()
         folder = Location(spark, note["extracts"])

@@ -60,7 +60,8 @@ class FeedIngestion:
             partial(self._last_id_before, number),
         ]
         intake, last_id = in_parallel(self.db.spark, steps)
-        order, earlier = self.kind.row_order, self.rows.read(f"batch < {number}")
+        order = self.kind.row_order
+        earlier = self.rows.read(f"batch < {number}") if self.table.natural_keys else None
         fresh = skip_conflicts(self.table, intake.candidates, order, earlier)
         steps = [
             lambda: self.rows.append(number, number_rows(fresh, order, "id", scratch, last_id)),
@@ -71,11 +72,11 @@ class FeedIngestion:
 
     def _last_id_before(self, number: int) -> int:
         """Everything is searched once after a start; from then on, only the previous batch."""
-        batches = f"batch = {number - 1}"
         if self._last_id is None:
-            self._last_id, batches = self.db.last_id(self.table.name), f"batch < {number}"
-        issued = self.rows.read(batches).agg(F.greatest(F.max("id"), F.lit(self._last_id)))
-        self._last_id = issued.first()[0]
+            known, recent = self.db.last_id(self.table.name), self.rows.read(f"batch < {number}")
+        else:
+            known, recent = self._last_id, self.rows.read_batch(number - 1)
+        self._last_id = recent.agg(F.greatest(F.max("id"), F.lit(known))).first()[0]
         return self._last_id
 
 

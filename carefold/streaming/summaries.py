@@ -27,8 +27,7 @@ def _maintain(
     schema = ", ".join(f"{name} {type}" for name, type in summaries.dtypes)
     table = SummaryTable(folder, schema, merge)
     consume(summaries, folder, pace, lambda rows, number, _: table.upsert(number, rows))
-    table.fold()
-    return table.read()
+    return table.fold()
 
 
 def stream_feed_traffic(

@@ -1,10 +1,12 @@
 """Parquet tables that a stream writes batch by batch, where a repeated batch changes nothing."""
 
 from collections.abc import Callable
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from carefold.operators.frames import union_all
 from carefold.sources.locations import Location
 
 # A summary is rewritten once this many batches of changes have piled up.
@@ -19,17 +21,22 @@ class AppendTable:
         self.schema = schema
 
     def append(self, number: int, rows: DataFrame) -> None:
-        columns = StructType.fromDDL(self.schema).names
-        (self.folder / f"batch={number}").publish(rows.selectExpr(*columns))
+        self._partition(number).publish(rows.selectExpr(*StructType.fromDDL(self.schema).names))
 
-    def last_batch(self) -> int:
-        """The highest batch number so far, -1 if there is none."""
-        return max((int(name.partition("=")[2]) for name in self.folder.names()), default=-1)
+    def has_batch(self, number: int) -> bool:
+        return self._partition(number).exists()
+
+    def read_batch(self, number: int) -> DataFrame:
+        """One batch, at a cost that doesn't depend on how many there are."""
+        return self._partition(number).read(self.schema)
 
     def read(self, batches: str = "true") -> DataFrame:
         """The rows of the batches for which the SQL test `batches` holds of `batch`."""
         return self.folder.read(f"{self.schema}, batch bigint").where(batches).drop("batch")
 
+    def _partition(self, number: int) -> Location:
+        return self.folder / f"batch={number}"
+
 
 class SummaryTable:
     """A table of one row per key, which every batch may update.
@@ -43,29 +50,28 @@ class SummaryTable:
         self.changes = AppendTable(folder / "changes", schema)
         self.versions = (folder / "versions").create()
         self.merge = merge
+        self._folded = max(map(int, self.versions.names()), default=None)
 
     def upsert(self, number: int, rows: DataFrame) -> None:
-        folded = self._folded()
-        if folded < 0:
-            (self.versions / str(number)).publish(self.merge(rows))
-        elif number > folded:
+        if self._folded is None:
+            self._publish(number, self.merge(rows))
+        elif number > self._folded:
             self.changes.append(number, self.merge(rows))
-            if number - folded >= FOLD_EVERY:
+            if number - self._folded >= FOLD_EVERY:
                 self.fold()
 
-    def fold(self) -> None:
-        """Write the current table as the latest version, if any change is pending."""
-        if (number := self.changes.last_batch()) > self._folded():
-            (self.versions / str(number)).publish(self.read())
-
-    def read(self) -> DataFrame:
-        """The current table: the latest version, with any later changes merged in."""
-        folded = self._folded()
-        pending = self.changes.read(f"batch > {folded}")
-        if folded < 0:
-            return pending
-        version = (self.versions / str(folded)).read(self.changes.schema)
-        return self.merge(version.union(pending)) if self.changes.last_batch() > folded else version
-
-    def _folded(self) -> int:
-        return max(map(int, self.versions.names()), default=-1)
+    def fold(self) -> DataFrame:
+        """Write the pending changes, if any, into a new version, and return the latest version."""
+        if self._folded is None:
+            return self.changes.read()
+        if pending := list(takewhile(self.changes.has_batch, count(self._folded + 1))):
+            parts = [self._latest(), *map(self.changes.read_batch, pending)]
+            self._publish(pending[-1], self.merge(union_all(parts)))
+        return self._latest()
+
+    def _latest(self) -> DataFrame:
+        return (self.versions / str(self._folded)).read(self.changes.schema)
+
+    def _publish(self, number: int, rows: DataFrame) -> None:
+        (self.versions / str(number)).publish(rows)
+        self._folded = number

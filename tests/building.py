@@ -29,10 +29,11 @@ def frame(spark: SparkSession, rows: Sequence[Row], schema: str) -> DataFrame:
 
 
 def deliver(folder: Path, name: str, rows: Sequence[Row]) -> None:
-    """Add one file to an extract."""
+    """Add one file to an extract, so that a running stream never sees it half written."""
     extract = folder / f"{name}.parquet"
     extract.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, SCHEMAS[name]), extract / f"{uuid4().hex}.parquet")
+    pq.write_table(_arrow(rows, SCHEMAS[name]), extract / "_arriving")
+    (extract / "_arriving").rename(extract / f"{uuid4().hex}.parquet")
 
 
 def write_extracts(folder: Path, extracts: Mapping[str, Sequence[Row]], parts: int = 1) -> Path:

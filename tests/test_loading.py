@@ -1,16 +1,18 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from carefold import Database
 from carefold.catalogue import runnable
 from carefold.jobs.bootstrap import bootstrap_load, load_code_lists
+from carefold.jobs.bootstrap_sql import BOOTSTRAP_LOAD
 from carefold.jobs.runner import Refused
 from carefold.model import TABLES
 from tests.building import deliver, files_in, frame, write_extracts
 from tests.clinic import CLINIC
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 RULE_CHECKS = [name for name in runnable() if name.startswith("check_") and "value_set" not in name]
 
@@ -48,7 +50,8 @@ def test_a_second_load_writes_nothing_and_names_the_tables_again(spark, awkward,
 def test_a_stopped_load_resumes_to_the_same_tables(spark, awkward, loaded, tmp_path, stop_at):
     with stop_at("tables/message"):
         bootstrap_load(spark, awkward, tmp_path)
-    assert not (tmp_path / "_COMPLETE.json").exists()
+    with pytest.raises(FileNotFoundError, match="hasn't finished"):
+        Database.open(spark, tmp_path)
     finished = files_in(tmp_path / "tables" / "patient")
 
     report = bootstrap_load(spark, awkward, tmp_path)
@@ -59,6 +62,15 @@ def test_a_stopped_load_resumes_to_the_same_tables(spark, awkward, loaded, tmp_p
         assert_same_rows(resumed.stored(name), straight.stored(name))
 
 
+def test_a_clustered_load_gives_each_file_a_range_of_patients(spark, sample, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    report = bootstrap_load(spark, sample, tmp_path, clustered=True)
+    assert_matches_sql(report, BOOTSTRAP_LOAD, sample)
+    files = sorted(tmp_path.glob("tables/analyse_resultat/*.parquet"))
+    patients = [p for file in files for p in pq.read_table(file)["patient_id"].to_pylist()]
+    assert len(files) > 1 and patients == sorted(patients)
+
+
 def test_a_strict_load_reports_how_faults_spread_and_writes_no_table(spark, tmp_path):
     source = write_extracts(tmp_path / "in", CLINIC)
     deliver(source, "patient", [(3, None, None, "Sans nom"), (4, "000000000000001", "A", "B")])

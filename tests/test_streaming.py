@@ -1,4 +1,6 @@
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
@@ -85,6 +87,31 @@ def test_a_late_message_joins_two_bursts(spark, tmp_path):
     assert burst_sizes() == burst_sizes() == [(3,)]
 
 
+def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    source, alerts = write_extracts(tmp_path / "in", CLINIC), tmp_path / "out" / "alerts"
+
+    def wait_for(batch):
+        deadline = time.monotonic() + 120
+        while not (alerts / f"batch={batch}").exists():
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="200 milliseconds")
+        job = pool.submit(ingestion.stream_lab_alerts, spark, source, tmp_path / "out", pace)
+        try:
+            wait_for(0)
+            deliver(source, "analyse_resultat", [*CLINIC["analyse_resultat"], (2, 2, 2)])
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(job.result(), "result_id", "cible_pro_id") == [(1, 1), (2, 2)]
+    first, second = rows_of(spark.read.parquet(str(alerts)), "result_id", "created_at")
+    assert first[1] < second[1]
+
+
 def test_the_written_status_has_one_row_per_patient_and_ignores_older_results(spark, tmp_path):
     def result(number, year):
         return {"id": number, "patient_id": 1, "date_resultat": date(year, 1, 1)}
