@@ -39,15 +39,13 @@ def append_to_table(db: Database, folder: Location, name: str, added: DataFrame)
         rows = additions[target].selectExpr(*TABLES[target].columns)
         return write_table(folder, target, db.stored(target).union(rows))
 
-    def record() -> Change:
-        inserted_at(folder, name).publish(added)
-        return Change()
-
     def note_last_id() -> Change:
         last_id = None if table.owner else added.agg(F.max(table.row_id)).first()[0]
         return Change(last_ids={} if last_id is None else {name: last_id})
 
-    return in_parallel(db.spark, [record, note_last_id, *(partial(extend, n) for n in additions)])
+    steps = [note_last_id, *(partial(extend, target) for target in additions)]
+    _, *changes = in_parallel(db.spark, [partial(inserted_at(folder, name).publish, added), *steps])
+    return changes
 
 
 def insert_rows(

@@ -9,7 +9,8 @@ from carefold.feed.requests import ALL_KINDS
 from carefold.feed.validation import VALID, validate
 from carefold.jobs.runner import Output, run_once
 from carefold.session import in_parallel
-from carefold.sources.database import Database, Source
+from carefold.sources.database import Change, Database, Source
+from carefold.sources.extracts import FEED
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
 
@@ -21,6 +22,7 @@ def feed_transaction_verdicts(
 
     Only when every verdict is in are the requests written: those of sound lots to `committed/`,
     by target table, and the others to `refused/`, with their own faults and their lot's first.
+    A batch job that takes this output as its source sees only the committed requests as its feed.
     """
     db = Database.open(spark, source)
 
@@ -45,6 +47,6 @@ def feed_transaction_verdicts(
                 partial((folder / "refused").publish, requests.join(spoiled, "lot_id")),
             ]
             in_parallel(spark, steps)
-        return db
+        return db.after(Change(written={FEED: (folder / "committed").path}))
 
     return (run_once(db, output, "feed_transaction_verdicts", work) / "report").read()

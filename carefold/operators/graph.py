@@ -21,6 +21,9 @@ CHUNK_LINKS = 20_000
 # A small graph is cached in fewer partitions, so that each task has about this many rows.
 ROWS_PER_TASK = 50_000
 
+# A search drops the nodes that it has left behind every this many hops.
+PRUNE_EVERY = 6
+
 
 @contextmanager
 def _partitioned_once(rows: DataFrame, n_rows: int, *keys: str) -> Iterator[DataFrame]:
@@ -80,26 +83,34 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
 
     `members` holds (`node`, `group`) and `sources` distinct values of `node`. Returns `node`,
     `hops` and the lowest `source` at that distance, for every node reached. The search passes
-    through the groups, so the members of a group are never paired up.
+    through the groups, so their members are never paired up. It takes one iteration per hop.
     """
     with Scratch(members.sparkSession) as scratch:
-        members, n_members = scratch.keep_and_total(members)
         start = sources.selectExpr("node", "0 AS hops", "node AS source")
         frontier, n_new = scratch.keep_and_total(start)
         levels = [frontier]
-        nearest = [F.expr("min(hops) AS hops"), F.expr("min(source) AS source")]
-        with _partitioned_once(members, n_members, "group") as by_group:
-            while n_new:
-                groups = members.join(frontier, "node").groupBy("group").agg(*nearest)
-                reached = by_group.join(groups, "group").groupBy("node").agg(*nearest)
-                # A neighbour of this level that is already known lies in it or in the one before.
-                unseen = reached.join(union_all(levels[-2:]), "node", "left_anti")
-                further = unseen.withColumn("hops", F.expr("hops + 1"))
-                frontier, n_new = scratch.keep_and_total(further)
-                levels.append(frontier)
+        while n_new:
+            if behind := levels[-PRUNE_EVERY - 1 : -1]:
+                members = members.join(union_all(behind), "node", "left_anti")
+            members, n_members = scratch.keep_and_total(members)
+            with _partitioned_once(members, n_members, "group") as by_group:
+                for _ in range(PRUNE_EVERY):
+                    frontier, n_new = scratch.keep_and_total(_next_level(levels, members, by_group))
+                    if not n_new:
+                        break
+                    levels.append(frontier)
         return materialize(union_all(levels))
 
 
+def _next_level(levels: list[DataFrame], members: DataFrame, by_group: DataFrame) -> DataFrame:
+    nearest = F.expr("min(source) AS source")
+    groups = members.join(levels[-1], "node").groupBy("group").agg(nearest)
+    reached = by_group.join(groups, "group").groupBy("node").agg(nearest)
+    # A neighbour of the last level that is already known lies in it or in the one before.
+    unseen = reached.join(union_all(levels[-2:]), "node", "left_anti")
+    return unseen.selectExpr("node", f"{len(levels)} AS hops", "source")
+
+
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The weighted PageRank `score` of each `node` of the links (`source`, `target`, `weight`).
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carefold.operators.frames import union_all
 from carefold.sources.database import Database
+from carefold.sources.extracts import TERMINOLOGY
 
 LABELLED = "code IS NOT NULL AND libelle IS NOT NULL"
 
@@ -26,6 +27,9 @@ def labels(db: Database, code_list: str, code: str, label: str) -> DataFrame:
 
 def code_entries(db: Database, code_lists: Sequence[str]) -> DataFrame:
     """The entries of several code lists in one table, each with its `liste`."""
+    if db.is_unchanged(*code_lists):
+        entries = db.extract(TERMINOLOGY).where(F.col("liste").isin(*code_lists))
+        return entries.selectExpr("liste", "code", "libelle", "id AS source_id")
     return union_all(db.stored(name).selectExpr(f"'{name}' AS liste", "*") for name in code_lists)
 
 

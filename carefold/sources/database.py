@@ -95,6 +95,8 @@ class Database:
 
     def feed(self) -> DataFrame:
         """The requests waiting to be applied, copies included."""
+        if path := self.written.get(extracts.FEED):
+            return Location(self.spark, path).read(extracts.SCHEMAS[extracts.FEED])
         return self.extract(extracts.FEED)
 
     def stored(self, name: str) -> DataFrame:

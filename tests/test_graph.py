@@ -35,7 +35,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 
 @pytest.mark.parametrize("sources", [[], [0], [0, 17, 40, 999]])
-def test_nearest_sources_against_plain_search(spark, sources):
+def test_nearest_sources_against_plain_search(spark, monkeypatch, sources):
+    monkeypatch.setattr("carefold.operators.graph.PRUNE_EVERY", 2)
     draws = random.Random(4)
     groups = [draws.sample(range(200), draws.choice([1, 2, 2, 3, 5])) for _ in range(110)]
     groups.append([0, *range(150, 190)])

@@ -104,6 +104,8 @@ def test_one_invalid_request_sets_its_whole_lot_aside(spark, with_feed, tmp_path
     assert read(spark, tmp_path / "committed/cible=analyse_resultat", "id") == [(1,), (7,)]
     refused = read(spark, tmp_path / "refused", "id", "first_invalid_id", "size(faults)")
     assert refused == [(5, 6, 0), (6, 6, 3)]
+    applied = inserts.apply_insert_feed(spark, tmp_path).where("cible = 'analyse_resultat'")
+    assert rows_of(applied) == [("analyse_resultat", 2, 0, 0, 2)]
 
 
 def test_raised_alerts_join_the_stored_ones(spark, clinic, tmp_path):
