@@ -31,13 +31,22 @@ class NotASelect(ValueError):
 
 
 def register_all(db: Database) -> None:
-    """Make the 26 tables and five views queryable by name, replacing older definitions."""
+    """Make the 26 tables and five views queryable by name, replacing older definitions.
 
-    def register_table(name: str) -> None:
-        db.table(name).selectExpr(*TABLES[name].visible_columns).createOrReplaceTempView(name)
+    If the source lacks an extract, the names that depend on it are left undefined.
+    """
+    missing = {name for name in TABLES if not db.has(name)}
+
+    def register(name: str) -> None:
+        needed = [VIEWS[name].base, *VIEWS[name].parents] if name in VIEWS else [name]
+        if missing.intersection(needed):
+            db.spark.catalog.dropTempView(name)
+        elif name in VIEWS:
+            register_view(db, name)
+        else:
+            db.table(name).selectExpr(*TABLES[name].visible_columns).createOrReplaceTempView(name)
 
-    steps = [partial(register_view, db, name) for name in VIEWS]
-    in_parallel(db.spark, steps + [partial(register_table, name) for name in TABLES])
+    in_parallel(db.spark, [partial(register, name) for name in [*VIEWS, *TABLES]])
 
 
 def select(spark: SparkSession, source: Source, text: str, args: Arguments = None) -> DataFrame:
@@ -64,4 +73,6 @@ def sql_select_report(
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """What there is to query: the number of rows that SQL sees in each model table."""
     db = Database.open(spark, source)
-    return count_rows({name: {"n_rows": db.table(name)} for name in TABLES}, "table_name")
+    keys = {name: db.stored(name).selectExpr(*table.locator) for name, table in TABLES.items()}
+    counted = {name: {"n_rows": db.without_copies(name, rows)} for name, rows in keys.items()}
+    return count_rows(counted, "table_name")

@@ -4,6 +4,9 @@ A required parent or code is an inner join, so a row without it drops out; an op
 left join. Every join is on a unique key, so no view has more rows than its base table.
 """
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carefold.plans.lookups import with_label, with_parent
@@ -44,19 +47,36 @@ def _names(person: str) -> dict[str, str]:
     return {f"{person}_nom": "nom", f"{person}_prenom": "prenom"}
 
 
+class View(NamedTuple):
+    """A base table, how it is enriched, and the tables that this looks things up in."""
+
+    base: str
+    enrich: Callable[[Database, DataFrame], DataFrame]
+    parents: Sequence[str]
+
+
 VIEWS = {
-    "v_professionnel": ("professionnel", enrich_practitioners),
-    "v_situation_exercice": ("situation_exercice", enrich_posts),
-    "v_rendez_vous": ("rendez_vous", enrich_appointments),
-    "v_document": ("document", enrich_documents),
-    "v_analyse_resultat": ("analyse_resultat", enrich_results),
+    "v_professionnel": View(
+        "professionnel", enrich_practitioners, ["tre_profession", "tre_diplome"]
+    ),
+    "v_situation_exercice": View(
+        "situation_exercice", enrich_posts, ["professionnel", "structure", "tre_mode_exercice"]
+    ),
+    "v_rendez_vous": View("rendez_vous", enrich_appointments, ["structure", "tre_type_rdv"]),
+    "v_document": View(
+        "document", enrich_documents, ["professionnel", "structure", "tre_type_doc"]
+    ),
+    "v_analyse_resultat": View(
+        "analyse_resultat",
+        enrich_results,
+        ["patient", "professionnel", "structure", "tre_type_analyse"],
+    ),
 }
 
 
 def register_view(db: Database, name: str) -> DataFrame:
     """Make a view queryable by name in the session, replacing an older one, and return it."""
-    table, enrich = VIEWS[name]
-    view = enrich(db, db.table(table))
+    view = VIEWS[name].enrich(db, db.table(VIEWS[name].base))
     view.createOrReplaceTempView(name)
     return view
 

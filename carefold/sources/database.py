@@ -50,7 +50,10 @@ class Database:
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Database:
-        """Open a folder of extracts or the output folder of a finished job."""
+        """Open a folder of extracts or the output folder of a finished job.
+
+        This also gives the session those `JOIN_SETTINGS` that it has no value for.
+        """
         if isinstance(source, Database):
             return source
         set_defaults(spark, JOIN_SETTINGS)
@@ -99,6 +102,11 @@ class Database:
             return Location(self.spark, path).read(extracts.SCHEMAS[extracts.FEED])
         return self.extract(extracts.FEED)
 
+    def has(self, name: str) -> bool:
+        """Whether a model table is there. A source may hold only some of the extracts."""
+        extract = extracts.extract_of(name)
+        return name in self.written or extracts.extract_at(self.folder, extract).exists()
+
     def stored(self, name: str) -> DataFrame:
         """A model table as delivered, copies included. Cheapest where copies change nothing."""
         if name not in self.written:

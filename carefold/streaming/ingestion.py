@@ -73,7 +73,8 @@ class FeedIngestion:
     def _last_id_before(self, number: int) -> int:
         """Everything is searched once after a start; from then on, only the previous batch."""
         if self._last_id is None:
-            known, recent = self.db.last_id(self.table.name), self.rows.read(f"batch < {number}")
+            known = self.db.last_id(self.table.name) if self.db.has(self.table.name) else 0
+            recent = self.rows.read(f"batch < {number}")
         else:
             known, recent = self._last_id, self.rows.read_batch(number - 1)
         self._last_id = recent.agg(F.greatest(F.max("id"), F.lit(known))).first()[0]

@@ -14,6 +14,8 @@ from carefold.plans.adhoc import NotASelect, select
 from carefold.plans.documents import cohort_documents
 from carefold.plans.lab_results import cohort_lab_results
 from carefold.plans.views import VIEWS
+from tests.building import deliver
+from tests.clinic import CLINIC
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -37,7 +39,7 @@ from tests.comparison import assert_same_rows, rows_of
     ],
 )
 def test_a_view_is_its_base_rows_followed_by_labels_and_names(spark, clinic, view, added):
-    base = rows_of(Database.open(spark, clinic).stored(VIEWS[view][0]))
+    base = rows_of(Database.open(spark, clinic).stored(VIEWS[view].base))
     expected = [row + more for row, more in zip(base, added, strict=True)]
     assert rows_of(select(spark, clinic, f"SELECT * FROM {view};")) == expected
 
@@ -49,6 +51,14 @@ def test_sql_sees_the_columns_of_the_latest_source(spark, clinic, empty):
     assert all(spark.table(name).columns == t.visible_columns for name, t in TABLES.items())
 
 
+def test_sql_runs_over_a_partial_source_and_never_falls_back_on_another(spark, clinic, tmp_path):
+    select(spark, clinic, "SELECT 1")
+    for extract in ("professionnel", "nomenclature", "document_medical"):
+        deliver(tmp_path, extract, CLINIC[extract])
+    assert select(spark, tmp_path, "SELECT * FROM v_professionnel").count() == 2
+    assert not spark.catalog.tableExists("patient") and not spark.catalog.tableExists("v_document")
+
+
 def test_values_are_bound_and_never_read_as_sql(spark, clinic):
     born = select(spark, clinic, "\n sElEcT id FROM patient WHERE date_naissance < ?", [date.max])
     assert rows_of(born) == [(1,), (2,)]
