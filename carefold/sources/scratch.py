@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carefold.session import shuffle_partitions
 from carefold.sources.locations import Location, observe_total
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder, or failing that its warehouse."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="carefold-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 class Scratch:
@@ -52,6 +53,22 @@ class Scratch:
         observed, total = observe_total(rows, value)
         return self.keep(observed), total()
 
+    def keep_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+        """`keep` a large table so that joining or grouping it by `key` needs no shuffle.
+
+        Each task writes a file per bucket that it has rows for, so it should hold few keys.
+        """
+        spark, name = rows.sparkSession, f"carefold_{uuid4().hex}"
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        writer = rows.write.bucketBy(min(shuffle_partitions(spark), most), key)
+        path = (self.folder / name).absolute().path
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+        # Only the catalogue can tell Spark of buckets. A resolved plan no longer needs the entry.
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """`Scratch.keep` for a table that a returned DataFrame goes on reading."""
