@@ -6,7 +6,19 @@ The results are reports with a row per document, in which long texts are reduced
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.llm import embedding_dedup, licenses, mixing, pii, quality, simhash
+from carefold.llm import (
+    bpe,
+    embedding_dedup,
+    language_id,
+    licenses,
+    mixing,
+    pii,
+    quality,
+    simhash,
+    substring_dedup,
+)
+from carefold.llm.expressions import text_or_empty, words
+from carefold.llm.vocabulary import Vocabulary
 from carefold.session import JOIN_SETTINGS, set_defaults
 from carefold.sources.locations import Location
 from carefold.sources.scratch import materialize
@@ -39,6 +51,14 @@ def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return embedding_dedup.embedding_groups(read_table(spark, source, "embeddings"))
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each document loses as repeats, and a digest of the words that stay."""
+    kept_words = F.concat_ws(" ", words(text_or_empty()))
+    return substring_dedup.remove_repeats(read_table(spark, source)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the mandatory kinds."""
     mandatory = [recogniser.kind for recogniser in pii.RECOGNISERS if recogniser.mandatory]
@@ -76,12 +96,31 @@ def training_mixture(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def token_round_trip(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of what they decode to."""
+    vocabulary = Vocabulary.load(rank_file)
+    return bpe.decode(bpe.encode(read_table(spark, source), vocabulary), vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of near duplicates."""
     groups = simhash.simhash_groups(read_table(spark, source))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's language, by a model that never saw the quarter marked `held_out`."""
+    docs = read_table(spark, source)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def license_labels(spark: SparkSession, source: str) -> DataFrame:
     """Each document's mentions of licence families, and all its labels.
 
