@@ -60,7 +60,9 @@ class ByteConvNet:
 
     def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], rates: Iterable[float]) -> None:
         """Take one step of Adam (Kingma and Ba, 2015) per batch of windows and their classes."""
-        moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in self.parameters()]
+        moments = [
+            (np.zeros_like(weights), np.zeros_like(weights)) for weights in self.parameters()
+        ]
         for step, (rate, batch) in enumerate(zip(rates, batches), 1):
             stride = rate * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
             updates = zip(self.parameters(), self.gradients(*batch), moments)

@@ -23,7 +23,7 @@ def text_or_empty() -> Column:
 
 
 def document_key() -> tuple[Column, Column]:
-    """`ordinal` and `digest`: never null, in order of `doc_id`, and equal only for repeated rows."""
+    """`ordinal` and `digest`: never null, in order of id, and equal only for repeated rows."""
     ordinal = F.coalesce(doc_id(), F.lit(LAST_ID))
     return ordinal.alias("ordinal"), F.xxhash64(ordinal, "text").alias("digest")
 

@@ -98,7 +98,7 @@ class FMIndex:
         return lengths
 
     def _prepend(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """From the ranges of suffixes that start with some patterns, those with a symbol in front."""
+        """From the suffix ranges of some patterns, those of each with a symbol put in front."""
         for bit, level in self._preceding.items():
             rows = level.descend(rows, level.ones_before(rows), (symbols & bit) != 0)
         return rows

@@ -51,9 +51,9 @@ def train(
     """Learn from `text` and `lang`, skipping rows with a null language or without a letter.
 
     The sample is at most `sample_docs` distinct excerpts of `EXCERPT_BYTES`, shared evenly among
-    the languages and drawn by a hash of the text, so ids and partitioning play no part. With nothing
-    to learn from, the model knows no language. Raise `n_filters`, which is per width, and `steps`
-    for more than about ten languages.
+    the languages and drawn by a hash of the text, so ids and partitioning play no part. With
+    nothing to learn from, the model knows no language. Raise `n_filters`, which is per width, and
+    `steps` for more than about ten languages.
     """
     sample = _sample(labelled, sample_docs, seed)
     labels = sample["lang"].to_numpy(zero_copy_only=False)
@@ -102,7 +102,9 @@ def _sample(labelled: DataFrame, sample_docs: int, seed: int) -> pa.Table:
         rows.join(F.broadcast(chances), "lang")
         .withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(2**52)) / 2**52)
         .where((F.col("draw") < F.col("chance")) & F.col("text").rlike(_LETTER))
-        .selectExpr("lang", "draw", f"substr(binary(text), {start} + 1, {EXCERPT_BYTES}) AS excerpt")
+        .selectExpr(
+            "lang", "draw", f"substr(binary(text), {start} + 1, {EXCERPT_BYTES}) AS excerpt"
+        )
         .distinct()
         .orderBy(F.xxhash64("draw"), "lang")
         .limit(sample_docs)

@@ -23,7 +23,7 @@ _SHORTHAND = {
     "<v>": "(?:version |ver |v |v)?",
     "<gpl>": "general public licen[cs]e",
     "<by-fsf>": "(?:as published by the free software foundation )?(?:either )?",
-    "<later>": "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?(?:later|newer)(?: version)?",
+    "<later>": "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?later(?: version)?",
     "<spdx>": "spdx license identifier",
     "<cc>": "creative commons attribution",
     "<cc-site>": "creativecommons org licenses",
@@ -320,7 +320,7 @@ public-domain        dominio       (?:es de|está en el) dominio público
 public-domain        gemeinfrei    (?:ist|sind) gemeinfrei
 proprietary          proprietary   proprietary and confidential|confidential and proprietary
 proprietary          agreement     end user <lic> agreement
-proprietary          prohibited    unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,9} prohibited
+proprietary          prohibited    unauthori[sz]ed (?:copying|use)(?: [^ ]+){0,9} prohibited
 proprietary          reproduced    no part of this [^ ]+ may be reproduced
 proprietary          interdite     reproduction (?:même partielle )?(?:est )?interdite
 non-commercial       commercial    for (?:personal (?:and )?)?non commercial (?:use|purposes) only

@@ -94,7 +94,7 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def with_leaders(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add to each `node` the `leader`: the least `first` of the nodes that (`a`, `b`) links reach."""
+    """Give each `node` a `leader`: the least `first` of the nodes that (`a`, `b`) links reach."""
     components = connected_components(links)
     linked = components.join(nodes.select("node", "first"), "node")
     leaders = scratch.keep(linked.groupBy("component").agg(F.min("first").alias("leader")))

@@ -44,7 +44,7 @@ def simhash_groups(
     That is the smallest id reachable over links of at most `max_distance` bits. A-Z are lower-cased
     and every shingle of the whole text votes; a tied bit is 0. A text with fewer words than a
     shingle is one shingle. Null and empty texts have fingerprint 0, and link like any other.
-    Repeated rows link with each other. Null ids link too, but name a component only if all are null.
+    Repeated rows link with each other. Null ids link too, but never name a group that has an id.
     """
     grouped = _grouped(docs, shingle_words, max_distance, block_rows)
     return grouped.selectExpr("doc_id", "node AS fingerprint", "leader.doc_id AS component_id")
@@ -157,7 +157,7 @@ def _link_tiles(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
 
 
 def _tally_shared_bytes(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of rows that meet in a list of their tile's index, and how many bytes they share."""
+    """The pairs of rows that meet in their tile's index, and how many bytes they share."""
     nodes, routed = rows["node"].to_numpy(), rows["cell"].to_numpy() & 255
     on_left, diagonal = (np.asarray(rows[flag]) for flag in ("on_left", "diagonal"))
     tiles = np.searchsorted(tile_starts(rows), np.arange(len(rows)), "right")

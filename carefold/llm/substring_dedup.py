@@ -61,20 +61,9 @@ def remove_repeats(
     same result. `shard_passages` and `salt_above` change only how the work is divided.
     """
     keyed = docs.select(doc_id(), *document_key(), "text")
-    with temporary_settings(docs.sparkSession, _FREE_SHUFFLES), Scratch(docs.sparkSession) as scratch:
-        passages, n_passages = _candidate_passages(keyed.drop("doc_id"), window, scratch)
-        salted = F.col("uses") > salt_above
-        salt = F.when(salted, F.pmod(F.xxhash64("digest", "start"), F.ceil(F.sqrt("uses"))))
-        found, n_open = scratch.keep_and_total(
-            _search(passages, F.xxhash64("anchor", salt), salted, n_passages // shard_passages, window),
-            "int(text IS NOT NULL)",
-        )
-        intervals = found.where("text IS NULL")
-        if n_open:
-            still_open = found.where("text IS NOT NULL")
-            intervals = intervals.union(
-                _search(still_open, F.xxhash64("text"), F.lit(False), n_open // shard_passages, window)
-            )
+    spark = docs.sparkSession
+    with temporary_settings(spark, _FREE_SHUFFLES), Scratch(spark) as scratch:
+        intervals = _find_repeats(keyed.drop("doc_id"), window, shard_passages, salt_above, scratch)
         matched = F.collect_list(F.struct("start", "end")).alias("matched")
         by_document = materialize(intervals.groupBy(*_DOCUMENT).agg(matched))
     return (
@@ -88,6 +77,23 @@ def remove_repeats(
     )
 
 
+def _find_repeats(
+    texts: DataFrame, window: int, shard_passages: int, salt_above: int, scratch: Scratch
+) -> DataFrame:
+    """Each document's intervals of repeated words, which may overlap."""
+    passages, n_passages = _candidate_passages(texts, window, scratch)
+    salted = F.col("uses") > salt_above
+    salt = F.when(salted, F.pmod(F.xxhash64("digest", "start"), F.ceil(F.sqrt("uses"))))
+    route = F.xxhash64("anchor", salt)
+    found = _search(passages, route, salted, n_passages // shard_passages, window)
+    found, n_open = scratch.keep_and_total(found, "int(text IS NOT NULL)")
+    if not n_open:
+        return found
+    still_open = found.where("text IS NOT NULL")
+    again = _search(still_open, F.xxhash64("text"), F.lit(False), n_open // shard_passages, window)
+    return found.where("text IS NULL").union(again)
+
+
 def _candidate_passages(texts: DataFrame, window: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """The passages whose `anchor` has several `uses` in the corpus, and about how many they are."""
     listing = partial(_list_anchors, window=window)
@@ -139,7 +145,7 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 class _Anchored:
-    """The windows of some texts: their `owners`, their `starts` among all words, their `anchors`."""
+    """The windows of some texts, with their `owners`, `starts` among all words, and `anchors`."""
 
     def __init__(self, texts: pa.Array, window: int):
         self.words = Words(texts)
@@ -214,7 +220,8 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     still_open = np.flatnonzero(~repeated & np.asarray(passages["salted"])[owners])
     reported = np.concatenate([runs[repeated[runs]], still_open])
     lengths = np.concatenate([run_lengths, np.ones_like(still_open)]) + window - 1
-    texts = [None] * len(run_lengths) + words.phrases(starts[still_open], starts[still_open] + window)
+    texts = [None] * len(run_lengths)
+    texts += words.phrases(starts[still_open], starts[still_open] + window)
     places = starts[reported] + (passages["start"].to_numpy() - words.firsts)[owners[reported]]
     return pa.table(
         {
@@ -233,8 +240,8 @@ def _repeated_windows(
     stream = pc.dictionary_encode(words.values).indices.to_numpy() + 1
     passage_ends = words.firsts + words.counts
 
-    # Only the first copy of a passage is indexed. A window of a first copy must match before its own
-    # place in the index, and a window of a later copy anywhere in the passages that precede it.
+    # Only the first copy of a passage is indexed. A window of a first copy must match before its
+    # own place in the index, and a window of a later copy anywhere in the passages that precede it.
     indexed = np.zeros(len(texts), bool)
     indexed[np.unique(pc.dictionary_encode(texts).indices, return_index=True)[1]] = True
     bounds = offsets_of(words.counts[indexed])[1:]

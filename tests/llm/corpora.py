@@ -41,7 +41,7 @@ def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
 
 
 def write_documents(folder, rows: Iterable[Sequence], parts: int = 3) -> str:
-    """Store (`doc_id`, `text`[, `lang`[, `source`]]) as `documents`, with all the clashing names."""
+    """Store (`doc_id`, `text`[, `lang`[, `source`]]) as `documents`, with the clashing names."""
     padded = [(*row, *("en", "web")[len(row) - 2 :]) for row in rows]
     table = pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in padded], SCHEMA)
     for name in CLASHING:
@@ -62,7 +62,9 @@ def bag(frame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.selectExpr(*columns or "*").collect()))
 
 
-def least_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+def least_reachable(
+    ids: Sequence[int | None], links: Iterable[tuple[int, int]]
+) -> list[int | None]:
     """For each row, the least non-null id among the rows that links between row numbers reach."""
     groups = [{row} for row in range(len(ids))]
     for a, b in links:

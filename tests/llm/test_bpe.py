@@ -25,7 +25,8 @@ def test_ids_match_the_library_and_decode_to_the_text(docs_of, vocabulary, libra
     encoded = bpe.encode(docs_of(rows), vocabulary, block_bytes=2000)
     result = bpe.decode(encoded, vocabulary).withColumn("ids", bpe.id_array("ids")).collect()
     assert Counter((row.doc_id, tuple(row.ids), bytes(row.decoded)) for row in result) == Counter(
-        (doc_id, tuple(library_encode(text or "")), (text or "").encode()) for doc_id, text, *_ in rows
+        (doc_id, tuple(library_encode(text or "")), (text or "").encode())
+        for doc_id, text, *_ in rows
     )
     assert all(row.n_tokens == len(row.ids) for row in result)
 

@@ -14,12 +14,16 @@ def write_vectors(folder, rows, component=pa.float32()):
     columns = {
         "vec_id": pa.array([vec_id for vec_id, _ in rows], pa.int64()),
         "embedding": pa.array([vector for _, vector in rows], pa.list_(component)),
-        **dict.fromkeys(["node", "cell", "ok", "kept"], pa.array(["extra"] * len(rows), pa.string())),
+        **dict.fromkeys(
+            ["node", "cell", "ok", "kept"], pa.array(["extra"] * len(rows), pa.string())
+        ),
     }
     return write_table(folder, "embeddings", pa.table(columns))
 
 
-@pytest.mark.parametrize("width, min_cosine, block_rows", [(3, 0.99, 16), (8, 0.9, 40), (64, 0.9, 999)])
+@pytest.mark.parametrize(
+    "width, min_cosine, block_rows", [(3, 0.99, 16), (8, 0.9, 40), (64, 0.9, 999)]
+)
 def test_groups_match_brute_force(spark, tmp_path, width, min_cosine, block_rows):
     draw = np.random.default_rng(width)
     points = draw.normal(size=(450, width))

@@ -20,14 +20,18 @@ def mentions_by_hand(doc_id, text, *_):
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
     starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
+    return doc_id, len(words), len(found), min(
+        starts, default=None
+    ), max(starts, default=None), labels
 
 
 def test_mentions_match_brute_force(spark, folder_of):
     draw = random.Random(0)
     words = ["MIT", "mİt", "Apache", "general public", "LICENSE", "license", "licenses", "2", "😀"]
     gaps = [" ", " ", "-", "\n", "_", ", ", " ", ""]
-    rows = [(n, "".join(draw.choice(words) + draw.choice(gaps) for _ in range(20))) for n in range(200)]
+    rows = [
+        (n, "".join(draw.choice(words) + draw.choice(gaps) for _ in range(20))) for n in range(200)
+    ]
     rows += [*ODD_ROWS, (300, "Under the MIT License, or the Apache License 2.0. " * 5000)]
     result = license_labels(spark, folder_of(rows)).collect()
     assert Counter(row[:6] for row in result) == Counter(mentions_by_hand(*row) for row in rows)

@@ -15,7 +15,9 @@ ONCE = Recipe(max_epochs=1)
 
 def test_weights_multiply_down_the_tree():
     recipe = Recipe({("web",): 3, ("*", "en"): 2, ("web", "en", "b"): 4})
-    assert allocate(400, dict.fromkeys([A, B, C, D], 999), recipe) == {A: 40, B: 160, C: 100, D: 100}
+    assert allocate(
+        400, dict.fromkeys([A, B, C, D], 999), recipe
+    ) == {A: 40, B: 160, C: 100, D: 100}
 
 
 @pytest.mark.parametrize(
@@ -43,7 +45,9 @@ def test_the_budget_is_spent_exactly_as_far_as_the_supply_allows(budget, held):
 
 def test_each_leaf_takes_the_shortest_prefix_of_its_epochs(docs_of):
     sources = ["hot"] * 7 + ["b", "c", None]
-    rows = [(n, prose(n, 1 + n % 17), ["en", "fr", None][n % 3], sources[n % 10]) for n in range(600)]
+    rows = [
+        (n, prose(n, 1 + n % 17), ["en", "fr", None][n % 3], sources[n % 10]) for n in range(600)
+    ]
     recipe = Recipe({("books",): 0.4}, {"c": "books"}, max_epochs=3, seed=7)
     columns = ("domain", "document.lang", "document.source", "epoch", "draw", "n_tokens")
 

@@ -37,7 +37,9 @@ def found_by_hand(doc_id, text, *_):
     )
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
     counts = Counter(kind for _, _, kind, _ in spans)
-    return doc_id, *(counts[kind] for kind in PLAIN_RULES), hashlib.sha256(listed.encode()).hexdigest()
+    return (
+        doc_id, *(counts[kind] for kind in PLAIN_RULES), hashlib.sha256(listed.encode()).hexdigest()
+    )
 
 
 def test_mandatory_spans_match_brute_force(spark, folder_of):

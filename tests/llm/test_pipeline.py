@@ -49,7 +49,9 @@ def test_an_empty_table_gives_an_empty_result(spark, folder_of, query):
 def test_the_sql_operators_need_neither_python_nor_a_shuffle(spark, sample, capsys):
     docs = queries.read_table(spark, sample)
     stages = (corpus_pipeline.filter_quality, corpus_pipeline.mask_personal_data)
-    for result in [*(stage(spark, docs, sample) for stage in stages), *(q(spark, sample) for q in NATIVE)]:
+    for result in [
+        *(stage(spark, docs, sample) for stage in stages), *(q(spark, sample) for q in NATIVE)
+    ]:
         result.explain()
         plan = capsys.readouterr().out
         assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))

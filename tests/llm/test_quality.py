@@ -7,7 +7,9 @@ from carefold.llm.expressions import WORD
 from carefold.llm.queries import quality_verdicts, read_table
 from tests.llm.corpora import ODD_ROWS, bag, prose
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+)
 
 
 def measured_by_hand(doc_id, text, *_):
@@ -16,7 +18,9 @@ def measured_by_hand(doc_id, text, *_):
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    covered = {start + k for start, window in enumerate(windows) if seen[window] > 1 for k in range(8)}
+    covered = {
+        start + k for start, window in enumerate(windows) if seen[window] > 1 for k in range(8)
+    }
     return (
         *(doc_id, len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text))),
         *(len(lines) - len(set(lines)), len(covered)),
@@ -56,12 +60,16 @@ def test_each_kind_of_junk_is_named(docs_of):
 
 def test_the_limits_are_strict(docs_of):
     repeats = f"{prose(3, 15)} {prose(4, 70)} {prose(3, 15)}"
-    rows = [(1, prose(5, 19)), (2, prose(5, 20)), (3, repeats), (4, repeats.replace(prose(4, 1), ""))]
+    rows = [
+        (1, prose(5, 19)), (2, prose(5, 20)), (3, repeats), (4, repeats.replace(prose(4, 1), ""))
+    ]
     assert bag(quality.keep_passing(docs_of(rows), quality.MINIMAL), "doc_id") == {(2,): 1, (3,): 1}
 
 
 def test_ablations_equal_rerunning_the_policy(docs_of):
-    rows = [(1, prose(1, 30)), (2, prose(2, 60).upper()), (3, prose(3, 10).upper()), (4, prose(4, 60))]
+    rows = [
+        (1, prose(1, 30)), (2, prose(2, 60).upper()), (3, prose(3, 10).upper()), (4, prose(4, 60))
+    ]
     report = quality.ablations(quality.quality_ledger(docs_of(rows)), [quality.STANDARD])
     by_rule = {row.rule: row for row in report.collect()}
     shouting, longer = by_rule["shouting"], by_rule["under_50_words"]

@@ -42,7 +42,9 @@ def test_groups_match_brute_force(spark, folder_of):
 
 def test_one_whole_row_of_each_group_stays(docs_of):
     rows = near_copies()
-    leaders = groups_by_hand([row[0] for row in rows], [fingerprint_by_hand(row[1]) for row in rows])
+    leaders = groups_by_hand(
+        [row[0] for row in rows], [fingerprint_by_hand(row[1]) for row in rows]
+    )
     docs = docs_of(rows)
     kept = bag(simhash.drop_near_duplicates(docs))
     assert kept <= bag(docs)
@@ -66,6 +68,8 @@ def test_no_link_is_lost_however_the_work_is_divided(spark, distance, route_byte
 
     with Scratch(spark) as scratch:
         table = literal_table(spark, zip(nodes), "node bigint")
-        links = simhash.close_fingerprints(table, distance, route_bytes, block_rows, scratch).collect()
+        links = simhash.close_fingerprints(
+            table, distance, route_bytes, block_rows, scratch
+        ).collect()
     found = least_reachable(nodes, ((nodes.index(a), nodes.index(b)) for a, b in links))
     assert found == groups_by_hand(nodes, nodes, distance)

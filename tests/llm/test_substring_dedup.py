@@ -54,10 +54,14 @@ def test_removal_matches_brute_force(docs_of, window, salt_above):
     def piece(seed):
         start = draw.randrange(len(stock))
         borrowed = " ".join(stock[start : start + draw.randrange(45)])
-        return draw.choice([borrowed, prose(seed, 9), prose(seed, 30, 2), "la li " * draw.randrange(40)])
+        return draw.choice(
+            [borrowed, prose(seed, 9), prose(seed, 30, 2), "la li " * draw.randrange(40)]
+        )
 
     rows = [(n * 7 % 101, "\n".join(piece(10 * n + k) for k in range(n % 5))) for n in range(101)]
-    result = remove_repeats(docs_of(rows), window, shard_passages=50, salt_above=salt_above).collect()
+    result = remove_repeats(
+        docs_of(rows), window, shard_passages=50, salt_above=salt_above
+    ).collect()
     assert sorted((row.doc_id, row.n_words, row.text.split()) for row in result) == list(
         kept_by_hand(rows, window)
     )

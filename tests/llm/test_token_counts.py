@@ -35,7 +35,9 @@ def test_signed_changes_keep_the_totals(spark, tmp_path, docs_of, vocabulary):
     )
 
 
-def test_a_stopped_commit_counts_once_for_each_tokenizer(spark, tmp_path, docs_of, vocabulary, stop_at):
+def test_a_stopped_commit_counts_once_for_each_tokenizer(
+    spark, tmp_path, docs_of, vocabulary, stop_at
+):
     docs, rollup = docs_of([(1, "one two")], parts=1), TokenRollup(spark, tmp_path)
     by_letter = replace(vocabulary, version="letters", pattern="(?s).")
     changes = [inserted(count_tokens(docs, each)) for each in (vocabulary, by_letter)]
