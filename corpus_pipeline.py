@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with tags, and recount `n_chars`. All rows stay, and null stays null."""
+    """Replace personal data with tags and recount `n_chars`. All rows stay; null stays null."""
     masked = pii.redact_pii(docs)
     if "n_chars" not in docs.columns:
         return masked
