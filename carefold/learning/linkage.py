@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.functions.identity import bare_letters, complete_health_number
-from carefold.operators.frames import union_all
+from carefold.operators.ordered import group_size, row_number, scan_groups
+from carefold.operators.pairs import pair_with_followers
 from carefold.operators.skew import join_group_summary
 from carefold.sources.database import Database, Source
-from carefold.sources.scratch import materialize
+from carefold.sources.scratch import Scratch, materialize
 
 
 @dataclass(frozen=True)
@@ -33,15 +34,8 @@ FIELDS = {
     "naissance": Reliability(equal=0.97, slip=0.025, different=0.005),
 }
 
-# Records are compared if they agree in all the fields of a block. Where one more field is named,
-# those that also agree in it up to a slip are compared too, however crowded the block is.
-BLOCKS = (
-    (["ins"], "nom"),
-    (["ins", "prenom"], None),
-    (["naissance", "prenom"], "nom"),
-    (["naissance", "nom"], "prenom"),
-    (["nom", "prenom"], "naissance"),
-)
+# Two records are compared if they agree in all the fields of one of these blocks.
+BLOCKS = (["ins"], ["naissance", "prenom"], ["naissance", "nom"], ["nom", "prenom"])
 
 # The expected number of same-person pairs per record, before any evidence.
 PRIOR_PAIRS_PER_RECORD = 0.05
@@ -53,39 +47,58 @@ SLIP_NEIGHBOURS = 20
 def link_similar_patients(spark: SparkSession, source: Source, min_score: float = 0.5) -> DataFrame:
     """Pairs of patient records with the probability, `score`, that they are one person.
 
-    Four more columns say how each field compares: equal, slip, different or missing. The records
-    that share a block are each paired with the first of them, which joins a person's records with
-    far fewer pairs than all of them would be. `connected_components` turns pairs into people.
+    Every pair that shares one of the `BLOCKS` and reaches `min_score` is returned. Four more
+    columns say how each field compares: equal, slip, different or missing. `connected_components`
+    turns pairs into people.
     """
-    profiles = materialize(
-        Database.open(spark, source)
-        .stored("patient")
-        .select(
-            "id",
-            complete_health_number("ins").alias("ins"),
-            bare_letters("nom").alias("nom"),
-            bare_letters("prenom").alias("prenom"),
-            F.expr("string(date_naissance) AS naissance"),
+    profiles = weigh_records(Database.open(spark, source).stored("patient"))
+    scored = score_pairs(_candidates(profiles, min_score), profiles)
+    return scored.where(F.col("score") >= min_score)
+
+
+def weigh_records(patients: DataFrame) -> DataFrame:
+    """Each record's standardised fields, its `prior` odds, and what agreeing with it is worth."""
+    with Scratch(patients.sparkSession) as scratch:
+        rows, size = scratch.keep_and_total(
+            patients.select(
+                "id",
+                complete_health_number("ins").alias("ins"),
+                bare_letters("nom").alias("nom"),
+                bare_letters("prenom").alias("prenom"),
+                F.expr("string(date_naissance) AS naissance"),
+            )
         )
-    )
-    size = max(profiles.count(), 2)
-    pairs = _candidates(profiles)
+        size = max(size, 2)
+        values = rows.unpivot([], list(FIELDS), "field", "value").dropna()
+        common = scratch.keep(values.groupBy("field", "value").count().where("count > 1"))
+        ratios = []
+        for field, same_person in FIELDS.items():
+            holders = common.where(f"field = '{field}'").select("value", "count")
+            rows = rows.join(holders.toDF(field, f"n_{field}"), field, "left")
+            # The share of the other records that hold this value; one of them, at the least.
+            by_chance = f"(coalesce(n_{field} - 1, 1) / {size - 1})"
+            ratios += [
+                f"{same_person.equal}D / {by_chance} AS {field}_equal",
+                f"{same_person.slip}D / least({SLIP_NEIGHBOURS} * {by_chance}, 1) AS {field}_slip",
+            ]
+        prior = f"{PRIOR_PAIRS_PER_RECORD}D / {size} AS prior"
+        return materialize(rows.selectExpr("id", *FIELDS, prior, *ratios))
+
+
+def score_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The `score` and the comparisons of each (`first_id`, `second_id`) of weighed records."""
     for side in ("first", "second"):
         renamed = profiles.toDF(*(f"{side}_{column}" for column in profiles.columns))
         pairs = pairs.join(renamed, f"{side}_id")
-
-    values = profiles.unpivot([], list(FIELDS), "field", "value").dropna()
-    common = materialize(values.groupBy("field", "value").count().where("count > 1"))
-    for field in FIELDS:
-        holders = common.where(f"field = '{field}'").select("value", "count")
-        pairs = pairs.join(holders.toDF(f"first_{field}", f"n_{field}"), f"first_{field}", "left")
-
-    evidence = " * ".join(_likelihood_ratio(field, size) for field in FIELDS)
+    evidence = (
+        f"CASE {field} WHEN 'equal' THEN first_{field}_equal WHEN 'slip' THEN first_{field}_slip"
+        f" WHEN 'different' THEN {same_person.different}D ELSE 1D END"
+        for field, same_person in FIELDS.items()
+    )
     return (
         pairs.selectExpr("*", *(f"{_comparison(field)} AS {field}" for field in FIELDS))
-        .withColumn("odds", F.expr(f"{PRIOR_PAIRS_PER_RECORD}D / {size} * {evidence}"))
+        .withColumn("odds", F.expr(" * ".join(["first_prior", *evidence])))
         .selectExpr("first_id", "second_id", "odds / (1 + odds) AS score", *FIELDS)
-        .where(F.col("score") >= min_score)
     )
 
 
@@ -98,23 +111,68 @@ def _variants(text: str) -> str:
     return f"array_distinct(transform(sequence(0, length({text})), i -> xxhash64({dropped})))"
 
 
-def _with_first(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return join_group_summary(rows, keys, ["min(id) AS first_id"], ["id"], "count(*) > 1")
+def _candidates(profiles: DataFrame, min_score: float) -> DataFrame:
+    """The pairs of each block that may reach `min_score`, found without forming the others.
 
-
-def _candidates(profiles: DataFrame) -> DataFrame:
-    """The pairs worth scoring. Variants are made only for the few records that share a block."""
-    blocks = [
-        f"struct(IF({' OR '.join(f'{field} IS NULL' for field in fields)}, NULL,"
-        f" xxhash64({number}, {', '.join(fields)})) AS block, string({loose or 'NULL'}) AS loose)"
-        for number, (fields, loose) in enumerate(BLOCKS)
+    A block is subdivided by each of its remaining fields in turn. A record carries the best `odds`
+    that it can have with a later record of its part, and a part is dropped once none of its records
+    can get to the score. So a block made by a placeholder dissolves instead of going quadratic.
+    """
+    depth = len(FIELDS) - min(map(len, BLOCKS))
+    blocks = ", ".join(_block(number, fields, depth) for number, fields in enumerate(BLOCKS))
+    parts = profiles.selectExpr("id", f"inline(array({blocks}))")
+    with Scratch(profiles.sparkSession) as scratch:
+        for _ in range(depth):
+            parts = _subdivide(scratch.keep(_promising(parts, min_score)))
+        members = scratch.keep(_promising(parts, min_score).withColumnRenamed("id", "item"))
+        numbered = scan_groups(
+            members, ["part"], ["item"], {"place": row_number(), "size": group_size()}
+        ).withColumn("reach", F.expr("IF(hopeful, size, place)"))
+        pairs = pair_with_followers(numbered, ["part"])
+    return pairs.selectExpr("earlier AS first_id", "later AS second_id").distinct()
+
+
+def _block(number: int, fields: list[str], depth: int) -> str:
+    """SQL for a record's `part` and `odds` in one block, and the `depth` fields still `ahead`."""
+    ahead = [
+        f"struct({field} AS value, {field}_equal AS equal, {field}_slip AS slip)"
+        for field in FIELDS
+        if field not in fields
     ]
-    blocked = profiles.selectExpr("id", f"inline(array({', '.join(blocks)}))")
-    together = materialize(_with_first(blocked, ["block"]))
-    varied = together.selectExpr("id", "block", f"explode({_variants('loose')}) AS variant")
-    links = [together, _with_first(varied, ["block", "variant"])]
-    pairs = union_all(rows.selectExpr("first_id", "id AS second_id") for rows in links)
-    return pairs.where("first_id < second_id").distinct()
+    ahead += ["struct(string(NULL) AS value, 1D AS equal, 1D AS slip)"] * (depth - len(ahead))
+    is_complete = " AND ".join(f"{field} IS NOT NULL" for field in fields)
+    return f"""struct(
+        IF({is_complete}, xxhash64({number}, {", ".join(fields)}), NULL) AS part,
+        prior * {" * ".join(f"{field}_equal" for field in fields)} AS odds,
+        id AS mark,
+        array({", ".join(ahead)}) AS ahead)"""
+
+
+def _subdivide(parts: DataFrame) -> DataFrame:
+    """Split by the next field: into its equal values, those a slip apart, and any at all.
+
+    Records with one `mark` needn't meet in a part, because they meet in that of their equal value.
+    """
+    mark = "IF(value IS NULL, id, xxhash64(value)) AS mark"
+    regardless = f"array(struct(xxhash64(part) AS part, odds, {mark}))"
+    equal = "array(struct(xxhash64(part, value) AS part, odds * equal AS odds, id AS mark))"
+    slips = f"""transform({_variants("value")},
+        variant -> struct(xxhash64(part, variant) AS part, odds * slip AS odds, {mark}))"""
+    return parts.selectExpr("*", "inline(slice(ahead, 1, 1))").selectExpr(
+        "id",
+        f"inline(IF(value IS NULL, {regardless}, concat({regardless}, {equal}, {slips})))",
+        "slice(ahead, 2, size(ahead)) AS ahead",
+    )
+
+
+def _promising(parts: DataFrame, min_score: float) -> DataFrame:
+    """The records of the parts that hold a pair, and a record still `hopeful` of the score."""
+    # The margin allows for the products being taken in another order than in the final score.
+    best = """aggregate(ahead, odds * 1.000001D, (best, field) ->
+        best * IF(field.value IS NULL, 1D, greatest(field.equal, field.slip, 1D)))"""
+    rated = parts.selectExpr("*", f"{best} * {1 - min_score}D >= {min_score}D AS hopeful")
+    summary = ["min(mark) < max(mark) AND bool_or(hopeful) AS alive"]
+    return join_group_summary(rated, ["part"], summary, ["id"], "alive").drop("alive", "mark")
 
 
 def _comparison(field: str) -> str:
@@ -126,15 +184,3 @@ def _comparison(field: str) -> str:
         f" AND arrays_overlap({_variants(first)}, {_variants(second)}) THEN 'slip'"
         " ELSE 'different' END"
     )
-
-
-def _likelihood_ratio(field: str, size: int) -> str:
-    """SQL for how much likelier a field's comparison is for one person than for two strangers."""
-    same_person = FIELDS[field]
-    # The share of the other records that hold this record's value; one of them, at the least.
-    by_chance = f"(coalesce(n_{field} - 1, 1) / {size - 1})"
-    return (
-        f"CASE {field} WHEN 'equal' THEN {same_person.equal}D / {by_chance}"
-        f" WHEN 'slip' THEN {same_person.slip}D / least({SLIP_NEIGHBOURS} * {by_chance}, 1)"
-        f" WHEN 'different' THEN {same_person.different}D ELSE 1D END"
-    )

@@ -3,16 +3,18 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
 
+from carefold import Database
 from carefold.functions.dates import utc
-from carefold.learning import predictions
+from carefold.learning import linkage, predictions
 from carefold.learning.linkage import link_similar_patients
 from carefold.plans import sketches
 from carefold.plans.lookups_sql import codes
-from tests.building import write_extracts
+from tests.building import frame, write_extracts
 from tests.clinic import CLINIC
 from tests.comparison import connect, rows_of
 
@@ -202,3 +204,40 @@ def test_links_are_distinct_ordered_pairs_with_a_probability(spark, folder):
     links = rows_of(link_similar_patients(spark, folder, 0), "first_id", "second_id", "score")
     assert len({link[:2] for link in links}) == len(links)
     assert all(first < second and 0 <= score <= 1 for first, second, score in links)
+
+
+def test_linkage_equals_scoring_every_pair_of_every_block(spark, tmp_path, monkeypatch):
+    # Made-up people from small pools, so that blocks hold strangers, often with the lowest id.
+    draws = random.Random(3)
+    names = ["".join(draws.choices("abcdef", k=5)) for _ in range(150)]
+
+    def person():
+        number = draws.choice(["0" * 15, None, f"{draws.randrange(10**15):015}"])
+        born = date(1950, 1, 1) + timedelta(40 * draws.randrange(60))
+        return [number, draws.choice(names), draws.choice(names[:30]), born]
+
+    people = [person() for _ in range(600)]
+    for original in people[300:] * 2:
+        repeat, field = list(original), draws.randrange(4)
+        slip = original[field][1:] if field in (1, 2) else None
+        repeat[field] = draws.choice([None, slip, person()[field]])
+        people.append(repeat)
+    write_extracts(tmp_path, {"patient": [(n, *values) for n, values in enumerate(people)]})
+
+    profiles = linkage.weigh_records(Database.open(spark, tmp_path).stored("patient"))
+    blocks = {
+        row.id: {(*block, *map(row.__getitem__, block)) for block in linkage.BLOCKS}
+        for row in profiles.collect()
+    }
+    pairs = [
+        (a, b)
+        for a, b in combinations(sorted(blocks), 2)
+        if any(None not in block for block in blocks[a] & blocks[b])
+    ]
+    score_pairs, scored = linkage.score_pairs, []
+    everything = score_pairs(frame(spark, pairs, "first_id bigint, second_id bigint"), profiles)
+    monkeypatch.setattr(linkage, "score_pairs", lambda *a: scored.append(a[0]) or score_pairs(*a))
+
+    links = rows_of(link_similar_patients(spark, tmp_path))
+    assert len(links) > 100 and links == rows_of(everything.where("score >= 0.5"))
+    assert scored[0].count() < len(pairs) / 20
