@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carefold.operators.ordered import running_sum, scan_groups
+from carefold.operators.ordered import last_known, running_sum, scan_groups
 from carefold.operators.pairs import pair_with_followers
+from carefold.operators.skew import splittable
+from carefold.sources.scratch import Scratch
 
 
 def join_days_to_periods(
@@ -17,12 +19,30 @@ def join_days_to_periods(
 ) -> DataFrame:
     """Pair each point with the periods of its key that hold its day, both ends included.
 
-    A null `end` leaves a period open. Periods are first matched to their key's distinct days,
-    which the calendar bounds. The points then join on key and day, where every pair is a match.
+    A null `end` leaves a period open. Each key's distinct days form a sorted list, which the
+    calendar bounds. Two binary searches give a period the stretch of that list that it holds. The
+    points then join on key and day, so every pair formed is a match.
     """
-    days = points.select(key, day).distinct()
-    holds = f"{start} <= {day} AND ({end} IS NULL OR {day} <= {end})"
-    return points.join(periods.join(days, key).where(holds), [key, day])
+    calendars = points.groupBy(key).agg(F.sort_array(F.collect_set(day)).alias("_days"))
+    first = _days_that_are(f"< {start}")
+    beyond = f"IF({end} IS NULL, size(_days), {_days_that_are(f'<= {end}')})"
+    held = f"""transform(array(struct({first} AS first, {beyond} AS beyond)), stretch ->
+        IF(stretch.first < stretch.beyond,
+           transform(sequence(stretch.first, stretch.beyond - 1), place -> _days[place]),
+           NULL))[0]"""
+    covered = (
+        periods.where(f"{start} IS NOT NULL")
+        .join(splittable(calendars, key), key)
+        .selectExpr(*periods.columns, f"explode({held}) AS {day}")
+    )
+    return points.join(covered, [key, day])
+
+
+def _days_that_are(test: str) -> str:
+    """SQL that counts the leading `_days` that pass a test, by binary search."""
+    further = "found + shiftleft(1, level)"
+    return f"""aggregate(sequence(int(log2(size(_days) + 1)), 0, -1), 0,
+        (found, level) -> IF(get(_days, {further} - 1) {test}, {further}, found))"""
 
 
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,6 +71,28 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pair_with_followers(numbered.where("reach > place OR starts_in_another"), keys)
 
 
+def take_turns(
+    claims: DataFrame, keys: Sequence[str], start: str, end: str, scratch: Scratch
+) -> DataFrame:
+    """The `start` of each claim that gets its key, when a key has one holder at a time.
+
+    Starts are unique, and a null `end` never comes. The first claim wins, then the first after that
+    one's end, and so on. Each step doubles the jumps along this chain, so n turns take log n steps.
+    """
+    claims = scratch.keep(claims.select(*keys, start, end))
+    events = claims.selectExpr(
+        *keys, f"stack(2, {start}, {start}, NULL, {end}, NULL, {start}) AS (at, arrives, leaves)"
+    ).where("at IS NOT NULL")
+    chained = scan_groups(events, keys, [F.desc("at"), "leaves"], {"next": last_known("arrives")})
+    jumps, n_jumps = scratch.keep_and_total(chained.select("leaves", "next").dropna())
+    winners = claims.groupBy(*keys).agg(F.min(start).alias("leaves")).select("leaves")
+    while n_jumps:
+        winners = scratch.keep(winners.union(winners.join(jumps, "leaves").select("next")))
+        doubled = jumps.toDF("leaves", "via").join(jumps.toDF("via", "next"), "via").drop("via")
+        jumps, n_jumps = scratch.keep_and_total(doubled)
+    return winners.toDF(start)
+
+
 def merge_spans(
     spans: DataFrame, key: str, start: str, end: str, reach: int, totals: Sequence[str]
 ) -> DataFrame:

@@ -165,3 +165,16 @@ def test_restrict_finds_the_key_column_or_says_that_it_cannot(spark):
 def test_row_counts_keep_empty_frames(spark):
     frames = {"full": {"n": spark.range(3)}, "empty": {"n": spark.range(0)}}
     assert rows_of(count_rows(frames, "name")) == [("empty", 0), ("full", 3)]
+
+
+def test_a_busy_key_without_a_matching_day_forms_no_pairs(spark):
+    points = (
+        spark.range(2000).selectExpr("0 AS key", "date_add(date'2020-01-01', int(2 * id)) AS day")
+    )
+    periods = points.selectExpr("key", "date_add(day, 1) AS since", "date_add(day, 1) AS until")
+    joined = join_days_to_periods(points, periods, "key", "day", "since", "until")
+    assert joined.collect() == []
+    # A join with no condition beyond its keys discards nothing, and one side has a row per key.
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 2 and not any("since" in join or "until" in join for join in joins)
