@@ -2,12 +2,11 @@
 
 from collections import defaultdict
 from functools import partial
-from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.integrity.faults import locate, parent_keys, row_faults
+from carefold.integrity.faults import locate, row_faults
 from carefold.model import CODE_LISTS, TABLES, VALUE_SET, Field, Table, Unique, references_to
 from carefold.operators.frames import union_all
 from carefold.operators.skew import join_group_summary
@@ -85,20 +84,24 @@ def check_partial_unique(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def references(db: Database, *parents: str) -> DataFrame:
-    """Every non-null reference to `parents`: its row, its `column_name`, `parent` and `key`."""
-
-    def held_in(table: Table, field: Field) -> DataFrame:
-        # All of a table's references share one removal of copies, as long as the generator keeps
-        # the filter on any one of them from being pushed beneath it.
-        columns = [other.name for other in table.references if other.name != table.row_id]
-        return db.table(table.name, *columns).selectExpr(
-            *locate(table),
-            f"'{field.name}' AS column_name",
-            f"'{field.parent}' AS parent",
-            f"stack(1, {field.name}) AS key",
-        )
+    """Every non-null reference to `parents`, copies included, from one scan of each table.
+
+    Each has its row, its `column_name`, its `parent`, and the `code` or else the `id` that it
+    holds.
+    """
 
-    return union_all(starmap(held_in, references_to(*parents))).where("key IS NOT NULL")
+    def unpivoted(field: Field) -> str:
+        code, id = (field.name, "NULL") if field.parent in CODE_LISTS else ("NULL", field.name)
+        return f"""struct('{field.name}' AS column_name, '{field.parent}' AS parent,
+                          string({code}) AS code, bigint({id}) AS id)"""
+
+    held = defaultdict(list)
+    for table, field in references_to(*parents):
+        held[table.name].append(unpivoted(field))
+    return union_all(
+        db.stored(name).selectExpr(*locate(TABLES[name]), f"inline(array({', '.join(fields)}))")
+        for name, fields in held.items()
+    ).where("code IS NOT NULL OR id IS NOT NULL")
 
 
 def _holds_by_construction(db: Database, parent: str) -> bool:
@@ -110,15 +113,21 @@ def _holds_by_construction(db: Database, parent: str) -> bool:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Every reference without a parent. A faulty parent still counts, so faults don't spread."""
     db = Database.open(spark, source)
-    codes = known_codes(db, CODE_LISTS).toDF("parent", "key")
-    orphans = [references(db, *CODE_LISTS).join(codes, ["parent", "key"], "left_anti")]
-    orphans += [
-        references(db, name).join(parent_keys(db, name), "key", "left_anti")
+    parents = [
+        name
         for name in TABLES
         if name not in CODE_LISTS and references_to(name) and not _holds_by_construction(db, name)
     ]
-    columns = ["table_name", "row_id", "pos", "column_name", "string(key) AS missing_value"]
-    return union_all(rows.selectExpr(*columns) for rows in orphans)
+    codes = known_codes(db, CODE_LISTS).selectExpr("liste AS parent", "code", "true AS found")
+    ids = union_all(
+        db.stored(n).selectExpr(f"'{n}' AS parent", "id", "true AS found") for n in parents
+    )
+    orphans = references(db, *CODE_LISTS, *parents)
+    # Codes are settled first, without a shuffle. Spark would repeat an anti-join for every table.
+    for known, key in ((codes, "code"), (ids, "id")):
+        orphans = orphans.join(known, ["parent", key], "left").where("found IS NULL").drop("found")
+    missing = "coalesce(code, string(id)) AS missing_value"
+    return orphans.selectExpr("table_name", "row_id", "pos", "column_name", missing).distinct()
 
 
 def check_periods(spark: SparkSession, source: Source) -> DataFrame:

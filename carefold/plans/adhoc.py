@@ -1,9 +1,10 @@
 """Read-only SQL over the model tables and views."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,28 +26,31 @@ WHERE date_resultat >= :since
 GROUP BY labo_nom, type_analyse_libelle;
 """
 
+# Names belong to the whole session, so no other thread may redefine them under a statement.
+_NAMING = RLock()
+
 
 class NotASelect(ValueError):
     """The text isn't a SELECT statement, and nothing was run."""
 
 
-def register_all(db: Database) -> None:
-    """Make the 26 tables and five views queryable by name, replacing older definitions.
+def register_all(db: Database, names: Collection[str] = (*VIEWS, *TABLES)) -> None:
+    """Make the 26 tables and five views, or some `names`, queryable, replacing older definitions.
 
     If the source lacks an extract, the names that depend on it are left undefined.
     """
-    missing = {name for name in TABLES if not db.has(name)}
 
     def register(name: str) -> None:
         needed = [VIEWS[name].base, *VIEWS[name].parents] if name in VIEWS else [name]
-        if missing.intersection(needed):
+        if not all(map(db.has, needed)):
             db.spark.catalog.dropTempView(name)
         elif name in VIEWS:
             register_view(db, name)
         else:
             db.table(name).selectExpr(*TABLES[name].visible_columns).createOrReplaceTempView(name)
 
-    in_parallel(db.spark, [partial(register, name) for name in [*VIEWS, *TABLES]])
+    with _NAMING:
+        in_parallel(db.spark, [partial(register, name) for name in names])
 
 
 def select(spark: SparkSession, source: Source, text: str, args: Arguments = None) -> DataFrame:
@@ -59,8 +63,12 @@ def select(spark: SparkSession, source: Source, text: str, args: Arguments = Non
     first_word = re.match(r"\w*", (text or "").lstrip()).group()
     if first_word.lower() != "select":
         raise NotASelect("Only a statement that starts with SELECT is accepted.")
-    register_all(Database.open(spark, source))
-    return spark.sql(text, dict(args) if isinstance(args, Mapping) else list(args or ()))
+    # Only the tables that the text names are opened, unless it computes names with IDENTIFIER.
+    words = set(re.findall(r"\w+", text.lower()))
+    named = [name for name in (*VIEWS, *TABLES) if words & {name, "identifier"}]
+    with _NAMING:
+        register_all(Database.open(spark, source), named)
+        return spark.sql(text, dict(args) if isinstance(args, Mapping) else list(args or ()))
 
 
 def sql_select_report(

@@ -17,11 +17,21 @@ WELL_TIMED = "date_heure_fin > date_heure_debut"
 ATTENDEE_KINDS = ("patient", "professionnel")
 
 
-def _attendees(appointments: DataFrame, kind: str, *columns: str) -> DataFrame:
+def _attendees(db: Database, kind: str, *columns: str) -> DataFrame:
     """One row for each appointment and distinct patient or practitioner."""
-    person = f"explode(array_distinct({kind}_ids)) AS person_id"
-    rows = appointments.selectExpr(f"'{kind}' AS kind", person, *columns)
-    return rows.where("person_id IS NOT NULL")
+    rows = db.listed(f"rdv_{kind}", [f"{kind}_id"], *columns)
+    return rows.selectExpr("rdv_id", f"'{kind}' AS kind", f"{kind}_id AS person_id", *columns)
+
+
+def _with_patient_flag(db: Database) -> DataFrame:
+    """The appointments, with `has_patient` true if any patient attends."""
+    if db.is_unchanged("rendez_vous", "rdv_patient"):
+        return db.extract("rendez_vous").selectExpr(
+            "*", "array_max(patient_ids) IS NOT NULL AS has_patient"
+        )
+    attended = db.stored("rdv_patient").where("patient_id IS NOT NULL")
+    flags = attended.selectExpr("rdv_id AS id").distinct().withColumn("has_patient", F.lit(True))
+    return db.stored("rendez_vous").join(flags, "id", "left")
 
 
 def facility_agenda(
@@ -67,10 +77,8 @@ def appointment_participants(
 ) -> DataFrame:
     """The patients and the practitioners who attend each appointment, by name, in one list."""
     db = Database.open(spark, source)
-    booked = db.with_lists("rendez_vous").withColumnRenamed("id", "rdv_id")
-    booked = restrict(booked, "rdv_id", appointments)
     return union_all(
-        _attendees(booked, kind, "rdv_id", "date_heure_debut")
+        restrict(_attendees(db, kind, "date_heure_debut"), "rdv_id", appointments)
         .join(by_id(db, kind, "person_id", nom="nom", prenom="prenom"), "person_id")
         .select("rdv_id", "kind", "person_id", "nom", "prenom", "date_heure_debut")
         for kind in ATTENDEE_KINDS
@@ -79,9 +87,11 @@ def appointment_participants(
 
 def overlapping_appointments(spark: SparkSession, source: Source) -> DataFrame:
     """Double bookings: two appointments of one person that share some time, and that time."""
-    booked = Database.open(spark, source).with_lists("rendez_vous").where(WELL_TIMED)
+    db = Database.open(spark, source)
     bookings = union_all(
-        _attendees(booked, kind, "id", "date_heure_debut AS starts", "date_heure_fin AS ends")
+        _attendees(db, kind, "date_heure_debut", "date_heure_fin")
+        .where(WELL_TIMED)
+        .toDF("id", "kind", "person_id", "starts", "ends")
         for kind in ATTENDEE_KINDS
     )
     return overlapping_pairs(bookings, ["kind", "person_id"]).selectExpr(
@@ -102,16 +112,14 @@ def facility_appointment_load(
     `typical_minutes` is the geometric mean, which a few very long stays hardly move.
     """
     length = micros_between("date_heure_debut", "date_heure_fin")
-    has_patient = "exists(patient_ids, id -> id IS NOT NULL)"
     return (
-        Database.open(spark, source)
-        .with_lists("rendez_vous")
+        _with_patient_flag(Database.open(spark, source))
         .where(WELL_TIMED)
         .withColumn("minutes", floor_div(length + (MINUTE - 1), MINUTE))
         .groupBy("structure_id")
         .agg(
             F.expr("count(*) AS n_appointments"),
-            F.expr(f"count_if({has_patient} IS NOT TRUE) AS n_without_patient"),
+            F.expr("count_if(has_patient IS NOT TRUE) AS n_without_patient"),
             F.expr("sum(minutes) AS total_minutes"),
             F.expr("min(minutes) AS min_minutes"),
             F.expr("max(minutes) AS max_minutes"),
@@ -124,22 +132,17 @@ def facility_appointment_load(
 
 def appointment_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Appointments and distinct patients by facility, by type, by both, and overall."""
-    # An appointment is counted on the first of its rows only, however many patients attend.
-    visits = (
-        Database.open(spark, source)
-        .with_lists("rendez_vous")
-        .selectExpr("structure_id", "type_rdv_code", "posexplode_outer(patient_ids)")
-        .selectExpr("structure_id", "type_rdv_code", "col", "coalesce(pos, 0) = 0")
-        .toDF("structure_id", "type_rdv_code", "patient_id", "is_first")
-    )
+    db, groups = Database.open(spark, source), ("structure_id", "type_rdv_code")
+    booked = db.stored("rendez_vous").selectExpr(*groups, "bigint(NULL) AS patient_id")
+    visits = booked.union(db.listed("rdv_patient", ["patient_id"], *groups).select(booked.columns))
     level = "array('facility_type', 'facility', 'type', 'all')[int(grouping_id())]"
-    totals = visits.cube("structure_id", "type_rdv_code").agg(
+    totals = visits.cube(*groups).agg(
         F.expr(f"{level} AS level"),
-        F.expr("count_if(is_first) AS n_appointments"),
+        F.expr("count_if(patient_id IS NULL) AS n_appointments"),
         F.expr("count(DISTINCT patient_id) AS n_patients"),
     )
     # A cube of no rows lacks even its grand total.
-    if visits.isEmpty():
+    if booked.isEmpty():
         totals = literal_table(spark, [(None, None, "all", 0, 0)], totals.schema.toDDL())
     return totals.select("level", "structure_id", "type_rdv_code", "n_appointments", "n_patients")
 

@@ -60,10 +60,8 @@ def latest_result_before_appointment(spark: SparkSession, source: Source) -> Dat
     result forward, so a visit is never compared with each of the patient's results.
     """
     db = Database.open(spark, source)
-    visits = db.with_lists("rendez_vous").select(
-        F.expr("explode(array_distinct(patient_ids)) AS patient_id"),
-        utc_day("date_heure_debut").alias("day"),
-        "id",
+    visits = db.listed("rdv_patient", ["patient_id"], "date_heure_debut").select(
+        "patient_id", utc_day("date_heure_debut").alias("day"), F.col("rdv_id").alias("id")
     )
     results = db.stored(RESULTS).selectExpr(
         "patient_id", "date_resultat AS day", "id", "type_analyse_code"

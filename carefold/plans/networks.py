@@ -113,12 +113,9 @@ def contact_hops(spark: SparkSession, source: Source, condition: str = "AF-003")
     `source_id` is the nearest member of the cohort, the lowest id among equally near ones.
     """
     db = Database.open(spark, source)
-    attendance = (
-        db.with_lists("rendez_vous")
-        .where("size(patient_ids) > 1")
-        .selectExpr("explode(array_distinct(patient_ids)) AS node", "id AS group")
-        .where("node IS NOT NULL")
-    )
+    attendance = db.listed("rdv_patient", ["patient_id"]).toDF("group", "node")
+    shared = attendance.groupBy("group").count().where("count > 1")
+    attendance = attendance.join(shared, "group", "left_semi")
     cohort = condition_cohort(db, condition).toDF("node")
     return nearest_sources(attendance, cohort).toDF("patient_id", "hops", "source_id")
 
@@ -129,10 +126,8 @@ def practitioner_centrality(
     """Each practitioner's PageRank in the flow of messages between practitioners."""
     links = (
         Database.open(spark, source)
-        .with_lists("message")
-        .selectExpr(
-            "sender_pro_id AS source", "explode(array_distinct(destinataires.pro_id)) AS target"
-        )
+        .listed("message_destinataire", ["pro_id"], "sender_pro_id")
+        .selectExpr("sender_pro_id AS source", "pro_id AS target")
         .where("source != target")
         .groupBy("source", "target")
         .agg(F.expr("count(*) AS weight"))

@@ -105,14 +105,14 @@ def patient_timeline(spark: SparkSession, source: Source) -> DataFrame:
             f"{code} AS code",
         ).where("patient_id IS NOT NULL AND event_at IS NOT NULL")
 
-    attendee = "explode(array_distinct(patient_ids))"
-    appointments = db.with_lists("rendez_vous")
+    visits = db.listed("rdv_patient", ["patient_id"], "date_heure_debut", "type_rdv_code")
+    visits = visits.withColumnRenamed("rdv_id", "id")
     dated = db.stored("analyse_resultat").withColumn("midnight", utc_midnight("date_resultat"))
     results = events(dated, "resultat", "patient_id", "midnight", "type_analyse_code")
     others = [
         events(db.stored("document"), "document", "patient_id", "created_at", "type_document_code"),
         events(db.stored("message"), "message", "sender_patient_id", "created_at", "sender_role"),
-        events(appointments, "rendez_vous", attendee, "date_heure_debut", "type_rdv_code"),
+        events(visits, "rendez_vous", "patient_id", "date_heure_debut", "type_rdv_code"),
     ]
     return scan_groups(
         union_all([*others, db.without_copies("analyse_resultat", results)]),
@@ -138,19 +138,16 @@ def patient_summary(spark: SparkSession, source: Source) -> DataFrame:
         .join(by_id(db, "professionnel", "professionnel_id", nom="nom"), "professionnel_id")
     )
     team_names = "array_join(sort_array(collect_list(struct(professionnel_id, nom))).nom, '; ')"
-    attending = "explode(array_distinct(patient_ids)) AS patient_id"
-    not_read_by = (
-        "explode(array_distinct(filter(destinataires, d -> NOT d.lu).patient_id)) AS patient_id"
-    )
+    unread = db.listed("message_destinataire", ["patient_id", "lu"]).where("NOT lu")
     sources = [
         (teams, ["count(*) AS team_size", f"{team_names} AS team_names"]),
-        (db.with_lists("rendez_vous").selectExpr(attending), ["count(*) AS n_appointments"]),
+        (db.listed("rdv_patient", ["patient_id"]), ["count(*) AS n_appointments"]),
         (db.stored("document"), ["count(*) AS n_documents"]),
         (
             db.table("analyse_resultat", "patient_id", "date_resultat"),
             ["count(*) AS n_results", "max(date_resultat) AS last_result_date"],
         ),
-        (db.with_lists("message").selectExpr(not_read_by), ["count(*) AS n_unread_messages"]),
+        (unread, ["count(*) AS n_unread_messages"]),
     ]
     summary = by_id(db, "patient", "patient_id")
     for rows, aggregates in sources:

@@ -103,4 +103,7 @@ def v_document(spark: SparkSession, source: Source) -> DataFrame:
 
 def v_analyse_resultat(spark: SparkSession, source: Source) -> DataFrame:
     """Lab results with their analysis label and the names of patient, prescriber and laboratory."""
-    return register_view(Database.open(spark, source), "v_analyse_resultat")
+    db = Database.open(spark, source)
+    register_view(db, "v_analyse_resultat")
+    # The named view lets SQL skip the long texts. With all columns, copies go without a sort.
+    return enrich_results(db, db.without_copies("analyse_resultat", db.stored("analyse_resultat")))

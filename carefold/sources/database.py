@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from carefold.sources.locations import Location
 START_MARKER = "_STARTED.json"
 COMPLETION_MARKER = "_COMPLETE.json"
 
+# A stream has no end, so it notes the state that it has reached here, after each batch.
+STREAM_STATES = "states"
+
 # Terminology whose files are no larger than this is broadcast.
 BROADCAST_BYTES = 2 * 2**20
 
@@ -31,6 +34,7 @@ class Change:
     written: Mapping[str, str] = field(default_factory=dict)
     last_ids: Mapping[str, int] = field(default_factory=dict)
     loaded: frozenset[str] = frozenset()
+    streamed: Mapping[str, tuple[str, int]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -38,19 +42,21 @@ class Database:
     """One state of the model: the extracts, and the tables that jobs have written since.
 
     `written` has the path of each such table, and `last_ids` the highest id it is known to have
-    held. The tables in `loaded` went through a load, so no key repeats in them.
+    held. The tables in `loaded` went through a load, so no key repeats in them. `streamed` lists
+    the folders that streams have since added to a table, each with its last finished batch.
     """
 
     folder: Location
     written: Mapping[str, str] = field(default_factory=dict)
     last_ids: Mapping[str, int] = field(default_factory=dict)
     loaded: frozenset[str] = frozenset()
+    streamed: Mapping[str, Sequence[tuple[str, int]]] = field(default_factory=dict)
     _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
     _sizes: dict[str, int] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Database:
-        """Open a folder of extracts or the output folder of a finished job.
+        """Open a folder of extracts, or the output of a finished job or of a stream so far.
 
         This also gives the session those `JOIN_SETTINGS` that it has no value for.
         """
@@ -58,14 +64,17 @@ class Database:
             return source
         set_defaults(spark, JOIN_SETTINGS)
         folder = Location(spark, os.fspath(source))
-        marker = folder / COMPLETION_MARKER
+        marker, states = folder / COMPLETION_MARKER, folder / STREAM_STATES
+        if states.exists() and (reached := states.names()):
+            marker = states / max(reached, key=int)
         if not marker.exists():
             if (folder / START_MARKER).exists():
                 raise FileNotFoundError(f"The job that writes {folder.path} hasn't finished.")
             return cls(folder)
         note = marker.read_note()
         folder = Location(spark, note["extracts"])
-        return cls(folder, note["tables"], note["last_ids"], frozenset(note["loaded"]))
+        loaded, streamed = frozenset(note["loaded"]), note.get("streamed", {})
+        return cls(folder, note["tables"], note["last_ids"], loaded, streamed)
 
     def describe(self) -> dict:
         """What a completion marker records, so that `open` finds this state again."""
@@ -74,17 +83,22 @@ class Database:
             "tables": dict(self.written),
             "last_ids": dict(self.last_ids),
             "loaded": sorted(self.loaded),
-        }
+        } | ({"streamed": dict(self.streamed)} if self.streamed else {})
 
     def after(self, *changes: Change) -> Database:
         """The state that follows from some steps of a job."""
-        written, last_ids = dict(self.written), dict(self.last_ids)
+        written, last_ids, streamed = dict(self.written), dict(self.last_ids), self.streamed
         for change in changes:
             written.update(change.written)
+            streamed = {
+                name: parts for name, parts in streamed.items() if name not in change.written
+            }
+            for name, part in change.streamed.items():
+                streamed[name] = [*streamed.get(name, ()), part]
             for name, last_id in change.last_ids.items():
                 last_ids[name] = max(last_id, last_ids.get(name, last_id))
         loaded = self.loaded.union(*(change.loaded for change in changes))
-        return replace(self, written=written, last_ids=last_ids, loaded=loaded)
+        return replace(self, written=written, last_ids=last_ids, loaded=loaded, streamed=streamed)
 
     @property
     def spark(self) -> SparkSession:
@@ -109,6 +123,13 @@ class Database:
 
     def stored(self, name: str) -> DataFrame:
         """A model table as delivered, copies included. Cheapest where copies change nothing."""
+        rows = self._before_streams(name)
+        for path, last_batch in self.streamed.get(name, ()):
+            batches = Location(self.spark, path).read(f"{TABLES[name].schema}, batch bigint")
+            rows = rows.union(batches.where(f"batch BETWEEN 0 AND {last_batch}").drop("batch"))
+        return rows
+
+    def _before_streams(self, name: str) -> DataFrame:
         if name not in self.written:
             return extracts.unpack(self.extract(extracts.extract_of(name)), name)
         path = self.written[name]
@@ -150,7 +171,7 @@ class Database:
 
     def is_unchanged(self, *names: str) -> bool:
         """Whether these tables are still read straight from the extracts."""
-        return self.written.keys().isdisjoint(names)
+        return {*self.written, *self.streamed}.isdisjoint(names)
 
     def with_lists(self, name: str) -> DataFrame:
         """Appointments or messages, with their attendees or recipients as list columns."""
@@ -167,8 +188,29 @@ class Database:
         table = TABLES[name]
         if self.is_unchanged(name, table.owner):
             return extracts.unpack(self.extract(extracts.extract_of(name)), name, *columns)
+        return self._join_owner(name, self.stored(name), columns)
+
+    def listed(self, name: str, members: Sequence[str], *columns: str) -> DataFrame:
+        """The different `members` on each appointment or message, with its id and `columns`.
+
+        Rows whose first member is null are left out. A list is made distinct where it lies, and a
+        flat table is read as it is, never gathered back into lists.
+        """
+        row_id = TABLES[name].row_id
+        if self.is_unchanged(name, TABLES[name].owner):
+            rows = self.extract(extracts.extract_of(name)).selectExpr(
+                f"id AS {row_id}", extracts.distinct_elements(name, members), *columns
+            )
+        else:
+            rows = self.stored(name).select(row_id, *members)
+            rows = rows if name in self.loaded else rows.distinct()
+            rows = self._join_owner(name, rows, columns) if columns else rows
+        return rows.where(f"{members[0]} IS NOT NULL")
+
+    def _join_owner(self, name: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        table = TABLES[name]
         owners = self.stored(table.owner).selectExpr(f"id AS {table.row_id}", *columns)
-        return self.stored(name).join(owners, table.row_id)
+        return rows.join(owners, table.row_id)
 
     def last_id(self, name: str) -> int:
         """The highest id that a table holds or ever held, 0 if there is none.

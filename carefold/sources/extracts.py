@@ -4,6 +4,8 @@ An extract is `<folder>/<name>.parquet`, a file or a folder of files. Its rows m
 of the model but one: `id` is never null, and rows with the same id are copies of one another.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from carefold.model import CODE_LISTS, TABLES, VALUE_SET
 from carefold.sources.locations import Location
 
 FEED = "arrivage"
+STAGING = "saisie"
 TERMINOLOGY = "nomenclature"
 
 SCHEMAS = {
@@ -38,6 +41,10 @@ SCHEMAS = {
         "id bigint, lot_id bigint, emis_le timestamp, recu_le timestamp,"
         " verbe string, cible string, corps string"
     ),
+    STAGING: (
+        "id bigint, instruction_id bigint, cible string, emis_le timestamp,"
+        " valeurs array<struct<colonne: string, valeur: string>>"
+    ),
 }
 
 # Apart from the feed, only these are delivered with copies.
@@ -75,14 +82,6 @@ def read_extract(folder: Location, name: str) -> DataFrame:
     return extract_at(folder, name).read(SCHEMAS[name])
 
 
-def stream_extract(folder: Location, name: str, batch_bytes: int) -> DataFrame:
-    """An extract as a stream of its files, about `batch_bytes` of them at a time."""
-    # Without an age limit of its own, Spark ignores a late file that is dated over a week back.
-    reader = folder.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
-    # Spark streams a plain path only if it is a folder. A pattern may also match a single file.
-    return reader.schema(SCHEMAS[name]).parquet(extract_at(folder, "{" + name + "}").path)
-
-
 def unpack(extract: DataFrame, name: str, *carried: str) -> DataFrame:
     """The rows of model table `name` in its extract, with the extract's `carried` columns."""
     table = TABLES[name]
@@ -101,6 +100,17 @@ def unpack(extract: DataFrame, name: str, *carried: str) -> DataFrame:
     return rows.selectExpr(*(f"{origin.get(c, c)} AS {c}" for c in table.columns), *carried)
 
 
+def distinct_elements(name: str, members: Sequence[str]) -> str:
+    """SQL for a row of `members` for each different value that they have in the list of `name`."""
+    held = LIST_COLUMNS[name]
+    if len(members) > 1:
+        parts = ", ".join(f"{held}.{member}" for member in members)
+        return f"inline(array_distinct(arrays_zip({parts}))) AS ({', '.join(members)})"
+    holds_structs = len(TABLES[name].columns) > len(TABLES[name].locator) + 1
+    values = f"{held}.{members[0]}" if holds_structs else held
+    return f"explode(array_distinct({values})) AS {members[0]}"
+
+
 def _threads(messages: DataFrame) -> DataFrame:
     """A thread has the subject and time of its lowest-id message."""
     return (
