@@ -4,14 +4,14 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carefold.jobs.runner import Output
 from carefold.plans.adhoc import Arguments, select
 from carefold.sources.database import Database, Source
-from carefold.sources.json_lines import read_json_lines, write_json_lines
+from carefold.sources.json_lines import read_json_lines, read_numbered_lines, write_json_lines
+from carefold.sources.literals import literal_table
 from carefold.sources.locations import Location
-from carefold.sources.scratch import Scratch
+from carefold.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,16 +20,22 @@ SELECT r.id AS rdv_id, r.date_heure_debut, r.type_rdv_libelle, r.structure_nom,
 FROM v_rendez_vous r
 JOIN rdv_patient a ON a.rdv_id = r.id
 JOIN patient p ON p.id = a.patient_id
+ORDER BY r.id, p.id
 """
 
 
-def export_json(rows: DataFrame, output: Output = None) -> DataFrame:
-    """Write `rows` as JSON lines, and return each line as `json` beside their number, `n_rows`."""
+def _write(rows: DataFrame, output: Output) -> tuple[Location, int]:
     spark = rows.sparkSession
     folder = Location(spark, os.fspath(output)) if output else Scratch(spark).folder / "lines"
     count = write_json_lines(rows, folder)
     log.info("Wrote %d rows to %s", count, folder.path)
-    return read_json_lines(folder).withColumn("n_rows", F.lit(count).cast("bigint"))
+    return folder, count
+
+
+def export_json(rows: DataFrame, output: Output = None) -> DataFrame:
+    """Write `rows` as JSON lines, and return each line as `json` beside their number, `n_rows`."""
+    folder, count = _write(rows, output)
+    return read_json_lines(folder).selectExpr("json", f"{count}L AS n_rows")
 
 
 def export_results_json(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -47,5 +53,13 @@ def sql_select_any(
     text: str = PATIENT_APPOINTMENTS,
     args: Arguments = None,
 ) -> DataFrame:
-    """Run any SELECT over the tables and views, and deliver its rows as JSON with their count."""
-    return export_json(select(spark, source, text, args), output)
+    """Run any SELECT over the tables and views, and deliver its rows as JSON with their count.
+
+    Returns `row_no`, `json` and `n_rows`, in the order of the statement. An empty result is
+    reported as one row with `n_rows` 0 and nothing else.
+    """
+    folder, count = _write(select(spark, source, text, args), output)
+    if not count:
+        return literal_table(spark, [(None, None, 0)], "row_no bigint, json string, n_rows bigint")
+    numbered = materialize(read_numbered_lines(folder))
+    return numbered.selectExpr("*", f"{count}L AS n_rows").orderBy("row_no")

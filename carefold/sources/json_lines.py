@@ -1,8 +1,13 @@
 """Rows as JSON objects, for consumers outside Spark."""
 
+from collections.abc import Sequence
+from itertools import accumulate, count
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carefold.functions.json_text import to_json_object
+from carefold.sources.literals import literal_table
 from carefold.sources.locations import Location
 
 ROW_COUNT_NOTE = "_ROW_COUNT.json"
@@ -11,15 +16,47 @@ ROW_COUNT_NOTE = "_ROW_COUNT.json"
 def write_json_lines(rows: DataFrame, folder: Location) -> int:
     """Write any table or query result to a new folder, one UTF-8 JSON object per line.
 
-    Null fields are kept. The number of lines is returned, and noted in the folder for its readers.
+    Null fields are kept, and a repeated column name gets a suffix, as in `nom_2`. Sorted rows stay
+    in order across the files. The number of lines is returned, and noted in the folder.
     """
     if folder.exists():
         raise FileExistsError(f"{folder.path} exists already, and an export never overwrites.")
-    count = folder.publish_and_count(rows.select(to_json_object("*").alias("json")), "text")
-    (folder / ROW_COUNT_NOTE).publish_note({"n_rows": count})
-    return count
+    lines = rows.toDF(*_made_distinct(rows.columns)).select(to_json_object("*").alias("json"))
+    n_rows = folder.publish_and_count(lines, "text")
+    (folder / ROW_COUNT_NOTE).publish_note({"n_rows": n_rows})
+    return n_rows
 
 
 def read_json_lines(folder: Location) -> DataFrame:
     """The lines of an export, in a column `json`."""
     return folder.spark.read.text(folder.path).toDF("json")
+
+
+def read_numbered_lines(folder: Location) -> DataFrame:
+    """The lines of an export with their `row_no`, from 1 in the order in which they were written.
+
+    Each split of a file counts its own lines, and is shifted by the sizes of the earlier splits.
+    """
+    lines = folder.spark.read.text(folder.path).selectExpr(
+        "_metadata.file_name AS file",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS tick",
+        "value AS json",
+    )
+    splits = (
+        lines.groupBy("file", "split").agg(F.expr("min(tick) AS tick"), F.expr("count(*) AS n"))
+    )
+    splits = sorted(splits.collect(), key=lambda row: (len(row.file), row.file, row.split))
+    firsts = accumulate((row.n for row in splits), initial=1)
+    shifts = [(row.file, row.split, first - row.tick) for row, first in zip(splits, firsts)]
+    shifts = literal_table(folder.spark, shifts, "file string, split bigint, shift bigint")
+    numbered = lines.join(F.broadcast(shifts), ["file", "split"])
+    return numbered.selectExpr("tick + shift AS row_no", "json")
+
+
+def _made_distinct(names: Sequence[str]) -> list[str]:
+    distinct = []
+    for name in names:
+        spares = (f"{name}_{n}" for n in count(2) if f"{name}_{n}" not in (*names, *distinct))
+        distinct.append(next(spares) if name in distinct else name)
+    return distinct

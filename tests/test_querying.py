@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, ParseException
 
 from carefold import Database
 from carefold.cli import main
+from carefold.jobs.exports import sql_select_any
 from carefold.model import TABLES
 from carefold.plans import agenda, care_teams, directory, messaging, patients
 from carefold.plans.adhoc import NotASelect, select
@@ -47,16 +48,33 @@ def test_a_view_is_its_base_rows_followed_by_labels_and_names(spark, clinic, vie
 def test_sql_sees_the_columns_of_the_latest_source(spark, clinic, empty):
     assert select(spark, clinic, "SELECT * FROM patient").count() == 2
     assert select(spark, empty, "SELECT * FROM patient").count() == 0
-    assert spark.table("tre_diplome").columns == ["code", "libelle"]
+    computed = select(spark, empty, "SELECT * FROM IDENTIFIER(:name)", {"name": "tre_diplome"})
+    assert computed.columns == ["code", "libelle"] and computed.isEmpty()
     assert all(spark.table(name).columns == t.visible_columns for name, t in TABLES.items())
 
 
 def test_sql_runs_over_a_partial_source_and_never_falls_back_on_another(spark, clinic, tmp_path):
-    select(spark, clinic, "SELECT 1")
+    select(spark, clinic, "SELECT 1 FROM patient, v_document")
     for extract in ("professionnel", "nomenclature", "document_medical"):
         deliver(tmp_path, extract, CLINIC[extract])
     assert select(spark, tmp_path, "SELECT * FROM v_professionnel").count() == 2
-    assert not spark.catalog.tableExists("patient") and not spark.catalog.tableExists("v_document")
+    for name in ("patient", "v_document"):
+        with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+            select(spark, tmp_path, f"SELECT * FROM {name}")
+
+
+def test_sorted_rows_come_back_in_order_from_many_files(spark, clinic, tmp_path, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.files.maxPartitionBytes", "2k")
+    lines = sql_select_any(spark, clinic, tmp_path / "out", "SELECT * FROM range(999) ORDER BY -id")
+    assert len(list(tmp_path.glob("out/part-*"))) > 1 and lines.rdd.getNumPartitions() > 1
+    assert lines.collect() == [(n, f'{{"id":{999 - n}}}', 999) for n in range(1, 1000)]
+
+
+def test_an_empty_result_has_a_count_and_repeated_names_lose_no_value(spark, clinic):
+    assert rows_of(sql_select_any(spark, clinic, text="SELECT 1 WHERE false")) == [(None, None, 0)]
+    repeated = sql_select_any(spark, clinic, text="SELECT 1 AS a, 2 AS a, 3 AS a_2")
+    assert json.loads(repeated.first().json) == {"a": 1, "a_3": 2, "a_2": 3}
 
 
 def test_values_are_bound_and_never_read_as_sql(spark, clinic):

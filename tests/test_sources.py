@@ -37,7 +37,7 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        Scratch(SimpleNamespace(conf={}, sparkContext=cluster))
+        Scratch(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=cluster))
 
 
 def test_an_export_reads_back_as_the_same_rows_and_never_overwrites(spark, tmp_path):
