@@ -44,11 +44,16 @@ def claim_folder(db: Database, output: Output, job: str, **parameters) -> Locati
     marker = folder / START_MARKER
     if not marker.exists() and not folder.names():
         marker.publish_note({"claim": claim, "at": datetime.now(timezone.utc).isoformat()})
-    elif not marker.exists() or marker.read_note()["claim"] != claim:
+    elif not marker.exists() or claim_on(folder) != claim:
         raise FileExistsError(f"{folder.path} holds other data. Give the job a folder of its own.")
     return folder
 
 
+def claim_on(folder: Location) -> dict:
+    """The `job` that writes `folder`, its `source` and its parameters."""
+    return (folder / START_MARKER).read_note()["claim"]
+
+
 def started_at(folder: Location) -> datetime:
     """When the job in `folder` first started: one instant for all its rows and all its attempts."""
     return datetime.fromisoformat((folder / START_MARKER).read_note()["at"])
@@ -65,9 +70,14 @@ def run_once(
     return folder
 
 
+def tables_in(folder: Location) -> Location:
+    """Where a job writes the model tables."""
+    return folder / "tables"
+
+
 def table_at(folder: Location, name: str) -> Location:
     """Where a job writes a model table."""
-    return folder / "tables" / name
+    return tables_in(folder) / name
 
 
 def write_table(folder: Location, name: str, rows: DataFrame) -> Change:

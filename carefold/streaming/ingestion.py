@@ -1,4 +1,8 @@
-"""Storing rows as they arrive: lab results, practitioners, and the alerts that results raise."""
+"""Storing rows as they arrive: lab results, practitioners, and the alerts that results raise.
+
+The output folder of each job is a source at any moment: the stored tables, with the rows of every
+finished batch added.
+"""
 
 from functools import partial
 
@@ -6,41 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.feed.intake import FAULT_SCHEMA, MISS_SCHEMA, requests_of, take_in
-from carefold.feed.requests import INSERTS, RequestKind
+from carefold.feed.requests import INSERTS
 from carefold.integrity.faults import skip_conflicts
 from carefold.jobs.alerts import ALERT_INPUTS, alerts_for
 from carefold.jobs.runner import Output, claim_folder
 from carefold.model import TABLES
 from carefold.operators.frames import union_all
-from carefold.operators.numbering import number_rows
+from carefold.plans.adhoc import register_all
+from carefold.plans.views import enrich_results
 from carefold.session import in_parallel
 from carefold.sources.database import Database, Source
 from carefold.sources.extracts import FEED
+from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
-from carefold.streaming.runner import Pace, consume, first_arrivals, read_stream
+from carefold.streaming.model import GrowingModel, additions_to
+from carefold.streaming.runner import Pace, consume_first_arrivals, read_stream
 from carefold.streaming.tables import AppendTable
 
-ALERTS_SCHEMA = (
-    "result_id bigint, cible_pro_id bigint, type_code string, payload_json string, lu boolean,"
-    " created_at timestamp"
-)
+RESULTS = "analyse_resultat"
 
 
 class FeedIngestion:
-    """Applies one kind of insert request as the feed grows, by the rules of the batch inserts.
+    """Applies one table's insert requests as the feed grows, by the rules of the batch inserts.
 
     New rows are appended to `table/`, with ids above the stored ones. A table with a unique key
     starts out with its stored rows, as batch -1, since each batch is merged against all of it.
     Every other request is either a key conflict or is set aside in `invalid/` or `unmatched/`.
     """
 
-    def __init__(self, db: Database, kind: RequestKind, output: Output):
-        self.db, self.kind, self.table = db, kind, TABLES[kind.table]
-        self.folder = claim_folder(db, output, "stream_insert", table=kind.table)
-        self.rows = self._open("table", self.table.schema)
-        self.invalid = self._open("invalid", FAULT_SCHEMA)
-        self.unmatched = self._open("unmatched", MISS_SCHEMA)
-        self._last_id = None
+    def __init__(self, db: Database, name: str, folder: Location, **other_tables: AppendTable):
+        self.db, self.folder, self.kind, self.table = db, folder, INSERTS[name], TABLES[name]
+        self.rows = additions_to(name, folder / "table", "request_id")
+        self.invalid = AppendTable(folder / "invalid", f"request_id bigint, {FAULT_SCHEMA}")
+        self.unmatched = AppendTable(folder / "unmatched", f"request_id bigint, {MISS_SCHEMA}")
+        self.model = GrowingModel(db, folder, {name: self.rows, **other_tables})
 
     def run(self, pace: Pace) -> DataFrame:
         """Consume the feed, and return all the rows added so far, each with its `request_id`."""
@@ -48,44 +51,47 @@ class FeedIngestion:
             stored = self.db.stored(self.table.name)
             self.rows.append(-1, stored.selectExpr("bigint(NULL) AS request_id", "*"))
         requests = requests_of(read_stream(self.db, FEED, pace), self.kind)
-        consume(first_arrivals(requests), self.folder, pace, self._apply)
+        consume_first_arrivals(requests, self.folder, pace, self.apply, key="request_id")
         return self.rows.read("batch >= 0")
 
-    def _open(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.folder / name, f"request_id bigint, {schema}")
+    def apply(self, requests: DataFrame, number: int, scratch: Scratch) -> None:
+        """Handle one batch of new requests."""
+        self.store(requests, number, scratch)
+        self.model.commit(number)
 
-    def _apply(self, requests: DataFrame, number: int, scratch: Scratch) -> None:
-        steps = [
-            partial(take_in, self.db, self.kind, requests, scratch),
-            partial(self._last_id_before, number),
-        ]
-        intake, last_id = in_parallel(self.db.spark, steps)
-        order = self.kind.row_order
+    def store(self, requests: DataFrame, number: int, scratch: Scratch) -> DataFrame:
+        """Write what a batch comes to, without committing it, and return the rows added."""
+        intake, order = take_in(self.db, self.kind, requests, scratch), self.kind.row_order
         earlier = self.rows.read(f"batch < {number}") if self.table.natural_keys else None
         fresh = skip_conflicts(self.table, intake.candidates, order, earlier)
         steps = [
-            lambda: self.rows.append(number, number_rows(fresh, order, "id", scratch, last_id)),
+            partial(self.model.add, number, self.table.name, fresh, order, scratch),
             partial(self.invalid.append, number, intake.invalid),
             partial(self.unmatched.append, number, intake.unmatched),
         ]
-        in_parallel(self.db.spark, steps)
+        return in_parallel(self.db.spark, steps)[0]
+
+
+class AlertingIngestion(FeedIngestion):
+    """Adds lab results together with their alerts, and keeps the session's names up to date."""
 
-    def _last_id_before(self, number: int) -> int:
-        """Everything is searched once after a start; from then on, only the previous batch."""
-        if self._last_id is None:
-            known = self.db.last_id(self.table.name) if self.db.has(self.table.name) else 0
-            recent = self.rows.read(f"batch < {number}")
-        else:
-            known, recent = self._last_id, self.rows.read_batch(number - 1)
-        self._last_id = recent.agg(F.greatest(F.max("id"), F.lit(known))).first()[0]
-        return self._last_id
+    def __init__(self, db: Database, folder: Location):
+        alerts = additions_to("alerte", folder / "alerts", "result_id")
+        super().__init__(db, RESULTS, folder, alerte=alerts)
+
+    def apply(self, requests: DataFrame, number: int, scratch: Scratch) -> None:
+        sent = requests.selectExpr("request_id", "emis_le AS created_at").distinct()
+        results = self.store(requests, number, scratch).join(sent, "request_id")
+        self.model.add(number, "alerte", alerts_for(self.db, results), ["result_id"], scratch)
+        register_all(self.model.commit(number), [RESULTS, "alerte", "v_analyse_resultat"])
 
 
 def stream_ingest_lab_results(
     spark: SparkSession, source: Source, output: Output = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Store the feed's lab results as they arrive, and return the outcome of every request."""
-    job = FeedIngestion(Database.open(spark, source), INSERTS["analyse_resultat"], output)
+    db = Database.open(spark, source)
+    job = FeedIngestion(db, RESULTS, claim_folder(db, output, "stream_ingest_lab_results"))
     added = job.run(pace)
     fates = {"inserted": added, "invalid": job.invalid.read(), "unmatched": job.unmatched.read()}
     outcomes = union_all(
@@ -102,8 +108,10 @@ def stream_register_practitioners(
 
     The first valid request for a register number wins, and a stored practitioner never changes.
     """
-    job = FeedIngestion(Database.open(spark, source), INSERTS["professionnel"], output)
-    return job.run(pace).selectExpr("rpps", "* EXCEPT (id, rpps)")
+    db = Database.open(spark, source)
+    folder = claim_folder(db, output, "stream_register_practitioners")
+    added = FeedIngestion(db, "professionnel", folder).run(pace)
+    return added.selectExpr("rpps", "* EXCEPT (id, rpps)")
 
 
 def stream_lab_alerts(
@@ -115,12 +123,48 @@ def stream_lab_alerts(
     """
     db = Database.open(spark, source)
     folder = claim_folder(db, output, "stream_lab_alerts")
-    alerts = AppendTable(folder / "alerts", ALERTS_SCHEMA)
+    alerts = additions_to("alerte", folder / "alerts", "result_id")
+    model = GrowingModel(db, folder, {"alerte": alerts})
 
-    def raise_alerts(results: DataFrame, number: int, _: Scratch) -> None:
-        alerts.append(number, alerts_for(db, results.withColumnRenamed("arrived_at", "created_at")))
+    def raise_alerts(results: DataFrame, number: int, scratch: Scratch) -> None:
+        raised = alerts_for(db, results.withColumnRenamed("arrived_at", "created_at"))
+        model.add(number, "alerte", raised, ["result_id"], scratch)
+        model.commit(number)
 
-    results = read_stream(db, "analyse_resultat", pace).select("id", *ALERT_INPUTS)
+    results = read_stream(db, RESULTS, pace).select("id", *ALERT_INPUTS)
     results = results.dropna(subset=["patient_id", "prescripteur_id"])
-    consume(first_arrivals(results), folder, pace, raise_alerts)
-    return alerts.read().drop("created_at")
+    consume_first_arrivals(results, folder, pace, raise_alerts)
+    return alerts.read().select("result_id", "cible_pro_id", "type_code", "payload_json", "lu")
+
+
+def stream_results_into_model(
+    spark: SparkSession, source: Source, output: Output = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Add the feed's lab results and their alerts to the model, and sum up each prescriber's.
+
+    An alert is dated when its request was sent. After each batch, the session's tables and views
+    show the stored and the new rows together.
+    """
+    db = Database.open(spark, source)
+    folder = claim_folder(db, output, "stream_results_into_model")
+    job = AlertingIngestion(db, folder)
+    register_all(Database.open(spark, folder.path))
+    job.run(pace)
+
+    now = Database.open(spark, folder.path)
+    results = enrich_results(now, now.table(RESULTS)).groupBy("prescripteur_id")
+    unread = (
+        now.table("alerte", "cible_pro_id AS prescripteur_id", "created_at", "lu").where("NOT lu")
+    )
+    waiting = unread.groupBy("prescripteur_id").agg(
+        F.expr("count(*) AS n_unread"), F.expr("max(created_at) AS last_unread_at")
+    )
+    return (
+        results.agg(
+            F.expr("count(*) AS n_results"),
+            F.count_if(F.col("id") > db.last_id(RESULTS)).alias("n_streamed"),
+            F.expr("max(date_resultat) AS last_result_date"),
+        )
+        .join(waiting, "prescripteur_id", "left")
+        .fillna({"n_unread": 0})
+    )

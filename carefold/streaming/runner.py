@@ -1,4 +1,4 @@
-"""What all streaming jobs share: reading an extract as it grows, and handling each batch once."""
+"""What all streaming jobs share: reading a table as it grows, and handling each batch once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,15 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carefold.model import TABLES
 from carefold.session import set_defaults, shuffle_partitions
+from carefold.sources import extracts
 from carefold.sources.database import Database
-from carefold.sources.extracts import stream_extract
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
 
 BYTES_PER_TASK = 128 * 2**20
 
-# A copy may come at any time, so what has been seen is never forgotten and is kept on disk.
+# A copy may come at any time, so the ids seen are never forgotten and are kept on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+Handler = Callable[[DataFrame, int, Scratch], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,34 +40,29 @@ class Pace:
     batch_bytes: int | None = None
 
 
-def read_stream(db: Database, extract: str, pace: Pace) -> DataFrame:
-    """An extract as a stream with its declared schema."""
-    batch_bytes = pace.batch_bytes or BYTES_PER_TASK * shuffle_partitions(db.spark)
-    return stream_extract(db.folder, extract, batch_bytes)
+def read_stream(db: Database, name: str, pace: Pace) -> DataFrame:
+    """The feed, or a model table with an extract of its own, as a stream of the files that hold it.
 
+    Where an earlier job or stream has written the table, those files are read and not the extract.
+    """
+    batch_bytes = pace.batch_bytes or BYTES_PER_TASK * shuffle_partitions(db.spark)
+    schema = extracts.SCHEMAS[name] if name == extracts.FEED else TABLES[name].schema
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each row of a stream once, however late its copies come, with the time `arrived_at`.
+    def files(path: str, columns: str) -> DataFrame:
+        # Without an age limit of its own, Spark ignores a late file that is dated over a week back.
+        reader = db.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+        return reader.schema(columns).parquet(path)
 
-    `dropDuplicates` would send all the copies of a row to one task. An aggregation combines them
-    before the shuffle, and a row is new if it has been seen at one batch time only. That time is
-    in the checkpoint, so a replayed batch gets the same stamps.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) AS arrived_at"), F.expr("max(_batch_time) AS _last_seen"))
-        .where("arrived_at = _last_seen")
-        .drop("_last_seen")
-    )
+    # Spark streams a plain path only if it is a folder. A pattern may also match a single file.
+    extract = extracts.extract_at(db.folder, "{" + extracts.extract_of(name) + "}")
+    rows = files(db.written.get(name, extract.path), schema)
+    for path, last_batch in db.streamed.get(name, ()):
+        added = files(path, f"{schema}, batch bigint").where(f"batch BETWEEN 0 AND {last_batch}")
+        rows = rows.union(added.drop("batch"))
+    return rows
 
 
-def consume(
-    stream: DataFrame,
-    folder: Location,
-    pace: Pace,
-    handle: Callable[[DataFrame, int, Scratch], None],
-) -> None:
+def consume(stream: DataFrame, folder: Location, pace: Pace, handle: Handler) -> None:
     """Call `handle` with each batch and its number, resuming from the checkpoint in `folder`.
 
     After a stop, the last batch may come again under the same number; the tables of this package
@@ -85,3 +83,29 @@ def consume(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def consume_first_arrivals(
+    stream: DataFrame, folder: Location, pace: Pace, handle: Handler, key: str = "id"
+) -> None:
+    """`consume` each row once, however late its copies come, with the time `arrived_at`.
+
+    Rows with one `key` are copies, so the state holds keys only and the rows travel beside it.
+    `dropDuplicates` would send all the copies of a row to one task. An aggregation combines them
+    before the shuffle, and a key is new if it has been seen at one batch time only. That time is
+    in the checkpoint, so a replayed batch gets the same stamps.
+    """
+    new_keys = (
+        stream.select(key, F.current_timestamp().alias("batch_time"))
+        .groupBy(key)
+        .agg(F.expr("min(batch_time) AS arrived_at"), F.expr("max(batch_time) AS last_seen"))
+        .where("arrived_at = last_seen")
+        .drop("last_seen")
+    )
+
+    def handle_new(batch: DataFrame, number: int, scratch: Scratch) -> None:
+        keys = batch.where("arrived_at IS NOT NULL").select(key, "arrived_at")
+        rows = batch.where("arrived_at IS NULL").drop("arrived_at")
+        handle(rows.join(keys, key).distinct(), number, scratch)
+
+    consume(stream.unionByName(new_keys, allowMissingColumns=True), folder, pace, handle_new)

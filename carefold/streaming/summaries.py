@@ -2,31 +2,89 @@
 
 A watermark would bound the state by dropping late rows. Instead, each summary lives in a table,
 in a form that merges with any later batch, so the order of arrival and the batching don't matter.
+`read_summary` gives that table at any moment, also while its stream runs.
 """
 
+import os
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.functions.dates import HOUR, SECOND, floor_div, micros_between, utc_day
-from carefold.jobs.runner import Output, claim_folder
+from carefold.jobs.runner import Output, claim_folder, claim_on
 from carefold.operators.intervals import merge_spans
 from carefold.sources.database import Database, Source
 from carefold.sources.extracts import FEED
 from carefold.sources.locations import Location
-from carefold.streaming.runner import Pace, consume, first_arrivals, read_stream
+from carefold.streaming.runner import Pace, consume, consume_first_arrivals, read_stream
 from carefold.streaming.tables import SummaryTable
 
 
+def _merge_traffic(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sent_day", "cible").agg(
+        F.expr("sum(n_requests) AS n_requests"),
+        F.expr("sum(n_late) AS n_late"),
+        F.expr("max(max_delay_seconds) AS max_delay_seconds"),
+    )
+
+
+def _merge_lab_status(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy("patient_id").agg(
+        F.expr("sum(n_results) AS n_results"),
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(struct(last_date, last_result_id, last_analyse_code)) AS latest"),
+    )
+    return merged.select("patient_id", "n_results", "first_date", "latest.*")
+
+
+def _merge_bursts(rows: DataFrame, pause_micros: int) -> DataFrame:
+    ends = ("burst_start", "burst_end")
+    spans = rows.withColumns({end: F.unix_micros(end) for end in ends})
+    bursts = merge_spans(spans, "thread_id", *ends, pause_micros, ["n_messages", "n_from_patients"])
+    return bursts.withColumns({end: F.timestamp_micros(end) for end in ends})
+
+
+# The schema of each job's table, and how its rows merge.
+_SUMMARIES = {
+    "stream_feed_traffic": (
+        "sent_day date, cible string, n_requests bigint, n_late bigint, max_delay_seconds bigint",
+        _merge_traffic,
+    ),
+    "stream_patient_lab_status": (
+        "patient_id bigint, n_results bigint, first_date date, last_date date,"
+        " last_result_id bigint, last_analyse_code string",
+        _merge_lab_status,
+    ),
+    "stream_message_bursts": (
+        "thread_id bigint, burst_start timestamp, burst_end timestamp, n_messages bigint,"
+        " n_from_patients bigint",
+        _merge_bursts,
+    ),
+}
+
+
+def read_summary(spark: SparkSession, output: str | os.PathLike) -> DataFrame:
+    """The table that one of these jobs keeps in `output`, up to its last finished batch."""
+    return _table_in(Location(spark, os.fspath(output))).read()
+
+
+def _table_in(folder: Location) -> SummaryTable:
+    claim = claim_on(folder)
+    schema, merge = _SUMMARIES[claim["job"]]
+    return SummaryTable(folder, schema, partial(merge, **claim.get("merging", {})))
+
+
 def _maintain(
-    summaries: DataFrame, merge: Callable[[DataFrame], DataFrame], folder: Location, pace: Pace
+    folder: Location, take_in: Callable, stream: DataFrame, pace: Pace, *summary: Column | str
 ) -> DataFrame:
-    """Merge a stream of one-row summaries into the table in `folder`, and return that table."""
-    schema = ", ".join(f"{name} {type}" for name, type in summaries.dtypes)
-    table = SummaryTable(folder, schema, merge)
-    consume(summaries, folder, pace, lambda rows, number, _: table.upsert(number, rows))
+    """Merge the `summary` of each row of a stream into the table in `folder`, and return that."""
+    table = _table_in(folder)
+    take_in(
+        stream, folder, pace, lambda rows, number, _: table.upsert(number, rows.select(*summary))
+    )
     return table.fold()
 
 
@@ -35,24 +93,17 @@ def stream_feed_traffic(
 ) -> DataFrame:
     """Requests per day sent and target table, how many took over an hour, and the longest delay."""
     db = Database.open(spark, source)
-    delay = micros_between("emis_le", "recu_le")
+    folder = claim_folder(db, output, "stream_feed_traffic")
     requests = read_stream(db, FEED, pace).select("id", "cible", "emis_le", "recu_le")
-    summaries = first_arrivals(requests).select(
+    delay = micros_between("emis_le", "recu_le")
+    summary = (
         utc_day("emis_le").alias("sent_day"),
         "cible",
         F.expr("1L AS n_requests"),
         (delay > HOUR).cast("bigint").alias("n_late"),
         floor_div(delay, SECOND).alias("max_delay_seconds"),
     )
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("sent_day", "cible").agg(
-            F.expr("sum(n_requests) AS n_requests"),
-            F.expr("sum(n_late) AS n_late"),
-            F.expr("max(max_delay_seconds) AS max_delay_seconds"),
-        )
-
-    return _maintain(summaries, merge, claim_folder(db, output, "stream_feed_traffic"), pace)
+    return _maintain(folder, consume_first_arrivals, requests, pace, *summary)
 
 
 def stream_patient_lab_status(
@@ -60,12 +111,13 @@ def stream_patient_lab_status(
 ) -> DataFrame:
     """Each patient's number of dated results, and the latest by date rather than by arrival."""
     db = Database.open(spark, source)
+    folder = claim_folder(db, output, "stream_patient_lab_status")
     results = (
         read_stream(db, "analyse_resultat", pace)
         .select("id", "patient_id", "date_resultat", "type_analyse_code")
         .dropna(subset=["patient_id", "date_resultat"])
     )
-    summaries = first_arrivals(results).selectExpr(
+    summary = (
         "patient_id",
         "1L AS n_results",
         "date_resultat AS first_date",
@@ -73,16 +125,7 @@ def stream_patient_lab_status(
         "id AS last_result_id",
         "type_analyse_code AS last_analyse_code",
     )
-
-    def merge(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("patient_id").agg(
-            F.expr("sum(n_results) AS n_results"),
-            F.expr("min(first_date) AS first_date"),
-            F.expr("max(struct(last_date, last_result_id, last_analyse_code)) AS latest"),
-        )
-        return merged.select("patient_id", "n_results", "first_date", "latest.*")
-
-    return _maintain(summaries, merge, claim_folder(db, output, "stream_patient_lab_status"), pace)
+    return _maintain(folder, consume_first_arrivals, results, pace, *map(F.expr, summary))
 
 
 def stream_message_bursts(
@@ -97,24 +140,14 @@ def stream_message_bursts(
     A late message that falls between two bursts joins them into one.
     """
     db = Database.open(spark, source)
-    totals = ["n_messages", "n_from_patients"]
-    summaries = (
-        read_stream(db, "msg_message", pace)
-        .dropna(subset=["thread_id", "created_at"])
-        .selectExpr(
-            "thread_id",
-            "created_at AS burst_start",
-            "created_at AS burst_end",
-            "1L AS n_messages",
-            "bigint(sender_role <=> 'patient') AS n_from_patients",
-        )
+    merging = {"pause_micros": pause // timedelta(microseconds=1)}
+    folder = claim_folder(db, output, "stream_message_bursts", merging=merging)
+    messages = read_stream(db, "message", pace).dropna(subset=["thread_id", "created_at"])
+    summaries = messages.selectExpr(
+        "thread_id",
+        "created_at AS burst_start",
+        "created_at AS burst_end",
+        "1L AS n_messages",
+        "bigint(sender_role <=> 'patient') AS n_from_patients",
     )
-
-    def merge(rows: DataFrame) -> DataFrame:
-        ends = ("burst_start", "burst_end")
-        spans = rows.withColumns({end: F.unix_micros(end) for end in ends})
-        bursts = merge_spans(spans, "thread_id", *ends, pause // timedelta(microseconds=1), totals)
-        return bursts.withColumns({end: F.timestamp_micros(end) for end in ends})
-
-    folder = claim_folder(db, output, "stream_message_bursts", pause=pause)
-    return _maintain(summaries, merge, folder, pace)
+    return _maintain(folder, consume, summaries, pace, "*")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from carefold.operators.frames import union_all
 from carefold.sources.locations import Location
 
-# A summary is rewritten once this many batches of changes have piled up.
+# A summary is compacted once this many batches have piled up. Readers see them all regardless.
 FOLD_EVERY = 20
 
 
@@ -20,30 +20,34 @@ class AppendTable:
         self.folder = folder.create()
         self.schema = schema
 
-    def append(self, number: int, rows: DataFrame) -> None:
-        self._partition(number).publish(rows.selectExpr(*StructType.fromDDL(self.schema).names))
+    def append(self, number: int, rows: DataFrame) -> int:
+        """Write a batch unless it is there, and return its number of rows."""
+        columns = StructType.fromDDL(self.schema).names
+        return self.partition(number).publish_and_count(rows.selectExpr(*columns))
 
     def has_batch(self, number: int) -> bool:
-        return self._partition(number).exists()
+        return self.partition(number).exists()
 
     def read_batch(self, number: int) -> DataFrame:
         """One batch, at a cost that doesn't depend on how many there are."""
-        return self._partition(number).read(self.schema)
+        return self.partition(number).read(self.schema)
 
     def read(self, batches: str = "true") -> DataFrame:
         """The rows of the batches for which the SQL test `batches` holds of `batch`."""
         return self.folder.read(f"{self.schema}, batch bigint").where(batches).drop("batch")
 
-    def _partition(self, number: int) -> Location:
+    def partition(self, number: int) -> Location:
         return self.folder / f"batch={number}"
 
 
 class SummaryTable:
-    """A table of one row per key, which every batch may update.
+    """A table of one row per key, which every batch may update and which is merged on reading.
 
     `merge` combines rows of the summary's own schema, in any order and grouping. A batch only
-    appends its own summary to `changes/`, so its cost doesn't grow with the table. Now and then,
-    and when the job ends, the changes are folded into a whole new table, `versions/<batch>`.
+    appends its own summary to `changes/`, so its cost doesn't grow with the table, and `read` shows
+    it from that moment. Now and then, and when the job ends, the changes are folded into a whole
+    new table, `versions/<batch>`. What this run wrote is removed one fold after it was superseded,
+    which leaves readers time to finish.
     """
 
     def __init__(self, folder: Location, schema: str, merge: Callable[[DataFrame], DataFrame]):
@@ -51,27 +55,39 @@ class SummaryTable:
         self.versions = (folder / "versions").create()
         self.merge = merge
         self._folded = max(map(int, self.versions.names()), default=None)
+        self._own: list[tuple[int, Location]] = []
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         if self._folded is None:
             self._publish(number, self.merge(rows))
-        elif number > self._folded:
+        elif number > self._folded and not self.changes.has_batch(number):
             self.changes.append(number, self.merge(rows))
+            self._own.append((self._folded, self.changes.partition(number)))
             if number - self._folded >= FOLD_EVERY:
                 self.fold()
 
-    def fold(self) -> DataFrame:
-        """Write the pending changes, if any, into a new version, and return the latest version."""
+    def read(self) -> DataFrame:
+        """The table with every finished batch in it."""
         if self._folded is None:
-            return self.changes.read()
-        if pending := list(takewhile(self.changes.has_batch, count(self._folded + 1))):
-            parts = [self._latest(), *map(self.changes.read_batch, pending)]
-            self._publish(pending[-1], self.merge(union_all(parts)))
-        return self._latest()
+            return self.changes.read("false")
+        latest = (self.versions / str(self._folded)).read(self.changes.schema)
+        pending = [self.changes.read_batch(number) for number in self._pending()]
+        return self.merge(union_all([latest, *pending])) if pending else latest
+
+    def fold(self) -> DataFrame:
+        """Write the pending changes, if any, into a new version, and return the table."""
+        if self._folded is not None and (pending := self._pending()):
+            self._publish(pending[-1], self.read())
+        return self.read()
 
-    def _latest(self) -> DataFrame:
-        return (self.versions / str(self._folded)).read(self.changes.schema)
+    def _pending(self) -> list[int]:
+        return list(takewhile(self.changes.has_batch, count(self._folded + 1)))
 
     def _publish(self, number: int, rows: DataFrame) -> None:
-        (self.versions / str(number)).publish(rows)
+        version = self.versions / str(number)
+        version.publish(rows)
+        while self._own and self._own[0][0] < self._folded:
+            files, path = self._own.pop(0)[1].hadoop()
+            files.delete(path, True)
+        self._own.append((number, version))
         self._folded = number

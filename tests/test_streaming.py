@@ -1,11 +1,16 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
 
+from carefold.jobs.cascade import delete_rows
 from carefold.jobs.inserts import insert_lab_results, insert_practitioners
+from carefold.jobs.transactions import feed_transaction_verdicts
+from carefold.plans.adhoc import select
+from carefold.sources.locations import Location
 from carefold.streaming import ingestion, ingestion_sql, summaries, summaries_sql, tables
 from carefold.streaming.runner import Pace
 from tests.awkward import awkward_extracts
@@ -16,11 +21,37 @@ from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 FILE_BY_FILE = Pace(batch_bytes=1)
 
 
+@contextmanager
+def running(spark, stream, source, output):
+    """Keeps a job running, and gives its future and a way to wait until it has written a path."""
+
+    def wait_for(path):
+        deadline = time.monotonic() + 180
+        while not (output / path).exists():
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream, spark, source, output, Pace(every="200 milliseconds"))
+        try:
+            yield job, wait_for
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+
+def lab_request(number, lot=1, **members):
+    values = {"ins": "000000000000002", "type_analyse_code": "FER", "date_resultat": "2025-03-09"}
+    return request(number, "insert", "analyse_resultat", lot, **values | members)
+
+
 @pytest.mark.parametrize(
     "job, extract, fatal_write",
     [
         (ingestion.stream_ingest_lab_results, "arrivage", "invalid/batch=1"),
         (ingestion.stream_lab_alerts, "analyse_resultat", "alerts/batch=1"),
+        (ingestion.stream_results_into_model, "arrivage", "table/batch=1"),
         (summaries.stream_feed_traffic, "arrivage", "versions/0"),
         (summaries.stream_patient_lab_status, "analyse_resultat", "changes/batch=1"),
         (summaries.stream_message_bursts, "msg_message", "versions/2"),
@@ -90,23 +121,11 @@ def test_a_late_message_joins_two_bursts(spark, tmp_path):
 def test_a_running_job_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     source, alerts = write_extracts(tmp_path / "in", CLINIC), tmp_path / "out" / "alerts"
 
-    def wait_for(batch):
-        deadline = time.monotonic() + 120
-        while not (alerts / f"batch={batch}").exists():
-            assert not job.done() and time.monotonic() < deadline
-            time.sleep(0.1)
-
-    with ThreadPoolExecutor() as pool:
-        pace = Pace(every="200 milliseconds")
-        job = pool.submit(ingestion.stream_lab_alerts, spark, source, tmp_path / "out", pace)
-        try:
-            wait_for(0)
-            deliver(source, "analyse_resultat", [*CLINIC["analyse_resultat"], (2, 2, 2)])
-            wait_for(1)
-        finally:
-            for query in spark.streams.active:
-                query.processAllAvailable()
-                query.stop()
+    with running(spark, ingestion.stream_lab_alerts, source, tmp_path / "out") as (job, wait_for):
+        wait_for("alerts/batch=0")
+        deliver(source, "analyse_resultat", [*CLINIC["analyse_resultat"], (2, 2, 2)])
+        wait_for("alerts/batch=1")
+    assert rows_of(select(spark, tmp_path / "out", "SELECT id FROM alerte")) == [(1,), (2,), (3,)]
     assert rows_of(job.result(), "result_id", "cible_pro_id") == [(1, 1), (2, 2)]
     first, second = rows_of(spark.read.parquet(str(alerts)), "result_id", "created_at")
     assert first[1] < second[1]
@@ -122,3 +141,53 @@ def test_the_written_status_has_one_row_per_patient_and_ignores_older_results(sp
     summaries.stream_patient_lab_status(spark, tmp_path / "in", tmp_path / "out")
     written = spark.read.parquet(str(tmp_path / "out/versions/1"))
     assert rows_of(written) == [(1, 2, date(2020, 1, 1), date(2025, 1, 1), 1, None)]
+
+
+def test_a_summary_is_current_after_each_batch_while_it_runs(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    deliver(source, "analyse_resultat", [(1, 1, None, None, "A", None, date(2020, 1, 1))])
+    with running(spark, summaries.stream_patient_lab_status, source, output) as (_, wait_for):
+        wait_for("versions/0")
+        deliver(source, "analyse_resultat", [(2, 1, None, None, "B", None, date(2025, 1, 1))])
+        wait_for("changes/batch=1")
+        status = rows_of(summaries.read_summary(spark, output))
+        assert status == [(1, 2, date(2020, 1, 1), date(2025, 1, 1), 2, "B")]
+
+
+def test_superseded_files_are_removed_one_fold_later(spark, tmp_path):
+    def total(rows):
+        return rows.selectExpr("sum(id) AS id")
+
+    table = tables.SummaryTable(Location(spark, str(tmp_path)), "id bigint", total)
+    for number in range(4):
+        table.upsert(number, spark.range(2))
+        assert rows_of(table.fold()) == [(number + 1,)]
+    assert sorted(path.name for path in tmp_path.glob("*/*")) == ["2", "3", "batch=3"]
+
+
+def test_no_refused_lot_is_ingested_and_the_state_holds_no_body(spark, tmp_path):
+    feed = [lab_request(1), lab_request(2, lot=2), lab_request(3, lot=2, date_resultat="never")]
+    source = write_extracts(tmp_path / "in", {**CLINIC, "arrivage": feed})
+    feed_transaction_verdicts(spark, source, tmp_path / "judged")
+    outcomes = ingestion.stream_ingest_lab_results(spark, tmp_path / "judged", tmp_path / "out")
+    assert rows_of(outcomes) == [(1, "inserted", 1)]
+    state = spark.read.format("statestore").load(str(tmp_path / "out/_checkpoint"))
+    assert state.select("key.*").columns == ["request_id"] and "corps" not in state.schema.json()
+
+
+def test_streamed_rows_join_the_model_for_sql_jobs_and_other_streams(spark, tmp_path):
+    feed = [lab_request(1, rpps="00000000002")]
+    source, output = write_extracts(tmp_path / "in", {**CLINIC, "arrivage": feed}), tmp_path / "out"
+    with running(spark, ingestion.stream_results_into_model, source, output) as (_, wait_for):
+        wait_for("_checkpoint/commits/0")
+        assert rows_of(
+            spark.table("v_analyse_resultat"), "patient_nom"
+        ) == [("Calvière",), ("Dormac",)]
+        assert rows_of(
+            select(spark, output, "SELECT id, cible_pro_id FROM alerte")
+        ) == [(1, 1), (2, 2)]
+    assert rows_of(summaries.stream_patient_lab_status(spark, output), "patient_id") == [(1,), (2,)]
+
+    delete_rows(spark, output, {"patient": spark.range(2)}, tmp_path / "later")
+    remaining = summaries.stream_patient_lab_status(spark, tmp_path / "later")
+    assert rows_of(remaining, "patient_id", "n_results") == [(2, 1)]
