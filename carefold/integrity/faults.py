@@ -34,21 +34,28 @@ def row_faults(table: Table) -> dict[str, Column]:
 
 
 def faulty_rows(
-    db: Database, table: Table, rows: DataFrame, other_faults: Mapping[str, Column] | None = None
+    db: Database,
+    table: Table,
+    rows: DataFrame,
+    other_faults: Mapping[str, Column] | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The `rows` that `table` must refuse, given the parents in `db`, with their `broken_rules`.
 
-    Key conflicts are no faults: they are skipped, by `skip_conflicts`.
+    If only some `columns` are asked for, no others pass through the joins with the parents. Key
+    conflicts are no faults: they are skipped, by `skip_conflicts`.
     """
+    columns = columns or rows.columns
     faults = {**(other_faults or {}), **row_faults(table)}
-    joined = rows
+    joined = rows.withColumns({f"_breaks_{n}": test for n, test in enumerate(faults.values())})
+    faults = {rule: F.col(f"_breaks_{n}") for n, rule in enumerate(faults)}
     for field in table.references:
         found = f"_has_{field.name}"
         parents = parent_keys(db, field.parent).selectExpr(f"key AS {field.name}", f"1 AS {found}")
         joined = joined.join(parents, field.name, "left")
         faults[f"foreign_key:{field.name}"] = F.isnotnull(field.name) & F.isnull(found)
     faulty = joined.where(reduce(or_, faults.values()))
-    return faulty.select(*rows.columns, names_where(faults).alias("broken_rules"))
+    return faulty.select(*columns, names_where(faults).alias("broken_rules"))
 
 
 def parent_keys(db: Database, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.integrity.faults import faulty_rows, locate, skip_conflicts
-from carefold.jobs.runner import Output, Refused, fingerprint, run_once, table_at, write_table
+from carefold.jobs.runner import Output, Refused, fingerprint, run_once, table_at, tables_in
 from carefold.model import CODE_LISTS, TABLES, VALUE_SET, parents_first
 from carefold.operators.frames import union_all
 from carefold.operators.numbering import number_rows
@@ -38,6 +38,9 @@ LOOKUP_ORDER = {
     "alerte": ["cible_pro_id", "lu", "id"],
 }
 
+# These are judged on their ids, references and fault flags, so their texts skip the parent joins.
+WITH_LONG_TEXTS = frozenset({"analyse_resultat", "alerte", "document", "message"})
+
 
 class Outcome(NamedTuple):
     """What loading one table came to."""
@@ -65,16 +68,17 @@ def bootstrap_load(
 
     def work(folder: Location) -> Database:
         inputs = {name: raw.stored(name) for name in TABLES}
-        # Children are judged against written parents, so a strict load is rehearsed elsewhere.
-        stage = Scratch(spark).folder if strict else folder
-        steps = [partial(_load, raw, inputs, stage, clustered), partial(_take_stock, inputs)]
-        (loaded, outcomes), (n_read, ids_taken) = in_parallel(spark, steps)
-        if strict:
-            _refuse_any_rejection(stage, outcomes)
-            copies = [partial(write_table, folder, name, loaded.stored(name)) for name in TABLES]
-            loaded = loaded.after(*in_parallel(spark, copies))
+        tables = tables_in(folder)
+        # A strict load fills a hidden folder, which is renamed only if nothing was rejected.
+        with tables.draft() if strict and not tables.exists() else nullcontext(tables) as stage:
+            load = partial(_load, raw, inputs, folder, stage, clustered)
+            steps = [load, partial(_take_stock, inputs)]
+            (loaded, outcomes), (n_read, ids_taken) = in_parallel(spark, steps)
+            if strict:
+                _refuse_any_rejection(folder, outcomes)
         (folder / "report").publish(_report(spark, n_read, outcomes))
-        return loaded.after(ids_taken)
+        in_place = Change(written={name: table_at(folder, name).path for name in TABLES})
+        return loaded.after(in_place, ids_taken)
 
     folder = run_once(raw, output, "bootstrap_load", work, strict=strict, clustered=clustered)
     register_all(Database.open(spark, folder.path))
@@ -104,7 +108,7 @@ def load_code_lists(
             if entries is not None:
                 later = number_rows(entries, ["id"], "id", scratch, max(map(raw.last_id, names)))
                 inputs = {n: rows.union(extracts.unpack(later, n)) for n, rows in inputs.items()}
-            return _load(raw, inputs, folder)[0]
+            return _load(raw, inputs, folder, tables_in(folder))[0]
 
     added = None if entries is None else fingerprint(entries)
     folder = run_once(raw, output, "load_code_lists", work, entries=added)
@@ -120,39 +124,53 @@ def rejected_rows(folder: Location, name: str) -> DataFrame:
 
 
 def _load(
-    db: Database, inputs: Mapping[str, DataFrame], folder: Location, clustered: bool = False
+    db: Database,
+    inputs: Mapping[str, DataFrame],
+    folder: Location,
+    tables: Location,
+    clustered: bool = False,
 ) -> tuple[Database, dict[str, Outcome]]:
     """Load the tables of `inputs`, a layer at a time, each layer's tables side by side."""
     outcomes = {}
     for layer in parents_first():
         names = [table.name for table in layer if table.name in inputs]
-        steps = [partial(_load_table, db, name, inputs[name], folder, clustered) for name in names]
+        steps = [
+            partial(_load_table, db, n, inputs[n], folder, tables / n, clustered) for n in names
+        ]
         outcomes.update(zip(names, in_parallel(db.spark, steps)))
         db = db.after(*(outcomes[name].change for name in names))
     return db, outcomes
 
 
 def _load_table(
-    db: Database, name: str, rows: DataFrame, folder: Location, clustered: bool
+    db: Database, name: str, rows: DataFrame, folder: Location, target: Location, clustered: bool
 ) -> Outcome:
-    """The rejected rows are written first. They are few, so taking them out is a cheap join."""
-    table, target = TABLES[name], table_at(folder, name)
-    with ExitStack() as cleanup:
+    """The faulty rows are found first. They are few, so taking them out is a cheap join."""
+    table = TABLES[name]
+
+    def reject(faulty: DataFrame) -> int:
+        counted = faulty.selectExpr("*", "1L AS n_copies")
         if db.has_copies(name):
-            counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS n_copies"))
-            rows = cleanup.enter_context(Scratch(db.spark)).keep(counted)
-        else:
-            rows = rows.selectExpr("*", "1L AS n_copies")
-
-        faulty = faulty_rows(db, table, rows)
-        n_rejected = (folder / "rejected" / name).publish_and_count(faulty, weight="n_copies")
-        if n_rejected:
-            rows = rows.join(rejected_rows(folder, name), table.locator, "left_anti")
-        kept = skip_conflicts(table, rows, table.locator).selectExpr(*table.columns)
+            counted = faulty.groupBy(*faulty.columns).agg(F.expr("count(*) AS n_copies"))
+        counted = counted.selectExpr(*table.columns, "n_copies", "broken_rules")
+        return (folder / "rejected" / name).publish_and_count(counted, weight="n_copies")
+
+    def keep(faulty: DataFrame | None) -> int:
+        sound = rows if faulty is None else rows.join(faulty, table.locator, "left_anti")
+        kept = skip_conflicts(table, db.without_copies(name, sound), table.locator)
         if clustered and name in LOOKUP_ORDER:
             kept = kept.orderBy(*LOOKUP_ORDER[name])
-        change = Change(written={name: target.path}, loaded=frozenset([name]))
-        return Outcome(change, n_rejected, target.publish_and_count(kept))
+        return target.publish_and_count(kept.selectExpr(*table.columns))
+
+    if name in WITH_LONG_TEXTS:
+        with Scratch(db.spark) as scratch:
+            verdicts = scratch.keep(faulty_rows(db, table, rows, columns=table.locator))
+            steps = [partial(reject, rows.join(verdicts, table.locator)), partial(keep, verdicts)]
+            n_rejected, n_loaded = in_parallel(db.spark, steps)
+    else:
+        n_rejected = reject(faulty_rows(db, table, rows))
+        n_loaded = keep(rejected_rows(folder, name) if n_rejected else None)
+    return Outcome(Change({name: target.path}, loaded=frozenset([name])), n_rejected, n_loaded)
 
 
 def _refuse_any_rejection(folder: Location, outcomes: Mapping[str, Outcome]) -> None:

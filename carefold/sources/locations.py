@@ -76,7 +76,7 @@ class Location:
     def publish(self, rows: DataFrame, format: str = "parquet", **options) -> None:
         """Write `rows` here, unless an earlier attempt already did."""
         if not self.exists():
-            with self._draft() as draft:
+            with self.draft() as draft:
                 rows.write.save(draft.path, format, **options)
 
     def publish_and_count(self, rows: DataFrame, format: str = "parquet", weight: str = "1") -> int:
@@ -96,13 +96,13 @@ class Location:
 
     def publish_note(self, note: dict) -> None:
         """Store a small JSON document in this file."""
-        with self._draft() as draft:
+        with self.draft() as draft:
             files, path = draft.hadoop()
             with closing(files.create(path, False)) as stream:
                 stream.write(json.dumps(note, indent=2, sort_keys=True).encode())
 
     @contextmanager
-    def _draft(self) -> Iterator[Location]:
+    def draft(self) -> Iterator[Location]:
         """A new hidden sibling, which takes this location's name if it is completed."""
         parent, slash, _ = self.path.rstrip("/").rpartition("/")
         draft = Location(self.spark, f"{parent}{slash}_draft-{uuid4().hex}")

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,8 @@ from carefold.jobs.bootstrap import bootstrap_load, load_code_lists
 from carefold.jobs.bootstrap_sql import BOOTSTRAP_LOAD
 from carefold.jobs.runner import Refused
 from carefold.model import TABLES
+from carefold.sources.locations import Location
+from carefold.sources.scratch import Scratch
 from tests.building import deliver, files_in, frame, write_extracts
 from tests.clinic import CLINIC
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -112,16 +115,51 @@ def test_a_job_refuses_a_folder_that_is_not_its_own(spark, clinic, loaded):
     [
         "appointment_participants",
         "appointment_subtotals",
+        "facility_appointment_load",
         "find_replayed_rows",
+        "latest_result_before_appointment",
         "message_recipients",
+        "overlapping_appointments",
         "patient_summary",
         "patient_timeline",
         "table_row_counts",
     ],
 )
-def test_sound_extracts_and_their_load_give_the_same_answers(spark, clinic, loaded_clinic, name):
+def test_sound_extracts_and_their_load_give_the_same_answers(
+    spark, clinic, loaded_clinic, name, capsys
+):
     query = runnable()[name]
-    assert_same_rows(query(spark, loaded_clinic), query(spark, clinic))
+    result = query(spark, loaded_clinic)
+    assert_same_rows(result, query(spark, clinic))
+    result.explain()
+    assert "collect_list(struct(pos" not in capsys.readouterr().out
+
+
+def test_long_texts_skip_the_parent_joins_and_strictness_costs_no_copy(
+    spark, clinic, tmp_path, setting, monkeypatch
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    wide_shuffles = []
+
+    def watch(owner, method):
+        write = getattr(owner, method)
+
+        def watched(target, rows, *args, **options):
+            plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+            steps = [step for step in plan.split("\n\n") if "resume_texte" in step]
+            wide_shuffles.extend(target for step in steps if ") Exchange" in step)
+            return write(target, rows, *args, **options)
+
+        monkeypatch.setattr(owner, method, watched)
+
+    watch(Location, "publish")
+    watch(Scratch, "keep")
+    scratch_files = files_in(Path(spark.conf.get("spark.checkpoint.dir")))
+    bootstrap_load(spark, clinic, tmp_path, strict=True)
+    # One for the loaded results, and one for the rejected ones.
+    assert len(wide_shuffles) == len({target.path for target in wide_shuffles}) == 2
+    assert files_in(Path(spark.conf.get("spark.checkpoint.dir"))) == scratch_files
+    assert len(list(tmp_path.glob("*/analyse_resultat"))) == 2
 
 
 def test_further_code_entries_add_codes_and_never_replace_a_label(spark, clinic, tmp_path):
