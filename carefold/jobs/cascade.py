@@ -1,6 +1,6 @@
 """Deleting rows of any table, with everything that the model's references make follow from it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import chain
 
@@ -24,10 +24,13 @@ def delete_rows(
 ) -> DataFrame:
     """Delete from each named table the rows with the given ids or codes, and return the effects.
 
+    An attendance is named by its appointment and person, and a recipient by its message and its
+    `pos`, `pro_id` or `patient_id`. Repeats of a key all go.
+
     If a code is still in use, `Refused` is raised with the rows that use it and nothing is written.
     """
     db = Database.open(spark, source)
-    doomed = {n: restrict(db.stored(n), TABLES[n].key, wanted) for n, wanted in keys.items()}
+    doomed = {name: _named(db.stored(name), TABLES[name], wanted) for name, wanted in keys.items()}
     asked = {name: fingerprint(wanted) for name, wanted in keys.items()}
     return effects_in(run_delete(db, output, "delete_rows", doomed, keys=asked))
 
@@ -37,7 +40,7 @@ def run_delete(
 ) -> Location:
     """Run a job that deletes stored rows, whose keys `doomed` holds for each table.
 
-    It writes every table that may change, and under `effects/` each row deleted or cleared.
+    It writes every table that changes, and under `effects/` each row deleted or cleared.
     """
 
     def work(folder: Location) -> Database:
@@ -55,18 +58,36 @@ def effects_in(folder: Location) -> DataFrame:
     return (folder / "effects").read(EFFECTS_SCHEMA)
 
 
+def _named(rows: DataFrame, table: Table, wanted: DataFrame) -> DataFrame:
+    """The rows that hold one of the keys in `wanted`."""
+    if len(table.primary_key) == 1:
+        return restrict(rows, table.key, wanted)
+    keys = [table.primary_key, *(key.columns for key in table.unique)]
+    given = [list(key) for key in keys if set(key) <= set(wanted.columns)]
+    if not given:
+        raise ValueError(f"Rows of {table.name} are named by one of the keys {keys}.")
+    if given[0] == list(table.primary_key):
+        given = given[:1]
+    return union_all(rows.join(wanted.select(*key), key, "left_semi") for key in given)
+
+
+def _identity(table: Table) -> list[str]:
+    return table.locator if table.owner else [table.key]
+
+
 def _keep_keys(scratch: Scratch, table: Table, rows: DataFrame) -> DataFrame:
     """Write down the keys of deleted rows. When they are few, no child table is shuffled."""
-    return scratch.keep(rows.selectExpr(f"{table.key} AS key").distinct())
+    return scratch.keep(rows.select(*_identity(table)).distinct())
 
 
 def _refuse_if_in_use(db: Database, gone: Mapping[str, DataFrame]) -> None:
     guarded = {f.parent for _, f in references_to(*gone) if f.on_delete is OnDelete.RESTRICT}
     if not guarded:
         return
-    keys = union_all(gone[name].selectExpr(f"'{name}' AS parent", "key") for name in guarded)
-    blockers = references(db, *guarded).join(keys, ["parent", "key"], "left_semi")
+    keys = union_all(gone[name].selectExpr(f"'{name}' AS parent", "code") for name in guarded)
+    blockers = references(db, *guarded).join(keys, ["parent", "code"], "left_semi")
     if not blockers.isEmpty():
+        blockers = blockers.drop("id").withColumnRenamed("code", "key").distinct()
         raise Refused("A code is in use, so nothing was deleted.", materialize(blockers))
 
 
@@ -75,13 +96,13 @@ def _spread(db: Database, gone: Mapping[str, DataFrame], scratch: Scratch) -> di
     gone, reached = dict(gone), {}
     for table in chain.from_iterable(parents_first()):
         links = [
-            (field.name, field.parent, field.on_delete)
+            ([field.name], field.parent, field.on_delete)
             for field in table.references
             if field.parent in gone and field.on_delete is not OnDelete.RESTRICT
         ]
         cascades = any(action is OnDelete.CASCADE for _, _, action in links)
         if table.name in gone:
-            links.append((table.key, table.name, OnDelete.CASCADE))
+            links.append((_identity(table), table.name, OnDelete.CASCADE))
         if links:
             reached[table.name] = _mark(db.stored(table.name), links, gone)
         if cascades and references_to(table.name):
@@ -91,18 +112,18 @@ def _spread(db: Database, gone: Mapping[str, DataFrame], scratch: Scratch) -> di
 
 
 def _mark(
-    rows: DataFrame, links: list[tuple[str, str, OnDelete]], gone: Mapping[str, DataFrame]
+    rows: DataFrame, links: Sequence[tuple[list[str], str, OnDelete]], gone: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Clear the references to deleted parents, and add each row's `effect`, null if none."""
     values = {column: column for column in rows.columns}
     hits = {OnDelete.CASCADE: ["false"], OnDelete.CLEAR: ["false"]}
-    for column, parent, action in links:
-        hit = f"_{column}_is_gone"
-        keys = gone[parent].selectExpr(f"key AS {column}", f"true AS {hit}")
-        rows = rows.join(keys, column, "left")
+    for columns, parent, action in links:
+        hit = f"_{parent}_is_gone"
+        keys = gone[parent].toDF(*columns).selectExpr("*", f"true AS {hit}")
+        rows = rows.join(keys, columns, "left")
         hits[action].append(hit)
         if action is OnDelete.CLEAR:
-            values[column] = f"IF({hit}, NULL, {column}) AS {column}"
+            values |= {column: f"IF({hit}, NULL, {column}) AS {column}" for column in columns}
     deleted, cleared = (" OR ".join(tests) for tests in hits.values())
     effect = f"CASE WHEN {deleted} THEN 'deleted' WHEN {cleared} THEN 'cleared' END AS effect"
     return rows.selectExpr(*values.values(), effect)
@@ -113,14 +134,14 @@ def _write(db: Database, folder: Location, reached: Mapping[str, DataFrame]) ->
         touched = reached[name].where("effect IS NOT NULL")
         return db.without_copies(name, touched.selectExpr(*locate(TABLES[name]), "effect"))
 
-    def write_effects() -> Change:
-        """Also note the highest id that went from each table, so that it is never issued again."""
-        (folder / "effects").publish(union_all(map(effects_on, reached)))
-        highest = effects_in(folder).groupBy("table_name").max("row_id").collect()
-        return Change(last_ids={name: last for name, last in highest if not TABLES[name].owner})
-
+    (folder / "effects").publish(union_all(map(effects_on, reached)))
+    # Only the tables that appear here are rewritten. Their highest ids are never issued again.
+    highest = dict(effects_in(folder).groupBy("table_name").max("row_id").collect())
+    taken = Change(
+        last_ids={name: last for name, last in highest.items() if not TABLES[name].owner}
+    )
     steps = [
-        partial(write_table, folder, name, rows.where("effect IS DISTINCT FROM 'deleted'"))
-        for name, rows in reached.items()
+        partial(write_table, folder, name, reached[name].where("effect IS DISTINCT FROM 'deleted'"))
+        for name in highest
     ]
-    return db.after(*in_parallel(db.spark, [write_effects, *steps]))
+    return db.after(taken, *in_parallel(db.spark, steps))

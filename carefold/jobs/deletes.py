@@ -1,4 +1,4 @@
-"""The routine deletes: those that the feed requests, withdrawn codes, and retention.
+"""The routine deletes: those that the feed requests, departures, withdrawn codes, and retention.
 
 Each writes the changed tables to its output and leaves no reference to a deleted row, so running
 it again on that output deletes nothing more.
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from carefold.feed.intake import requested_deletes
 from carefold.feed.requests import DELETES
-from carefold.functions.dates import utc
+from carefold.functions.dates import utc, utc_day
+from carefold.integrity.faults import locate
 from carefold.jobs.cascade import effects_in, run_delete
 from carefold.jobs.runner import Output
-from carefold.model import CODE_LISTS, references_to
+from carefold.model import CODE_LISTS, TABLES, references_to
 from carefold.operators.frames import union_all
+from carefold.operators.skew import splittable
 from carefold.plans.lookups import code_entries
 from carefold.sources.database import Database, Source
 from carefold.sources.locations import Location
@@ -100,6 +102,40 @@ def delete_expired_records(
     return effects_in(folder).drop("effect")
 
 
+def delete_participants(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Take practitioners off the appointments and messages dated after their last post ended.
+
+    The appointments and messages stay. Returns each attendance or recipient that went.
+    """
+    db = Database.open(spark, source)
+    leavers = (
+        db.stored("situation_exercice")
+        .groupBy("professionnel_id")
+        .agg(F.expr("IF(bool_and(date_fin IS NOT NULL), max(date_fin), NULL) AS last_day"))
+    )
+
+    def after_leaving(name: str, practitioner: str, time: str) -> DataFrame:
+        return (
+            db.with_owner(name, time)
+            .withColumnRenamed(practitioner, "professionnel_id")
+            .join(splittable(leavers, "professionnel_id"), "professionnel_id")
+            .where(utc_day(time) > F.col("last_day"))
+            .selectExpr(*locate(TABLES[name]), "professionnel_id")
+        )
+
+    lists = {
+        "rdv_professionnel": ("professionnel_id", "date_heure_debut"),
+        "message_destinataire": ("pro_id", "created_at"),
+    }
+    stale = materialize(union_all(after_leaving(name, *columns) for name, columns in lists.items()))
+    doomed = {
+        name: stale.where(f"table_name = '{name}'").withColumnRenamed("row_id", TABLES[name].row_id)
+        for name in lists
+    }
+    run_delete(db, output, "delete_participants", doomed)
+    return stale
+
+
 def code_usage(db: Database) -> DataFrame:
     """Each code of the nine lists, how many stored rows use it, and whether it is free to go."""
     uses = union_all(
@@ -124,17 +160,23 @@ def delete_codes_restricted(
     source: Source,
     output: Output = None,
     selection: Mapping[str, Sequence[str]] | None = None,
+    all_unused: bool = False,
 ) -> DataFrame:
-    """Delete a `selection` of codes from each list that it names, or else every unused code.
+    """Tell which codes can go, and delete a `selection` of them by list, or `all_unused` ones.
 
-    Returns the `code_usage` before the delete. If a selected code is in use, `Refused` is raised
-    with the rows that use it, and no list is written.
+    Returns the `code_usage` before the delete. Without either option, nothing is deleted. If a
+    selected code is in use, `Refused` is raised with the rows that use it, and no list is written.
     """
     db = Database.open(spark, source)
     usage = materialize(code_usage(db))
-    if selection is None:
-        doomed = {name: usage.where(f"deletable AND liste = '{name}'") for name in CODE_LISTS}
-    else:
-        doomed = {n: db.stored(n).where(F.col("code").isin(*c)) for n, c in selection.items()}
-    run_delete(db, output, "delete_codes", doomed, selection=selection)
+    selection = selection or {}
+    if strangers := selection.keys() - set(CODE_LISTS):
+        raise ValueError(f"These are no code lists: {sorted(strangers)}.")
+    doomed = {
+        name: usage.where(f"liste = '{name}'").where(
+            F.col("code").isin(*selection.get(name, ())) | (F.col("deletable") & all_unused)
+        )
+        for name in CODE_LISTS
+    }
+    run_delete(db, output, "delete_codes", doomed, selection=selection, all_unused=all_unused)
     return usage

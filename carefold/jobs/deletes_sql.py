@@ -2,7 +2,13 @@
 
 from carefold.feed.validation_sql import REQUESTS
 from carefold.integrity.checks_sql import REFERENCES, ROWS, listing
-from carefold.plans.lookups_sql import CODE_ENTRIES, CONDITIONS
+from carefold.plans.lookups_sql import (
+    CODE_ENTRIES,
+    CONDITIONS,
+    PRACTITIONERS_ATTENDING,
+    RECIPIENTS,
+    utc_day,
+)
 
 
 def _requested(table: str, column: str, member: str) -> str:
@@ -124,3 +130,16 @@ FROM (SELECT DISTINCT liste, code FROM {CODE_ENTRIES} WHERE code IS NOT NULL)
 LEFT JOIN ({_CODE_USES}) USING (liste, code)
 GROUP BY liste, code
 """
+
+DELETE_PARTICIPANTS = f"""
+WITH leavers AS (
+    SELECT professionnel_id, max(date_fin) AS last_day FROM situation_exercice
+    GROUP BY ALL HAVING count(date_fin) = count(*)
+), elements (table_name, row_id, pos, professionnel_id, instant) AS (
+    SELECT 'rdv_professionnel', id, pos, professionnel_id, date_heure_debut
+    FROM {PRACTITIONERS_ATTENDING}
+    UNION ALL SELECT 'message_destinataire', id, pos, pro_id, created_at FROM {RECIPIENTS}
+)
+SELECT table_name, row_id, pos, professionnel_id FROM elements JOIN leavers USING (professionnel_id)
+WHERE {utc_day("instant")} > last_day
+"""

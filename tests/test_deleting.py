@@ -5,7 +5,8 @@ from carefold.integrity.checks import check_foreign_keys
 from carefold.jobs import deletes
 from carefold.jobs.cascade import delete_rows
 from carefold.jobs.runner import Refused
-from tests.building import files_in
+from carefold.plans.adhoc import select
+from tests.building import files_in, frame
 from tests.comparison import rows_of
 
 
@@ -18,6 +19,7 @@ from tests.comparison import rows_of
         deletes.delete_legal_entities,
         deletes.delete_conditions,
         deletes.delete_expired_records,
+        deletes.delete_participants,
     ],
 )
 def test_a_delete_makes_no_orphan_and_finds_nothing_when_repeated(spark, sample, tmp_path, delete):
@@ -68,8 +70,29 @@ def test_a_code_in_use_refuses_the_whole_delete(spark, clinic, tmp_path):
     assert not (tmp_path / "tables").exists()
 
 
-@pytest.mark.parametrize("selection", [{"tre_profession": ["OSTEO", "never entered"]}, None])
-def test_an_unused_code_is_deleted(spark, clinic, tmp_path, selection):
-    deletes.delete_codes_restricted(spark, clinic, tmp_path, selection)
+@pytest.mark.parametrize(
+    "options", [{"selection": {"tre_profession": ["OSTEO", "never entered"]}}, {"all_unused": True}]
+)
+def test_an_unused_code_is_deleted(spark, clinic, tmp_path, options):
+    deletes.delete_codes_restricted(spark, clinic, tmp_path, **options)
     professions = Database.open(spark, tmp_path).stored("tre_profession")
     assert rows_of(professions, "code") == [("GEN",), ("SAGE",)]
+
+
+def test_asking_which_codes_can_go_deletes_none(spark, clinic, tmp_path):
+    usage = deletes.delete_codes_restricted(spark, clinic, tmp_path)
+    assert rows_of(usage.where("deletable"), "code") == [("OSTEO",)]
+    assert Database.open(spark, tmp_path).stored("tre_profession").count() == 3
+
+
+def test_attendances_and_recipients_go_singly_and_other_tables_stay(spark, clinic, tmp_path):
+    keys = {
+        "rdv_patient": frame(spark, [(1, 1)], "rdv_id bigint, patient_id bigint"),
+        "rdv_professionnel": frame(spark, [(1, 2)], "rdv_id bigint, professionnel_id bigint"),
+        "message_destinataire": frame(spark, [(1, 1), (2, 1)], "message_id bigint, pro_id bigint"),
+    }
+    delete_rows(spark, clinic, keys, tmp_path)
+    assert Database.open(spark, tmp_path).written.keys() == {"rdv_patient", "message_destinataire"}
+    assert select(spark, tmp_path, "SELECT * FROM rdv_patient").isEmpty()
+    assert rows_of(select(spark, tmp_path, "SELECT message_id FROM message_destinataire")) == [(2,)]
+    assert delete_rows(spark, tmp_path, keys).isEmpty()
