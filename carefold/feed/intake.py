@@ -52,7 +52,7 @@ def take_in(db: Database, kind: RequestKind, requests: DataFrame, scratch: Scrat
     return Intake(
         invalid=checked.where(f"NOT {VALID}").select("request_id", "corps", "faults"),
         unmatched=_misses(db, kind, valid),
-        candidates=_as_table_rows(_matches(db, kind, valid), kind),
+        candidates=as_table_rows(_matches(db, kind, valid), kind),
     )
 
 
@@ -94,7 +94,7 @@ def _misses(db: Database, kind: RequestKind, requests: DataFrame) -> DataFrame:
     return union_all(misses)
 
 
-def _as_table_rows(rows: DataFrame, kind: RequestKind) -> DataFrame:
+def as_table_rows(rows: DataFrame, kind: RequestKind) -> DataFrame:
     """Fill the target's columns. For defaults, `now` is when the request was sent."""
     rows = rows.withColumns({"now": F.col("emis_le"), **kind.derive()})
     given = set(rows.columns)
@@ -104,7 +104,7 @@ def _as_table_rows(rows: DataFrame, kind: RequestKind) -> DataFrame:
         for f in TABLES[kind.table].fields
         if f.name != "id"
     ]
-    return rows.selectExpr("request_id", *values, *kind.lists.values())
+    return rows.selectExpr("request_id", *values, *(c for c in kind.lists.values() if c in given))
 
 
 def requested_deletes(db: Database, table: str) -> DataFrame:

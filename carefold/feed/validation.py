@@ -15,8 +15,9 @@ from carefold.sources.database import Database
 VALID = "size(faults) = 0"
 
 # How a member's text becomes a value of each type. Null means that the text is malformed.
-_READERS = {
+READERS = {
     "string": F.expr,
+    "bigint": lambda text: F.expr(rf"try_cast(regexp_substr({text}, r'\A-?[0-9]+\z') AS bigint)"),
     "date": parse_day,
     "timestamp": parse_instant,
     "boolean": lambda text: F.expr(f"IF({text} IN ('true', 'false'), {text} = 'true', NULL)"),
@@ -32,7 +33,7 @@ def validate(db: Database, requests: DataFrame, kinds: Sequence[RequestKind]) ->
     """
     members = {member.name: member for kind in kinds for member in kind.members}
     rows = requests.withColumn("body", read_members("corps", members)).withColumns(
-        {name: _READERS[member.type](f"body.{name}") for name, member in members.items()}
+        {name: READERS[member.type](f"body.{name}") for name, member in members.items()}
     )
     verdict = F.when(F.expr(f"NOT {any_of(kinds)}"), F.lit(["unlisted_request"]))
     verdict = verdict.when(F.isnull("body"), F.lit(["not_a_json_object"]))

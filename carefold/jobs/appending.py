@@ -2,16 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.integrity.faults import faulty_rows, skip_conflicts
+from carefold.integrity.faults import faulty_rows, row_faults, skip_conflicts
 from carefold.jobs.runner import Output, Refused, fingerprint, run_once, started_at, write_table
 from carefold.model import TABLES, Table
 from carefold.operators.numbering import number_rows
 from carefold.operators.ordered import row_number, scan_groups
+from carefold.plans.adhoc import register_all
 from carefold.session import in_parallel
 from carefold.sources import extracts
 from carefold.sources.database import Change, Database, Source
@@ -63,7 +65,7 @@ def insert_rows(
     omitted column takes its default or null. A row whose key is taken, by a stored row or an
     earlier one in `order`, is skipped. If any row breaks another rule, `Refused` is raised and
     nothing is written. Literal rows keep their order; a table's rows default to value order.
-    Default times are `now`, or else the start of the job.
+    Default times are `now`, or else the start of the job. The table's name then shows the new rows.
     """
     db, table = Database.open(spark, source), TABLES[name]
     if not isinstance(rows, DataFrame):
@@ -76,14 +78,19 @@ def insert_rows(
         with Scratch(spark) as scratch:
             conformed = _conform(table, rows, order, now or started_at(folder))
             batch = scratch.keep(conformed)
-            faulty = faulty_rows(db, table, batch, {"type": F.col("_miscast")})
+            is_broken = reduce(or_, row_faults(table).values(), F.col("_miscast")).eqNullSafe(True)
+            fresh = skip_conflicts(table, batch.where(~is_broken), ["_order"], db.stored(name))
+            fresh = scratch.keep(fresh) if table.natural_keys else fresh
+            # A skipped row needs no parent, but must still be sound in itself.
+            judged = fresh.unionByName(batch.where(is_broken))
+            faulty = faulty_rows(db, table, judged, {"type": F.col("_miscast")})
             if not faulty.isEmpty():
                 offending = materialize(faulty.drop(issued, "_order", "_miscast"))
                 raise Refused(f"Some rows break a rule of {name}, so none was added.", offending)
-            fresh = skip_conflicts(table, batch, ["_order"], db.stored(name))
             return db.after(*append_to_table(db, folder, name, _issue(db, table, fresh, scratch)))
 
     folder = run_once(db, output, "insert_rows", work, table=name, rows=fingerprint(rows))
+    register_all(Database.open(spark, folder.path), [name])
     return inserted_at(folder, name).read()
 
 
@@ -114,9 +121,14 @@ def _conform(table: Table, rows: DataFrame, order: Sequence[str], now: datetime)
 
 def _issue(db: Database, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Give rows the next ids of their table, or the next positions in their owner's list."""
-    if not table.owner:
-        rows = number_rows(rows, ["_order"], table.row_id, scratch, db.last_id(table.name))
-        return rows.select(*table.columns)
+    if table.owner:
+        return place_in_lists(db, table, rows, scratch)
+    rows = number_rows(rows, ["_order"], table.row_id, scratch, db.last_id(table.name))
+    return rows.select(*table.columns)
+
+
+def place_in_lists(db: Database, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Give attendances or recipients the next positions in their owner's list, by `_order`."""
     lengths = scratch.keep(db.stored(table.name).groupBy(table.row_id).agg(F.expr("max(pos) AS n")))
     return (
         scan_groups(rows, [table.row_id], ["_order"], {"place": row_number()})

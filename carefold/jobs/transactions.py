@@ -10,7 +10,8 @@ from carefold.feed.validation import VALID, validate
 from carefold.jobs.runner import Output, run_once
 from carefold.session import in_parallel
 from carefold.sources.database import Change, Database, Source
-from carefold.sources.extracts import FEED
+from carefold.sources.extracts import FEED, SCHEMAS
+from carefold.sources.literals import literal_table
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
 
@@ -22,31 +23,42 @@ def feed_transaction_verdicts(
 
     Only when every verdict is in are the requests written: those of sound lots to `committed/`,
     by target table, and the others to `refused/`, with their own faults and their lot's first.
-    A batch job that takes this output as its source sees only the committed requests as its feed.
+    A job or stream that takes this output as its source sees only the committed requests.
     """
     db = Database.open(spark, source)
 
     def work(folder: Location) -> Database:
-        feed = db.feed()
-        with Scratch(spark) as scratch:
-            checked = validate(db, feed.distinct(), ALL_KINDS).selectExpr(*feed.columns, "faults")
-            requests = scratch.keep(checked)
-            verdicts = requests.groupBy("lot_id").agg(
-                F.expr("count(*) AS n_requests"),
-                F.expr(f"count_if(NOT {VALID}) AS n_invalid"),
-                F.expr(f"min(id) FILTER (WHERE NOT {VALID}) AS first_invalid_id"),
-                F.expr(f"bool_and({VALID}) AS committed"),
-            )
-            (folder / "report").publish(verdicts)
-
-            spoiled = (folder / "report").read(verdicts.schema).where("NOT committed")
-            spoiled = spoiled.select("lot_id", "first_invalid_id")
-            committed = requests.join(spoiled, "lot_id", "left_anti").selectExpr(*feed.columns)
-            steps = [
-                partial((folder / "committed").publish, committed, partitionBy="cible"),
-                partial((folder / "refused").publish, requests.join(spoiled, "lot_id")),
-            ]
-            in_parallel(spark, steps)
-        return db.after(Change(written={FEED: (folder / "committed").path}))
+        return db.after(sort_lots(db, folder))
 
     return (run_once(db, output, "feed_transaction_verdicts", work) / "report").read()
+
+
+def sort_lots(db: Database, folder: Location) -> Change:
+    """Write `report/`, `committed/` and `refused/`, and make the committed requests the feed."""
+    feed = db.feed()
+    with Scratch(db.spark) as scratch:
+        checked = validate(db, feed.distinct(), ALL_KINDS).selectExpr(*feed.columns, "faults")
+        requests = scratch.keep(checked)
+        verdicts = requests.groupBy("lot_id").agg(
+            F.expr("count(*) AS n_requests"),
+            F.expr(f"count_if(NOT {VALID}) AS n_invalid"),
+            F.expr(f"min(id) FILTER (WHERE NOT {VALID}) AS first_invalid_id"),
+            F.expr(f"bool_and({VALID}) AS committed"),
+        )
+        (folder / "report").publish(verdicts)
+
+        spoiled = (folder / "report").read(verdicts.schema).where("NOT committed")
+        spoiled = spoiled.select("lot_id", "first_invalid_id")
+        committed = requests.join(spoiled, "lot_id", "left_anti").selectExpr(*feed.columns)
+        steps = [
+            partial((folder / "committed").publish, committed, partitionBy="cible"),
+            partial((folder / "refused").publish, requests.join(spoiled, "lot_id")),
+        ]
+        in_parallel(db.spark, steps)
+    return Change(written={FEED: (folder / "committed").path})
+
+
+def empty_feed(folder: Location) -> Change:
+    """Leave no request pending, so that no later job applies the same ones again."""
+    (folder / "pending").publish(literal_table(folder.spark, [], SCHEMAS[FEED]))
+    return Change(written={FEED: (folder / "pending").path})

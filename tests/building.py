@@ -37,7 +37,7 @@ def deliver(folder: Path, name: str, rows: Sequence[Row]) -> None:
 
 
 def write_extracts(folder: Path, extracts: Mapping[str, Sequence[Row]], parts: int = 1) -> Path:
-    """Write all twelve extracts, each in `parts` files. Those not given are empty."""
+    """Write all the extracts, each in `parts` files. Those not given are empty."""
     for name in SCHEMAS:
         for part in range(parts):
             deliver(folder, name, extracts.get(name, [])[part::parts])
