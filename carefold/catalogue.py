@@ -6,7 +6,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from carefold.integrity import checks
-from carefold.jobs import alerts, bootstrap, deletes, exports, inserts, transactions
+from carefold.jobs import (
+    alerts,
+    bootstrap,
+    deletes,
+    exports,
+    increments,
+    inserts,
+    lots,
+    staged,
+    transactions,
+)
+from carefold.jobs import patients as patient_jobs
 from carefold.learning import linkage, predictions
 from carefold.plans import (
     adhoc,
@@ -26,7 +37,7 @@ from carefold.streaming import ingestion, summaries
 _MODULES = (
     *(views, adhoc, directory, patients, care_teams, agenda, documents, lab_results, messaging),
     *(networks, sketches, checks, bootstrap, inserts, alerts, transactions, deletes, exports),
-    *(ingestion, summaries, predictions, linkage),
+    *(lots, increments, staged, patient_jobs, ingestion, summaries, predictions, linkage),
 )
 
 

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from carefold.feed.intake import requests_of, take_in
 from carefold.feed.requests import INSERTS, RequestKind, any_of
 from carefold.integrity.faults import skip_conflicts
-from carefold.jobs.appending import append_to_table, inserted_at
+from carefold.jobs.appending import append_to_table, insert_rows, inserted_at
 from carefold.jobs.runner import Output, run_once
 from carefold.model import TABLES
 from carefold.operators.frames import count_rows
 from carefold.operators.numbering import number_rows
+from carefold.plans.lookups import by_id
 from carefold.session import in_parallel
 from carefold.sources.database import Change, Database, Source
 from carefold.sources.locations import Location
-from carefold.sources.scratch import Scratch
+from carefold.sources.scratch import Scratch, materialize
 
 # The tables that other requests look their parents up in.
 PARENT_TABLES = ("structure", "professionnel", "patient")
@@ -103,6 +104,25 @@ def insert_appointments(spark: SparkSession, source: Source, output: Output = No
     )
 
 
+def insert_attendees(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Invite each attending patient's open care team to the appointment, unless they attend.
+
+    Returns the attendances added, with the number of patients through whom each was invited.
+    """
+    db, key = Database.open(spark, source), ["rdv_id", "professionnel_id"]
+    teams = (
+        db.stored("cercle_de_soin")
+        .where("date_fin IS NULL")
+        .select("patient_id", "professionnel_id")
+        .distinct()
+        .join(by_id(db, "professionnel", "professionnel_id"), "professionnel_id")
+    )
+    invitations = db.listed("rdv_patient", ["patient_id"]).join(teams, "patient_id")
+    invited = materialize(invitations.groupBy(*key).agg(F.expr("count(*) AS n_patients")))
+    added = insert_rows(spark, db, "rdv_professionnel", invited.select(*key), output)
+    return invited.join(added, key, "left_semi")
+
+
 def insert_documents(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """File documents, dated when their request was sent unless it says otherwise."""
     return _insert(spark, source, output, "document").drop("auteur_struct_id")

@@ -1,7 +1,7 @@
 """The rows that the jobs of `inserts` add, in DuckDB SQL."""
 
 from carefold.feed.validation_sql import REQUESTS
-from carefold.plans.lookups_sql import CONDITIONS, ENTITIES, FACILITIES
+from carefold.plans.lookups_sql import CONDITIONS, ENTITIES, FACILITIES, PATIENTS_ATTENDING
 
 _PARENTS = {
     "ins": ("all_patients", "ins"),
@@ -169,3 +169,11 @@ WITH requests AS MATERIALIZED ({REQUESTS}),
     """
     for table, new_rows in _NEW_ROWS.items()
 )
+
+INSERT_ATTENDEES = f"""
+SELECT visit.id AS rdv_id, professionnel_id, count(DISTINCT patient_id) AS n_patients
+FROM {PATIENTS_ATTENDING} visit JOIN cercle_de_soin USING (patient_id)
+WHERE date_fin IS NULL AND professionnel_id IN (SELECT id FROM professionnel)
+  AND list_contains(professionnel_ids, professionnel_id) IS NOT TRUE
+GROUP BY ALL
+"""

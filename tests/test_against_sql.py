@@ -41,11 +41,15 @@ def test_the_comparison_is_not_between_empty_results(sample, name):
     assert connect(sample).sql(sql_twin(name)).limit(1).fetchall()
 
 
-def test_only_open_ended_queries_lack_sql():
+def test_only_open_ended_and_order_dependent_queries_lack_sql():
     assert {name for name in QUERIES if not sql_twin(name)} == {
+        "apply_committed_lots",
+        "apply_delivery",
+        "apply_feed_increments",
         "approx_appointment_lengths",
         "approx_busiest_sources",
         "approx_patients_per_lab",
+        "insert_staged_rows",
         "learn_document_type",
         "learn_lab_turnaround",
         "learn_unread_alerts",
