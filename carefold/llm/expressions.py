@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +28,15 @@ def document_key() -> tuple[Column, Column]:
     return ordinal.alias("ordinal"), F.xxhash64(ordinal, "text").alias("digest")
 
 
+def without_repeats(keyed: DataFrame) -> DataFrame:
+    """One row of each `document_key`, partitioned so that a join on it needs no second shuffle.
+
+    Spark applies this limit in each task before the shuffle too, so repeats never pile up.
+    """
+    copy = F.row_number().over(Window.partitionBy("ordinal", "digest").orderBy("digest"))
+    return keyed.withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carefold.llm.batches import Words, in_slices, spread
-from carefold.llm.expressions import doc_id, document_key
+from carefold.llm.expressions import doc_id, document_key, without_repeats
 from carefold.llm.linking import join_cells, tile_starts, unite, with_leaders
 from carefold.sources.scratch import Scratch, materialize
 
@@ -65,11 +65,8 @@ def drop_near_duplicates(
         .select(*key)
         .distinct()
     )
-    # Spark applies this limit in each task before the shuffle too, so repeats never pile up.
-    copy = F.row_number().over(Window.partitionBy(*key).orderBy("digest"))
     keyed = docs.select(F.struct("*").alias("document"), *document_key())
-    single = keyed.withColumn("copy", copy).where("copy = 1")
-    return single.join(leaders, key, "left_semi").select("document.*")
+    return without_repeats(keyed).join(leaders, key, "left_semi").select("document.*")
 
 
 def close_fingerprints(

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carefold.llm.batches import Words, in_slices, offsets_of, run_starts, spread
-from carefold.llm.expressions import doc_id, document_key
+from carefold.llm.expressions import doc_id, document_key, without_repeats
 from carefold.llm.fm_index import SEPARATOR, FMIndex
 from carefold.session import shuffle_partitions, temporary_settings
 from carefold.sources.scratch import Scratch, materialize
@@ -96,20 +96,24 @@ def _find_repeats(
 
 def _candidate_passages(texts: DataFrame, window: int, scratch: Scratch) -> tuple[DataFrame, int]:
     """The passages whose `anchor` has several `uses` in the corpus, and about how many they are."""
-    listing = partial(_list_anchors, window=window)
-    anchors = scratch.keep(texts.mapInArrow(listing, "digest bigint, anchor bigint, uses bigint"))
-    shared, n_passages = scratch.keep_and_total(
-        anchors.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1"), "uses"
-    )
-    wanted = scratch.keep(
-        anchors.drop("uses")
-        .join(shared, "anchor")
-        .groupBy("digest")
-        .agg(F.collect_set(F.struct("anchor", "uses")).alias("shared"))
+    anchors = texts.mapInArrow(
+        partial(_list_anchors, window=window),
+        "ordinal bigint, digest bigint, anchor bigint, uses bigint",
     )
+    with Scratch(texts.sparkSession) as briefly:
+        anchors = briefly.keep(anchors)
+        shared, n_passages = briefly.keep_and_total(
+            anchors.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1"), "uses"
+        )
+        wanted = scratch.keep(
+            anchors.drop("uses")
+            .join(shared, "anchor")
+            .groupBy(*_DOCUMENT)
+            .agg(F.collect_set(F.struct("anchor", "uses")).alias("shared"))
+        )
     passages = (
-        texts.distinct()
-        .join(wanted, "digest")
+        without_repeats(texts)
+        .join(wanted, _DOCUMENT)
         .mapInArrow(
             partial(_cut_passages, window=window),
             "ordinal bigint, digest bigint, start bigint, text string, anchor bigint, uses bigint",
@@ -178,7 +182,7 @@ def _list_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         runs = run_starts(owners, anchors)
         yield pa.record_batch(
             {
-                "digest": batch["digest"].take(owners[runs]),
+                **{key: batch[key].take(owners[runs]) for key in _DOCUMENT},
                 "anchor": anchors[runs],
                 "uses": np.diff(runs, append=len(anchors)),
             }
