@@ -164,7 +164,8 @@ def _load_table(
 
     if name in WITH_LONG_TEXTS:
         with Scratch(db.spark) as scratch:
-            verdicts = scratch.keep(faulty_rows(db, table, rows, columns=table.locator))
+            verdicts = faulty_rows(db, table, rows, columns=table.locator)
+            verdicts = scratch.keep(db.without_copies(name, verdicts))
             steps = [partial(reject, rows.join(verdicts, table.locator)), partial(keep, verdicts)]
             n_rejected, n_loaded = in_parallel(db.spark, steps)
     else:
