@@ -2,7 +2,7 @@
 
 Each row gets a lifetime: `born` is the request that inserts it and `died` the one that deletes it,
 null where there is none. A delete takes every row that holds a value, so a row dies at the next
-delete of its value. A lookup sees the rows born before it that await the same delete as it does.
+delete of its value. A lookup sees the rows that are alive at its turn.
 """
 
 from functools import partial
@@ -23,10 +23,13 @@ from carefold.session import in_parallel
 from carefold.sources.database import Database
 from carefold.sources.scratch import Scratch
 
-# The column by which the rows of each table are looked up, and deleted.
-_NAMED_BY = dict(LOOKED_UP_IN.values())
+# The column by which inserts look up the rows of each table, and that by which deletes name them.
+_FOUND_BY, _DELETED_BY = (
+    dict(LOOKED_UP_IN[member] for kind in kinds.values() for member in kind.lookups)
+    for kinds in (INSERTS, DELETES)
+)
 
-# Stands for the value that an inserted row holds in that column.
+# Stands for the value by which a delete would name an inserted row.
 _OWN_VALUE = "own value"
 
 
@@ -45,16 +48,16 @@ class Lifetimes:
         self.deaths: dict[str, DataFrame] = {}
         self.matched: list[DataFrame] = []
 
-        only_looked_up = [name for name in _NAMED_BY if name not in INSERTS]
-        parents = [name for name in _NAMED_BY if name in INSERTS]
-        children = [name for name in INSERTS if name not in _NAMED_BY]
+        only_looked_up = [name for name in _FOUND_BY if name not in INSERTS]
+        parents = [name for name in _FOUND_BY if name in INSERTS]
+        children = [name for name in INSERTS if name not in _FOUND_BY]
         for layer in (only_looked_up, parents, children):
             in_parallel(db.spark, [partial(self._settle, name) for name in layer])
 
     def _settle(self, name: str) -> None:
         if name in INSERTS:
             self._insert(INSERTS[name])
-        if name in _NAMED_BY:
+        if name in _FOUND_BY:
             self._look_up(name)
 
     def _insert(self, kind: RequestKind) -> None:
@@ -118,22 +121,26 @@ class Lifetimes:
 
     def _stored(self, name: str) -> DataFrame:
         """The stored rows of a table, with `died`."""
+        if name not in DELETES:
+            return self._db.stored(name).selectExpr("*", "bigint(NULL) AS died")
+        column = _DELETED_BY[name]
         deletes = self._mentions.where(f"parent = '{name}' AND died = request_id")
-        first = deletes.groupBy("value").min("died").toDF(_NAMED_BY[name], "died")
-        return (
-            self._db.stored(name).join(splittable(first, _NAMED_BY[name]), _NAMED_BY[name], "left")
-        )
+        first = deletes.groupBy("value").min("died").toDF(column, "died")
+        return self._db.stored(name).join(splittable(first, column), column, "left")
 
     def _look_up(self, name: str) -> None:
         """Answer all lookups in a table whose rows are settled."""
-        columns = (f"{_NAMED_BY[name]} AS held", "id", "died")
+        columns = (f"{_FOUND_BY[name]} AS held", "id", "died")
         lives = self._stored(name).selectExpr(*columns, "bigint(NULL) AS born")
         if name in self.added:
             lives = lives.union(self.added[name].selectExpr(*columns, "request_id"))
         asked = self._mentions.where(
             f"parent = '{name}' AND member != '{_OWN_VALUE}' AND died IS DISTINCT FROM request_id"
         ).withColumnRenamed("died", "next_delete")
-        is_alive = "value = held AND next_delete <=> died AND (born IS NULL OR born < request_id)"
+        # Where it can be had, the equality keeps the other generations of a value out of the join.
+        by_generation = _FOUND_BY[name] == _DELETED_BY.get(name)
+        survives = "next_delete <=> died" if by_generation else "(died < request_id) IS NOT TRUE"
+        is_alive = f"value = held AND {survives} AND (born > request_id) IS NOT TRUE"
         found = asked.join(lives, F.expr(is_alive)).select("request_id", "member", "id")
         self._found[name] = self._scratch.keep(found)
         if name in DELETES:
@@ -153,7 +160,7 @@ def _mentions(requests: DataFrame) -> DataFrame:
         values = f"array_distinct({member})" if member in kinds[0].lists else f"array({member})"
         parts.append(mention(member, parent, values, kinds))
     for name in filter(INSERTS.get, DELETES):
-        parts.append(mention(_OWN_VALUE, name, f"array({_NAMED_BY[name]})", [INSERTS[name]]))
+        parts.append(mention(_OWN_VALUE, name, f"array({_FOUND_BY[name]})", [INSERTS[name]]))
 
     mentions = requests.selectExpr(
         "request_id",
