@@ -10,16 +10,13 @@ from carefold.functions.dates import utc
 from carefold.jobs.deletes import apply_delete_feed
 from carefold.jobs.inserts import apply_insert_feed
 from carefold.jobs.runner import Output, fingerprint, run_once
-from carefold.jobs.transactions import empty_feed
+from carefold.jobs.transactions import fed_with, record_handled
 from carefold.model import CODE_LISTS, TABLES, VALUE_SET
 from carefold.operators.frames import count_rows, union_all
-from carefold.sources.database import Change, Database, Source
+from carefold.sources.database import Database, Source
 from carefold.sources.extracts import FEED, SCHEMAS
 from carefold.sources.locations import Location
 
-# The name under which a state keeps the id of every request that a delivery has brought.
-HANDLED = "handled_requests"
-
 
 def apply_delivery(
     spark: SparkSession,
@@ -30,7 +27,7 @@ def apply_delivery(
     """Apply the requests of a delivery that no earlier one brought, and count each table's changes.
 
     `source` is the previous run's output, or the extracts. `delivery` is a table or the path of
-    one, by default the extracts' own feed as it now stands. Inserts go first, as in
+    one, by default the source's own feed as it now stands. Inserts go first, as in
     `apply_insert_feed` and under `inserts/`, and then deletes. A request that gave nothing isn't
     tried again. The ids handled are recorded by the same marker as the tables, so both advance or
     neither does.
@@ -38,22 +35,17 @@ def apply_delivery(
     db = Database.open(spark, source)
     if not isinstance(delivery, DataFrame):
         path = os.fspath(delivery)
-        delivery = Location(spark, path).read(SCHEMAS[FEED]) if path else db.extract(FEED)
+        delivery = Location(spark, path).read(SCHEMAS[FEED]) if path else db.feed()
 
     def work(folder: Location) -> Database:
-        requests, handled = folder / "requests", folder / HANDLED
-        earlier = spark.range(0)
-        if HANDLED in db.written:
-            earlier = Location(spark, db.written[HANDLED]).read("id bigint")
-        requests.publish(delivery.join(earlier, "id", "left_anti").distinct())
-        handled.publish(earlier.union(requests.read("id bigint")))
-
-        before = db.after(Change(written={FEED: requests.path}))
+        requests = folder / "requests"
+        requests.publish(db.unhandled(delivery).distinct())
+        before = fed_with(db, requests)
         apply_insert_feed(spark, before, (folder / "inserts").path)
         effects = apply_delete_feed(spark, (folder / "inserts").path, (folder / "deletes").path)
         after = Database.open(spark, (folder / "deletes").path)
         (folder / "report").publish(_report(before, effects, after))
-        return after.after(Change(written={HANDLED: handled.path}), empty_feed(folder))
+        return record_handled(db, after, requests.read("id bigint"), folder)
 
     ids = fingerprint(delivery.select("id"))
     return (run_once(db, output, "apply_delivery", work, delivery=ids) / "report").read()

@@ -9,7 +9,7 @@ from carefold.feed.lifetimes import Lifetimes
 from carefold.feed.requests import ALL_KINDS
 from carefold.feed.validation import validate
 from carefold.jobs.runner import Output, run_once, write_table
-from carefold.jobs.transactions import empty_feed, sort_lots
+from carefold.jobs.transactions import record_handled, sort_lots
 from carefold.model import TABLES, OnDelete, references_to
 from carefold.operators.frames import union_all
 from carefold.plans.adhoc import register_all
@@ -28,7 +28,7 @@ def apply_committed_lots(spark: SparkSession, source: Source, output: Output = N
     reaches new rows too. Each table is still written only once. Returns each request's `outcome`
     (refused, unmatched, skipped or applied) with the rows that it inserted or deleted, the
     dependent rows that went with them, and the references that it cleared. Refused lots go to
-    `refused/`, and the output has no request pending.
+    `refused/`. Jobs that start from the output see none of these requests again.
     """
     db = Database.open(spark, source)
 
@@ -42,7 +42,8 @@ def apply_committed_lots(spark: SparkSession, source: Source, output: Output = N
             steps = [partial(_write, db, folder, lives, name, scratch) for name in names]
             changes, counted = zip(*in_parallel(spark, steps))
             (folder / "outcomes").publish(_outcomes(folder, committed, lives, union_all(counted)))
-        return db.after(*changes, empty_feed(folder))
+        ids = (folder / "outcomes").read("request_id bigint")
+        return record_handled(db, db.after(*changes), ids, folder)
 
     folder = run_once(db, output, "apply_committed_lots", work)
     register_all(Database.open(spark, folder.path))

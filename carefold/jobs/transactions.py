@@ -1,5 +1,6 @@
-"""Accepting or refusing each lot of the feed as a whole."""
+"""Deciding which requests are still to be applied: those of sound lots, and not yet handled."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,8 @@ from carefold.feed.requests import ALL_KINDS
 from carefold.feed.validation import VALID, validate
 from carefold.jobs.runner import Output, run_once
 from carefold.session import in_parallel
-from carefold.sources.database import Change, Database, Source
-from carefold.sources.extracts import FEED, SCHEMAS
-from carefold.sources.literals import literal_table
+from carefold.sources.database import HANDLED, Change, Database, Source
+from carefold.sources.extracts import FEED
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
 
@@ -58,7 +58,17 @@ def sort_lots(db: Database, folder: Location) -> Change:
     return Change(written={FEED: (folder / "committed").path})
 
 
-def empty_feed(folder: Location) -> Change:
-    """Leave no request pending, so that no later job applies the same ones again."""
-    (folder / "pending").publish(literal_table(folder.spark, [], SCHEMAS[FEED]))
-    return Change(written={FEED: (folder / "pending").path})
+def fed_with(db: Database, requests: Location) -> Database:
+    """The same tables, with exactly these requests waiting."""
+    return replace(db, written=_model_tables(db) | {FEED: requests.path})
+
+
+def record_handled(before: Database, after: Database, ids: DataFrame, folder: Location) -> Database:
+    """The tables of `after` with the feed of `before`, in which no later job will see these ids."""
+    (folder / HANDLED).publish(before.handled().union(ids))
+    written = {**before.written, **_model_tables(after), HANDLED: (folder / HANDLED).path}
+    return replace(after, written=written)
+
+
+def _model_tables(db: Database) -> dict[str, str]:
+    return {name: path for name, path in db.written.items() if name not in (FEED, HANDLED)}

@@ -20,6 +20,9 @@ COMPLETION_MARKER = "_COMPLETE.json"
 # A stream has no end, so it notes the state that it has reached here, after each batch.
 STREAM_STATES = "states"
 
+# A state keeps the id of every request that it has dealt with for good, under this name.
+HANDLED = "handled_requests"
+
 # Terminology whose files are no larger than this is broadcast.
 BROADCAST_BYTES = 2 * 2**20
 
@@ -113,8 +116,19 @@ class Database:
     def feed(self) -> DataFrame:
         """The requests waiting to be applied, copies included."""
         if path := self.written.get(extracts.FEED):
-            return Location(self.spark, path).read(extracts.SCHEMAS[extracts.FEED])
-        return self.extract(extracts.FEED)
+            return self.unhandled(Location(self.spark, path).read(extracts.SCHEMAS[extracts.FEED]))
+        return self.unhandled(self.extract(extracts.FEED))
+
+    def handled(self) -> DataFrame:
+        """The `id` of each request that must not be applied again."""
+        path = self.written.get(HANDLED)
+        return Location(self.spark, path).read("id bigint") if path else self.spark.range(0)
+
+    def unhandled(self, requests: DataFrame) -> DataFrame:
+        """A table or stream of requests, without the `handled` ones."""
+        if HANDLED not in self.written:
+            return requests
+        return requests.join(self.handled(), "id", "left_anti")
 
     def has(self, name: str) -> bool:
         """Whether a model table is there. A source may hold only some of the extracts."""

@@ -59,7 +59,7 @@ def read_stream(db: Database, name: str, pace: Pace) -> DataFrame:
     for path, last_batch in db.streamed.get(name, ()):
         added = files(path, f"{schema}, batch bigint").where(f"batch BETWEEN 0 AND {last_batch}")
         rows = rows.union(added.drop("batch"))
-    return rows
+    return db.unhandled(rows) if name == extracts.FEED else rows
 
 
 def consume(stream: DataFrame, folder: Location, pace: Pace, handle: Handler) -> None:

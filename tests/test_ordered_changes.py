@@ -9,6 +9,7 @@ from carefold.jobs.inserts import PARENT_TABLES
 from carefold.jobs.lots import apply_committed_lots
 from carefold.jobs.staged import insert_staged_rows
 from carefold.plans.adhoc import select, table_row_counts
+from carefold.streaming.summaries import stream_feed_traffic
 from tests.awkward import awkward_extracts
 from tests.building import deliver, request, write_extracts
 from tests.clinic import CLINIC, MONDAY
@@ -100,7 +101,9 @@ def test_repeating_a_delivery_adds_no_keyless_row_twice(spark, tmp_path):
     apply_delivery(spark, tmp_path / "monday", tmp_path / "tuesday")
     added = select(spark, tmp_path / "tuesday", "SELECT id, uri FROM document WHERE id > 1")
     assert rows_of(added) == [(2, "5"), (3, "2")]
-    assert Database.open(spark, tmp_path / "tuesday").feed().isEmpty()
+    deliver(source, "arrivage", [letter(1)])
+    assert rows_of(Database.open(spark, tmp_path / "tuesday").feed(), "id") == [(1,)]
+    assert rows_of(stream_feed_traffic(spark, tmp_path / "tuesday"), "n_requests") == [(1,)]
 
 
 def test_staged_statements_match_running_them_singly(spark, sample, tmp_path):
