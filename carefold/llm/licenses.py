@@ -26,6 +26,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Plain mentions of the commonest families, reported even where a signature overrides them.
 FAMILIES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+MENTION_SCORE = 0.3
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
@@ -34,7 +35,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     A mention is the `label` and `start` of a phrase in `FAMILIES`. A detection is the `label`,
     `start`, exclusive `end` and `score` of a signature that no other suppressed. Places are words
     from 0, and both lists are in their order. Null and empty texts have no words and empty lists;
-    long texts are read whole; null ids and repeated rows pass through.
+    long texts are read whole; null ids and repeated rows pass through. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     texts = docs.select(doc_id(), text_or_empty())
     split = with_computed(texts, words=F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))

@@ -124,12 +124,13 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 def license_labels(spark: SparkSession, source: str) -> DataFrame:
     """Each document's mentions of licence families, and all its labels.
 
-    `score` is that of the most trusted signature that stands, or 0 if none does.
+    `score` is that of the most trusted signature that stands. A bare mention scores less.
     """
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
+    mentioned = F.when(F.size("mentions") > 0, licenses.MENTION_SCORE).otherwise(0.0)
     return licenses.scan_licenses(read_table(spark, source)).select(
         "doc_id",
         "n_words",
@@ -138,5 +139,5 @@ def license_labels(spark: SparkSession, source: str) -> DataFrame:
         F.array_max("mentions.start").cast("bigint").alias("last_word"),
         listed(F.col("mentions.label")).alias("base_labels"),
         listed(F.concat("mentions.label", "detections.label")).alias("labels"),
-        F.coalesce(F.array_max("detections.score"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.array_max("detections.score"), mentioned).alias("score"),
     )

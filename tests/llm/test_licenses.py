@@ -36,7 +36,7 @@ def test_mentions_match_brute_force(spark, folder_of):
     result = license_labels(spark, folder_of(rows)).collect()
     assert Counter(row[:6] for row in result) == Counter(mentions_by_hand(*row) for row in rows)
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in result)
-    assert all(0 <= row.score <= 1 for row in result)
+    assert all(0 <= row.score <= 1 and bool(row.score) == bool(row.labels) for row in result)
 
 
 def test_the_most_specific_notice_stands(docs_of):
