@@ -51,6 +51,20 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def carried(docs: DataFrame) -> list[Column]:
+    """All columns under numbered names, so that none can clash with an operator's own.
+
+    One struct would do as well, but Spark 4.1 may lose its fields when it prunes under a generator.
+    """
+    quoted = (name.replace("`", "``") for name in docs.columns)
+    return [F.col(f"`{name}`").alias(f"carried_{place}") for place, name in enumerate(quoted)]
+
+
+def restored(docs: DataFrame) -> list[Column]:
+    """The `carried` columns of `docs` under their own names again."""
+    return [F.col(f"carried_{place}").alias(name) for place, name in enumerate(docs.columns)]
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -15,7 +15,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carefold.llm.expressions import document_key, text_or_empty, with_computed, words
+from carefold.llm.expressions import (
+    carried,
+    document_key,
+    restored,
+    text_or_empty,
+    with_computed,
+    words,
+)
 from carefold.sources.literals import literal_table
 from carefold.sources.scratch import Scratch, materialize
 
@@ -73,12 +80,13 @@ def draw_mixture(
         plan = materialize(plan.select("leaf", "whole_epochs").join(cuts, "leaf", "left"))
 
     in_prefix = _draw(recipe.seed, "whole_epochs") <= F.col("cut_off")
+    document = F.struct(*restored(docs)).alias("document")
     return (
         rows.join(F.broadcast(plan), "leaf")
         .withColumn("n_draws", F.col("whole_epochs") + F.when(in_prefix, 1).otherwise(0))
         .where("n_draws > 0")
         .withColumn("epoch", F.expr("explode(sequence(0L, n_draws - 1))"))
-        .select("document", "domain", "n_tokens", "epoch", _draw(recipe.seed, "epoch"))
+        .select(document, "domain", "n_tokens", "epoch", _draw(recipe.seed, "epoch"))
     )
 
 
@@ -123,7 +131,7 @@ def _with_leaves(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
     domains = F.from_json(F.lit(json.dumps(dict(recipe.domains))), "map<string, string>")
     domain = F.coalesce(domains[source], F.lit(recipe.default_domain))
     rows = docs.select(
-        F.struct("*").alias("document"),
+        *carried(docs),
         domain.alias("domain"),
         F.to_json(F.array(domain, lang, source)).alias("leaf"),
         tokens.cast("bigint").alias("tokens"),

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from carefold.llm.expressions import (
     bind,
+    carried,
     doc_id,
     find_matches,
+    restored,
     running,
     text_or_empty,
     with_computed,
@@ -216,12 +218,12 @@ def redact_pii(
 
     Overlapping spans become the one tag of the first. All other text, null included, is unchanged.
     """
-    texts = docs.select(F.struct("*").alias("document"), text_or_empty())
+    texts = docs.select(*carried(docs), "text")
     text, spans = F.col("text"), F.col("spans")
-    masked = F.when(F.size(spans) > 0, _mask(text, spans)).otherwise(F.col("document.text"))
-    redacted = with_computed(_with_spans(texts, recognisers, min_score), masked=masked)
-    document = F.col("document").withField("text", F.col("masked"))
-    return redacted.select(document.alias("document")).select("document.*")
+    masked = F.when(F.size(spans) > 0, _mask(text, spans)).otherwise(text)
+    columns = restored(docs)
+    columns[docs.columns.index("text")] = F.col("masked").alias("text")
+    return with_computed(_with_spans(texts, recognisers, min_score), masked=masked).select(*columns)
 
 
 def _with_spans(texts: DataFrame, recognisers: Sequence[Recogniser], min_score: float) -> DataFrame:

@@ -11,7 +11,16 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carefold.llm.expressions import WORD, bind, doc_id, text_or_empty, with_computed, words
+from carefold.llm.expressions import (
+    WORD,
+    bind,
+    carried,
+    doc_id,
+    restored,
+    text_or_empty,
+    with_computed,
+    words,
+)
 
 REPEAT_WINDOW = 8
 
@@ -84,8 +93,8 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 def keep_passing(docs: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """The rows that `policy` keeps, with all their columns, judged as in `quality_ledger`."""
-    ledger = _judge(docs.select(F.struct("*").alias("document"), text_or_empty()))
-    return ledger.where(policy.keeps()).select("document.*")
+    ledger = _judge(docs.select(*carried(docs), text_or_empty()))
+    return ledger.where(policy.keeps()).select(*restored(docs))
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = (STANDARD,)) -> DataFrame:

@@ -41,6 +41,14 @@ def test_every_decision_takes_effect_and_a_stopped_run_resumes(spark, folder_of,
     }
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
+def test_a_stage_can_be_read_in_part_and_keeps_its_counts_true(spark, sample, name, stage):
+    docs = queries.read_table(spark, sample)
+    result = stage(spark, docs, sample)
+    assert result.dtypes == docs.dtypes
+    assert bag(result, "lang", "n_chars = length(text)").keys() == bag(docs, "lang", "true").keys()
+
+
 @pytest.mark.parametrize("query", NATIVE + OTHERS, ids=lambda query: query.__name__)
 def test_an_empty_table_gives_an_empty_result(spark, folder_of, query):
     assert query(spark, folder_of([])).collect() == []
