@@ -49,7 +49,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
     """One row per input row: `doc_id`, `n_tokens` and the packed `ids`, without special tokens.
 
     Null and empty texts have no ids. Long texts and long words are encoded whole. Null ids and
-    repeated rows pass through, and an empty table gives an empty result.
+    repeated rows pass through, and an empty table gives an empty result. Other columns are ignored.
     """
     spark = docs.sparkSession
     tasks = shuffle_partitions(spark)

@@ -82,7 +82,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's mean probability over the windows of the whole text, weighted by
     their length. A tie goes to the language that sorts first. A text that is null or has no letter
     is `und` with score 0, and so is every text if the model knows no language. Null ids and
-    repeated rows pass through.
+    repeated rows pass through. Other columns are ignored, and an empty table gives an empty result.
     """
     return docs.select(doc_id(), text_or_empty()).mapInArrow(
         partial(_identify, model=model), "doc_id bigint, lang_pred string, score double"

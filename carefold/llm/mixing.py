@@ -67,9 +67,10 @@ def draw_mixture(
     `budget` defaults to the tokens of the input, and is met as far as `max_epochs` allows.
 
     Documents stay whole, however long: the one that spends a leaf's last token is taken. Repeated
-    rows count each, and are taken together. A null language or source is a node like any other,
-    and a null id is no obstacle. Rows without tokens, such as null or empty texts, are never drawn.
-    The result depends on the rows and the seed, not on their order or partitioning.
+    rows count each, and are taken together. A null language or source is a node like any other, and
+    a null id is no obstacle. Rows without tokens, such as null or empty texts, are never drawn. The
+    result depends on the rows and the seed, not on their order or partitioning. An empty table
+    gives an empty result.
     """
     spark = docs.sparkSession
     rows = _with_leaves(docs, recipe, F.size(words(text_or_empty())) if tokens is None else tokens)

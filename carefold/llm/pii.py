@@ -205,7 +205,8 @@ def find_pii(
     Offsets are code points from 0, the end exclusive. Spans are ordered by start and then as the
     recognisers are, and those of different kinds may overlap. A candidate that fails its validator
     is dropped, and no part of it is tried again. Null and empty texts have no spans; long texts are
-    read whole; null ids and repeated rows pass through.
+    read whole; null ids and repeated rows pass through. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     texts = docs.select(doc_id(), text_or_empty())
     return _with_spans(texts, recognisers, min_score).select("doc_id", "spans")

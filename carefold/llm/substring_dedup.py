@@ -58,7 +58,8 @@ def remove_repeats(
 
     Null and empty texts stay as they are, and long ones are read whole. Null ids come last, and a
     hash of the text orders equal ids. Rows with the same id and text are one document: they get the
-    same result. `shard_passages` and `salt_above` change only how the work is divided.
+    same result. `shard_passages` and `salt_above` change only how the work is divided. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     keyed = docs.select(doc_id(), *document_key(), "text")
     spark = docs.sparkSession

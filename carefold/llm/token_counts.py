@@ -36,7 +36,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """One row per input row: `doc_id`, `source`, `lang`, `tokenizer`, `n_bytes` and `n_tokens`.
 
     Null and empty texts count 0, and long ones whole. Other nulls and repeated rows pass through.
-    Store these rows, and a later deletion or revision needs no old text.
+    Store these rows, and a later deletion or revision needs no old text. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     texts = docs.select(
         doc_id(),
