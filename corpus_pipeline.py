@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mask, mix and tokenise.
 
 Each stage is a function of `(spark, docs, sf_dir)` that works on everything its predecessor kept.
-All but the last return the columns of `documents`.
+All but the last return the columns that they were given, whatever their names. Every stage reads
+long texts whole, accepts a null in any column, and turns an empty table into an empty table.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py SOURCE OUTPUT
 """
@@ -20,12 +21,18 @@ from carefold.sources.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard policy rejects, null and empty texts among them."""
+    """Drop the documents that the standard policy rejects, null and empty texts among them.
+
+    Each row is judged alone, so repeated rows stay or go together.
+    """
     return quality.keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near or exact copies."""
+    """Keep one row, that with the smallest id, of each group of near or exact copies.
+
+    Repeated rows are one group, and so are all null and empty texts. Null ids come last.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
