@@ -33,9 +33,10 @@ def apply_delivery(
     neither does.
     """
     db = Database.open(spark, source)
+    # A folder is known by its path, so that a stopped run resumes even if files came meanwhile.
+    label = fingerprint(delivery.select("id")) if isinstance(delivery, DataFrame) else str(delivery)
     if not isinstance(delivery, DataFrame):
-        path = os.fspath(delivery)
-        delivery = Location(spark, path).read(SCHEMAS[FEED]) if path else db.feed()
+        delivery = Location(spark, label).read(SCHEMAS[FEED]) if label else db.feed()
 
     def work(folder: Location) -> Database:
         requests = folder / "requests"
@@ -47,8 +48,7 @@ def apply_delivery(
         (folder / "report").publish(_report(before, effects, after))
         return record_handled(db, after, requests.read("id bigint"), folder)
 
-    ids = fingerprint(delivery.select("id"))
-    return (run_once(db, output, "apply_delivery", work, delivery=ids) / "report").read()
+    return (run_once(db, output, "apply_delivery", work, delivery=label) / "report").read()
 
 
 def apply_feed_increments(
