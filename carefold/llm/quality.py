@@ -6,6 +6,7 @@ changing it, or asking what one rule costs, never touches the texts again. All o
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -137,22 +138,26 @@ def _judge(rows: DataFrame) -> DataFrame:
     """Replace the column `text` with its measurements and `failures`."""
     text = F.col("text")
     split = with_computed(
-        rows, words=words(text), lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        rows,
+        words=words(text),
+        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+        # No rule counts these characters, and they are most of a text.
+        notable=F.regexp_replace(text, "[a-z ]+", ""),
     )
     measures = {name: value.cast("bigint") for name, value in _measurements().items()}
     failures = " | ".join(f"IF({test}, {BITS[rule]}L, 0L)" for rule, test in RULES.items())
-    measured = with_computed(split, **measures).drop("text", "words", "lines")
+    measured = with_computed(split, **measures).drop("text", "words", "lines", "notable")
     return measured.withColumn("failures", F.expr(failures))
 
 
 def _measurements() -> dict[str, Column]:
-    text, tokens, lines = F.col("text"), F.col("words"), F.col("lines")
+    tokens, lines = F.col("words"), F.col("lines")
 
     def characters(parts: Column) -> Column:
         return F.length(F.concat_ws("", parts))
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count("notable", F.lit(pattern))
 
     def lines_like(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
@@ -184,28 +189,51 @@ def _measurements() -> dict[str, Column]:
 def _repeat_words(tokens: Column) -> Column:
     """How many words lie in a window that occurs at least twice in the text."""
     n_windows = F.size(tokens) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(0), n_windows - 1)
+    # Different hashes prove that windows differ, which settles most texts without a sort.
+    all_differ = F.size(F.array_distinct(_window_hashes(tokens))) == n_windows
+    return (
+        F.when(n_windows < 2, 0)
+        .when(all_differ, 0)
+        .otherwise(bind(_repeated_starts(tokens, n_windows), _words_covered))
+    )
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(tokens[start + offset] for offset in range(REPEAT_WINDOW)))
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["window"].isin(*(F.get(ranked, i + step)["window"] for step in (-1, 1)))
+def _window_hashes(tokens: Column) -> Column:
+    """A hash per window, built from those of its halves. The window's length is a power of two."""
 
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+    def doubled(hashes: Column, width: int) -> Column:
+        halves = (F.slice(hashes, first, F.size(hashes) - width) for first in (1, 1 + width))
+        return F.zip_with(*halves, lambda left, right: left.bitwiseXOR(F.shiftleft(right, width)))
 
-    def covered(found: Column) -> Column:
-        def newly_covered(start: Column, i: Column) -> Column:
-            return F.least(start - F.get(found, i - 1), F.lit(REPEAT_WINDOW))
+    hashes = F.transform(tokens, lambda word: F.xxhash64(word))
+    for level in range(REPEAT_WINDOW.bit_length() - 1):
+        hashes = bind(hashes, partial(doubled, width=2**level))
+    return hashes
 
-        return F.aggregate(F.transform(found, newly_covered), F.lit(0), add)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        # Most texts repeat no window, and finding that out needs no sort.
-        return F.when(F.size(F.array_distinct(windows)) == n_windows, 0).otherwise(
-            bind(bind(F.sort_array(entries), repeated_starts), covered)
-        )
+def _repeated_starts(tokens: Column, n_windows: Column) -> Column:
+    """In rising order, the starts of the windows whose very words occur again."""
+
+    def entry(start: Column) -> Column:
+        parts = (F.concat(tokens[start + offset], F.lit(" ")) for offset in range(REPEAT_WINDOW))
+        return F.concat(*parts, start.cast("string"))
+
+    def with_twins(entries: Column, windows: Column) -> Column:
+        def has_twin(_: Column, i: Column) -> Column:
+            return (windows[i] == F.get(windows, i - 1)) | (windows[i] == F.get(windows, i + 1))
+
+        return F.filter(entries, has_twin)
+
+    def repeated(entries: Column) -> Column:
+        windows = F.transform(entries, lambda one: F.substring_index(one, " ", REPEAT_WINDOW))
+        return bind(windows, partial(with_twins, entries))
+
+    found = bind(F.sort_array(F.transform(F.sequence(F.lit(0), n_windows - 1), entry)), repeated)
+    return F.sort_array(F.transform(found, lambda one: F.substring_index(one, " ", -1).cast("int")))
+
+
+def _words_covered(starts: Column) -> Column:
+    def newly_covered(start: Column, i: Column) -> Column:
+        return F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
 
-    return F.when(n_windows < 2, 0).otherwise(bind(F.transform(starts, window), count))
+    return F.aggregate(F.transform(starts, newly_covered), F.lit(0), add)
