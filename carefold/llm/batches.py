@@ -19,6 +19,8 @@ def in_slices(
         starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for first, end in pairwise([*run_starts(starts // max_bytes), len(batch)]):
             yield batch.slice(first, end - first)
+        # Workers outlive their tasks, and each would otherwise hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ import regex
 import xxhash
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.llm.batches import binary_array, flat_bytes, in_slices, offsets_of, run_starts
@@ -45,11 +45,19 @@ ID_BYTES = 4
 _BLOCKS = "block bigint, doc_id bigint, slots binary, words binary"
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    block_bytes: int = BLOCK_BYTES,
+    and_decode: bool = False,
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens` and the packed `ids`, without special tokens.
 
     Null and empty texts have no ids. Long texts and long words are encoded whole. Null ids and
     repeated rows pass through, and an empty table gives an empty result. Other columns are ignored.
+
+    With `and_decode`, the ids are also put through `decode` where they are reassembled. That spares
+    each task a second Python worker.
     """
     spark = docs.sparkSession
     tasks = shuffle_partitions(spark)
@@ -66,12 +74,22 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
         .sortWithinPartitions("hash_range")
         .mapInArrow(partial(_encode_once, shared=spark.sparkContext.broadcast(vocabulary)), parcels)
     )
+    token_bytes = _token_byte_table(spark, vocabulary) if and_decode else None
+
+    def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _reassemble(block, answers)
+        if not and_decode:
+            return rows
+        decoded = [_join_token_bytes(ids, token_bytes.value) for ids in rows["ids"].chunks]
+        return rows.append_column("decoded", pa.chunked_array(decoded, pa.binary()))
+
+    schema = "doc_id bigint, n_tokens bigint, ids binary" + ", decoded binary" * and_decode
     return (
         blocks.where("slots IS NOT NULL")
         .drop("words")
         .groupBy("block")
         .cogroup(encoded.groupBy("block"))
-        .applyInArrow(_reassemble, "doc_id bigint, n_tokens bigint, ids binary")
+        .applyInArrow(finish, schema)
     )
 
 
@@ -81,17 +99,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each task flattens its ids and joins them to the broadcast token-byte table, so their order
     needs no shuffle to restore. Null ids decode to null, and an unknown id raises an error.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
-    token_bytes = encoded.sparkSession.sparkContext.broadcast(table)
+    token_bytes = _token_byte_table(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
-    def join_token_bytes(ids: pa.Array) -> pa.Array:
-        parts = in_slices([pa.record_batch({"ids": ids.fill_null(b"")})], "ids")
-        decoded = pa.concat_arrays([_look_up(part["ids"], token_bytes.value) for part in parts])
-        return pc.if_else(ids.is_valid(), decoded, None) if ids.null_count else decoded
+    def decoded(ids: pa.Array) -> pa.Array:
+        return _join_token_bytes(ids, token_bytes.value)
 
-    return encoded.withColumn("decoded", join_token_bytes("ids"))
+    return encoded.withColumn("decoded", decoded("ids"))
 
 
 def id_array(ids: Column | str) -> Column:
@@ -169,6 +183,18 @@ def _reassemble(docs: pa.Table, parcels: pa.Table) -> pa.Table:
     return pa.table({"doc_id": docs["doc_id"], "n_tokens": n_tokens, "ids": ids})
 
 
+def _token_byte_table(spark: SparkSession, vocabulary: Vocabulary) -> Broadcast[pa.Array]:
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+    return spark.sparkContext.broadcast(table)
+
+
+def _join_token_bytes(ids: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    parts = in_slices([pa.record_batch({"ids": ids.fill_null(b"")})], "ids")
+    decoded = pa.concat_arrays([_look_up(part["ids"], token_bytes) for part in parts])
+    return pc.if_else(ids.is_valid(), decoded, None) if ids.null_count else decoded
+
+
 def _look_up(keys: pa.Array, table: pa.Array) -> pa.Array:
     """Replace each packed 32-bit key with that row of `table`, and concatenate them in place."""
     data, bounds = flat_bytes(keys)

@@ -99,7 +99,7 @@ def training_mixture(spark: SparkSession, source: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     vocabulary = Vocabulary.load(rank_file)
-    return bpe.decode(bpe.encode(read_table(spark, source), vocabulary), vocabulary).select(
+    return bpe.encode(read_table(spark, source), vocabulary, and_decode=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
