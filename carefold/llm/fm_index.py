@@ -2,11 +2,11 @@
 
 Neither the text nor a plain suffix array is kept. Both the Burrows-Wheeler transform and the suffix
 positions are bit-packed wavelet trees, laid out level by level as a wavelet matrix (Claude, Navarro
-and Ordóñez, 2015). The first answers backward search, and the second finds a match's first place.
+and Ordóñez, 2015). The first answers backward search. Its shape follows the symbols' frequencies,
+so its levels hold less than one bit per symbol above the text's entropy. The second is balanced,
+and finds a match's first place.
 """
 
-from collections.abc import Iterable
-
 import numpy as np
 
 # Ends each passage of an indexed text. No match runs through it.
@@ -21,7 +21,7 @@ class WaveletLevel:
         self._words = np.packbits(padded, bitorder="little").view("<u8")
         ones = np.bitwise_count(self._words)
         self._earlier = np.cumsum(ones, dtype=np.uint32) - ones
-        self.n_zeros = len(bits) - int(ones.sum())
+        self.size, self.n_zeros = len(bits), len(bits) - int(ones.sum())
 
     def ones_before(self, places: np.ndarray) -> np.ndarray:
         words = places >> 6
@@ -33,19 +33,49 @@ class WaveletLevel:
         return np.where(bits, ones + self.n_zeros, places - ones)
 
 
-def _wavelet_tree(values: np.ndarray, bit_order: Iterable[int]) -> dict[int, WaveletLevel]:
+def _split(values: np.ndarray, bit: int) -> tuple[WaveletLevel, np.ndarray]:
+    """The level of one bit, and the values in the order that they have below it."""
+    is_set = (values & bit) != 0
+    return WaveletLevel(is_set), np.concatenate([values.compress(~is_set), values.compress(is_set)])
+
+
+def _balanced_tree(values: np.ndarray) -> dict[int, WaveletLevel]:
+    """A level for each bit, the highest first."""
     levels = {}
-    for bit in bit_order:
-        is_set = (values & (1 << bit)) != 0
-        levels[1 << bit] = WaveletLevel(is_set)
-        values = np.concatenate([values.compress(~is_set), values.compress(is_set)])
+    for place in reversed(range(int(values.max()).bit_length())):
+        levels[1 << place], values = _split(values, 1 << place)
     return levels
 
 
-def _suffix_array(text: np.ndarray) -> np.ndarray:
+def _compressed_tree(codes: np.ndarray) -> dict[int, WaveletLevel]:
+    """A level for each bit of `_prefix_codes`, the lowest first, without the codes that ended."""
+    levels, bit = {}, 1
+    while len(codes):
+        levels[bit], codes = _split(codes, bit)
+        bit *= 2
+        codes = codes[: np.count_nonzero(codes >= 2 * bit)]
+    return levels
+
+
+def _prefix_codes(counts: np.ndarray) -> np.ndarray:
+    """A Shannon code for symbols of these positive counts, read from the low bit up to a last 1.
+
+    The codes that end at a depth are its last nodes, so the others keep their places below it.
+    """
+    lengths = np.frexp(np.maximum((counts.sum() - 1) // counts, 1))[1]
+    codes, nodes = np.zeros(len(counts), np.uint32), np.zeros(1, np.uint32)
+    for depth in range(1, lengths.max() + 1):
+        ending = np.flatnonzero(lengths == depth)
+        nodes = np.concatenate([nodes, nodes | (1 << depth - 1)])
+        nodes, leaves = np.split(nodes, [len(nodes) - len(ending)])
+        codes[ending] = leaves | (1 << depth)
+    return codes
+
+
+def _suffix_array(text: np.ndarray, separator: int) -> np.ndarray:
     """Prefix doubling. Each separator sorts as a symbol of its own, so passages bound the depth."""
-    separators = text == SEPARATOR
-    ranks = np.where(separators, np.cumsum(separators), text + separators.sum())
+    n_passed = np.cumsum(text == separator)
+    ranks = text + np.where(text == separator, n_passed, (text > separator) * n_passed[-1])
     step = 1
     while True:
         keys = ranks << 32
@@ -61,13 +91,18 @@ class FMIndex:
     """An index of positive symbols, in passages that each end with `SEPARATOR`."""
 
     def __init__(self, text: np.ndarray):
-        suffixes = _suffix_array(text).astype(np.uint32)
-        self._size = len(text)
-        # With the low bit first, the last level is in order of symbol, like the first column of the
-        # sorted suffixes. Descending the tree is then the whole last-to-first mapping.
-        n_bits = int(text.max()).bit_length()
-        self._preceding = _wavelet_tree(np.roll(text, 1)[suffixes], range(n_bits))
-        self._positions = _wavelet_tree(suffixes, reversed(range(len(text).bit_length())))
+        self._size, self._codes = len(text), _prefix_codes(np.maximum(np.bincount(text), 1))
+        # Suffixes are sorted by code, which is the order in which symbols leave the tree.
+        # Descending it is then the whole last-to-first mapping, and no table of counts is kept.
+        coded = self._codes[text]
+        suffixes = _suffix_array(coded, self._codes[SEPARATOR]).astype(np.uint32)
+        self._preceding = _compressed_tree(np.roll(coded, 1)[suffixes])
+        self._positions = _balanced_tree(suffixes)
+
+    @property
+    def bits_per_symbol(self) -> float:
+        """The mean length of a symbol's code in the transform."""
+        return sum(level.size for level in self._preceding.values()) / self._size
 
     def matching_statistics(
         self, stream: np.ndarray, ends: np.ndarray, longest: np.ndarray, before: np.ndarray
@@ -99,9 +134,19 @@ class FMIndex:
 
     def _prepend(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """From the suffix ranges of some patterns, those of each with a symbol put in front."""
+        # With the shortest codes first, the patterns that go on below a level are one slice.
+        codes = self._codes.take(symbols)
+        order = np.argsort(np.frexp(codes)[1].astype(np.uint8), kind="stable")
+        codes, rows = codes.take(order), rows.take(order, axis=1)
+        found = np.empty_like(rows)
         for bit, level in self._preceding.items():
-            rows = level.descend(rows, level.ones_before(rows), (symbols & bit) != 0)
-        return rows
+            rows = level.descend(rows, level.ones_before(rows), (codes & bit) != 0)
+            n_ending = np.count_nonzero(codes < 4 * bit)
+            if n_ending:
+                n_below = self._preceding[2 * bit].size if 2 * bit in self._preceding else 0
+                found[:, order[:n_ending]] = rows[:, :n_ending] + self._size - level.size - n_below
+                codes, order, rows = codes[n_ending:], order[n_ending:], rows[:, n_ending:]
+        return found
 
     def _first_position(self, rows: np.ndarray) -> np.ndarray:
         """The least text position in each non-empty range of suffixes."""

@@ -46,6 +46,26 @@ def test_matching_statistics_match_brute_force(passages, data):
     ]
 
 
+@pytest.mark.parametrize("skew", [1.1, 1.5, 4])
+def test_the_transform_shrinks_to_the_entropy_and_stays_searchable(skew):
+    draw = np.random.default_rng(0)
+    text = draw.zipf(skew, 5000) % 255 + 1
+    text[49::50] = SEPARATOR
+    index = FMIndex(text)
+    shares = np.unique(text, return_counts=True)[1] / len(text)
+    assert index.bits_per_symbol < 1 - shares @ np.log2(shares)
+
+    stream = np.concatenate([text[:300], draw.permutation(text)[:300]])
+    stream = stream[stream != SEPARATOR]
+    ends = np.arange(1, len(stream) + 1)
+    found = index.matching_statistics(stream, ends, ends, np.full(len(ends), len(text)))
+    indexed, streamed = bytes(text.tolist()), bytes(stream.tolist())
+    assert found.tolist() == [
+        max(n for n in range(min(end, 50) + 1) if streamed[end - n : end] in indexed)
+        for end in ends
+    ]
+
+
 @pytest.mark.parametrize("window, salt_above", [(20, 256), (20, 3), (5, 4), (1, 8)])
 def test_removal_matches_brute_force(docs_of, window, salt_above):
     draw = random.Random(window)
