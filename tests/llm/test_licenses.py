@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -20,9 +21,28 @@ def mentions_by_hand(doc_id, text, *_):
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
     starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(
-        starts, default=None
-    ), max(starts, default=None), labels
+    first, last = min(starts, default=None), max(starts, default=None)
+    return doc_id, len(words), len(found), first, last, labels
+
+
+def detections_by_hand(text):
+    """Every signature is tried, whatever its keyword, and every two matches are compared."""
+    spaced = " ".join(["", *re.findall(licenses.WORD, text.lower()), ""])
+    first_rule = {}
+    for rank, signature in enumerate(SIGNATURES):
+        for match in re.finditer(f" (?:{signature.pattern})(?= )", spaced):
+            first_rule.setdefault(tuple(spaced.count(" ", 0, at) for at in match.span()), rank)
+    outermost = [
+        (start, end, rank)
+        for (start, end), rank in sorted(first_rule.items())
+        if sum(a <= start and end <= b for a, b in first_rule) == 1
+    ]
+    return [
+        (SIGNATURES[rank].label, start, end, SIGNATURES[rank].score)
+        for start, end, rank in outermost
+        if SIGNATURES[rank].label
+        and not any(a < end and start < b and other < rank for a, b, other in outermost)
+    ]
 
 
 def test_mentions_match_brute_force(spark, folder_of):
@@ -68,10 +88,38 @@ def test_overlaps_are_resolved_by_containment_and_then_priority(docs_of):
     assert found == Counter([(1, "outer", 1, 4), (2, "crossing", 2, 4), (2, "inner", 4, 5)])
 
 
-@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.data())
-def test_no_signature_can_match_without_its_keyword(data):
-    assert len(SIGNATURES) > 250
-    for signature in SIGNATURES:
-        example = data.draw(st.from_regex(signature.pattern, fullmatch=True))
-        assert signature.keyword in example.split(" ")
+@pytest.fixture(scope="module")
+def notices():
+    """Each signature with a few made-up texts that its pattern matches in full."""
+    patterns = [signature.pattern.replace(".", " ") for signature in SIGNATURES]
+    # Signatures only ever see words and spaces.
+    letters = "".join(sorted({" ", *filter(str.isalnum, "".join(patterns).lower())}))
+    pairs = []
+
+    @settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+    @given(st.tuples(*(st.from_regex(p, fullmatch=True, alphabet=letters) for p in patterns)))
+    def draw(texts):
+        pairs.extend(zip(SIGNATURES, texts))
+
+    draw()
+    return pairs
+
+
+def test_no_signature_can_match_without_its_keyword(notices):
+    assert len(notices) >= len(SIGNATURES) > 250
+    assert all(signature.keyword in text.split(" ") for signature, text in notices)
+
+
+def test_no_signature_is_shadowed_by_another_label(notices):
+    for signature, text in notices:
+        labels = [label for label, *_ in detections_by_hand(text)]
+        assert labels == ([signature.label] if signature.label else []), text
+
+
+def test_every_signature_matches_brute_force_alone_and_in_company(docs_of, notices):
+    draw, alone = random.Random(0), [text for _, text in notices]
+    texts = alone + [" ".join(draw.choices(alone, k=8)).title() for _ in range(300)]
+    scanned = licenses.scan_licenses(docs_of(list(enumerate(texts))))
+    assert bag(scanned.selectExpr("doc_id", "inline(detections)")) == Counter(
+        (doc_id, *found) for doc_id, text in enumerate(texts) for found in detections_by_hand(text)
+    )
