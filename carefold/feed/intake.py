@@ -1,5 +1,6 @@
 """Turning requests into rows: validating them and swapping business values for ids."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from carefold.feed.requests import DELETES, LOOKED_UP_IN, RequestKind
 from carefold.feed.validation import VALID, validate
 from carefold.model import TABLES
 from carefold.operators.frames import restrict, union_all
+from carefold.operators.ordered import row_number, scan_groups
 from carefold.operators.skew import splittable
 from carefold.sources.database import Database
 from carefold.sources.literals import literal_table
@@ -24,12 +26,14 @@ class Intake:
 
     `invalid` has each refused body and its `faults`. `unmatched` has a row for each `member` whose
     `value` names nobody; if `in_list`, the request went ahead without that person. `candidates`
-    are rows of the target table, still without ids and unchecked for key conflicts.
+    are rows of the target table, still without ids and unchecked for key conflicts. For each member
+    that is a list, `listed` has a row with the `id` of every person that it names.
     """
 
     invalid: DataFrame
     unmatched: DataFrame
     candidates: DataFrame
+    listed: Mapping[str, DataFrame]
 
 
 def requests_of(feed: DataFrame, kind: RequestKind) -> DataFrame:
@@ -53,6 +57,10 @@ def take_in(db: Database, kind: RequestKind, requests: DataFrame, scratch: Scrat
         invalid=checked.where(f"NOT {VALID}").select("request_id", "corps", "faults"),
         unmatched=_misses(db, kind, valid),
         candidates=as_table_rows(_matches(db, kind, valid), kind),
+        listed={
+            member: _values(valid, kind, member).join(_parents(db, member), "value").drop("value")
+            for member in kind.lists
+        },
     )
 
 
@@ -69,10 +77,6 @@ def _matches(db: Database, kind: RequestKind, requests: DataFrame) -> DataFrame:
     join only. So an omitted member isn't kept by an outer join: it matches a null parent.
     """
     rows = requests
-    for member, column in kind.lists.items():
-        people = _values(requests, kind, member).join(_parents(db, member), "value")
-        ids = people.groupBy("request_id").agg(F.sort_array(F.collect_list("id")).alias(column))
-        rows = rows.join(ids, "request_id", "left")
     nobody = literal_table(db.spark, [(None, None)], "value string, id bigint")
     for member, column in kind.lookups.items():
         parents = _parents(db, member)
@@ -104,7 +108,22 @@ def as_table_rows(rows: DataFrame, kind: RequestKind) -> DataFrame:
         for f in TABLES[kind.table].fields
         if f.name != "id"
     ]
-    return rows.selectExpr("request_id", *values, *(c for c in kind.lists.values() if c in given))
+    return rows.selectExpr("request_id", *values)
+
+
+def as_list_rows(people: DataFrame, owners: DataFrame, name: str) -> DataFrame:
+    """Rows of the list table `name`: each request's `people`, by id, under each of its `owners`.
+
+    Both have `request_id` and `id`. A placeholder number can name a large share of all people, so
+    a list is numbered in slices and never gathered into one value.
+    """
+    table = TABLES[name]
+    (person,) = set(table.columns) - set(table.locator)
+    return (
+        scan_groups(people, ["request_id"], ["id"], {"place": row_number()})
+        .selectExpr("request_id", f"id AS {person}", "int(place) AS pos")
+        .join(owners.selectExpr("request_id", f"id AS {table.row_id}"), "request_id")
+    )
 
 
 def requested_deletes(db: Database, table: str) -> DataFrame:

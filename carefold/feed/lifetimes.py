@@ -10,14 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carefold.feed.intake import as_table_rows
+from carefold.feed.intake import as_list_rows, as_table_rows
 from carefold.feed.requests import ALL_KINDS, DELETES, INSERTS, LOOKED_UP_IN, RequestKind, any_of
 from carefold.integrity.checks import references
 from carefold.integrity.faults import skip_conflicts
 from carefold.model import TABLES
 from carefold.operators.intervals import take_turns
 from carefold.operators.numbering import LARGEST_ID, number_rows
-from carefold.operators.ordered import last_known, row_number, scan_groups
+from carefold.operators.ordered import last_known, scan_groups
 from carefold.operators.skew import splittable
 from carefold.session import in_parallel
 from carefold.sources.database import Database
@@ -71,12 +71,8 @@ class Lifetimes:
             fresh = skip_conflicts(TABLES[name], candidates, order, self._db.stored(name))
         self.added[name] = number_rows(fresh, order, "id", self._scratch, self._last_id(name))
 
-        for member in kind.lists:
-            person = LOOKED_UP_IN[member][0]
-            people = scan_groups(self._matches(member), ["request_id"], ["id"], {"n": row_number()})
-            self.added[f"rdv_{person}"] = people.selectExpr(
-                "request_id", f"id AS {person}_id", "int(n) AS pos"
-            ).join(self.added[name].selectExpr("request_id", "id AS rdv_id"), "request_id")
+        for member, table in kind.lists.items():
+            self.added[table] = as_list_rows(self._matches(member), self.added[name], table)
 
     def _last_id(self, name: str) -> int:
         """New parents skip the ids that broken references hold, or they would adopt those rows."""

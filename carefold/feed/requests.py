@@ -38,8 +38,8 @@ class RequestKind:
     """One accepted combination of verb and table.
 
     `lookups` maps a member to the column that receives the ids it matches; a request gives a row
-    for every match, or for the lowest only with `lowest_match`. `lists` does the same for members
-    that name several people. `derive` gives the columns that no member holds.
+    for every match, or for the lowest only with `lowest_match`. `lists` maps a member that names
+    several people to the table that lists them. `derive` gives the columns that no member holds.
     """
 
     verb: str
@@ -128,7 +128,7 @@ INSERTS = {
             ["type_rdv_code", "lieu", "objet"],
             {"structure_nom": "structure_id"},
             [Field("patients", TEXT_LIST), Field("professionnels", TEXT_LIST)],
-            lists={"patients": "patient_ids", "professionnels": "professionnel_ids"},
+            lists={"patients": "rdv_patient", "professionnels": "rdv_professionnel"},
             derive=_next_day_slot,
         ),
         _insert(

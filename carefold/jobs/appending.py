@@ -15,7 +15,6 @@ from carefold.operators.numbering import number_rows
 from carefold.operators.ordered import row_number, scan_groups
 from carefold.plans.adhoc import register_all
 from carefold.session import in_parallel
-from carefold.sources import extracts
 from carefold.sources.database import Change, Database, Source
 from carefold.sources.literals import literal_table
 from carefold.sources.locations import Location
@@ -28,26 +27,18 @@ def inserted_at(folder: Location, name: str) -> Location:
 
 
 def append_to_table(db: Database, folder: Location, name: str, added: DataFrame) -> list[Change]:
-    """Write the `added` rows, and their table as its stored rows plus those; note the highest id.
+    """Write the `added` rows, and their table as its stored rows plus those; note the last id."""
+    table = TABLES[name]
 
-    Where `added` holds a list column, as appointments do in their extract, its table grows too.
-    """
-    table, additions = TABLES[name], {name: added}
-    for list_table, column in extracts.LIST_COLUMNS.items():
-        if column in added.columns:
-            additions[list_table] = extracts.unpack(added, list_table)
-
-    def extend(target: str) -> Change:
-        rows = additions[target].selectExpr(*TABLES[target].columns)
-        return write_table(folder, target, db.stored(target).union(rows))
+    def extend() -> Change:
+        return write_table(folder, name, db.stored(name).union(added.selectExpr(*table.columns)))
 
     def note_last_id() -> Change:
         last_id = None if table.owner else added.agg(F.max(table.row_id)).first()[0]
         return Change(last_ids={} if last_id is None else {name: last_id})
 
-    steps = [note_last_id, *(partial(extend, target) for target in additions)]
-    _, *changes = in_parallel(db.spark, [partial(inserted_at(folder, name).publish, added), *steps])
-    return changes
+    steps = [partial(inserted_at(folder, name).publish, added), note_last_id, extend]
+    return in_parallel(db.spark, steps)[1:]
 
 
 def insert_rows(

@@ -11,7 +11,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.feed.intake import requests_of, take_in
+from carefold.feed.intake import as_list_rows, requests_of, take_in
 from carefold.feed.requests import INSERTS, RequestKind, any_of
 from carefold.integrity.faults import skip_conflicts
 from carefold.jobs.appending import append_to_table, insert_rows, inserted_at
@@ -22,6 +22,7 @@ from carefold.operators.numbering import number_rows
 from carefold.plans.lookups import by_id
 from carefold.session import in_parallel
 from carefold.sources.database import Change, Database, Source
+from carefold.sources.extracts import LIST_COLUMNS, repack
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch, materialize
 
@@ -34,13 +35,19 @@ def _apply(db: Database, folder: Location, kind: RequestKind, requests: DataFram
     with Scratch(db.spark) as scratch:
         done = inserted_at(folder, kind.table)
         added = done.read() if done.exists() else _new_rows(db, folder, kind, requests, scratch)
-        return append_to_table(db, folder, kind.table, added)
+        lists = {name: inserted_at(folder, name).read() for name in kind.lists.values()}
+        additions = {kind.table: added, **lists}
+        steps = [partial(append_to_table, db, folder, *addition) for addition in additions.items()]
+        return list(chain.from_iterable(in_parallel(db.spark, steps)))
 
 
 def _new_rows(
     db: Database, folder: Location, kind: RequestKind, requests: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Set aside the requests that give no row, and number the rows that the others give."""
+    """Set aside the requests that give no row, and number the rows that the others give.
+
+    The people on their lists are written first, so a restart that finds the rows finds those too.
+    """
     name, order = kind.table, kind.row_order
     steps = [partial(take_in, db, kind, requests, scratch), partial(db.last_id, name)]
     intake, last_id = in_parallel(db.spark, steps)
@@ -50,19 +57,30 @@ def _new_rows(
         partial((folder / "invalid" / name).publish, intake.invalid),
         partial((folder / "unmatched" / name).publish, intake.unmatched),
     ]
-    return in_parallel(db.spark, steps)[0]
+    added = in_parallel(db.spark, steps)[0]
+
+    def write_list(member: str, table: str) -> None:
+        people = scratch.keep(intake.listed[member])
+        inserted_at(folder, table).publish(as_list_rows(people, added, table))
+
+    in_parallel(db.spark, [partial(write_list, *pair) for pair in kind.lists.items()])
+    return added
 
 
 def _insert(spark: SparkSession, source: Source, output: Output, name: str) -> DataFrame:
-    """Apply one table's requests. Returns the new rows: request, parents, id, then values."""
+    """Apply one table's requests. Returns the new rows: request, parents, id, values and lists."""
     db, kind = Database.open(spark, source), INSERTS[name]
 
     def work(folder: Location) -> Database:
         return db.after(*_apply(db, folder, kind, requests_of(db.feed(), kind).distinct()))
 
     folder = run_once(db, output, "insert", work, table=name)
-    columns = [*kind.row_order, *TABLES[name].columns, *kind.lists.values()]
-    return inserted_at(folder, name).read().selectExpr(*dict.fromkeys(columns))
+    added, columns = inserted_at(folder, name).read(), [*kind.row_order, *TABLES[name].columns]
+    for table in kind.lists.values():
+        added = added.join(repack(inserted_at(folder, table).read(), table), "id", "left")
+        ids = LIST_COLUMNS[table]
+        columns.append(f"concat_ws(',', cast({ids} AS array<string>)) AS {ids}")
+    return added.selectExpr(*dict.fromkeys(columns))
 
 
 def insert_patients(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -95,13 +113,10 @@ def insert_care_team(spark: SparkSession, source: Source, output: Output = None)
 def insert_appointments(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Book half an hour on the next day for each request, and record who attends.
 
-    Someone who can't be found is left out, and the appointment stands.
+    Someone who can't be found is left out, and the appointment stands. Only the returned report
+    joins the attendees' ids into one text; the job itself writes a row for each.
     """
-    added = _insert(spark, source, output, "rendez_vous")
-    lists = INSERTS["rendez_vous"].lists.values()
-    return added.withColumns(
-        {ids: F.expr(f"concat_ws(',', cast({ids} AS array<string>))") for ids in lists}
-    )
+    return _insert(spark, source, output, "rendez_vous")
 
 
 def insert_attendees(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:

@@ -92,6 +92,29 @@ def test_stored_rows_stay_and_keyed_rows_go_in_once(spark, awkward, tmp_path, in
     assert insert(spark, tmp_path).where(keyed).isEmpty()
 
 
+def test_a_crowd_under_one_number_attends_as_rows_despite_a_stop(spark, tmp_path, stop_at):
+    # Made-up patients who all carry the same placeholder number.
+    crowd = [(n, "0", "Inconnu", "X") for n in range(3, 103)]
+    feed = [
+        request(n, "insert", "rendez_vous", type_rdv_code="VISITE", patients=numbers)
+        for n, numbers in enumerate([["0", "000000000000002", "0"], ["000000000000001"], []])
+    ]
+    tables = {**CLINIC, "patient": CLINIC["patient"] + crowd, "arrivage": feed}
+    source, output = write_extracts(tmp_path / "source", tables), tmp_path / "output"
+    with stop_at("inserted/rdv_patient", after_writing=True):
+        inserts.insert_appointments(spark, source, output)
+    report = inserts.insert_appointments(spark, source, output)
+
+    attendances = [(1, 1, 1), *((2, n, n - 1) for n in range(2, 103)), (3, 1, 1)]
+    assert sorted(rows_of(Database.open(spark, output).stored("rdv_patient"))) == attendances
+    assert "patient_ids" not in spark.read.parquet(str(output / "inserted/rendez_vous")).columns
+    assert rows_of(report, "id", "patient_ids", "professionnel_ids") == [
+        (2, ",".join(map(str, range(2, 103))), ""),
+        (3, "1", ""),
+        (4, "", ""),
+    ]
+
+
 def test_the_id_of_a_deleted_row_is_not_issued_again(spark, with_feed, tmp_path):
     added = inserts.insert_lab_results(spark, with_feed, tmp_path / "added")
     assert rows_of(added, "id") == [(2,)]
