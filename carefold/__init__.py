@@ -2,5 +2,6 @@
 
 from carefold.session import create_session
 from carefold.sources.database import Database
+from carefold.sources.scratch import scratch_scope
 
-__all__ = ["Database", "create_session"]
+__all__ = ["Database", "create_session", "scratch_scope"]

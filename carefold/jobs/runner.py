@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from carefold.model import TABLES
 from carefold.sources.database import COMPLETION_MARKER, START_MARKER, Change, Database
 from carefold.sources.locations import Location
-from carefold.sources.scratch import Scratch
+from carefold.sources.scratch import Scratch, scratch_scope
 
 Output = str | os.PathLike | None
 
@@ -62,11 +62,15 @@ def started_at(folder: Location) -> datetime:
 def run_once(
     db: Database, output: Output, job: str, work: Callable[[Location], Database], **parameters
 ) -> Location:
-    """Let `work` fill the output folder and record the state it returns, unless that is done."""
+    """Let `work` fill the output folder and record the state it returns, unless that is done.
+
+    The intermediate tables of `work` are freed as soon as the job is complete.
+    """
     folder = claim_folder(db, output, job, **parameters)
     marker = folder / COMPLETION_MARKER
     if not marker.exists():
-        marker.publish_note(work(folder).describe())
+        with scratch_scope(db.spark):
+            marker.publish_note(work(folder).describe())
     return folder
 
 

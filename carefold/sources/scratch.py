@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carefold.session import shuffle_partitions
 from carefold.sources.locations import Location, observe_total
 
+# The folder of the innermost `scratch_scope`. As a local property, it follows `in_parallel` steps.
+_SCOPE = "carefold.scratchScope"
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, or failing that its warehouse."""
@@ -23,18 +28,24 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder, removed when its `with` block ends or else when the application does."""
+    """A new folder, which lasts as long as its `with` block, `scratch_scope` or application."""
 
     def __init__(self, spark: SparkSession):
-        self.folder = Location(spark, _checkpoint_root(spark)) / f"carefold-{uuid4().hex}"
+        scope = spark.sparkContext.getLocalProperty(_SCOPE)
+        self.folder = Location(spark, scope or _checkpoint_root(spark)) / f"carefold-{uuid4().hex}"
         self._files, self._path = self.folder.hadoop()
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        if not scope:
+            self._files.deleteOnExit(self._path)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Remove the folder with all its tables."""
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
 
@@ -73,3 +84,20 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """`Scratch.keep` for a table that a returned DataFrame goes on reading."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all the intermediate tables and trial outputs that this thread makes within the block.
+
+    Results must be written or collected inside it. After an error the tables stay until the outer
+    scope or the application ends, because the exception may carry rows that are read from them.
+    """
+    context, scratch = spark.sparkContext, Scratch(spark)
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, scratch.folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+    scratch.release()

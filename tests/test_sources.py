@@ -6,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from carefold import Database, scratch_scope
 from carefold.functions.dates import utc
 from carefold.jobs.exports import export_json
+from carefold.jobs.runner import Refused, run_once
+from carefold.session import in_parallel
 from carefold.sources.json_lines import ROW_COUNT_NOTE
 from carefold.sources.locations import Location
-from carefold.sources.scratch import Scratch
+from carefold.sources.scratch import Scratch, materialize
 from tests.building import frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -34,8 +37,40 @@ def test_scratch_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     assert set(root.iterdir()) == before
 
 
+def test_a_scope_frees_its_own_tables_and_those_of_its_steps(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    older = materialize(spark.range(1))
+    before = set(root.iterdir())
+    with scratch_scope(spark):
+        outer = materialize(spark.range(2))
+        with scratch_scope(spark):
+            inner = [Scratch(spark), *in_parallel(spark, [lambda: Scratch(spark)])]
+        assert not any(scratch.folder.exists() for scratch in inner)
+        assert outer.count() == 2
+    assert set(root.iterdir()) == before
+    assert older.count() == 1
+
+
+def test_a_job_frees_its_tables_unless_a_refusal_reads_them(spark, tmp_path):
+    db, made = Database.open(spark, tmp_path), []
+
+    def finish(folder):
+        made.append(Scratch(spark).folder)
+        return db
+
+    def refuse(folder):
+        raise Refused("Made up for the test.", materialize(spark.range(1)))
+
+    trial = run_once(db, None, "finishing", finish)
+    assert trial.exists() and not made[0].exists()
+    with pytest.raises(Refused) as refusal:
+        run_once(db, None, "refusing", refuse)
+    assert rows_of(refusal.value.rows) == [(0,)]
+    assert Path(Scratch(spark).folder.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         Scratch(SimpleNamespace(conf={"spark.sql.warehouse.dir": "file:/w"}, sparkContext=cluster))
 
