@@ -24,11 +24,14 @@ JOIN_SETTINGS = {
 
 # No built-in query depends on these for its result. They set the zone that ad-hoc SQL sees, keep
 # timestamps filterable in Parquet, and spare each column expression the recording of its call site.
+# Spark keeps 100 generated classes, which two jobs outgrow, so a chain of them would compile the
+# same code over and over.
 SETTINGS = {
     **JOIN_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
