@@ -10,6 +10,7 @@ from carefold.feed.requests import DELETES, LOOKED_UP_IN, RequestKind
 from carefold.feed.validation import VALID, validate
 from carefold.model import TABLES
 from carefold.operators.frames import restrict, union_all
+from carefold.operators.joins import shuffled
 from carefold.operators.ordered import row_number, scan_groups
 from carefold.operators.skew import splittable
 from carefold.sources.database import Database
@@ -122,7 +123,7 @@ def as_list_rows(people: DataFrame, owners: DataFrame, name: str) -> DataFrame:
     return (
         scan_groups(people, ["request_id"], ["id"], {"place": row_number()})
         .selectExpr("request_id", f"id AS {person}", "int(place) AS pos")
-        .join(owners.selectExpr("request_id", f"id AS {table.row_id}"), "request_id")
+        .join(shuffled(owners.selectExpr("request_id", f"id AS {table.row_id}")), "request_id")
     )
 
 

@@ -16,6 +16,7 @@ from carefold.integrity.checks import references
 from carefold.integrity.faults import skip_conflicts
 from carefold.model import TABLES
 from carefold.operators.intervals import take_turns
+from carefold.operators.joins import broadcast_if_few, shuffled
 from carefold.operators.numbering import LARGEST_ID, number_rows
 from carefold.operators.ordered import last_known, scan_groups
 from carefold.operators.skew import splittable
@@ -38,6 +39,7 @@ class Lifetimes:
 
     `added` has each table's new rows with their request, `deaths` the `id` and `died` of the rows
     that delete requests name, and `matched` the insert requests whose lookups all found something.
+    Only terminology and a table's `deaths`, if they are few, are ever broadcast.
     """
 
     def __init__(self, db: Database, requests: DataFrame, scratch: Scratch):
@@ -89,7 +91,7 @@ class Lifetimes:
         for member, column in kind.lookups.items():
             found = self._matches(member)
             found = found.groupBy("request_id").min("id") if kind.lowest_match else found
-            rows = rows.join(found.toDF("request_id", column), "request_id", "left")
+            rows = rows.join(shuffled(found.toDF("request_id", column)), "request_id", "left")
             rows = rows.where(f"{member} IS NULL OR {column} IS NOT NULL")
         return as_table_rows(rows, kind)
 
@@ -101,7 +103,7 @@ class Lifetimes:
         """The candidates whose unique key no living row holds at their turn, with `died`."""
         (key,) = TABLES[name].natural_keys
         own = self._mentions.where(f"member = '{_OWN_VALUE}' AND parent = '{name}'")
-        rows = candidates.join(own.select("request_id", "died"), "request_id", "left")
+        rows = candidates.join(shuffled(own.select("request_id", "died")), "request_id", "left")
         rows = self._scratch.keep(rows)
         holders = self._stored(name).where(key.applies).groupBy(*key.columns)
         holders = holders.agg(
@@ -109,11 +111,12 @@ class Lifetimes:
         )
         claims = (
             rows.where(key.applies)
-            .join(splittable(holders, key.columns[0]), list(key.columns), "left")
+            .join(shuffled(splittable(holders, key.columns[0])), list(key.columns), "left")
             .where("held IS NULL OR (NOT held AND request_id > freed)")
         )
         winners = take_turns(claims, key.columns, "request_id", "died", self._scratch)
-        return rows.where(f"NOT ({key.applies})").unionByName(rows.join(winners, "request_id"))
+        with_key = rows.join(shuffled(winners), "request_id")
+        return rows.where(f"NOT ({key.applies})").unionByName(with_key)
 
     def _stored(self, name: str) -> DataFrame:
         """The stored rows of a table, with `died`."""
@@ -122,7 +125,7 @@ class Lifetimes:
         column = _DELETED_BY[name]
         deletes = self._mentions.where(f"parent = '{name}' AND died = request_id")
         first = deletes.groupBy("value").min("died").toDF(column, "died")
-        return self._db.stored(name).join(splittable(first, column), column, "left")
+        return self._db.stored(name).join(shuffled(splittable(first, column)), column, "left")
 
     def _look_up(self, name: str) -> None:
         """Answer all lookups in a table whose rows are settled."""
@@ -137,10 +140,11 @@ class Lifetimes:
         by_generation = _FOUND_BY[name] == _DELETED_BY.get(name)
         survives = "next_delete <=> died" if by_generation else "(died < request_id) IS NOT TRUE"
         is_alive = f"value = held AND {survives} AND (born > request_id) IS NOT TRUE"
-        found = asked.join(lives, F.expr(is_alive)).select("request_id", "member", "id")
-        self._found[name] = self._scratch.keep(found)
+        found = shuffled(asked).join(self._db.broadcast_if_small(lives, name), F.expr(is_alive))
+        self._found[name] = self._scratch.keep(found.select("request_id", "member", "id"))
         if name in DELETES:
-            self.deaths[name] = self._scratch.keep(lives.select("id", "died").dropna())
+            deaths, n_deaths = self._scratch.keep_and_total(lives.select("id", "died").dropna())
+            self.deaths[name] = broadcast_if_few(deaths, n_deaths)
 
 
 def _mentions(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carefold.functions.json_text import is_well_formed
 from carefold.model import CODE_LISTS, Table
 from carefold.operators.frames import first_per_key, names_where, union_all
+from carefold.operators.joins import shuffled
 from carefold.plans.lookups import by_id, labels
 from carefold.sources.database import Database
 
@@ -82,6 +83,6 @@ def skip_conflicts(
         first = first_per_key(rows.where(key.applies), key.columns, order)
         if stored is not None:
             taken = stored.where(key.applies).select(*key.columns).distinct()
-            first = first.join(taken, list(key.columns), "left_anti")
+            first = first.join(shuffled(taken), list(key.columns), "left_anti")
         kept.append(first)
     return union_all(kept)

@@ -12,6 +12,7 @@ from carefold.jobs.runner import Output, run_once, write_table
 from carefold.jobs.transactions import record_handled, sort_lots
 from carefold.model import TABLES, OnDelete, references_to
 from carefold.operators.frames import union_all
+from carefold.operators.joins import shuffled
 from carefold.plans.adhoc import register_all
 from carefold.session import in_parallel
 from carefold.sources.database import Change, Database, Source
@@ -98,7 +99,7 @@ def _outcomes(
     return (
         committed.selectExpr("request_id", "lot_id", "false AS is_refused")
         .union(refused)
-        .join(totals, "request_id", "left")
+        .join(shuffled(totals), "request_id", "left")
         .selectExpr("request_id", "lot_id", outcome, *_COUNTERS)
         .fillna(0, list(_COUNTERS))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carefold.feed.requests import ALL_KINDS
 from carefold.feed.validation import VALID, validate
 from carefold.jobs.runner import Output, run_once
+from carefold.operators.joins import broadcast_if_few
 from carefold.session import in_parallel
 from carefold.sources.database import HANDLED, Change, Database, Source
 from carefold.sources.extracts import FEED
@@ -48,7 +49,7 @@ def sort_lots(db: Database, folder: Location) -> Change:
         (folder / "report").publish(verdicts)
 
         spoiled = (folder / "report").read(verdicts.schema).where("NOT committed")
-        spoiled = spoiled.select("lot_id", "first_invalid_id")
+        spoiled = broadcast_if_few(spoiled.select("lot_id", "first_invalid_id"), spoiled.count())
         committed = requests.join(spoiled, "lot_id", "left_anti").selectExpr(*feed.columns)
         steps = [
             partial((folder / "committed").publish, committed, partitionBy="cible"),

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carefold.operators.joins import shuffled
 from carefold.operators.ordered import last_known, running_sum, scan_groups
 from carefold.operators.pairs import pair_with_followers
 from carefold.operators.skew import splittable
@@ -87,8 +88,9 @@ def take_turns(
     jumps, n_jumps = scratch.keep_and_total(chained.select("leaves", "next").dropna())
     winners = claims.groupBy(*keys).agg(F.min(start).alias("leaves")).select("leaves")
     while n_jumps:
-        winners = scratch.keep(winners.union(winners.join(jumps, "leaves").select("next")))
-        doubled = jumps.toDF("leaves", "via").join(jumps.toDF("via", "next"), "via").drop("via")
+        onward = shuffled(jumps)
+        winners = scratch.keep(winners.union(winners.join(onward, "leaves").select("next")))
+        doubled = jumps.toDF("leaves", "via").join(onward.toDF("via", "next"), "via").drop("via")
         jumps, n_jumps = scratch.keep_and_total(doubled)
     return winners.toDF(start)
 
