@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.functions.identity import bare_letters, complete_health_number
+from carefold.operators.frames import union_all
+from carefold.operators.joins import broadcast_if_few, shuffled
 from carefold.operators.ordered import group_size, row_number, scan_groups
 from carefold.operators.pairs import pair_with_followers
 from carefold.operators.skew import join_group_summary
@@ -43,6 +45,9 @@ PRIOR_PAIRS_PER_RECORD = 0.05
 # Strangers are this many times likelier to be one slip apart in a field than equal in it.
 SLIP_NEIGHBOURS = 20
 
+# Up to this many records are compared with one another in one task. More are subdivided first.
+COMPARED_AT_ONCE = 256
+
 
 def link_similar_patients(spark: SparkSession, source: Source, min_score: float = 0.5) -> DataFrame:
     """Pairs of patient records with the probability, `score`, that they are one person.
@@ -89,7 +94,7 @@ def score_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The `score` and the comparisons of each (`first_id`, `second_id`) of weighed records."""
     for side in ("first", "second"):
         renamed = profiles.toDF(*(f"{side}_{column}" for column in profiles.columns))
-        pairs = pairs.join(renamed, f"{side}_id")
+        pairs = pairs.join(shuffled(renamed), f"{side}_id")
     evidence = (
         f"CASE {field} WHEN 'equal' THEN first_{field}_equal WHEN 'slip' THEN first_{field}_slip"
         f" WHEN 'different' THEN {same_person.different}D ELSE 1D END"
@@ -112,34 +117,48 @@ def _variants(text: str) -> str:
 
 
 def _candidates(profiles: DataFrame, min_score: float) -> DataFrame:
-    """The pairs of each block that may reach `min_score`, found without forming the others.
+    """The pairs of each block that may reach `min_score`, found without shuffling the others.
 
-    A block is subdivided by each of its remaining fields in turn. A record carries the best `odds`
-    that it can have with a later record of its part, and a part is dropped once none of its records
-    can get to the score. So a block made by a placeholder dissolves instead of going quadratic.
+    A small block is settled where it is gathered. A crowded one is subdivided by its next field,
+    and its parts are treated likewise. A record carries the best `odds` that it can have with a
+    later record of its part, and a part is dropped once none of its records can get to the score.
+    So a block made by a placeholder dissolves instead of going quadratic.
     """
     depth = len(FIELDS) - min(map(len, BLOCKS))
     blocks = ", ".join(_block(number, fields, depth) for number, fields in enumerate(BLOCKS))
-    parts = profiles.selectExpr("id", f"inline(array({blocks}))")
+    parts = profiles.selectExpr("id", f"inline(array({blocks}))").where("part IS NOT NULL")
+    pairs = []
     with Scratch(profiles.sparkSession) as scratch:
-        for _ in range(depth):
-            parts = _subdivide(scratch.keep(_promising(parts, min_score)))
+        for n_ahead in range(depth, 0, -1):
+            crowded = parts.groupBy("part").count().where(f"count > {COMPARED_AT_ONCE}")
+            crowded = broadcast_if_few(*scratch.keep_and_total(crowded.select("part")))
+            small, large = (parts.join(crowded, "part", how) for how in ("left_anti", "left_semi"))
+            pairs.append(materialize(_compare_within(small, n_ahead, min_score)))
+            parts = _subdivide(scratch.keep(_promising(large, min_score)))
         members = scratch.keep(_promising(parts, min_score).withColumnRenamed("id", "item"))
         numbered = scan_groups(
             members, ["part"], ["item"], {"place": row_number(), "size": group_size()}
         ).withColumn("reach", F.expr("IF(hopeful, size, place)"))
-        pairs = pair_with_followers(numbered, ["part"])
-    return pairs.selectExpr("earlier AS first_id", "later AS second_id").distinct()
+        pairs.append(pair_with_followers(numbered, ["part"]).drop("part"))
+    return union_all(pairs).selectExpr("earlier AS first_id", "later AS second_id").distinct()
 
 
 def _block(number: int, fields: list[str], depth: int) -> str:
-    """SQL for a record's `part` and `odds` in one block, and the `depth` fields still `ahead`."""
+    """SQL for a record's `part` and `odds` in one block, and the `depth` fields still `ahead`.
+
+    A field's `equal` is null if the records that agree in it too have met in an earlier block.
+    """
+
+    def equal(field: str) -> str:
+        have_met = any({*earlier} <= {*fields, field} for earlier in BLOCKS[:number])
+        return "double(NULL)" if have_met else f"{field}_equal"
+
     ahead = [
-        f"struct({field} AS value, {field}_equal AS equal, {field}_slip AS slip)"
+        f"struct({field} AS value, {equal(field)} AS equal, {field}_slip AS slip)"
         for field in FIELDS
         if field not in fields
     ]
-    ahead += ["struct(string(NULL) AS value, 1D AS equal, 1D AS slip)"] * (depth - len(ahead))
+    ahead += ["NULL"] * (depth - len(ahead))
     is_complete = " AND ".join(f"{field} IS NOT NULL" for field in fields)
     return f"""struct(
         IF({is_complete}, xxhash64({number}, {", ".join(fields)}), NULL) AS part,
@@ -148,6 +167,29 @@ def _block(number: int, fields: list[str], depth: int) -> str:
         array({", ".join(ahead)}) AS ahead)"""
 
 
+def _compare_within(parts: DataFrame, n_ahead: int, min_score: float) -> DataFrame:
+    """The `earlier` and `later` id of the pairs in small parts that may reach `min_score`."""
+
+    def best(place: int) -> str:
+        one, other = f"one.ahead[{place}]", f"other.ahead[{place}]"
+        return f"""CASE WHEN {one}.value = {other}.value THEN {one}.equal
+            WHEN levenshtein({one}.value, {other}.value, 2) > 0 THEN greatest({one}.slip, 1D)
+            ELSE 1D END"""
+
+    odds = " * ".join(["one.odds", *map(best, range(n_ahead))])
+    # Most parts hold one record, so gathering them before the shuffle would only add a sort.
+    return (
+        parts.repartition("part")
+        .groupBy("part")
+        .agg(F.expr("collect_list(struct(id, mark, odds, ahead)) AS records"))
+        .where("size(records) > 1")
+        .selectExpr("records", "explode(records) AS one")
+        .selectExpr("one", "explode(records) AS other")
+        .where(f"one.id < other.id AND one.mark != other.mark AND {_reaches(odds, min_score)}")
+        .selectExpr("one.id AS earlier", "other.id AS later")
+    )
+
+
 def _subdivide(parts: DataFrame) -> DataFrame:
     """Split by the next field: into its equal values, those a slip apart, and any at all.
 
@@ -158,23 +200,29 @@ def _subdivide(parts: DataFrame) -> DataFrame:
     equal = "array(struct(xxhash64(part, value) AS part, odds * equal AS odds, id AS mark))"
     slips = f"""transform({_variants("value")},
         variant -> struct(xxhash64(part, variant) AS part, odds * slip AS odds, {mark}))"""
+    branches = f"concat({regardless}, IF(equal IS NULL, array(), {equal}), {slips})"
     return parts.selectExpr("*", "inline(slice(ahead, 1, 1))").selectExpr(
         "id",
-        f"inline(IF(value IS NULL, {regardless}, concat({regardless}, {equal}, {slips})))",
+        f"inline(IF(value IS NULL, {regardless}, {branches}))",
         "slice(ahead, 2, size(ahead)) AS ahead",
     )
 
 
 def _promising(parts: DataFrame, min_score: float) -> DataFrame:
     """The records of the parts that hold a pair, and a record still `hopeful` of the score."""
-    # The margin allows for the products being taken in another order than in the final score.
-    best = """aggregate(ahead, odds * 1.000001D, (best, field) ->
+    best = """aggregate(ahead, odds, (best, field) ->
         best * IF(field.value IS NULL, 1D, greatest(field.equal, field.slip, 1D)))"""
-    rated = parts.selectExpr("*", f"{best} * {1 - min_score}D >= {min_score}D AS hopeful")
+    # Spark sizes `parts` as if subdividing added no rows, and would broadcast them.
+    rated = shuffled(parts.selectExpr("*", f"{_reaches(best, min_score)} AS hopeful"))
     summary = ["min(mark) < max(mark) AND bool_or(hopeful) AS alive"]
     return join_group_summary(rated, ["part"], summary, ["id"], "alive").drop("alive", "mark")
 
 
+def _reaches(odds: str, min_score: float) -> str:
+    # The margin allows for the products being taken in another order than in the final score.
+    return f"{odds} * 1.000001D * {1 - min_score}D >= {min_score}D"
+
+
 def _comparison(field: str) -> str:
     first, second = f"first_{field}", f"second_{field}"
     return (

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -241,3 +241,61 @@ def test_linkage_equals_scoring_every_pair_of_every_block(spark, tmp_path, monke
     links = rows_of(link_similar_patients(spark, tmp_path))
     assert len(links) > 100 and links == rows_of(everything.where("score >= 0.5"))
     assert scored[0].count() < len(pairs) / 20
+
+
+def test_small_groups_of_namesakes_are_not_multiplied_by_their_slips(spark, tmp_path, monkeypatch):
+    # Made-up people in groups of 20 namesakes, and one repeat with a slip in the health number.
+    draws = random.Random(5)
+    names = ["".join(draws.choices("abcdefgh", k=7)) for _ in range(30)]
+    people = [
+        (n, f"{draws.randrange(10**14):015}", name, name, date(1930, 1, 1) + timedelta(37 * n))
+        for n, name in enumerate(names * 20)
+    ]
+    people.append((600, "9" + people[0][1][1:], *people[0][2:]))
+    write_extracts(tmp_path, {"patient": people})
+    summarise, shuffled_rows = linkage.join_group_summary, []
+
+    def counting(rows, *others):
+        shuffled_rows.append(rows.count())
+        return summarise(rows, *others)
+
+    monkeypatch.setattr(linkage, "join_group_summary", counting)
+    links = rows_of(link_similar_patients(spark, tmp_path), "first_id", "second_id", "ins")
+    assert links == [(0, 600, "slip")]
+    assert sum(shuffled_rows) <= len(linkage.BLOCKS) * len(people)
+
+
+@pytest.mark.parametrize("at_once, min_score", [(1, 0.5), (5, 0.01), (5, 0), (1000, 0.5)])
+def test_links_are_the_same_whichever_blocks_are_subdivided(
+    spark, tmp_path, monkeypatch, at_once, min_score
+):
+    # Made-up people, repeated with every mix of equal, slipped, missing and different fields.
+    draws = random.Random(11)
+    names = ["".join(draws.choices("abcdef", k=5)) for _ in range(60)]
+
+    def person():
+        number = draws.choice(["0" * 15, f"{draws.randrange(10**15):015}"])
+        born = date(1950, 1, 1) + timedelta(400 * draws.randrange(40))
+        return number, draws.choice(names), draws.choice(names[:20]), born
+
+    people = []
+    for mix in product(range(4), repeat=4):
+        number, surname, given_name, born = original = person()
+        slipped = number[1:] + "7", surname[1:], given_name + "e", born + timedelta(1)
+        versions = original, slipped, (None,) * 4, person()
+        people += [original, [versions[version][field] for field, version in enumerate(mix)]]
+    draws.shuffle(people)
+    write_extracts(tmp_path, {"patient": [(n, *values) for n, values in enumerate(people)]})
+
+    profiles = linkage.weigh_records(Database.open(spark, tmp_path).stored("patient"))
+    records = [row.asDict() for row in profiles.orderBy("id").collect()]
+    pairs = [
+        (a["id"], b["id"])
+        for a, b in combinations(records, 2)
+        if any(all(a[f] is not None and a[f] == b[f] for f in block) for block in linkage.BLOCKS)
+    ]
+    scored = linkage.score_pairs(frame(spark, pairs, "first_id bigint, second_id bigint"), profiles)
+
+    monkeypatch.setattr(linkage, "COMPARED_AT_ONCE", at_once)
+    links = rows_of(link_similar_patients(spark, tmp_path, min_score))
+    assert len(links) > 5 and links == rows_of(scored.where(f"score >= {min_score}"))
