Stop apply_feed_increments from rereading what a run already knows

Symptom: apply_feed_increments counted every table before and after each delivery, and searched the same parents again for each target table.
Evidence: on sf0.01 it read 840,062 rows, with 637 scans, 216 exchanges and 2.6 MB of shuffle.
Fix: the report counts the inserted rows and carries table sizes forward, target tables share one search for unmatched values, lookups that were computed twice are kept, and the last id is taken while the new rows are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3720 -> 3063 s, shuffle 3.23 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 10.47 -> 9.70 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 193 MB; at 6 GB of input CPU 11834 -> 8380 s, shuffle 26.40 -> 19.76 GB, spill 0.00 -> 0.00 GB, read 62.15 -> 58.27 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 3145 -> 2688 s, shuffle 3.24 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 10.45 -> 9.69 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 269 -> 193 MB.

@@ -1,18 +1,21 @@
 """Turning requests into rows: validating them and swapping business values for ids."""
 
+from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carefold.feed.requests import DELETES, LOOKED_UP_IN, RequestKind
+from carefold.feed.requests import DELETES, INSERTS, LOOKED_UP_IN, RequestKind
 from carefold.feed.validation import VALID, validate
 from carefold.model import TABLES
 from carefold.operators.frames import restrict, union_all
 from carefold.operators.joins import shuffled
 from carefold.operators.ordered import row_number, scan_groups
 from carefold.operators.skew import splittable
+from carefold.session import in_parallel
 from carefold.sources.database import Database
 from carefold.sources.literals import literal_table
 from carefold.sources.scratch import Scratch
@@ -28,9 +31,11 @@ class Intake:
     `invalid` has each refused body and its `faults`. `unmatched` has a row for each `member` whose
     `value` names nobody; if `in_list`, the request went ahead without that person. `candidates`
     are rows of the target table, still without ids and unchecked for key conflicts. For each member
-    that is a list, `listed` has a row with the `id` of every person that it names.
+    that is a list, `listed` has a row with the `id` of every person that it names. `valid`
+    has the requests that these come from, with their members as columns.
     """
 
+    valid: DataFrame
     invalid: DataFrame
     unmatched: DataFrame
     candidates: DataFrame
@@ -54,10 +59,15 @@ def take_in(db: Database, kind: RequestKind, requests: DataFrame, scratch: Scrat
     checked = validate(db, requests, [kind]).drop("verbe", "cible")
     checked = scratch.keep(checked.withColumn("corps", F.expr(f"IF({VALID}, NULL, corps)")))
     valid = checked.where(VALID)
+    candidates = as_table_rows(_matches(db, kind, valid), kind)
+    if kind.lookups and TABLES[kind.table].natural_keys:
+        # Rows with a key and rows without are read apart, and each would repeat the lookups.
+        candidates = scratch.keep(candidates)
     return Intake(
+        valid=valid,
         invalid=checked.where(f"NOT {VALID}").select("request_id", "corps", "faults"),
-        unmatched=_misses(db, kind, valid),
-        candidates=as_table_rows(_matches(db, kind, valid), kind),
+        unmatched=_misses(db, {kind.table: valid}).drop("cible"),
+        candidates=candidates,
         listed={
             member: _values(valid, kind, member).join(_parents(db, member), "value").drop("value")
             for member in kind.lists
@@ -65,6 +75,21 @@ def take_in(db: Database, kind: RequestKind, requests: DataFrame, scratch: Scrat
     )
 
 
+def take_in_together(
+    db: Database, requests: Mapping[str, DataFrame], scratch: Scratch
+) -> dict[str, Intake]:
+    """`take_in` the requests of several tables, which share one search for unmatched values."""
+    steps = [partial(take_in, db, INSERTS[name], rows, scratch) for name, rows in requests.items()]
+    intakes = dict(zip(requests, in_parallel(db.spark, steps)))
+    asking = {name: intake.valid for name, intake in intakes.items() if INSERTS[name].lookups}
+    if len(asking) > 1:
+        misses = scratch.keep(_misses(db, asking), partition_by="cible")
+        for name in asking:
+            own = misses.where(F.col("cible") == name).drop("cible")
+            intakes[name] = replace(intakes[name], unmatched=own)
+    return intakes
+
+
 def _values(requests: DataFrame, kind: RequestKind, member: str) -> DataFrame:
     """Each distinct non-null `value` that a request gives for a member."""
     value = f"explode(array_distinct({member}))" if member in kind.lists else member
@@ -89,13 +114,23 @@ def _matches(db: Database, kind: RequestKind, requests: DataFrame) -> DataFrame:
     return rows
 
 
-def _misses(db: Database, kind: RequestKind, requests: DataFrame) -> DataFrame:
-    misses = [literal_table(db.spark, [], f"request_id bigint, {MISS_SCHEMA}")]
-    for member in [*kind.lookups, *kind.lists]:
-        stored = splittable(_parents(db, member).select("value").distinct(), "value")
-        missed = _values(requests, kind, member).join(stored, "value", "left_anti")
-        in_list = member in kind.lists
-        misses.append(missed.selectExpr("*", f"'{member}' AS member", f"{in_list} AS in_list"))
+def _misses(db: Database, requests: Mapping[str, DataFrame]) -> DataFrame:
+    """The values that name nobody, by target table as `cible`. Each parent is searched once."""
+    asked, stored = defaultdict(list), {}
+    for name, rows in requests.items():
+        kind = INSERTS[name]
+        for member in [*kind.lookups, *kind.lists]:
+            parent, in_list = LOOKED_UP_IN[member], member in kind.lists
+            origin = {"cible": F.lit(name), "member": F.lit(member), "in_list": F.lit(in_list)}
+            asked[parent].append(_values(rows, kind, member).withColumns(origin))
+            stored[parent] = _parents(db, member).select("value")
+
+    misses = [literal_table(db.spark, [], f"cible string, request_id bigint, {MISS_SCHEMA}")]
+    for parent, values in asked.items():
+        known = splittable(stored[parent].distinct(), "value").withColumn("is_known", F.lit(True))
+        # Spark would repeat an anti join for each part of the union.
+        judged = union_all(values).join(known, "value", "left")
+        misses.append(judged.where("is_known IS NULL").drop("is_known"))
     return union_all(misses)
 
 

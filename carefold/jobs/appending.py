@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.integrity.faults import faulty_rows, row_faults, skip_conflicts
@@ -34,11 +34,22 @@ def append_to_table(db: Database, folder: Location, name: str, added: DataFrame)
         return write_table(folder, name, db.stored(name).union(added.selectExpr(*table.columns)))
 
     def note_last_id() -> Change:
-        last_id = None if table.owner else added.agg(F.max(table.row_id)).first()[0]
+        last_id = _publish_added(inserted_at(folder, name), table, added)
         return Change(last_ids={} if last_id is None else {name: last_id})
 
-    steps = [partial(inserted_at(folder, name).publish, added), note_last_id, extend]
-    return in_parallel(db.spark, steps)[1:]
+    return in_parallel(db.spark, [note_last_id, extend])
+
+
+def _publish_added(target: Location, table: Table, added: DataFrame) -> int | None:
+    """Write new rows and take their highest id on the way. The rows of a list have none."""
+    if table.owner:
+        target.publish(added)
+        return None
+    highest, seen = F.max(table.row_id).alias("last_id"), Observation()
+    if target.exists():
+        return added.agg(highest).first()[0]
+    target.publish(added.observe(seen, highest))
+    return seen.get["last_id"]
 
 
 def insert_rows(

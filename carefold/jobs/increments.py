@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.functions.dates import utc
+from carefold.jobs.appending import inserted_at
 from carefold.jobs.deletes import apply_delete_feed
 from carefold.jobs.inserts import apply_insert_feed
 from carefold.jobs.runner import Output, fingerprint, run_once
@@ -23,6 +24,7 @@ def apply_delivery(
     source: Source,
     output: Output = None,
     delivery: DataFrame | str | os.PathLike = "",
+    last_report: DataFrame | None = None,
 ) -> DataFrame:
     """Apply the requests of a delivery that no earlier one brought, and count each table's changes.
 
@@ -31,6 +33,9 @@ def apply_delivery(
     `apply_insert_feed` and under `inserts/`, and then deletes. A request that gave nothing isn't
     tried again. The ids handled are recorded by the same marker as the tables, so both advance or
     neither does.
+
+    `last_report` is what the run that wrote `source` returned. With it, the tables' sizes are
+    carried forward instead of being counted again.
     """
     db = Database.open(spark, source)
     # A folder is known by its path, so that a stopped run resumes even if files came meanwhile.
@@ -39,13 +44,13 @@ def apply_delivery(
         delivery = Location(spark, label).read(SCHEMAS[FEED]) if label else db.feed()
 
     def work(folder: Location) -> Database:
-        requests = folder / "requests"
+        requests, inserts = folder / "requests", folder / "inserts"
         requests.publish(db.unhandled(delivery).distinct())
         before = fed_with(db, requests)
-        apply_insert_feed(spark, before, (folder / "inserts").path)
-        effects = apply_delete_feed(spark, (folder / "inserts").path, (folder / "deletes").path)
+        apply_insert_feed(spark, before, inserts.path)
+        effects = apply_delete_feed(spark, inserts.path, (folder / "deletes").path)
         after = Database.open(spark, (folder / "deletes").path)
-        (folder / "report").publish(_report(before, effects, after))
+        (folder / "report").publish(_report(before.feed(), inserts, effects, after, last_report))
         return record_handled(db, after, requests.read("id bigint"), folder)
 
     return (run_once(db, output, "apply_delivery", work, delivery=label) / "report").read()
@@ -62,10 +67,10 @@ def apply_feed_increments(
     deliveries = {1: db.feed().where(F.col("recu_le") < first_until), 2: db.feed()}
 
     def work(folder: Location) -> Database:
-        state, reports = db, []
+        state, report, reports = db, None, []
         for run_no, delivery in deliveries.items():
             path = (folder / f"run-{run_no}").path
-            report = apply_delivery(spark, state, path, delivery)
+            report = apply_delivery(spark, state, path, delivery, last_report=report)
             reports.append(report.selectExpr(f"{run_no} AS run_no", "*"))
             state = Database.open(spark, path)
         (folder / "report").publish(union_all(reports))
@@ -75,19 +80,33 @@ def apply_feed_increments(
     return (folder / "report").read()
 
 
-def _report(before: Database, effects: DataFrame, after: Database) -> DataFrame:
-    def rows(db: Database, name: str) -> DataFrame:
-        return db.without_copies(name, db.stored(name).select(*TABLES[name].locator))
+def _report(
+    requests: DataFrame,
+    inserts: Location,
+    effects: DataFrame,
+    after: Database,
+    last_report: DataFrame | None,
+) -> DataFrame:
+    """Count a run's changes from its own records. Only sizes not yet known need the tables."""
+
+    def to_count(name: str) -> dict[str, DataFrame]:
+        table, added = TABLES[name], inserted_at(inserts, name)
+        parts = {"n_inserted": added.read(table.schema) if added.exists() else after.spark.range(0)}
+        if last_report is None:
+            parts["n_rows"] = after.without_copies(name, after.stored(name).select(*table.locator))
+        return parts
 
     names = [name for name in TABLES if name not in (*CODE_LISTS, VALUE_SET)]
-    sizes = {name: {"n_before": rows(before, name), "n_rows": rows(after, name)} for name in names}
-    asked = before.feed().groupBy("cible").count().toDF("table_name", "n_requests")
+    asked = requests.groupBy("cible").count().toDF("table_name", "n_requests")
     deleted = effects.where("effect = 'deleted'").groupBy("table_name").count()
-    return (
-        count_rows(sizes, "table_name")
+    report = (
+        count_rows({name: to_count(name) for name in names}, "table_name")
         .join(asked, "table_name", "left")
         .join(deleted.toDF("table_name", "n_deleted"), "table_name", "left")
         .fillna(0)
-        .withColumn("n_inserted", F.expr("n_rows + n_deleted - n_before"))
-        .select("table_name", "n_requests", "n_inserted", "n_deleted", "n_rows")
     )
+    if last_report is not None:
+        sizes = last_report.selectExpr("table_name", "n_rows AS n_before")
+        report = report.join(sizes, "table_name")
+        report = report.withColumn("n_rows", F.expr("n_before + n_inserted - n_deleted"))
+    return report.select("table_name", "n_requests", "n_inserted", "n_deleted", "n_rows")

@@ -5,13 +5,14 @@ Every job here writes the table with its stored and new rows, the new rows with
 consecutive, follow the order of submission and don't depend on the order of arrival.
 """
 
+from collections.abc import Mapping
 from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carefold.feed.intake import as_list_rows, requests_of, take_in
+from carefold.feed.intake import Intake, as_list_rows, requests_of, take_in_together
 from carefold.feed.requests import INSERTS, RequestKind, any_of
 from carefold.integrity.faults import skip_conflicts
 from carefold.jobs.appending import append_to_table, insert_rows, inserted_at
@@ -30,30 +31,38 @@ from carefold.sources.scratch import Scratch, materialize
 PARENT_TABLES = ("structure", "professionnel", "patient")
 
 
-def _apply(db: Database, folder: Location, kind: RequestKind, requests: DataFrame) -> list[Change]:
-    """Apply the distinct requests of one kind, or finish doing so."""
+def _apply(db: Database, folder: Location, requests: Mapping[str, DataFrame]) -> list[Change]:
+    """Apply the distinct requests of tables that don't name one another, or finish doing so."""
+    waiting = {n: rows for n, rows in requests.items() if not inserted_at(folder, n).exists()}
     with Scratch(db.spark) as scratch:
-        done = inserted_at(folder, kind.table)
-        added = done.read() if done.exists() else _new_rows(db, folder, kind, requests, scratch)
-        lists = {name: inserted_at(folder, name).read() for name in kind.lists.values()}
-        additions = {kind.table: added, **lists}
-        steps = [partial(append_to_table, db, folder, *addition) for addition in additions.items()]
+        intakes = take_in_together(db, waiting, scratch)
+        steps = [partial(_add, db, folder, INSERTS[n], intakes.get(n), scratch) for n in requests]
         return list(chain.from_iterable(in_parallel(db.spark, steps)))
 
 
+def _add(
+    db: Database, folder: Location, kind: RequestKind, intake: Intake | None, scratch: Scratch
+) -> list[Change]:
+    """Append the rows that `intake` gives, or without one, those that an earlier attempt wrote."""
+    done = inserted_at(folder, kind.table)
+    added = done.read() if intake is None else _new_rows(db, folder, kind, intake, scratch)
+    lists = {name: inserted_at(folder, name).read() for name in kind.lists.values()}
+    additions = {kind.table: added, **lists}
+    steps = [partial(append_to_table, db, folder, *addition) for addition in additions.items()]
+    return list(chain.from_iterable(in_parallel(db.spark, steps)))
+
+
 def _new_rows(
-    db: Database, folder: Location, kind: RequestKind, requests: DataFrame, scratch: Scratch
+    db: Database, folder: Location, kind: RequestKind, intake: Intake, scratch: Scratch
 ) -> DataFrame:
     """Set aside the requests that give no row, and number the rows that the others give.
 
     The people on their lists are written first, so a restart that finds the rows finds those too.
     """
     name, order = kind.table, kind.row_order
-    steps = [partial(take_in, db, kind, requests, scratch), partial(db.last_id, name)]
-    intake, last_id = in_parallel(db.spark, steps)
     fresh = skip_conflicts(TABLES[name], intake.candidates, order, db.stored(name))
     steps = [
-        partial(number_rows, fresh, order, "id", scratch, last_id),
+        partial(number_rows, fresh, order, "id", scratch, db.last_id(name)),
         partial((folder / "invalid" / name).publish, intake.invalid),
         partial((folder / "unmatched" / name).publish, intake.unmatched),
     ]
@@ -72,7 +81,7 @@ def _insert(spark: SparkSession, source: Source, output: Output, name: str) -> D
     db, kind = Database.open(spark, source), INSERTS[name]
 
     def work(folder: Location) -> Database:
-        return db.after(*_apply(db, folder, kind, requests_of(db.feed(), kind).distinct()))
+        return db.after(*_apply(db, folder, {name: requests_of(db.feed(), kind).distinct()}))
 
     folder = run_once(db, output, "insert", work, table=name)
     added, columns = inserted_at(folder, name).read(), [*kind.row_order, *TABLES[name].columns]
@@ -168,8 +177,7 @@ def apply_insert_feed(spark: SparkSession, source: Source, output: Output = None
             feed = scratch.keep(requests.distinct(), partition_by="cible")
             for is_parent in (True, False):
                 kinds = [k for k in INSERTS.values() if (k.table in PARENT_TABLES) == is_parent]
-                steps = [partial(_apply, db, folder, k, requests_of(feed, k)) for k in kinds]
-                db = db.after(*chain.from_iterable(in_parallel(spark, steps)))
+                db = db.after(*_apply(db, folder, {k.table: requests_of(feed, k) for k in kinds}))
             (folder / "report").publish(_tally(feed, folder))
         return db
 
