@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from carefold.feed.validation import READERS
 from carefold.integrity.faults import parent_keys, row_faults
 from carefold.model import TABLES, Table
-from carefold.operators.frames import first_per_key, names_where, union_all
+from carefold.operators.frames import first_per_key, names_where, restrict, union_all
+from carefold.operators.joins import shuffled
 from carefold.operators.skew import splittable
 from carefold.sources.database import Database
 from carefold.sources.literals import literal_table
@@ -72,13 +73,14 @@ def decide(
     Returns the `staged_id` of each row to insert, and each `reason` for which a row has its
     `statement` refused.
     """
-    faulty = rows.selectExpr("statement", "staged_id", "explode(faults) AS reason")
+    faulty = scratch.keep(rows.selectExpr("statement", "staged_id", "explode(faults) AS reason"))
     sound = rows.join(faulty.select("statement").distinct(), "statement", "left_anti")
     sound = sound.select("statement", "staged_id", "key", "parents")
     first = first_per_key(sound.where("key IS NOT NULL"), ["statement", "key"], ["staged_id"])
-    taken = [db.stored(name).select(F.explode(_keys(TABLES[name], "id"))) for name in names]
+    keyed = [name for name in names if TABLES[name].natural_keys or name in IDS_MAY_BE_NAMED]
+    taken = [db.stored(name).select(F.explode(_keys(TABLES[name], "id"))) for name in keyed]
     contenders = scratch.keep(
-        sound.where("key IS NULL").unionByName(_not_among(first, "key", taken))
+        sound.where("key IS NULL").unionByName(_not_among(shuffled(first), "key", taken))
     )
 
     wanted = {field.parent for name in names for field in TABLES[name].references}
@@ -86,31 +88,32 @@ def decide(
     needs = (
         contenders.selectExpr("* EXCEPT (parents)", "inline(parents)").where("parent IS NOT NULL")
     )
-    unmet, holders = _meet_needs(contenders, _not_among(needs, "parent", stored), scratch)
+    unmet = _meet_needs(contenders, _not_among(needs, "parent", stored), scratch)
 
-    inserted = (
-        contenders.join(unmet.select("statement").distinct(), "statement", "left_anti")
-        .join(holders, "key", "left")
-        .where("key IS NULL OR holder = statement")
-    )
+    refused = unmet.select("statement").distinct()
+    accepted = contenders.drop("parents").join(refused, "statement", "left_anti")
+    # A key goes to the first statement that claims it, and a row without a key has no rival.
+    winners = first_per_key(accepted.where("key IS NOT NULL"), ["key"], ["statement"])
+    inserted = accepted.where("key IS NULL").unionByName(winners)
     return inserted.select("staged_id"), faulty.unionByName(unmet.select(faulty.columns))
 
 
-def _meet_needs(
-    contenders: DataFrame, needs: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The needs that no earlier statement meets, and the first accepted `holder` of each key."""
-    claims = contenders.select("statement", "key").dropna()
+def _meet_needs(contenders: DataFrame, needs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The needs that no earlier statement meets."""
     (needs, n_needs), n_before = scratch.keep_and_total(needs), None
-    while n_needs != n_before:
+    # Only the claims on a key that some need mentions take part in the iterations.
+    mentioned = needs.selectExpr("stack(2, key, parent) AS key").dropna()
+    claims = contenders.select("statement", "key").dropna()
+    claims = scratch.keep(restrict(shuffled(claims), "key", mentioned))
+    while n_needs and n_needs != n_before:
         accepted = claims.join(needs.select("statement").distinct(), "statement", "left_anti")
-        holders = scratch.keep(accepted.groupBy("key").agg(F.min("statement").alias("holder")))
+        holders = splittable(accepted.groupBy("key").agg(F.min("statement").alias("holder")), "key")
         for column in ("key", "parent"):
-            needs = needs.join(holders.toDF(column, "holder"), column, "left")
+            needs = needs.join(shuffled(holders.toDF(column, "holder")), column, "left")
             needs = needs.where("(holder < statement) IS NOT TRUE").drop("holder")
         n_before = n_needs
         needs, n_needs = scratch.keep_and_total(needs)
-    return needs, holders
+    return needs
 
 
 def _not_among(rows: DataFrame, column: str, keys: Sequence[DataFrame]) -> DataFrame:

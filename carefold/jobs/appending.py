@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from carefold.integrity.faults import faulty_rows, row_faults, skip_conflicts
 from carefold.jobs.runner import Output, Refused, fingerprint, run_once, started_at, write_table
 from carefold.model import TABLES, Table
+from carefold.operators.joins import shuffled
 from carefold.operators.numbering import number_rows
 from carefold.operators.ordered import row_number, scan_groups
+from carefold.operators.skew import splittable
 from carefold.plans.adhoc import register_all
 from carefold.session import in_parallel
 from carefold.sources.database import Change, Database, Source
@@ -124,17 +126,17 @@ def _conform(table: Table, rows: DataFrame, order: Sequence[str], now: datetime)
 def _issue(db: Database, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Give rows the next ids of their table, or the next positions in their owner's list."""
     if table.owner:
-        return place_in_lists(db, table, rows, scratch)
+        return place_in_lists(db, table, rows)
     rows = number_rows(rows, ["_order"], table.row_id, scratch, db.last_id(table.name))
     return rows.select(*table.columns)
 
 
-def place_in_lists(db: Database, table: Table, rows: DataFrame, scratch: Scratch) -> DataFrame:
+def place_in_lists(db: Database, table: Table, rows: DataFrame) -> DataFrame:
     """Give attendances or recipients the next positions in their owner's list, by `_order`."""
-    lengths = scratch.keep(db.stored(table.name).groupBy(table.row_id).agg(F.expr("max(pos) AS n")))
+    lengths = db.stored(table.name).groupBy(table.row_id).agg(F.expr("max(pos) AS n"))
     return (
         scan_groups(rows, [table.row_id], ["_order"], {"place": row_number()})
-        .join(lengths, table.row_id, "left")
+        .join(shuffled(splittable(lengths, table.row_id)), table.row_id, "left")
         .withColumn("pos", F.expr("int(coalesce(n, 0) + place)"))
         .select(*table.columns)
     )

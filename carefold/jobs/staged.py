@@ -1,5 +1,6 @@
 """Applying the staged insert statements, to all 26 tables in one run."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,7 +14,7 @@ from carefold.operators.numbering import number_rows
 from carefold.plans.adhoc import register_all
 from carefold.session import in_parallel
 from carefold.sources.database import Change, Database, Source
-from carefold.sources.extracts import STAGING
+from carefold.sources.extracts import STAGING, extract_of
 from carefold.sources.locations import Location
 from carefold.sources.scratch import Scratch
 
@@ -33,16 +34,18 @@ def insert_staged_rows(spark: SparkSession, source: Source, output: Output = Non
             rows = scratch.keep(read_staged_rows(db.extract(STAGING)))
             targets = rows.where(F.col("cible").isin(*TABLES)).groupBy("cible")
             highest_named = dict(targets.max("named_id").collect())
-            inserted, objections = map(scratch.keep, decide(db, rows, highest_named, scratch))
+            inserted, objections = decide(db, rows, highest_named, scratch)
+            inserted = scratch.keep(inserted)
             _write_outcomes(folder, rows, inserted, objections)
 
-            added = rows.join(inserted, "staged_id").drop("valeurs", "faults", "key", "parents")
-            added = number_rows(added, ["cible", "instruction_id", "staged_id"], "_order", scratch)
+            values = rows.drop("emis_le", "valeurs", "statement", "faults", "key", "parents")
+            added = values.join(inserted, "staged_id")
+            order = ["cible", "instruction_id", "staged_id"]
+            added = number_rows(added, order, "_order", scratch, partition_by="cible")
             spans = added.groupBy("cible").agg(F.min("_order"), F.max("_order")).collect()
-            steps = [
-                partial(_extend, db, folder, added, span, highest_named[span.cible], scratch)
-                for span in spans
-            ]
+            stored = _last_ids(db, [span.cible for span in spans if not TABLES[span.cible].owner])
+            taken = {name: max(last, highest_named[name] or 0) for name, last in stored.items()}
+            steps = [partial(_extend, db, folder, added, span, taken) for span in spans]
             return db.after(*in_parallel(spark, steps))
 
     folder = run_once(db, output, "insert_staged_rows", work)
@@ -72,21 +75,27 @@ def _write_outcomes(
     (folder / "outcomes").publish(judged.selectExpr(*named, f"{outcome} AS outcome", *defaults))
 
 
+def _last_ids(db: Database, names: Sequence[str]) -> dict[str, int]:
+    """Each table's last id. Of the tables that still share an extract's counter, one is asked."""
+    counters = {
+        name: extract_of(name) if db.is_unchanged(name) and name not in db.last_ids else name
+        for name in names
+    }
+    steps = {counter: partial(db.last_id, name) for name, counter in counters.items()}
+    found = dict(zip(steps, in_parallel(db.spark, steps.values())))
+    return {name: found[counter] for name, counter in counters.items()}
+
+
 def _extend(
-    db: Database,
-    folder: Location,
-    added: DataFrame,
-    span: Row,
-    highest_named: int | None,
-    scratch: Scratch,
+    db: Database, folder: Location, added: DataFrame, span: Row, taken: Mapping[str, int]
 ) -> Change:
-    """Write a table with its `span` of the numbered rows, under ids above all stored or named."""
+    """Write a table with its `span` of the numbered rows, under ids above its highest `taken`."""
     name, first, last = span
-    table, rows, last_ids = TABLES[name], added.where(F.col("_order").between(first, last)), {}
+    table, rows, last_ids = TABLES[name], added.where(F.col("cible") == name), {}
     if table.owner:
-        rows = place_in_lists(db, table, rows, scratch)
+        rows = place_in_lists(db, table, rows)
     else:
-        shift = max(db.last_id(name), highest_named or 0) + 1 - first
+        shift = taken[name] + 1 - first
         rows = rows.withColumn(table.row_id, F.coalesce("named_id", F.col("_order") + shift))
         last_ids[name] = last + shift
     extended = db.stored(name).union(rows.select(*table.columns))

@@ -15,19 +15,27 @@ _PLACE_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, scratch: Scratch, after: int = 0
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    scratch: Scratch,
+    after: int = 0,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Add a column `name` that counts up from `after + 1` in `order`, without gaps.
 
     Each range of the order counts its own rows, and is shifted by the sizes of the earlier ranges.
     If `order` has no ties, the numbers don't depend on how the input was partitioned.
+
+    With the first column of `order` as `partition_by`, a filter on it reads only its own rows.
     """
     ranges = scratch.keep(
         rows.orderBy(*order).selectExpr(
             "*",
             "spark_partition_id() AS _range",
             f"monotonically_increasing_id() & {2**_PLACE_BITS - 1} AS _place",
-        )
+        ),
+        partition_by,
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     if after + sum(sizes.values()) > LARGEST_ID:

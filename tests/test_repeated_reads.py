@@ -7,10 +7,12 @@ import pytest
 
 from carefold import Database
 from carefold.functions.dates import utc
+from carefold.jobs.appending import insert_rows
 from carefold.jobs.increments import apply_feed_increments
 from carefold.jobs.inserts import apply_insert_feed, insert_care_team
+from carefold.jobs.staged import insert_staged_rows
 from tests.building import request, write_extracts
-from tests.clinic import CLINIC
+from tests.clinic import CLINIC, MONDAY
 from tests.comparison import rows_of
 
 INS, RPPS = "000000000000001", "00000000001"
@@ -107,3 +109,51 @@ def test_all_tables_share_one_search_for_unmatched_values(spark, tmp_path, plans
     assert unmatched("cercle_de_soin") == [(3, "ins", RPPS, False)]
     assert unmatched("analyse_resultat") == unmatched("patient") == []
     assert len(scans([plan for plan in plans if "in_list" in plan], "tables/patient")) == 1
+
+
+def with_statements(folder, script):
+    """The clinic with staged rows, each given as its id, instruction, table and values."""
+    staged = [(*row[:3], MONDAY, row[3] and list(row[3].items())) for row in script]
+    return write_extracts(folder, CLINIC | {"saisie": staged})
+
+
+def test_each_table_reads_only_its_own_staged_rows(spark, tmp_path, plans):
+    result = {"patient_id": "1", "type_analyse_code": "NEW", "date_resultat": "2025-03-01"}
+    script = [
+        (1, 1, "tre_type_analyse", {"code": "NEW", "libelle": "New"}),
+        (2, 2, "tre_type_doc", {"code": "NEW", "libelle": "New"}),
+        (3, 3, "analyse_resultat", result),
+    ]
+    outcomes = insert_staged_rows(spark, with_statements(tmp_path, script))
+
+    assert rows_of(outcomes, "outcome") == [("inserted",)] * 3
+    assert len(scans(plans, "_place", "PartitionFilters: [isnotnull(cible")) == 3
+    # A table without a key is read for its last id and for its rows, but not for conflicts.
+    assert len(scans(plans, "analyse_resultat.parquet")) == 2
+    assert len(scans(plans, "nomenclature.parquet", "ReadSchema: struct<id:bigint>")) == 1
+
+
+def test_staged_rows_with_null_keys_no_values_or_a_repeated_id(spark, tmp_path):
+    person = {"nom": "", "prenom": "P"}
+    script = [
+        (1, 1, "patient", person | {"ins": None}),
+        (2, 1, "patient", person | {"ins": None}),
+        *[(3, 2, "patient", person | {"ins": ""})] * 2,
+        (4, 3, "patient", person | {"ins": ""}),
+        (5, 4, "patient", None),
+        (6, 5, "", person),
+        (7, 6, "tre_type_doc", {"code": "B", "libelle": "B"}),
+        (8, 7, "tre_type_rdv", {"code": "B", "libelle": "B"}),
+    ]
+    source = with_statements(tmp_path / "in", script)
+    insert_rows(spark, source, "tre_type_doc", [{"code": "A", "libelle": "A"}], tmp_path / "first")
+    outcomes = insert_staged_rows(spark, tmp_path / "first", tmp_path / "out")
+
+    assert [outcome for _, outcome in rows_of(outcomes, "staged_id", "outcome")] == [
+        *["inserted"] * 4,
+        *["skipped", "refused", "refused", "inserted", "inserted"],
+    ]
+    added = spark.table("patient").where("id > 2")
+    assert rows_of(added, "id", "ins") == [(3, None), (4, None), (5, ""), (6, "")]
+    last_ids = Database.open(spark, tmp_path / "out").last_ids
+    assert last_ids == {"patient": 6, "tre_type_doc": 17, "tre_type_rdv": 16}
