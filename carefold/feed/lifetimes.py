@@ -38,13 +38,16 @@ class Lifetimes:
     """The outcome of valid `requests`, each with its members, in order of `request_id`.
 
     `added` has each table's new rows with their request, `deaths` the `id` and `died` of the rows
-    that delete requests name, and `matched` the insert requests whose lookups all found something.
-    Only terminology and a table's `deaths`, if they are few, are ever broadcast.
+    that delete requests name, and `matched` the insert requests whose lookups all found something,
+    for the tables in which a conflict may still skip them. Only terminology and a table's `deaths`,
+    if they are few, are ever broadcast.
     """
 
     def __init__(self, db: Database, requests: DataFrame, scratch: Scratch):
         self._db, self._requests, self._scratch = db, requests, scratch
-        self._mentions = scratch.keep(_mentions(requests))
+        self._mentions = scratch.keep(_mentions(requests), partition_by="parent")
+        self._last_ids = _last_ids(db)
+        self._dated: dict[str, DataFrame] = {}
         self._found: dict[str, DataFrame] = {}
         self.added: dict[str, DataFrame] = {}
         self.deaths: dict[str, DataFrame] = {}
@@ -57,6 +60,8 @@ class Lifetimes:
             in_parallel(db.spark, [partial(self._settle, name) for name in layer])
 
     def _settle(self, name: str) -> None:
+        if name in _FOUND_BY:
+            self._dated[name] = self._stored(name)
         if name in INSERTS:
             self._insert(INSERTS[name])
         if name in _FOUND_BY:
@@ -65,47 +70,43 @@ class Lifetimes:
     def _insert(self, kind: RequestKind) -> None:
         name, order = kind.table, kind.row_order
         candidates = self._candidates(kind)
-        self.matched.append(candidates.select("request_id"))
+        if name in DELETES:
+            own = self._mentions.where(f"member = '{_OWN_VALUE}' AND parent = '{name}'")
+            own = shuffled(own.select("request_id", "died"))
+            candidates = candidates.join(own, "request_id", "left")
+        if TABLES[name].natural_keys:
+            candidates = self._scratch.keep(candidates)
+            self.matched.append(candidates.select("request_id"))
+
         if name in DELETES:
             fresh = self._while_key_is_free(name, candidates)
         else:
             # These keys are made of parents' ids, which never come back once deleted.
             fresh = skip_conflicts(TABLES[name], candidates, order, self._db.stored(name))
-        self.added[name] = number_rows(fresh, order, "id", self._scratch, self._last_id(name))
+        self.added[name] = number_rows(fresh, order, "id", self._scratch, self._last_ids[name])
 
         for member, table in kind.lists.items():
-            self.added[table] = as_list_rows(self._matches(member), self.added[name], table)
-
-    def _last_id(self, name: str) -> int:
-        """New parents skip the ids that broken references hold, or they would adopt those rows."""
-        last_id = self._db.last_id(name)
-        if name not in DELETES:
-            return last_id
-        # A stray reference near the top of the range must not use up all the ids.
-        held = references(self._db, name).where(F.col("id") < (last_id + LARGEST_ID) // 2)
-        return held.agg(F.greatest(F.max("id"), F.lit(last_id))).first()[0]
+            listed = as_list_rows(self._matches(kind, member), self.added[name], table)
+            self.added[table] = self._scratch.keep(listed)
 
     def _candidates(self, kind: RequestKind) -> DataFrame:
         members = (member.name for member in kind.members)
         rows = self._requests.where(kind.test).select("request_id", "emis_le", *members)
         for member, column in kind.lookups.items():
-            found = self._matches(member)
+            found = self._matches(kind, member)
             found = found.groupBy("request_id").min("id") if kind.lowest_match else found
             rows = rows.join(shuffled(found.toDF("request_id", column)), "request_id", "left")
             rows = rows.where(f"{member} IS NULL OR {column} IS NOT NULL")
         return as_table_rows(rows, kind)
 
-    def _matches(self, member: str) -> DataFrame:
-        found = self._found[LOOKED_UP_IN[member][0]]
+    def _matches(self, kind: RequestKind, member: str) -> DataFrame:
+        found = self._found[LOOKED_UP_IN[member][0]].where(f"cible = '{kind.table}'")
         return found.where(f"member = '{member}'").select("request_id", "id")
 
-    def _while_key_is_free(self, name: str, candidates: DataFrame) -> DataFrame:
-        """The candidates whose unique key no living row holds at their turn, with `died`."""
+    def _while_key_is_free(self, name: str, rows: DataFrame) -> DataFrame:
+        """The `rows`, each with `died`, whose unique key no living row holds at their turn."""
         (key,) = TABLES[name].natural_keys
-        own = self._mentions.where(f"member = '{_OWN_VALUE}' AND parent = '{name}'")
-        rows = candidates.join(shuffled(own.select("request_id", "died")), "request_id", "left")
-        rows = self._scratch.keep(rows)
-        holders = self._stored(name).where(key.applies).groupBy(*key.columns)
+        holders = self._dated[name].where(key.applies).groupBy(*key.columns)
         holders = holders.agg(
             F.expr("max(died) AS freed"), F.expr("count(died) < count(*) AS held")
         )
@@ -119,18 +120,21 @@ class Lifetimes:
         return rows.where(f"NOT ({key.applies})").unionByName(with_key)
 
     def _stored(self, name: str) -> DataFrame:
-        """The stored rows of a table, with `died`."""
+        """The stored rows of a parent table, as far as lookups and keys need them, with `died`."""
         if name not in DELETES:
             return self._db.stored(name).selectExpr("*", "bigint(NULL) AS died")
         column = _DELETED_BY[name]
         deletes = self._mentions.where(f"parent = '{name}' AND died = request_id")
         first = deletes.groupBy("value").min("died").toDF(column, "died")
-        return self._db.stored(name).join(shuffled(splittable(first, column)), column, "left")
+        rows = self._db.stored(name).join(shuffled(splittable(first, column)), column, "left")
+        (key,) = TABLES[name].natural_keys
+        needed = dict.fromkeys(["id", _FOUND_BY[name], *key.columns, "died"])
+        return self._scratch.keep(rows.select(*needed))
 
     def _look_up(self, name: str) -> None:
         """Answer all lookups in a table whose rows are settled."""
         columns = (f"{_FOUND_BY[name]} AS held", "id", "died")
-        lives = self._stored(name).selectExpr(*columns, "bigint(NULL) AS born")
+        lives = self._dated[name].selectExpr(*columns, "bigint(NULL) AS born")
         if name in self.added:
             lives = lives.union(self.added[name].selectExpr(*columns, "request_id"))
         asked = self._mentions.where(
@@ -141,12 +145,31 @@ class Lifetimes:
         survives = "next_delete <=> died" if by_generation else "(died < request_id) IS NOT TRUE"
         is_alive = f"value = held AND {survives} AND (born > request_id) IS NOT TRUE"
         found = shuffled(asked).join(self._db.broadcast_if_small(lives, name), F.expr(is_alive))
-        self._found[name] = self._scratch.keep(found.select("request_id", "member", "id"))
+        found = found.select("request_id", "cible", "member", "id")
+        self._found[name] = self._scratch.keep(found, partition_by="cible")
         if name in DELETES:
             deaths, n_deaths = self._scratch.keep_and_total(lives.select("id", "died").dropna())
             self.deaths[name] = broadcast_if_few(deaths, n_deaths)
 
 
+def _last_ids(db: Database) -> dict[str, int]:
+    """The id after which each table's new rows start.
+
+    New parents skip the ids that broken references hold, or they would adopt those rows.
+    """
+    steps = [partial(db.last_id, name) for name in INSERTS]
+    last_ids = dict(zip(INSERTS, in_parallel(db.spark, steps)))
+    parents = [name for name in INSERTS if name in DELETES]
+    # A stray reference near the top of the range must not use up all the ids.
+    is_ahead = " OR ".join(
+        f"(parent = '{name}' AND id > {last_id} AND id < {(last_id + LARGEST_ID) // 2})"
+        for name, last_id in last_ids.items()
+        if name in parents
+    )
+    held = references(db, *parents).where(is_ahead).groupBy("parent").max("id")
+    return last_ids | dict(held.collect())
+
+
 def _mentions(requests: DataFrame) -> DataFrame:
     """Each `value` that a request looks up, deletes or stores, and its next delete as `died`."""
 
@@ -164,6 +187,7 @@ def _mentions(requests: DataFrame) -> DataFrame:
 
     mentions = requests.selectExpr(
         "request_id",
+        "cible",
         "IF(verbe = 'delete', request_id, NULL) AS delete_id",
         f"inline(concat({', '.join(parts)}))",
     ).where("value IS NOT NULL")

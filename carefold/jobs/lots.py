@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carefold.feed.lifetimes import Lifetimes
-from carefold.feed.requests import ALL_KINDS
+from carefold.feed.requests import ALL_KINDS, INSERTS
 from carefold.feed.validation import validate
 from carefold.jobs.runner import Output, run_once, write_table
 from carefold.jobs.transactions import record_handled, sort_lots
@@ -40,9 +40,10 @@ def apply_committed_lots(spark: SparkSession, source: Source, output: Output = N
             lives = Lifetimes(db, scratch.keep(parsed, partition_by="cible"), scratch)
             dependants = (table.name for table, _ in references_to(*lives.deaths))
             names = {*lives.added, *lives.deaths, *dependants}
-            steps = [partial(_write, db, folder, lives, name, scratch) for name in names]
-            changes, counted = zip(*in_parallel(spark, steps))
-            (folder / "outcomes").publish(_outcomes(folder, committed, lives, union_all(counted)))
+            issued = _issued_ids(lives)
+            steps = [partial(_write, db, folder, lives, name, issued.get(name)) for name in names]
+            changes, events = zip(*in_parallel(spark, steps))
+            (folder / "outcomes").publish(_outcomes(folder, committed, lives, union_all(events)))
         ids = (folder / "outcomes").read("request_id bigint")
         return record_handled(db, db.after(*changes), ids, folder)
 
@@ -51,16 +52,21 @@ def apply_committed_lots(spark: SparkSession, source: Source, output: Output = N
     return (folder / "outcomes").read()
 
 
+def _issued_ids(lives: Lifetimes) -> dict[str, int]:
+    """The highest new id of each table that got any."""
+    ids = union_all(lives.added[name].selectExpr(f"'{name}' AS name", "id") for name in INSERTS)
+    return dict(ids.groupBy("name").max("id").collect())
+
+
 def _write(
-    db: Database, folder: Location, lives: Lifetimes, name: str, scratch: Scratch
+    db: Database, folder: Location, lives: Lifetimes, name: str, issued: int | None
 ) -> tuple[Change, DataFrame]:
-    """Write a table as the last request leaves it, and count what each request did to it."""
+    """Write a table as the last request leaves it, and list what each request did to it."""
     table, rows, events, last_ids = TABLES[name], db.stored(name), [], {}
     if (added := lives.added.get(name)) is not None:
         rows = rows.union(added.select(*table.columns))
         events.append(added.select("request_id", F.lit("n_dependent" if table.owner else "n_rows")))
     if not table.owner:
-        issued = None if added is None else added.agg(F.max("id")).first()[0]
         last_ids[name] = db.last_id(name) if issued is None else issued
 
     # What it means for a row that the row named in each of these columns is deleted.
@@ -84,15 +90,15 @@ def _write(
 
     cleared = {column: F.when(F.isnull(f"{column}_died"), F.col(column)) for column in links}
     written = write_table(folder, name, rows.where("died IS NULL").withColumns(cleared)).written
-    return Change(written, last_ids), scratch.keep(events.groupBy("request_id", "counter").count())
+    return Change(written, last_ids), events
 
 
 def _outcomes(
-    folder: Location, committed: DataFrame, lives: Lifetimes, counted: DataFrame
+    folder: Location, committed: DataFrame, lives: Lifetimes, events: DataFrame
 ) -> DataFrame:
-    matched = union_all(lives.matched).selectExpr("*", "'n_matched' AS counter", "1L AS count")
-    totals = counted.union(matched).groupBy("request_id")
-    totals = totals.agg(*(F.expr(f"sum(IF(counter = '{c}', count, 0)) AS {c}") for c in _COUNTERS))
+    matched = union_all(lives.matched).selectExpr("*", "'n_matched' AS counter")
+    totals = events.union(matched).groupBy("request_id")
+    totals = totals.agg(*(F.expr(f"count_if(counter = '{c}') AS {c}") for c in _COUNTERS))
     refused = (folder / "refused").read("id bigint, lot_id bigint").selectExpr("*", "true")
     outcome = """CASE WHEN is_refused THEN 'refused' WHEN n_rows IS NULL THEN 'unmatched'
                       WHEN n_rows = 0 THEN 'skipped' ELSE 'applied' END AS outcome"""

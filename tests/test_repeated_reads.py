@@ -10,6 +10,7 @@ from carefold.functions.dates import utc
 from carefold.jobs.appending import insert_rows
 from carefold.jobs.increments import apply_feed_increments
 from carefold.jobs.inserts import apply_insert_feed, insert_care_team
+from carefold.jobs.lots import apply_committed_lots
 from carefold.jobs.staged import insert_staged_rows
 from tests.building import request, write_extracts
 from tests.clinic import CLINIC, MONDAY
@@ -157,3 +158,37 @@ def test_staged_rows_with_null_keys_no_values_or_a_repeated_id(spark, tmp_path):
     assert rows_of(added, "id", "ins") == [(3, None), (4, None), (5, ""), (6, "")]
     last_ids = Database.open(spark, tmp_path / "out").last_ids
     assert last_ids == {"patient": 6, "tre_type_doc": 17, "tre_type_rdv": 16}
+
+
+def test_lots_read_references_and_date_parents_once(spark, tmp_path, plans):
+    facility = {"nom": "", "type_identifiant_code": "REG", "identifiant": ""}
+    visit = {"type_rdv_code": "VISITE", "structure_nom": "", "patients": [INS, None, INS]}
+    story = [
+        ("insert", "patient", {"ins": None, "nom": "N", "prenom": "P"}),
+        ("insert", "patient", {"ins": INS, "nom": "N", "prenom": "P"}),
+        ("insert", "structure", facility | {"raison_sociale": "Les Tilleuls"}),
+        *[("insert", "cercle_de_soin", CARE | {"pathologie_code": "ASTH"})] * 2,
+        ("insert", "analyse_resultat", RESULT),
+        ("insert", "analyse_resultat", RESULT | {"ins": ""}),
+        ("insert", "rendez_vous", visit),
+        ("delete", "patient", {"ins": INS}),
+    ]
+    feed = [request(n, verb, table, **body) for n, (verb, table, body) in enumerate(story)]
+    feed.append(request(9, None, None, lot=2))
+    # Patient 40 and facility 50 don't exist, and no new row may take their ids.
+    orphans = [(2, 40, None, 50), (3, 2**63 - 2, None, None)]
+    odd = {"arrivage": feed * 2, "analyse_resultat": [*CLINIC["analyse_resultat"], *orphans] * 2}
+    source = write_extracts(tmp_path / "in", CLINIC | odd)
+    outcomes = rows_of(apply_committed_lots(spark, source, tmp_path / "out"))
+
+    assert [row[2:] for row in outcomes] == [
+        *[("applied", 1, 0, 0), ("skipped", 0, 0, 0), ("applied", 1, 0, 0), ("applied", 1, 0, 0)],
+        *[("skipped", 0, 0, 0), ("applied", 1, 0, 0), ("unmatched", 0, 0, 0), ("applied", 1, 1, 0)],
+        *[("applied", 1, 9, 1), ("refused", 0, 0, 0)],
+    ]
+    last_ids = Database.open(spark, tmp_path / "out").last_ids
+    assert [last_ids[name] for name in ("patient", "structure", "professionnel")] == [41, 51, 2]
+    # For the last id, the references or keys, the rows that stay, and each request's counts.
+    assert len(scans(plans, "analyse_resultat.parquet")) == 4
+    assert len(scans(plans, "patient.parquet")) == 4
+    assert not scans(plans, "member#", "PartitionFilters: []")
